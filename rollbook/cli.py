@@ -1,0 +1,169 @@
+"""The command line."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from rollbook.catalogue import QUERIES
+from rollbook.plans import batch_loads, csv_loads, report
+from rollbook.schema import INCREMENT_SCHEMA, MEMBER_SCHEMA
+from rollbook.sources.csv_files import read_data_lines, read_numbered_lines
+from rollbook.sources.folders import file_stream_reader, stream_folder, write_folder
+from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from rollbook.streaming.ingest import ingest_csv_lines
+from rollbook.streaming.runner import StreamRun
+from rollbook.streaming.upserts import maintain_members
+from rollbook.workspace import clear_workspace
+
+Arguments = argparse.Namespace
+
+
+def _member_table(spark: SparkSession, args: Arguments) -> SnapshotTable:
+    return csv_loads.open_member_table(spark, args.database, args.table, args.location, args.format)
+
+
+def _beside(args: Arguments, purpose: str) -> dict[str, str | None]:
+    """Name and place of a table that accompanies the member table."""
+    location = args.location and f"{args.location.rstrip('/')}_{purpose}"
+    name = f"{args.table}_{purpose}"
+    return {"name": name, "database": args.database, "location": location, "file_format": args.format}
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Analyse a folder of member CSV files, print the report and save its six tables."""
+    report.run_report(spark, args.folder, args.database, file_format=args.format)
+
+
+def _initial_load(spark: SparkSession, args: Arguments) -> None:
+    """Create or replace the member table from a folder of CSV files."""
+    table = _member_table(spark, args)
+    csv_loads.load_initial(table, args.folder)
+    print(f"initial: {table.read().count()} rows")
+
+
+def _increment(spark: SparkSession, args: Arguments) -> None:
+    """Upsert a folder of CSV files into the member table, unless these files were applied before."""
+    table = _member_table(spark, args)
+    if args.validate:
+        outcomes = csv_loads.load_validated(
+            table,
+            read_numbered_lines(spark, args.folder),
+            csv_loads.folder_step(spark, args.folder),
+            ledger=AppendTable(spark, **_beside(args, "ledger")),
+            quarantine=AppendTable(spark, **_beside(args, "quarantine")),
+        )
+        outcomes.groupBy("outcome").count().orderBy("outcome").show()
+    else:
+        csv_loads.load_increment(table, args.folder)
+    print(f"incremented: {table.read().count()} rows")
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Create the member table, upsert one increment, and count the rows after each."""
+    counts = csv_loads.run_load(_member_table(spark, args), args.initial, args.increment)
+    for stage, rows in counts.items():
+        print(f"{stage}: {rows} rows")
+
+
+def _apply_batches(spark: SparkSession, args: Arguments) -> None:
+    """Apply the batches in a Parquet folder that the keyed member table lacks, and print the load log."""
+    table = _member_table(spark, args)
+    batch_loads.store_master(table, spark.read.schema(MEMBER_SCHEMA).parquet(args.master))
+    set_aside = PartitionedTable(spark, partition_column="batch_no", **_beside(args, "without_id"))
+    increments = spark.read.schema(INCREMENT_SCHEMA).parquet(args.increments)
+    batch_loads.apply_batch_by_batch(table, increments, set_aside)
+    for entry in batch_loads.load_log(table).orderBy("batch_no").toLocalIterator():
+        print(entry.asDict())
+
+
+def _rollback(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw the newest batch from the keyed member table."""
+    batch_loads.withdraw_batch(_member_table(spark, args), args.batch_no)
+
+
+def _stream_csv(spark: SparkSession, args: Arguments) -> None:
+    """Append the CSV files that arrive in a folder to <table>_ingested, quarantining malformed lines."""
+    lines = read_data_lines(file_stream_reader(spark, args.files_per_batch), args.folder)
+    members, quarantine = (AppendTable(spark, **_beside(args, part)) for part in ("ingested", "malformed"))
+    ingest_csv_lines(lines, members, quarantine, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+
+
+def _stream_increments(spark: SparkSession, args: Arguments) -> None:
+    """Keep the keyed member table up to date from the Parquet files that arrive in a folder."""
+    table = _member_table(spark, args)
+    batch_loads.store_master(table, spark.read.schema(MEMBER_SCHEMA).parquet(args.master))
+    increments = stream_folder(spark, args.increments, INCREMENT_SCHEMA, args.files_per_batch)
+    set_aside = AppendTable(spark, **_beside(args, "streamed_without_id"))
+    maintain_members(increments, table, set_aside, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a data set, and write its result or show the first rows."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        write_folder(result, args.output, args.format)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    storage = argparse.ArgumentParser(add_help=False)
+    storage.add_argument("--format", help="file format; by default Avro where deployed, else Parquet")
+    database = argparse.ArgumentParser(add_help=False, parents=[storage])
+    database.add_argument("--database", default="default", help="created if it does not exist")
+    table = argparse.ArgumentParser(add_help=False, parents=[database])
+    table.add_argument("--table", default=csv_loads.MEMBER_TABLE)
+    table.add_argument("--location", help="the table's folder; by default below the database's")
+    stream = argparse.ArgumentParser(add_help=False, parents=[table])
+    stream.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+
+    parser = argparse.ArgumentParser(prog="rollbook", description="Member analytics and table loads on Spark.")
+    parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable, options: argparse.ArgumentParser, *folders: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[options], help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for folder in folders:
+            command.add_argument(folder)
+        return command
+
+    add("report", _report, database, "folder")
+    add("initial-load", _initial_load, table, "folder")
+    increment = add("increment", _increment, table, "folder")
+    increment.add_argument("--validate", action="store_true", help="quarantine damaged and superseded lines")
+    add("load", _load, table, "initial", "increment")
+    add("apply-batches", _apply_batches, table, "master", "increments")
+    add("rollback", _rollback, table).add_argument("batch_no", type=int)
+    add("stream-csv", _stream_csv, stream, "folder")
+    add("stream-increments", _stream_increments, stream, "master", "increments")
+    query = add("query", _query, storage)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("data_dir", help="the folder of the data set")
+    query.add_argument("--output", help="a new folder for the whole result")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30} {function.__doc__}" for name, function in QUERIES.items())
+    return parser
+
+
+def run(spark: SparkSession, argv: Sequence[str]) -> None:
+    """Run a command in an existing session."""
+    args = _parser().parse_args(argv)
+    args.run(spark, args)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command in a session of its own. The master and other settings come from ``spark-submit``."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("rollbook").config("spark.ui.enabled", "false")
+    with (builder.enableHiveSupport() if args.hive else builder).getOrCreate() as spark:
+        try:
+            args.run(spark, args)
+        finally:
+            clear_workspace(spark)

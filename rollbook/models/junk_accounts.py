@@ -61,19 +61,23 @@ def describe_accounts(master: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(described.select("member_id", "held_out", "junk", vector))
 
 
-def train(accounts: DataFrame, model_folder: str) -> None:
-    """Fit on the judged accounts that are not held out, and save the model to a new folder."""
+def score_accounts(accounts: DataFrame, model_folder: str) -> DataFrame:
+    """Add ``junk_score``, from 0 to 1, to :func:`describe_accounts` with a saved model."""
+    scored = LogisticRegressionModel.load(model_folder).transform(accounts)
+    return scored.select(*accounts.columns, vector_to_array("probability")[1].alias("junk_score"))
+
+
+def train_and_score(accounts: DataFrame, model_folder: str) -> DataFrame:
+    """Fit on the judged accounts that are not held out, save the model to a new folder, and score with that copy.
+
+    Without any such verdict there is no model, and every score is an undecided 0.5.
+    """
     training = accounts.where(~F.col("held_out") & F.col("junk").isNotNull())
     if training.isEmpty():
-        raise ValueError("No verdict concerns a known member outside the held-out fifth.")
+        return accounts.withColumn("junk_score", F.lit(0.5))
     learner = LogisticRegression(labelCol="junk", family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     learner.fit(training).save(model_folder)
-
-
-def score(accounts: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``junk_score``, from 0 to 1, with a saved model."""
-    scored = LogisticRegressionModel.load(model_folder).transform(accounts)
-    return scored.select(*accounts.columns, vector_to_array("probability")[1].alias("junk_score"))
+    return score_accounts(accounts, model_folder)
 
 
 def held_out_auc(scored: DataFrame) -> float:

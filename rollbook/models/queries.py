@@ -16,9 +16,7 @@ def junk_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's probability of being a junk account, from a model that is saved and loaded again."""
     labels = read_table(spark, data_dir, "member_labels")
     accounts = junk_accounts.describe_accounts(read_master(spark, data_dir), labels)
-    model_folder = new_folder(spark, "junk-model")
-    junk_accounts.train(accounts, model_folder)
-    scored = junk_accounts.score(accounts, model_folder)
+    scored = junk_accounts.train_and_score(accounts, new_folder(spark, "junk-model"))
     print(f"Junk accounts: held-out area under the ROC curve {junk_accounts.held_out_auc(scored):.3f}")
     return scored.select("member_id", "held_out", "junk_score")
 

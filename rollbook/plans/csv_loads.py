@@ -46,17 +46,8 @@ def load_increment(table: SnapshotTable, folder: str, step: str | None = None) -
         table.apply(step, upsert(stored, increment, MEMBER_KEY))
 
 
-def run_load(
-    spark: SparkSession,
-    initial_folder: str,
-    increment_folder: str,
-    database: str,
-    name: str = MEMBER_TABLE,
-    location: str | None = None,
-    file_format: str | None = None,
-) -> dict[str, int]:
+def run_load(table: SnapshotTable, initial_folder: str, increment_folder: str) -> dict[str, int]:
     """Set up the member table and apply one increment. Returns the stored table's row count after each."""
-    table = open_member_table(spark, database, name, location, file_format)
     load_initial(table, initial_folder)
     counts = {"initial": table.read().count()}
     load_increment(table, increment_folder)

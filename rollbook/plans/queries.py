@@ -64,7 +64,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table's row count after the first load and after the increment."""
     folders = [_csv_folder(spark, data_dir, name) for name in ("initial_lines", "increment_lines")]
-    counts = csv_loads.run_load(spark, *folders, new_database(spark), location=new_folder(spark, MEMBER_TABLE))
+    table = open_member_table(spark, new_database(spark), MEMBER_TABLE, new_folder(spark, MEMBER_TABLE))
+    counts = csv_loads.run_load(table, *folders)
     stages = [F.lit(count).cast("long").alias(stage) for stage, count in counts.items()]
     return spark.range(0, 1, 1, 1).select(*stages).unpivot([], list(counts), "stage", "row_count")
 

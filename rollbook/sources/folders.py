@@ -5,24 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+_CORE_AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-def preferred_format(spark: SparkSession) -> str:
-    """Avro where the spark-avro package is deployed, else Parquet."""
+
+def resolve_format(spark: SparkSession, file_format: str | None = None) -> str:
+    """The data source for a file format. The default is Avro where spark-avro is deployed, else Parquet.
+
+    Avro can be asked for without that package too: Spark's core has the format, only not its short name.
+    """
+    if file_format not in (None, "avro"):
+        return file_format
+    data_sources = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.DataSource")
     try:
-        spark.read.format("avro").schema("probe int").load()
+        data_sources.lookupDataSource("avro", spark._jsparkSession.sessionState().conf())
     except AnalysisException:
-        return "parquet"
+        return _CORE_AVRO if file_format else "parquet"
     return "avro"
 
 
 def read_folder(spark: SparkSession, folder: str, file_format: str | None = None) -> DataFrame:
     """Read a folder that :func:`write_folder` made."""
-    return spark.read.format(file_format or preferred_format(spark)).load(folder)
+    return spark.read.format(resolve_format(spark, file_format)).load(folder)
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str | None = None) -> None:
     """Write rows to a new folder. An existing folder is an error; nothing is overwritten."""
-    rows.write.format(file_format or preferred_format(rows.sparkSession)).save(folder)
+    rows.write.format(resolve_format(rows.sparkSession, file_format)).save(folder)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

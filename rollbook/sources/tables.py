@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.sources.filesystem import StoragePath
-from rollbook.sources.folders import preferred_format
+from rollbook.sources.folders import resolve_format
 from rollbook.workspace import new_folder
 
 Entry = dict[str, Any]
@@ -39,12 +39,15 @@ def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _ensure_database(spark: SparkSession, name: str) -> None:
+    if not spark.catalog.databaseExists(_identifier(name)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}")
+
+
 @contextmanager
-def use_database(spark: SparkSession, name: str, location: str | None = None) -> Iterator[None]:
+def use_database(spark: SparkSession, name: str) -> Iterator[None]:
     """Make a database, created if need be, the current one for the length of a ``with`` block."""
-    if not spark.catalog.databaseExists(name):
-        place = f" LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
+    _ensure_database(spark, name)
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(name)
     try:
@@ -78,6 +81,7 @@ class _JournaledTable:
     ):
         self.spark = spark
         self._database = database or spark.catalog.currentDatabase()
+        _ensure_database(spark, self._database)
         self.name = f"{_identifier(self._database)}.{_identifier(name)}"
         location = location or f"{spark.catalog.getDatabase(self._database).locationUri}/{name}.rollbook"
         self._root = StoragePath(spark, location)
@@ -85,7 +89,7 @@ class _JournaledTable:
         self._entries_read = 0
         self._changes: list[Entry] = []
         stored_format = self._changes[-1]["format"] if self.exists() else None
-        self._format = file_format or stored_format or preferred_format(spark)
+        self._format = resolve_format(spark, file_format or stored_format)
 
     def exists(self) -> bool:
         """Whether any write to the table was ever finished."""

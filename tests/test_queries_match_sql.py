@@ -1,0 +1,31 @@
+"""Every query that has an SQL statement beside it returns that statement's rows."""
+
+import pytest
+
+from rollbook.analyses import sql as analyses
+from rollbook.catalogue import QUERIES
+from rollbook.graph import sql as graph
+from rollbook.plans import sql as plans
+from rollbook.sources import sql as sources
+from rollbook.streaming import sql as streaming
+from tests.support import assert_matches_sql
+
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name in QUERIES
+    for module in (analyses, graph, plans, sources, streaming)
+    if hasattr(module, name.upper())
+}
+
+
+@pytest.mark.parametrize("data_set", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_sql(spark, request, name, data_set):
+    data_dir = request.getfixturevalue(data_set)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+def test_large_domain_is_found_in_a_larger_export(spark, medium_dir):
+    result = QUERIES["domains_over_threshold"](spark, medium_dir)
+    assert_matches_sql(result, medium_dir, analyses.DOMAINS_OVER_THRESHOLD)
+    assert not result.isEmpty()
