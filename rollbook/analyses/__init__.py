@@ -1 +1,5 @@
-"""Questions about members. Each takes DataFrames and returns one; nothing is collected."""
+"""Questions about members. Each takes DataFrames and returns one, in no particular order.
+
+An argument ``weight`` names a column that says how many members each row stands for, so that an analysis
+can also run on counts that were taken before.
+"""

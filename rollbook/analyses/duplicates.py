@@ -1,30 +1,47 @@
 """Members who appear more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import has_birthday
 from rollbook.functions.text import folded
 from rollbook.operators.similarity import pairs_within_one_edit
+from rollbook.operators.skew import per_key
 from rollbook.schema import BIRTHDAY_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
 
-# Counters only grow, so the row with the highest ones is the newest.
+# Counters only grow, so the row with the highest ones is the newest. The remaining columns break ties.
 _COUNTERS = ("posts", "members_profile_views")
+_PREFERENCE = (*_COUNTERS, *(name for name in MEMBER_VALUES if name not in _COUNTERS))
 
 
 def deduplicate(members: DataFrame) -> DataFrame:
     """One whole row per id, with its number of ``copies`` and of distinct ``variants`` among them.
 
-    The highest counters win. The remaining columns break ties, so the order of the input doesn't matter.
+    The row with the highest counters wins, whatever the order of the input.
     """
-    preference = F.struct(*_COUNTERS, *(name for name in MEMBER_VALUES if name not in _COUNTERS))
+    accounts = members.where(F.col(MEMBER_KEY).isNotNull()).select(*MEMBER_COLUMNS)
+    return per_key(accounts, MEMBER_KEY, ordinary=_best_by_sorting, hot=_best_by_aggregating)
+
+
+def _best_by_sorting(accounts: DataFrame) -> DataFrame:
+    best_last = Window.partitionBy(MEMBER_KEY).orderBy(*_PREFERENCE)
+    counts = {"copies": F.row_number(), "variants": F.dense_rank()}
+    return (
+        accounts.withColumns({name: count.over(best_last).cast("long") for name, count in counts.items()})
+        .withColumn("is_best", F.lead(MEMBER_KEY).over(best_last).isNull())
+        .where("is_best")
+        .drop("is_best")
+    )
+
+
+def _best_by_aggregating(accounts: DataFrame) -> DataFrame:
+    best = F.max(F.struct(*_PREFERENCE)).alias("best")
     return (
-        members.where(F.col(MEMBER_KEY).isNotNull())
-        .groupBy(*MEMBER_COLUMNS)
+        accounts.groupBy(*MEMBER_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(MEMBER_KEY)
-        .agg(F.max(preference).alias("best"), F.sum("copies").alias("copies"), F.count("*").alias("variants"))
-        .select(MEMBER_KEY, *(f"best.{name}" for name in MEMBER_VALUES), "copies", "variants")
+        .agg(best, F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+        .select(MEMBER_KEY, "best.*", "copies", "variants")
     )
 
 

@@ -18,7 +18,8 @@ from rollbook.functions.emails import (
     repair_outcome,
 )
 from rollbook.operators.frames import with_computed
-from rollbook.operators.frequency import count_by, largest_first, top_with_ties
+from rollbook.operators.frequency import count_by, top_with_ties
+from rollbook.operators.skew import without_lone_keys
 
 # A domain counts as large above this many rows.
 LARGE_DOMAIN_ROWS = 10_000
@@ -45,18 +46,18 @@ def institution_counts(cleaned: DataFrame, weight: str | None = None) -> DataFra
     """
     domain = F.col("tld")
     institutional = (domain.contains("edu") | domain.contains("gov")) & (F.col("provider") != OTHER_PROVIDER)
-    return largest_first(count_by(cleaned.where(institutional), "provider", "edugov_count", weight))
+    return count_by(cleaned.where(institutional), "provider", "edugov_count", weight)
 
 
 def large_domains(cleaned: DataFrame, weight: str | None = None, *, above: int = LARGE_DOMAIN_ROWS) -> DataFrame:
     """The domains with more than ``above`` rows."""
-    return largest_first(count_by(cleaned, "tld", "tld_count", weight).where(F.col("tld_count") > above))
+    return count_by(cleaned, "tld", "tld_count", weight).where(F.col("tld_count") > above)
 
 
 def big_provider_posts(cleaned: DataFrame) -> DataFrame:
     """The sum of posts at each big provider; null for one whose posts are all null."""
     at_big_provider = cleaned.where(F.col("provider").isin(*BIG_PROVIDERS.values()))
-    return largest_first(at_big_provider.groupBy("provider").agg(F.sum("posts").alias("posts_count")))
+    return at_big_provider.groupBy("provider").agg(F.sum("posts").alias("posts_count"))
 
 
 def repair_audit(members: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ def dropped_by_cleaning(members: DataFrame) -> DataFrame:
 
 def shared_mailboxes(cleaned: DataFrame) -> DataFrame:
     """Mailboxes that at least two accounts use, with the first account and the number of spellings."""
+    accounts = cleaned.where(F.col("member_id").isNotNull()).select("mailbox", "member_id", "email")
     return (
-        cleaned.where(F.col("member_id").isNotNull())
+        without_lone_keys(accounts, "mailbox")
         .groupBy("mailbox")
         .agg(
             F.count_distinct("member_id").alias("accounts"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rollbook.analyses.signups import timed_signups
 from rollbook.functions.dates import SECONDS_PER_DAY
 from rollbook.functions.ipv4 import is_class_c, is_ipv4, network_label
-from rollbook.operators.frames import join_summary, union_all
-from rollbook.operators.frequency import count_by, largest_first
+from rollbook.operators.frames import union_all
+from rollbook.operators.frequency import count_by
+from rollbook.operators.skew import join_summary, per_key
 
 
 def with_network(members: DataFrame) -> DataFrame:
@@ -20,12 +21,12 @@ def class_c_counts(members: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows with a class C address, per first octet as it was written."""
     address = F.col("ip_address")
     label = network_label(address, octets=1).alias("ipclassc")
-    return largest_first(count_by(members.where(is_class_c(address)), label, "count_octet1", weight))
+    return count_by(members.where(is_class_c(address)), label, "count_octet1", weight)
 
 
 def network_counts(members: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per three-octet network."""
-    return largest_first(count_by(with_network(members), "octet13", "occurrence", weight))
+    return count_by(with_network(members), "octet13", "occurrence", weight)
 
 
 def network_rollup(members: DataFrame) -> DataFrame:
@@ -69,24 +70,24 @@ def top_providers(cleaned: DataFrame) -> DataFrame:
 def signup_bursts(members: DataFrame, *, max_gap: int = 600, min_signups: int = 5) -> DataFrame:
     """Runs of at least ``min_signups`` signups from one network, each at most ``max_gap`` seconds after the last.
 
-    Time is cut into slots of ``max_gap`` seconds, inside which no run can break. Runs are found among the
-    slots' first and last times, so the calendar bounds the window of even the busiest network. Distinct
-    signups and addresses are then counted only for runs with enough rows.
+    A very busy network's time is cut into slots of ``max_gap`` seconds, inside which no run can break. Its
+    runs are found among the slots, so the calendar bounds the window.
     """
-    rows = with_network(timed_signups(members)).withColumn("slot", F.floor(F.col("joined") / max_gap))
-    in_order = Window.partitionBy("octet13").orderBy("slot")
-    after_a_pause = F.col("earliest") - F.lag("latest").over(in_order) > max_gap
-    slots_of_runs = (
-        rows.groupBy("octet13", "slot")
-        .agg(F.min("joined").alias("earliest"), F.max("joined").alias("latest"), F.count("*").alias("rows"))
-        .withColumn("after_a_pause", after_a_pause)
-        .withColumn("run", F.count_if("after_a_pause").over(in_order))
-        .withColumn("rows", F.sum("rows").over(Window.partitionBy("octet13", "run")))
-        .where(F.col("rows") >= min_signups)
-        .select("octet13", "slot", "run")
-    )
+
+    def row_by_row(rows: DataFrame) -> DataFrame:
+        spans = rows.withColumns({"earliest": F.col("joined"), "latest": F.col("joined"), "rows": F.lit(1)})
+        return _long_runs(spans, max_gap, min_signups)
+
+    def slot_by_slot(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("slot", F.floor(F.col("joined") / max_gap))
+        spans = rows.groupBy("octet13", "slot").agg(
+            F.min("joined").alias("earliest"), F.max("joined").alias("latest"), F.count("*").alias("rows")
+        )
+        return join_summary(rows, _long_runs(spans, max_gap, min_signups), ["octet13", "slot"]).drop("slot")
+
+    signups = with_network(timed_signups(members)).select("octet13", "member_id", "joined", "ip_address")
     return (
-        join_summary(rows, slots_of_runs, ["octet13", "slot"])
+        per_key(signups, "octet13", ordinary=row_by_row, hot=slot_by_slot)
         .groupBy("octet13", "run")
         .agg(
             F.min("joined").alias("first_joined"),
@@ -99,18 +100,44 @@ def signup_bursts(members: DataFrame, *, max_gap: int = 600, min_signups: int =
     )
 
 
+def _long_runs(spans: DataFrame, max_gap: int, min_rows: int) -> DataFrame:
+    """Number each network's runs of spans (``earliest``, ``latest``, ``rows``), and keep those with enough rows."""
+    in_order = Window.partitionBy("octet13").orderBy("earliest")
+    return (
+        spans.withColumn("after_a_pause", F.col("earliest") - F.lag("latest").over(in_order) > max_gap)
+        .withColumn("run", F.count_if("after_a_pause").over(in_order))
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy("octet13", "run")))
+        .where(F.col("rows") >= min_rows)
+        .drop("earliest", "latest", "rows", "after_a_pause")
+    )
+
+
 def signup_velocity(members: DataFrame) -> DataFrame:
     """For each signup, those from its IP address in the 24 hours before, and the time since the last one."""
-    signups = (
-        timed_signups(members)
-        .where(F.col("ip_address") != "")
-        .select("member_id", "ip_address", "joined")
+    rows = timed_signups(members).where(F.col("ip_address") != "").select("member_id", "ip_address", "joined")
+    return per_key(rows, "ip_address", ordinary=_velocity_by_address, hot=_velocity_by_day)
+
+
+def _velocity_by_address(rows: DataFrame) -> DataFrame:
+    """Spark counts a sliding frame anew for every row, so the 24 hours are the difference of two growing ones."""
+    in_order = Window.partitionBy("ip_address").orderBy("joined")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    long_before = in_order.rangeBetween(Window.unboundedPreceding, -SECONDS_PER_DAY - 1)
+    return (
+        rows.repartition("ip_address")
         .distinct()
+        .select(
+            *rows.columns,
+            (F.count("*").over(before) - F.count("*").over(long_before)).alias("earlier_signups"),
+            (F.col("joined") - F.max("joined").over(before)).alias("seconds_since_previous"),
+        )
     )
+
+
+def _velocity_by_day(rows: DataFrame) -> DataFrame:
+    signups = rows.distinct()
     per_second = signups.groupBy("ip_address", "joined").agg(F.count("*").alias("signups"))
-    return join_summary(signups, _look_back(per_second), ["ip_address", "joined"]).select(
-        "member_id", "ip_address", "joined", "earlier_signups", "seconds_since_previous"
-    )
+    return join_summary(signups, _look_back(per_second), ["ip_address", "joined"])
 
 
 def _look_back(per_second: DataFrame) -> DataFrame:

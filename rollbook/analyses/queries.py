@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.analyses import birthdays, changes, duplicates, emails, networks, quality, referrals, signups
 from rollbook.operators.compare import compare_tables
+from rollbook.operators.frequency import largest_first
 from rollbook.operators.upsert import apply_patches, latest_rows, upsert
 from rollbook.schema import DELIVERY_ORDER, MEMBER_KEY
 from rollbook.sources.datasets import read_export, read_increments, read_master
@@ -49,17 +50,17 @@ def clean_email_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edu_gov_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with educational or government addresses, per provider."""
-    return emails.institution_counts(_cleaned_export(spark, data_dir))
+    return largest_first(emails.institution_counts(_cleaned_export(spark, data_dir)))
 
 
 def domains_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-mail domains with more than 10,000 rows."""
-    return emails.large_domains(_cleaned_export(spark, data_dir))
+    return largest_first(emails.large_domains(_cleaned_export(spark, data_dir)))
 
 
 def posts_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total posts at each of the three big e-mail providers."""
-    return emails.big_provider_posts(_cleaned_export(spark, data_dir))
+    return largest_first(emails.big_provider_posts(_cleaned_export(spark, data_dir)))
 
 
 def email_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +104,12 @@ def signup_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ipv4_class_c_by_octet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with class C addresses, per first octet."""
-    return networks.class_c_counts(read_export(spark, data_dir))
+    return largest_first(networks.class_c_counts(read_export(spark, data_dir)))
 
 
 def ipv4_prefix3_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per three-octet network."""
-    return networks.network_counts(read_export(spark, data_dir))
+    return largest_first(networks.network_counts(read_export(spark, data_dir)))
 
 
 def ipv4_prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def signup_velocity_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """People referred, per display name of the referrer."""
-    return referrals.referrals_per_name(read_export(spark, data_dir))
+    return largest_first(referrals.referrals_per_name(read_export(spark, data_dir)))
 
 
 def referrer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

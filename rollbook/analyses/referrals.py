@@ -10,8 +10,9 @@ from rollbook.analyses.emails import classify_emails
 from rollbook.functions.aggregates import total
 from rollbook.functions.dates import is_signup_time
 from rollbook.functions.text import non_empty
-from rollbook.operators.frames import join_summary, union_all
-from rollbook.operators.frequency import count_by, largest_first, with_place
+from rollbook.operators.frames import union_all
+from rollbook.operators.frequency import count_by, with_place
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize
 
 
@@ -24,7 +25,7 @@ def referrals_per_name(members: DataFrame, weight: str | None = None) -> DataFra
     referrer = F.col("referred_by")
     recruits = count_by(members.where(referrer != 0), referrer.alias("member_id"), "recruits", weight)
     pairs = F.col("recruits") if weight is None else F.col("recruits") * F.col(weight)
-    return largest_first(
+    return (
         join_summary(members, recruits, ["member_id"])
         .groupBy(F.col("name").alias("referred_by_name"))
         .agg(F.sum(pairs).alias("no_of_people_referred"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import join_summary
+from rollbook.operators.frames import union_all
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize
 
 
@@ -13,34 +14,22 @@ def influence_scores(members: DataFrame, *, iterations: int = 10, damping: float
     Everyone starts at 1. In each iteration a member's score becomes ``1 - damping`` plus ``damping`` times
     what their recruits pass on; a recruit shares their score evenly among their known referrers.
 
-    Most members have no recruits, so from the first iteration on they pass on a constant. That part is
-    summed once, and only the links that start at a referrer take part in the iterations.
+    Unrolled, a score is a sum over the chains of referrals that end in the member. Iteration k adds the chains
+    of k links, and needs only the links that end such a chain. Most chains are short, so these soon are few.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    floor, share = 1 - damping, F.col("share")
-    nodes = members.select("member_id").dropna().distinct()
-    links = materialize(_links(members, nodes))
-
-    referrers = links.select(F.col("member_id").alias("source"), F.lit(True).alias("varies")).distinct()
-    flows = materialize(
-        join_summary(links, referrers, ["source"], "left")
-        .groupBy(F.when(F.col("varies"), F.col("source")).alias("source"), "member_id")
-        .agg(F.sum(share).alias("share"))
-    )
-    varying = flows.where(F.col("source").isNotNull())
-    constant = flows.where(F.col("source").isNull()).select("member_id", (share * floor).alias("inflow"))
-
-    def scores_from(inflows: DataFrame) -> DataFrame:
-        return inflows.groupBy("member_id").agg((floor + damping * F.sum("inflow")).alias("score"))
-
-    scores = scores_from(flows.select("member_id", share.alias("inflow")))
-    for iteration in range(2, iterations + 1):
-        passed_on = join_summary(varying, scores.withColumnRenamed("member_id", "source"), ["source"])
-        scores = scores_from(constant.union(passed_on.select("member_id", share * F.col("score"))))
-        if iteration % 5 == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "member_id", "left").fillna({"score": floor})
+    floor, passed_on = 1 - damping, damping * F.col("share")
+    nodes = materialize(members.select("member_id").dropna().distinct())
+    links = materialize(_links(members, nodes).withColumn("flow", passed_on))
+    terms = [nodes.withColumn("flow", F.lit(floor))]
+    for _ in range(iterations - 1):
+        terms.append(links.withColumn("flow", floor * F.col("flow")))
+        inflows = links.groupBy(F.col("member_id").alias("source")).agg(F.sum("flow").alias("flow"))
+        onward = join_summary(links.drop("flow"), inflows, ["source"])
+        links = materialize(onward.withColumn("flow", passed_on * F.col("flow")))
+    # The longest chains carry the starting score of 1 in place of the floor.
+    return union_all([*terms, links]).groupBy("member_id").agg(F.sum("flow").alias("score"))
 
 
 def _links(members: DataFrame, nodes: DataFrame) -> DataFrame:

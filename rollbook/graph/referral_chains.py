@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.chains import chain_roots, descendant_totals, loop_nodes
-from rollbook.operators.frames import join_summary
 from rollbook.operators.frequency import count_by
+from rollbook.operators.skew import join_summary
 
 
 def _referrals(master: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """What the models know about a member, and which members they may not learn from."""
 
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +28,31 @@ def log_count(count: Column) -> Column:
     return F.when(count >= 0, F.log1p(count))
 
 
+def birthday_number() -> Column:
+    """A member's birthday as a number like 19901231; null if it is unset."""
+    number = F.col("bday_year").cast("long") * 10_000 + F.col("bday_month") * 100 + F.col("bday_day")
+    return F.when(has_birthday(), number)
+
+
+def fingerprint(value: Column) -> Column:
+    """A 64-bit stand-in for a value, which is cheaper to shuffle and sort than text; null for null.
+
+    A rare collision is one more coincidence to a model. Exact results must not rely on it.
+    """
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def linear_predictor(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    """A model's weighted sum as an expression, so that scoring builds no vector for each row."""
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * feature for weight, feature in zip(weights, features, strict=True)), F.lit(model.intercept))
+
+
 def profile_features() -> dict[str, Column]:
     """Never-null numbers from a member's own row, apart from their profile views."""
     posts, joined = log_count(F.col("posts")), F.col("joined")
     name = F.coalesce("name", F.lit(""))
-    digits = F.regexp_count(name, F.lit("[0-9]"))
+    digits = F.length(F.regexp_replace(name, "[^0-9]+", ""))
     return {
         "log_posts": F.coalesce(posts, F.lit(0.0)),
         "posts_unknown": flag(posts.isNull()),

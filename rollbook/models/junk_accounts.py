@@ -6,7 +6,7 @@ profiles empty. A logistic regression weighs a member's own row together with th
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +14,35 @@ from rollbook.analyses.emails import classify_emails
 from rollbook.functions.aggregates import total
 from rollbook.functions.dates import is_signup_time
 from rollbook.functions.ipv4 import network_label
-from rollbook.models.features import SATURATED_COUNTER, flag, is_held_out, log_count, profile_features
-from rollbook.operators.frames import join_summary
+from rollbook.models.features import (
+    SATURATED_COUNTER,
+    fingerprint,
+    flag,
+    is_held_out,
+    linear_predictor,
+    log_count,
+    profile_features,
+)
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize
 
+_IDENTITY = ("member_id", "held_out", "junk")
+
 
 def _circles() -> dict[str, Column]:
     """The groups of members among whom junk is likely to spread."""
     network, joined, referrer = network_label(F.col("ip_address")), F.col("joined"), F.col("referred_by")
     hour = F.when(is_signup_time(joined), F.floor(joined / 3_600))
     return {
-        "domain": F.col("tld"),
-        "network": network,
-        "network_hour": F.concat(network, hour.cast("string")),
+        "domain": fingerprint(F.col("tld")),
+        "network": fingerprint(network),
+        "network_hour": fingerprint(F.concat(network, hour.cast("string"))),
         "referrer": F.when(referrer != 0, referrer),
     }
 
 
 def describe_accounts(master: DataFrame, labels: DataFrame) -> DataFrame:
-    """``member_id``, ``held_out``, the verdict ``junk`` if there is one, and ``features`` of every member.
+    """``member_id``, ``held_out``, the verdict ``junk`` if there is one, and a column per feature, of every member.
 
     Features include the verdicts on the other members of each circle, never a member's own or a held-out one.
     """
@@ -46,25 +56,30 @@ def describe_accounts(master: DataFrame, labels: DataFrame) -> DataFrame:
     accounts = materialize(
         classify_emails(master.join(labels, "member_id", "left"))
         .withColumns({"held_out": is_held_out(), **own, **circles})
-        .select("member_id", "held_out", "junk", *own, *circles)
+        .select(*_IDENTITY, *own, *circles)
     )
-    described, features = accounts, [F.col(name) for name in own]
+    described, company = accounts, {}
     for circle in circles:
         size, junk, real = f"{circle}_size", f"{circle}_junk", f"{circle}_real"
         summary = accounts.groupBy(circle).agg(
             F.count("*").alias(size), total(verdict).alias(junk), total(1 - verdict).alias(real)
         )
-        described = join_summary(described, summary, [circle], "left")
-        odds_among_others = (F.col(junk) - flag(verdict == 1) + 1) / (F.col(real) - flag(verdict == 0) + 1)
-        features += [F.coalesce(F.log(value), F.lit(0.0)) for value in (F.col(size), odds_among_others)]
-    vector = array_to_vector(F.array(*features)).alias("features")
-    return materialize(described.select("member_id", "held_out", "junk", vector))
+        # A circle of one says as little as none, and most are that small.
+        described = join_summary(described, summary.where(F.col(size) > 1), [circle], "left")
+        company[f"log_{size}"] = F.col(size)
+        company[f"log_{junk}_odds"] = (F.col(junk) - flag(verdict == 1) + 1) / (F.col(real) - flag(verdict == 0) + 1)
+    logs = [F.coalesce(F.log(value), F.lit(0.0)).alias(name) for name, value in company.items()]
+    return materialize(described.select(*_IDENTITY, *own, *logs))
+
+
+def _features(accounts: DataFrame) -> list[Column]:
+    return [F.col(name) for name in accounts.columns if name not in _IDENTITY]
 
 
 def score_accounts(accounts: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``junk_score``, from 0 to 1, to :func:`describe_accounts` with a saved model."""
-    scored = LogisticRegressionModel.load(model_folder).transform(accounts)
-    return scored.select(*accounts.columns, vector_to_array("probability")[1].alias("junk_score"))
+    """Replace the features of :func:`describe_accounts` by a saved model's ``junk_score``, from 0 to 1."""
+    log_odds = linear_predictor(LogisticRegressionModel.load(model_folder), _features(accounts))
+    return accounts.select(*_IDENTITY, (1 / (1 + F.exp(-log_odds))).alias("junk_score"))
 
 
 def train_and_score(accounts: DataFrame, model_folder: str) -> DataFrame:
@@ -74,9 +89,10 @@ def train_and_score(accounts: DataFrame, model_folder: str) -> DataFrame:
     """
     training = accounts.where(~F.col("held_out") & F.col("junk").isNotNull())
     if training.isEmpty():
-        return accounts.withColumn("junk_score", F.lit(0.5))
+        return accounts.select(*_IDENTITY, F.lit(0.5).alias("junk_score"))
+    examples = training.select("junk", array_to_vector(F.array(*_features(accounts))).alias("features"))
     learner = LogisticRegression(labelCol="junk", family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
-    learner.fit(training).save(model_folder)
+    learner.fit(examples).save(model_folder)
     return score_accounts(accounts, model_folder)
 
 

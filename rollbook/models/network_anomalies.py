@@ -6,31 +6,30 @@ given its share among all members. The excess is a Poisson log-likelihood ratio,
 same unit and can be added. A large proxy with ordinary users scores near 0.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.analyses.duplicates import deduplicate
 from rollbook.analyses.emails import classify_emails
 from rollbook.analyses.networks import with_network
-from rollbook.functions.dates import has_birthday, is_signup_time
+from rollbook.functions.dates import is_signup_time
 from rollbook.functions.text import folded
-from rollbook.models.features import log_count
-from rollbook.operators.frames import join_summary, union_all
+from rollbook.models.features import birthday_number, fingerprint, log_count
+from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import with_place
-from rollbook.schema import BIRTHDAY_COLUMNS
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize, materialize_and_measure
 
+_UNKNOWN = -1
+
 
 def _aspects() -> dict[str, Column]:
-    """The value in which two signups can be alike, per aspect. Null, for unknown, is a value too."""
+    """The number in which two signups can be alike, per aspect; null if it is unknown."""
     joined = F.col("joined")
     return {
         "timing": F.when(is_signup_time(joined), F.floor(joined / 3_600)),
-        "domain": folded(F.col("tld")),
-        "birthday": F.when(has_birthday(), F.concat_ws("-", *BIRTHDAY_COLUMNS)),
+        "domain": fingerprint(folded(F.col("tld"))),
+        "birthday": birthday_number(),
         "activity": F.floor(log_count(F.col("posts"))),
     }
 
@@ -42,17 +41,17 @@ def score_networks(members: DataFrame, *, prior_signups: int = 10) -> DataFrame:
     between two members doesn't outrank a burst of hundreds.
     """
     aspects = _aspects()
-    cells = [cell for name, value in aspects.items() for cell in (F.lit(name), value.cast("string"))]
-    once_per_signup = F.when(F.col("aspect") == "timing", F.col("alike"))
+    # Being unknown is a way of being alike too.
+    values = F.array(*(F.coalesce(value, F.lit(_UNKNOWN)) for value in aspects.values()))
+    once_per_signup = F.col("aspect") == 0
     counts, site = materialize_and_measure(
         with_network(classify_emails(deduplicate(members)))
-        .select("octet13", F.stack(F.lit(len(aspects)), *cells).alias("aspect", "value"))
-        .fillna({"value": ""})
+        .select("octet13", F.posexplode(values).alias("aspect", "value"))
         .groupBy("octet13", "aspect", "value")
         .agg(F.count("*").alias("alike")),
-        signups=F.sum(once_per_signup),
+        signups=F.sum(F.when(once_per_signup, F.col("alike"))),
     )
-    sizes = counts.groupBy("octet13").agg(F.sum(once_per_signup).alias("signups"))
+    sizes = counts.where(once_per_signup).groupBy("octet13").agg(F.sum("alike").alias("signups"))
     shares = counts.groupBy("aspect", "value").agg((F.sum("alike") / F.lit(site["signups"])).alias("share"))
 
     repeats, expected = F.col("alike") - 1, (F.col("signups") - 1) * F.col("share")
@@ -63,9 +62,9 @@ def score_networks(members: DataFrame, *, prior_signups: int = 10) -> DataFrame:
     )
     # Three decimals leave few distinct scores, which keeps the ranking cheap.
     scores = {
-        f"{name}_score": F.sum(F.when(F.col("aspect") == name, F.col("excess")).otherwise(0.0))
+        f"{name}_score": F.sum(F.when(F.col("aspect") == number, F.col("excess")).otherwise(0.0))
         / (F.max("signups") + prior_signups)
-        for name in aspects
+        for number, name in enumerate(aspects)
     }
     scored = (
         union_all([sizes, excess])
@@ -73,7 +72,7 @@ def score_networks(members: DataFrame, *, prior_signups: int = 10) -> DataFrame:
         .agg(
             F.max("signups").alias("signups"),
             *(F.round(score, 3).alias(name) for name, score in scores.items()),
-            F.round(reduce(add, scores.values()), 3).alias("anomaly_score"),
+            F.round(sum(scores.values()), 3).alias("anomaly_score"),
         )
     )
     return with_place(materialize(scored), "anomaly_score").drop("cumulative_share")

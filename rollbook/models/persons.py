@@ -5,10 +5,8 @@ the pairs that show a pattern of agreement can be counted from the sizes of grou
 group have the same evidence for each other, so they are linked, or not, as a whole.
 """
 
-import itertools
 import math
-from functools import reduce
-from operator import add, and_
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,123 +14,112 @@ from pyspark.sql import functions as F
 
 from rollbook.analyses.duplicates import deduplicate
 from rollbook.analyses.emails import classify_emails
-from rollbook.functions.dates import has_birthday
 from rollbook.functions.ipv4 import is_ipv4
 from rollbook.functions.text import folded, non_empty
+from rollbook.models.features import birthday_number, fingerprint
 from rollbook.models.match_weights import MatchWeights, exact_counts, learn_weights
 from rollbook.operators.components import connected_components, star_edges
-from rollbook.operators.frames import join_summary
-from rollbook.schema import BIRTHDAY_COLUMNS
+from rollbook.operators.frames import with_computed
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize, materialize_and_measure
 
-# The compared fields, each with the keys for its levels 1, 2 and so on.
-FIELDS = (("name_sound", "name_word", "name"), ("mailbox",), ("birthday",), ("ip_address",))
-_KEYS = tuple(key for field in FIELDS for key in field)
-_SHAPE = tuple(len(field) + 1 for field in FIELDS)
-_PATTERNS = tuple(itertools.product(*map(range, _SHAPE)))[1:]
-
-
-def _pattern_keys(pattern: tuple[int, ...]) -> list[str]:
-    return [field[level - 1] for field, level in zip(FIELDS, pattern) if level]
+# The compared fields: the column for the level of agreement, and the keys for its levels 1, 2 and so on.
+FIELDS = {
+    "name_level": ("name_sound", "name_word", "name"),
+    "mailbox_level": ("mailbox",),
+    "birthday_level": ("birthday",),
+    "address_level": ("ip_address",),
+}
 
 
 def comparison_keys(members: DataFrame) -> DataFrame:
-    """One row per id with its keys, null where missing.
+    """One row per id with the fingerprints of its keys, null where missing.
 
     ``Ann_old`` and ``ann82`` share a ``name_word``, the name's first run of letters, and ``anne`` shares
     that word's Soundex code with them.
     """
-    name = non_empty(folded(F.col("name")))
-    word = F.coalesce(non_empty(F.regexp_extract(name, r"\p{L}+", 0)), name)
+    accounts = with_computed(classify_emails(deduplicate(members)), "name", non_empty(folded(F.col("name"))))
+    accounts = with_computed(accounts, "word", F.coalesce(F.regexp_substr("name", F.lit(r"\p{L}+")), "name"))
     address = F.col("ip_address")
-    return classify_emails(deduplicate(members)).select(
-        "member_id",
-        F.soundex(word).alias("name_sound"),
-        word.alias("name_word"),
-        name.alias("name"),
-        "mailbox",
-        F.when(has_birthday(), F.concat_ws("-", *BIRTHDAY_COLUMNS)).alias("birthday"),
-        F.when(is_ipv4(address), address).alias("ip_address"),
-    )
+    keys = {
+        "name_sound": F.soundex("word"),
+        "name_word": F.col("word"),
+        "name": F.col("name"),
+        "mailbox": F.col("mailbox"),
+        "birthday": birthday_number(),
+        "ip_address": F.when(is_ipv4(address), address),
+    }
+    return accounts.select("member_id", *(fingerprint(value).alias(key) for key, value in keys.items()))
 
 
-def shared_keys(accounts: DataFrame) -> DataFrame:
-    """:func:`comparison_keys` with each value replaced by a struct of its ``first`` holder and its ``others``.
+def with_other_holders(accounts: DataFrame) -> DataFrame:
+    """Add ``<key>_others`` to :func:`comparison_keys`: how many other accounts have the value; null if none."""
+    described = accounts
+    for key in (key for keys in FIELDS.values() for key in keys):
+        others = accounts.groupBy(key).agg((F.count(key) - 1).alias(f"{key}_others"))
+        described = join_summary(described, others.where(F.col(f"{key}_others") > 0), [key], "left")
+    return described
 
-    A value that no other account has becomes null, since it can agree with nothing.
-    """
-    values = accounts.unpivot("member_id", list(_KEYS), "key", "value").dropna()
-    holders = values.groupBy("key", "value").agg(
-        F.struct(F.min("member_id").alias("first"), (F.count("*") - 1).alias("others")).alias("holders")
-    )
-    shared = join_summary(values, holders.where(F.col("holders.others") > 0), ["value", "key"])
 
-    def holders_of(key: str) -> Column:
-        first, others = (F.max(F.when(F.col("key") == key, F.col(f"holders.{part}"))) for part in ("first", "others"))
-        return F.when(first.isNotNull(), F.struct(first.alias("first"), others.alias("others"))).alias(key)
+def _at_levels(column_for: Callable[[str], Column]) -> list[Column]:
+    """For each field, the column that belongs to the key of the row's level; null at level 0."""
+    return [F.get(F.array(*map(column_for, keys)), F.col(level) - 1) for level, keys in FIELDS.items()]
 
-    return shared.groupBy("member_id").agg(*map(holders_of, _KEYS))
 
+def _with_groups(accounts: DataFrame) -> DataFrame:
+    """Each account once per pattern of levels, with the ``group`` that agrees with it in at least these.
 
-def _group(number: int) -> Column:
-    """The group of accounts that agree with this one in at least a pattern; null if there cannot be any."""
-    values = [F.col(f"{key}.first") for key in _pattern_keys(_PATTERNS[number])]
-    complete = reduce(and_, (value.isNotNull() for value in values))
-    return F.when(complete, F.struct(F.lit(number).alias("pattern"), F.array(*values).alias("values")))
+    A value that no other account has can agree with nothing, which rules out most patterns.
+    """
+    for level, keys in FIELDS.items():
+        closest = sum(F.col(f"{key}_others").isNotNull().cast("int") for key in keys)
+        accounts = accounts.withColumn(level, F.explode(F.sequence(F.lit(0), closest)))
+    return accounts.where(F.greatest(*FIELDS) > 0).withColumn("group", F.struct(*FIELDS, *_at_levels(F.col)))
 
 
-def count_patterns(shared: DataFrame, accounts: int) -> np.ndarray:
-    """How many of all pairs of accounts show exactly each pattern."""
-    size = F.count("*").cast("decimal(19, 0)")
+def count_patterns(accounts: DataFrame, size: int) -> np.ndarray:
+    """How many of all pairs among ``size`` accounts show exactly each pattern."""
+    members = F.col("count").cast("decimal(19, 0)")
     per_pattern = (
-        shared.select(F.explode(F.array(*map(_group, range(len(_PATTERNS))))).alias("group"))
-        .dropna()
-        .groupBy("group")
-        .agg((size * (size - 1)).alias("ordered_pairs"))
-        .groupBy("group.pattern")
-        .agg(F.sum("ordered_pairs"))
+        _with_groups(accounts)
+        .groupBy(*FIELDS, F.xxhash64("group"))
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(*FIELDS)
+        .agg(F.sum(members * (members - 1)))
     )
-    at_least = np.zeros(_SHAPE, dtype=object)
-    at_least.flat[0] = math.comb(accounts, 2)
-    for number, ordered_pairs in per_pattern.collect():
-        at_least[_PATTERNS[number]] = int(ordered_pairs) // 2
+    at_least = np.zeros([len(keys) + 1 for keys in FIELDS.values()], dtype=object)
+    at_least.flat[0] = math.comb(size, 2)
+    for *pattern, ordered_pairs in per_pattern.collect():
+        at_least[tuple(pattern)] = int(ordered_pairs) // 2
     return exact_counts(at_least)
 
 
-def _evidence(weights: MatchWeights, accounts: int) -> dict[str, Column]:
+def _evidence(weights: MatchWeights, size: int) -> dict[str, Column]:
     """Per key, the log odds that agreeing on this account's value adds, compared with not agreeing at all.
 
     A rare value says more than a common one, so a proxy's address or a placeholder mailbox says little.
     A closer agreement never counts for less than a looser one.
     """
     evidence = {}
-    for keys, matching, chance in zip(FIELDS, weights.matching, weights.chance):
+    for keys, matching, chance in zip(FIELDS.values(), weights.matching, weights.chance):
         looser = F.lit(0.0)
         for level, key in enumerate(keys, start=1):
-            ratio = matching[level] * max(accounts - 1, 1) * chance[0] / matching[0]
-            evidence[key] = looser = F.greatest(looser, F.log(ratio / F.col(f"{key}.others")))
+            ratio = matching[level] * max(size - 1, 1) * chance[0] / matching[0]
+            evidence[f"{key}_evidence"] = looser = F.greatest(looser, F.log(ratio / F.col(f"{key}_others")))
     return evidence
 
 
-def linking_groups(shared: DataFrame, weights: MatchWeights, accounts: int, min_probability: float) -> DataFrame:
-    """Each account, as ``node``, with every ``group`` whose ``probability`` of being one person is high enough."""
+def linking_groups(accounts: DataFrame, size: int, weights: MatchWeights, min_probability: float) -> DataFrame:
+    """Each account, as ``node``, with every ``group`` that is one person with at least ``min_probability``."""
     nothing_agrees = math.log(weights.prior / (1 - weights.prior)) + sum(
         math.log(matching[0] / chance[0]) for matching, chance in zip(weights.matching, weights.chance)
     )
-    evidence = {f"{key}_evidence": value for key, value in _evidence(weights, accounts).items()}
-    options = [
-        F.struct(
-            _group(number).alias("group"),
-            reduce(add, (F.col(f"{key}_evidence") for key in _pattern_keys(pattern))).alias("evidence"),
-        )
-        for number, pattern in enumerate(_PATTERNS)
-    ]
-    probability = 1 / (1 + F.exp(-nothing_agrees - F.col("evidence")))
+    evidence = sum(F.coalesce(value, F.lit(0.0)) for value in _at_levels(lambda key: F.col(f"{key}_evidence")))
     return (
-        shared.withColumns(evidence)
-        .select(F.col("member_id").alias("node"), F.inline(F.array(*options)))
-        .select("node", "group", probability.alias("probability"))
-        .where(F.col("group").isNotNull() & (F.col("probability") >= min_probability))
+        _with_groups(accounts.withColumns(_evidence(weights, size)))
+        .where(1 / (1 + F.exp(-nothing_agrees - evidence)) >= min_probability)
+        .select(F.col("member_id").alias("node"), "group")
     )
 
 
@@ -141,11 +128,10 @@ def resolve_persons(members: DataFrame, *, min_probability: float = 0.9) -> Data
 
     Two accounts are linked if they are one person with at least ``min_probability``; links are transitive.
     """
-    keys, counts = materialize_and_measure(comparison_keys(members), accounts=F.count("*"))
-    accounts = counts["accounts"]
-    shared = materialize(shared_keys(keys))
-    weights = learn_weights(count_patterns(shared, accounts), accounts)
-    groups = materialize(linking_groups(shared, weights, accounts, min_probability))
+    keys, counts = materialize_and_measure(comparison_keys(members), size=F.count("*"))
+    accounts, size = materialize(with_other_holders(keys)), counts["size"]
+    weights = learn_weights(count_patterns(accounts, size), size)
+    groups = materialize(linking_groups(accounts, size, weights, min_probability))
     persons = connected_components(star_edges(groups))
     return keys.join(persons, F.col("member_id") == F.col("node"), "left").select(
         "member_id",

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.models.features import SATURATED_COUNTER, is_held_out, log_count, profile_features
+from rollbook.models.features import SATURATED_COUNTER, is_held_out, linear_predictor, log_count, profile_features
 
 
 def _target() -> Column:
@@ -20,21 +20,16 @@ def with_expected_views(master: DataFrame) -> DataFrame:
     The normal equations take one pass over the table. Overflowed counters are not learned from. Without any
     usable counter, 0 views are expected.
     """
-    features = profile_features()
-    described = master.withColumns(
-        {
-            "held_out": is_held_out(),
-            "label": _target(),
-            "features": array_to_vector(F.array(*features.values(), F.sqrt(features["log_posts"]))),
-        }
-    )
-    training = described.where(~F.col("held_out") & F.col("members_profile_views").between(0, SATURATED_COUNTER - 1))
+    named = profile_features()
+    features = [*named.values(), F.sqrt(named["log_posts"])]
+    training = master.where(~is_held_out() & F.col("members_profile_views").between(0, SATURATED_COUNTER - 1))
     if training.isEmpty():
-        predicted = described.withColumn("prediction", F.lit(0.0))
+        predicted = F.lit(0.0)
     else:
-        predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(described)
-    possible = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log1p(SATURATED_COUNTER)))
-    return predicted.select(*master.columns, "held_out", F.expm1(possible).alias("expected_views"))
+        examples = training.select(_target().alias("label"), array_to_vector(F.array(*features)).alias("features"))
+        predicted = linear_predictor(LinearRegression(solver="normal", regParam=1e-3).fit(examples), features)
+    possible = F.least(F.greatest(predicted, F.lit(0.0)), F.lit(math.log1p(SATURATED_COUNTER)))
+    return master.withColumns({"held_out": is_held_out(), "expected_views": F.expm1(possible)})
 
 
 def held_out_errors(predicted: DataFrame) -> dict[str, float | None]:

@@ -1,9 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import join_summary
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize, materialize_and_measure
 
 
@@ -26,29 +29,27 @@ def star_edges(memberships: DataFrame, max_nodes: int | None = None) -> DataFram
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge ``a``, ``b``: its ``component``, named by the smallest node, and its ``size``.
 
-    In each pass every node merges into the one with the lowest hash among itself and its neighbours. The graph
-    shrinks by a constant factor on average, whatever its shape, and finished components drop out.
+    In each pass every node merges into the lowest among itself and its neighbours, and finished components drop
+    out. The first pass orders nodes by value, which settles every lone star. Later ones order them by a fresh
+    hash, which shrinks the graph by a constant factor on average, whatever its shape.
     """
-    both_ends = F.inline(
-        F.array(
-            F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-            F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
-        )
-    )
     edges, merges = materialize(edges), []
     while True:
-        seed = F.lit(len(merges))
-        lowest = edges.select(both_ends).groupBy("node").agg(
-            F.min_by("other", F.xxhash64(seed, "other")).alias("other")
-        )
-        is_lower = F.xxhash64(seed, "other") < F.xxhash64(seed, "node")
-        merge = materialize(lowest.select("node", F.when(is_lower, F.col("other")).otherwise(F.col("node")).alias("into")))
+        rank = partial(F.xxhash64, F.lit(len(merges))) if merges else F.col
+        merge = materialize(_lowest_neighbours(edges, rank))
         merges.append(merge)
         edges, counts = materialize_and_measure(_contracted(edges, merge), edges=F.count("*"))
         if counts["edges"] == 0:
             return _named_components(merges)
 
 
+def _lowest_neighbours(edges: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
+    """Each ``node`` with the one that it merges ``into``."""
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("into"))
+    return ends.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
+
+
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that are left between merged nodes."""
     a, b = F.col("a.into"), F.col("b.into")

@@ -1,6 +1,6 @@
 """Small building blocks that shape a plan."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +24,3 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     once per mention. It does not look behind a generator, and a generator of one value adds no rows.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may be very frequent, to a frame that was aggregated by the same keys.
-
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. An aggregate would be joined where it stands, leaving the frequent key to one task,
-    so its partitioning is hidden from the planner. A summary that proves small is still broadcast.
-    """
-    return rows.join(with_computed(summary, keys[0], F.col(keys[0])), list(keys), how)

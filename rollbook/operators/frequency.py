@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import join_summary
+from rollbook.operators.skew import join_summary
 
 
 def count_by(frame: DataFrame, key: Column | str, name: str, weight: str | None = None) -> DataFrame:
@@ -31,12 +31,12 @@ def leading_rows(amounts: DataFrame, limit: int) -> DataFrame:
 
 
 def extreme_rows(amounts: DataFrame, extreme: Callable[[str], Column]) -> DataFrame:
-    """All (label, amount) rows whose amount is the ``F.max`` or ``F.min``, by label.
+    """All (label, amount) rows whose amount is the ``F.max`` or ``F.min``.
 
     Where ``amounts`` is an aggregate, its shuffle serves both the extreme and the rows.
     """
-    label, amount = amounts.columns
-    return amounts.where(F.col(amount) == amounts.agg(extreme(amount)).scalar()).orderBy(label)
+    _, amount = amounts.columns
+    return amounts.where(F.col(amount) == amounts.agg(extreme(amount)).scalar())
 
 
 def with_place(frame: DataFrame, amount: str) -> DataFrame:
@@ -61,8 +61,9 @@ def top_with_ties(frame: DataFrame, group: str, amount: str, places: int) -> Dat
     """The rows of each group whose rank by amount, added as ``place``, is at most ``places``.
 
     Ranks come from each group's few highest distinct amounts, which every task cuts down before the
-    shuffle. Neither a huge group nor a huge tie ever meets in one task.
+    shuffle. Neither a huge group nor a huge tie ever meets in one task. Null groups and amounts have no rank.
     """
+    frame = frame.where(F.col(group).isNotNull() & F.col(amount).isNotNull())
     downwards = Window.partitionBy(group).orderBy(F.desc(amount))
     standings = (
         frame.groupBy(group, amount)

@@ -1,11 +1,11 @@
-"""Exact search for pairs of nearly equal texts. The work follows the number of true pairs."""
+"""Exact search for pairs of nearly equal texts. Texts are never compared all with all."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import join_summary
+from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize
 
 
@@ -47,22 +47,28 @@ def pairs_within_one_edit(
 def _one_edit_apart(texts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct texts of one group at ``distance`` 1.
 
-    Each text is hashed once whole (position 0) and once without each of its characters. Two texts are a
-    replacement apart if they agree without the same position, and an insertion apart if one, shortened,
-    agrees with the other whole. Only hashes are shuffled; the distance check weeds out their collisions.
+    Each text is hashed whole (position 0) and in every form that lacks one of its characters. Texts that are
+    one edit apart share such a variant. The alphabet, not the number of rows, bounds how many can share one.
+    Only hashes are shuffled; the distance check weeds out swapped neighbours and hash collisions.
     """
     text, position = F.col("text"), F.col("position")
-    shortened = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-    variants = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        "text_id", "position", F.xxhash64("group", shortened).alias("variant")
+    start, rest = F.col("start"), F.col("rest")
+    # In a run of equal characters it doesn't matter which one goes, so only the last does.
+    ends_a_run = (position == 0) | ~rest.startswith(F.substr(text, position, F.lit(1)))
+    variants = (
+        texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumns({"start": F.left(text, position - 1), "rest": F.substr(text, position + 1)})
+        .where(ends_a_run)
+        .select("text_id", F.xxhash64("group", F.concat(start, rest)).alias("variant"))
+        # Spark takes exploded rows to be as few as their source, and would broadcast them.
+        .hint("merge")
     )
-    probes = variants.where(position > 0).withColumn("position", F.explode(F.array(position, F.lit(0))))
     a_id, b_id = F.col("a.text_id"), F.col("b.text_id")
     candidates = (
-        probes.alias("a")
-        .join(variants.alias("b"), ["variant", "position"])
-        .where(a_id != b_id)
-        .select(F.least(a_id, b_id).alias("low"), F.greatest(a_id, b_id).alias("high"))
+        variants.alias("a")
+        .join(variants.alias("b"), "variant")
+        .where(a_id < b_id)
+        .select(a_id.alias("low"), b_id.alias("high"))
         .distinct()
     )
     return (

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.aggregates import last_sent
-from rollbook.operators.frames import join_summary, trim_column_names, union_all
+from rollbook.operators.frames import trim_column_names, union_all
+from rollbook.operators.skew import join_summary
 
 
 def _conformed(increment: DataFrame, master: DataFrame, key: str, keep_extra: bool) -> DataFrame:

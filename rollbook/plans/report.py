@@ -46,17 +46,19 @@ SECTIONS = (
 TABLE_SECTIONS = tuple(section for section in SECTIONS if section.table)
 
 # The groups of columns by which the analyses count, and the one in which they look up a referrer's name.
-COUNTED_TOPICS = (BIRTHDAY_COLUMNS, ("joined",), ("tld", "provider"), ("ip_address",), ("referred_by",))
+DOMAIN_TOPIC = ("tld", "provider")
+COUNTED_TOPICS = (BIRTHDAY_COLUMNS, ("joined",), DOMAIN_TOPIC, ("ip_address",), ("referred_by",))
 NAME_TOPIC = ("member_id", "name")
 
 
-def _results(members: DataFrame, cleaned: DataFrame, weight: str | None) -> Results:
+def _results(members: DataFrame, weight: str | None, domain_tallies: DataFrame) -> Results:
+    domains = domain_tallies.where(F.col("tld").isNotNull())
     return {
         "bday_day_mode": birthdays.most_common_birth_days(members, weight),
         "bday_month_antimode": birthdays.least_common_birth_months(members, weight),
-        "edu_gov_by_provider": emails.institution_counts(cleaned, weight),
-        "domains_over_threshold": emails.large_domains(cleaned, weight),
-        "posts_by_provider": emails.big_provider_posts(cleaned),
+        "edu_gov_by_provider": emails.institution_counts(domains, "rows"),
+        "domains_over_threshold": emails.large_domains(domains, "rows"),
+        "posts_by_provider": emails.big_provider_posts(domains),
         "signup_year_mode": signups.busiest_signup_years(members, weight),
         "ipv4_class_c_by_octet": networks.class_c_counts(members, weight),
         "ipv4_prefix3_frequency": networks.network_counts(members, weight),
@@ -65,8 +67,11 @@ def _results(members: DataFrame, cleaned: DataFrame, weight: str | None) -> Resu
 
 
 def analyse(members: DataFrame) -> Results:
-    """The nine results. Each scans just the columns that it needs, which suits a columnar source."""
-    return _results(members, emails.clean_emails(members), None)
+    """The nine results. Each scans just the columns that it needs, which suits a columnar source.
+
+    Addresses are cleaned once, for a tally of domains that three of the results share.
+    """
+    return _results(members, None, materialize(tally(members, [DOMAIN_TOPIC])))
 
 
 def tally(members: DataFrame, topics: Sequence[Sequence[str]] = (*COUNTED_TOPICS, NAME_TOPIC)) -> DataFrame:
@@ -87,7 +92,7 @@ def tally(members: DataFrame, topics: Sequence[Sequence[str]] = (*COUNTED_TOPICS
 
 def analyse_tallies(tallies: DataFrame) -> Results:
     """The nine results from :func:`tally`. Every analysis skips nulls, so it sees only its own topic."""
-    return _results(tallies, tallies.where(F.col("tld").isNotNull()), "rows")
+    return _results(tallies, "rows", tallies)
 
 
 def _labelled(name: str, result: DataFrame, *more: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rollbook.operators.frames import join_summary, trim_column_names
+from rollbook.operators.frames import trim_column_names
+from rollbook.operators.skew import join_summary
 from rollbook.schema import MEMBER_COLUMNS
 from rollbook.sources.csv_lines import header_layouts, parse_by_layout, parse_members
 from rollbook.workspace import materialize

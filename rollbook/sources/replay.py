@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.csv_files import SKIPPED_LINE
@@ -46,9 +46,9 @@ def files_per_batch(spark: SparkSession, folder: str, micro_batches: int) -> int
     return max(math.ceil(len(files) / micro_batches), 1)
 
 
-def replay_as_stream(rows: DataFrame, delivery: Column, micro_batches: int) -> DataFrame:
-    """Write rows to the workspace, one sub-folder per ``delivery``, and read them back as arriving files."""
+def replay_as_stream(rows: DataFrame, micro_batches: int) -> DataFrame:
+    """Write rows to the workspace and read them back as files that arrive over so many micro-batches."""
     spark = rows.sparkSession
     folder = new_folder(spark, "arrivals")
-    rows.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / micro_batches)).parquet(folder)
     return stream_folder(spark, folder, rows.schema, files_per_batch(spark, folder, micro_batches))

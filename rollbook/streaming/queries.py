@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.aggregates import total
-from rollbook.functions.dates import is_signup_time, utc_year
 from rollbook.operators.frames import union_all
 from rollbook.plans.batch_loads import store_master
 from rollbook.plans.csv_loads import open_member_table
@@ -31,7 +30,7 @@ def _new_run(spark: SparkSession) -> StreamRun:
 
 
 def _arriving_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_as_stream(read_increments(spark, data_dir), F.col("batch_no"), MICRO_BATCHES)
+    return replay_as_stream(read_increments(spark, data_dir), MICRO_BATCHES)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +81,12 @@ def stream_posts_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine results of the member report after the export has arrived year by year."""
+    """The nine results of the member report after the export has arrived file by file."""
     database = new_database(spark)
     tallies = SnapshotTable(spark, "report_tallies", database=database)
     names = AppendTable(spark, "report_names", database=database)
     results = SnapshotTable(spark, "report_results", database=database)
-    signup_year = F.when(is_signup_time(F.col("joined")), utc_year(F.col("joined")))
-    members = replay_as_stream(read_export(spark, data_dir), signup_year, MICRO_BATCHES)
+    members = replay_as_stream(read_export(spark, data_dir), MICRO_BATCHES)
     report.maintain_report(members, tallies, names, results, _new_run(spark)).awaitTermination()
     return results.read()
 

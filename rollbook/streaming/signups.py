@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from rollbook.analyses.networks import with_network
 from rollbook.analyses.signups import timed_signups
 from rollbook.functions.dates import SECONDS_PER_DAY, utc_date
-from rollbook.operators.frames import join_summary
+from rollbook.operators.skew import join_summary
 from rollbook.schema import MEMBER_KEY
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.streaming.distinct import first_sightings, thin_out
