@@ -18,7 +18,7 @@ from rollbook.analyses.duplicates import deduplicate
 from rollbook.analyses.emails import clean_emails
 from rollbook.functions.aggregates import total
 from rollbook.operators.frames import union_all
-from rollbook.operators.upsert import latest_values
+from rollbook.operators.upsert import join_old_and_new, latest_values
 from rollbook.schema import DELIVERY_ORDER, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
 
 
@@ -169,10 +169,9 @@ def smallest_increment(master: DataFrame, export: DataFrame) -> DataFrame:
         .when(reduce(or_, (value.isNotNull() for value in differences.values())), "update")
     )
     columns = [value.alias(name) for name, value in differences.items()]
+    member_id = F.coalesce(f"old.{MEMBER_KEY}", f"new.{MEMBER_KEY}").alias(MEMBER_KEY)
     return (
-        deduplicate(export)
-        .alias("new")
-        .join(master.alias("old"), MEMBER_KEY, "full")
-        .select(MEMBER_KEY, *columns, change_kind.alias("change_kind"))
+        join_old_and_new(master, deduplicate(export), MEMBER_KEY, "full")
+        .select(member_id, *columns, change_kind.alias("change_kind"))
         .where(F.col("change_kind").isNotNull())
     )

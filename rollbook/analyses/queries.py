@@ -9,9 +9,10 @@ from rollbook.operators.compare import compare_tables
 from rollbook.operators.frequency import largest_first
 from rollbook.operators.upsert import apply_patches, latest_rows, upsert
 from rollbook.schema import DELIVERY_ORDER, MEMBER_KEY
+from rollbook.sources.catalog import new_database
 from rollbook.sources.datasets import read_export, read_increments, read_master
 from rollbook.sources.folders import read_folder, write_folder
-from rollbook.sources.tables import SnapshotTable, new_database
+from rollbook.sources.tables import SnapshotTable
 from rollbook.workspace import new_folder
 
 logger = logging.getLogger(__name__)

@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from rollbook.catalogue import QUERIES
 from rollbook.plans import batch_loads, csv_loads, report
+from rollbook.queries import QUERIES
 from rollbook.schema import INCREMENT_SCHEMA, MEMBER_SCHEMA
-from rollbook.sources.csv_files import read_data_lines, read_numbered_lines
-from rollbook.sources.folders import file_stream_reader, stream_folder, write_folder
+from rollbook.sources.csv_files import read_numbered_lines, stream_data_lines
+from rollbook.sources.folders import stream_folder, write_folder
 from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from rollbook.streaming.ingest import ingest_csv_lines
 from rollbook.streaming.runner import StreamRun
@@ -83,9 +83,18 @@ def _rollback(spark: SparkSession, args: Arguments) -> None:
     batch_loads.withdraw_batch(_member_table(spark, args), args.batch_no)
 
 
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """List the steps applied to the member table, and the folders that it no longer needs."""
+    table = _member_table(spark, args)
+    for step in table.steps():
+        print(f"applied: {step}")
+    for folder in table.unused_folders():
+        print(f"unused: {folder}")
+
+
 def _stream_csv(spark: SparkSession, args: Arguments) -> None:
     """Append the CSV files that arrive in a folder to <table>_ingested, quarantining malformed lines."""
-    lines = read_data_lines(file_stream_reader(spark, args.files_per_batch), args.folder)
+    lines = stream_data_lines(spark, args.folder, args.files_per_batch)
     members, quarantine = (AppendTable(spark, **_beside(args, part)) for part in ("ingested", "malformed"))
     ingest_csv_lines(lines, members, quarantine, StreamRun(args.checkpoint, args.interval)).awaitTermination()
 
@@ -139,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, table, "initial", "increment")
     add("apply-batches", _apply_batches, table, "master", "increments")
     add("rollback", _rollback, table).add_argument("batch_no", type=int)
+    add("history", _history, table)
     add("stream-csv", _stream_csv, stream, "folder")
     add("stream-increments", _stream_increments, stream, "master", "increments")
     query = add("query", _query, storage)

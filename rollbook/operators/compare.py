@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.frames import quoted
+
 
 def check_same_columns(actual: DataFrame, expected: DataFrame) -> None:
     """Raise ``ValueError`` unless names and types agree. Column order and nullability don't matter."""
@@ -24,7 +26,7 @@ def compare_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
     return (
         actual.withColumn("_is_actual", F.lit(True))
         .unionByName(expected.withColumn("_is_actual", F.lit(False)))
-        .groupBy(*actual.columns)
+        .groupBy(*map(quoted, actual.columns))
         .agg(
             F.count_if("_is_actual").alias("actual_rows"),
             F.count_if(~F.col("_is_actual")).alias("expected_rows"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import with_computed
+from rollbook.operators.frames import quoted, with_computed
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -19,7 +19,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     shuffle. An aggregate would be joined where it stands, leaving the frequent key to one task,
     so its partitioning is hidden from the planner. A summary that proves small is still broadcast.
     """
-    return rows.join(with_computed(summary, keys[0], F.col(keys[0])), list(keys), how)
+    return rows.join(with_computed(summary, keys[0], F.col(quoted(keys[0]))), list(keys), how)
 
 
 def per_key(rows: DataFrame, key: str, *, ordinary: Step, hot: Step) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.upsert import join_old_and_new
+
 POSITIONS = "positions"
 
 
@@ -38,8 +40,8 @@ def apply_positioned(table: DataFrame, patches: DataFrame, key: str, *, before:
         value = F.when(sent_at == latest, F.col(f"new.{name}.value")).otherwise(F.col(f"old.{name}"))
         values.append(value.alias(name))
         positions.append(latest.alias(name))
-    columns = [key, *values, F.struct(*positions).alias(POSITIONS)]
+    columns = [F.coalesce(f"old.{key}", f"new.{key}").alias(key), *values, F.struct(*positions).alias(POSITIONS)]
     if before:
         old_values = F.struct(*(f"old.{name}" for name in names))
         columns.append(F.when(F.col(f"new.{key}").isNotNull(), old_values).alias(before))
-    return table.alias("old").join(patches.alias("new"), key, "full").select(*columns)
+    return join_old_and_new(table, patches, key, "full").select(*columns)

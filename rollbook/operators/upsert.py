@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.aggregates import last_sent
-from rollbook.operators.frames import trim_column_names, union_all
+from rollbook.operators.frames import quoted, trim_column_names, union_all
 from rollbook.operators.skew import join_summary
 
 
@@ -19,17 +19,21 @@ def _conformed(increment: DataFrame, master: DataFrame, key: str, keep_extra: bo
     columns = []
     for field in master.schema:
         name = sent.pop(field.name.lower(), None)
-        columns.append((F.col(name) if name else F.lit(None)).cast(field.dataType).alias(field.name))
-    return increment.select(*columns, *(sent.values() if keep_extra else ()))
+        columns.append((F.col(quoted(name)) if name else F.lit(None)).cast(field.dataType).alias(field.name))
+    return increment.select(*columns, *(map(quoted, sent.values()) if keep_extra else ()))
 
 
-def _patched_columns(master: DataFrame, increment: DataFrame, key: str) -> list[Column]:
-    """The result columns of a join between ``master`` as "old" and a conformed ``increment`` as "new"."""
-    shared = set(master.columns) - {key}
-    return [
-        F.coalesce(f"new.{name}", f"old.{name}").alias(name) if name in shared else F.col(name)
-        for name in increment.columns
-    ]
+def join_old_and_new(old: DataFrame, new: DataFrame, key: str, how: str) -> DataFrame:
+    """Join two versions of a table under the aliases "old" and "new". Each keeps its own key column."""
+    same_key = F.col(f"old.{quoted(key)}") == F.col(f"new.{quoted(key)}")
+    return old.alias("old").join(new.alias("new"), same_key, how)
+
+
+def _patched_columns(master: DataFrame, increment: DataFrame) -> list[Column]:
+    """The result columns of :func:`join_old_and_new` for a conformed ``increment``."""
+    extra = increment.columns[len(master.columns) :]
+    patched = [F.coalesce(f"new.{quoted(name)}", f"old.{quoted(name)}").alias(name) for name in master.columns]
+    return [*patched, *(F.col(quoted(name)) for name in extra)]
 
 
 def upsert(master: DataFrame, increment: DataFrame, key: str, *, keep_extra: bool = False) -> DataFrame:
@@ -43,13 +47,14 @@ def upsert(master: DataFrame, increment: DataFrame, key: str, *, keep_extra: boo
     and anti joins but not in a full one. For unique keys :func:`apply_patches` is cheaper.
     """
     increment = _conformed(increment, master, key, keep_extra)
-    has_key = F.col(key).isNotNull()
+    key_column = F.col(quoted(key))
+    has_key = key_column.isNotNull()
     old, new = master.where(has_key), increment.where(has_key)
     return union_all(
         [
-            old.alias("old").join(new.alias("new"), key).select(*_patched_columns(old, new, key)),
-            join_summary(old, new.select(key).distinct(), [key], "left_anti"),
-            join_summary(new, old.select(key).distinct(), [key], "left_anti"),
+            join_old_and_new(old, new, key, "inner").select(*_patched_columns(old, new)),
+            join_summary(old, new.select(key_column).distinct(), [key], "left_anti"),
+            join_summary(new, old.select(key_column).distinct(), [key], "left_anti"),
             master.where(~has_key),
             increment.where(~has_key),
         ]
@@ -71,17 +76,14 @@ def apply_patches(
     column for the master's row, which is null for a new key.
     """
     patches = _conformed(patches, master, key, keep_extra)
-    columns = _patched_columns(master, patches, key)
+    columns = _patched_columns(master, patches)
     if before:
-        old_row = F.struct(*(F.col(f"old.{name}") for name in master.columns))
-        columns.append(F.when(F.col(f"old.{key}").isNotNull(), old_row).alias(before))
-    how = "right" if only_patched else "full"
-    return master.alias("old").join(patches.alias("new"), key, how).select(*columns)
+        old_row = F.struct(*(f"old.{quoted(name)}" for name in master.columns))
+        columns.append(F.when(F.col(f"old.{quoted(key)}").isNotNull(), old_row).alias(before))
+    return join_old_and_new(master, patches, key, "right" if only_patched else "full").select(*columns)
 
 
-def latest_values(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def latest_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key with each column's last non-null value: the net effect of applying all rows in order."""
     position = F.struct(*order)
     return rows.groupBy(*keys).agg(*(last_sent(F.col(name), position).alias(name) for name in values))

@@ -47,7 +47,10 @@ def apply_batch_by_batch(table: SnapshotTable, increments: DataFrame, set_aside:
     sizes = increments.groupBy("batch_no").agg(
         F.count("*").alias("rows_read"), F.count_if(F.col(MEMBER_KEY).isNull()).alias("rows_without_id")
     )
-    pending = [batch for batch in sorted(sizes.collect()) if not table.has_step(batch_step(batch.batch_no))]
+    batches, finished = sorted(sizes.collect()), set(table.steps())
+    pending = [batch for batch in batches if batch_step(batch.batch_no) not in finished]
+    if pending and pending != batches[-len(pending) :]:
+        raise ValueError(f"Batch {pending[0].batch_no} would overwrite the values of a later one that is applied.")
     if not pending:
         set_aside.create(INCREMENT_SCHEMA)
         return

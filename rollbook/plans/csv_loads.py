@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.upsert import upsert
 from rollbook.schema import MEMBER_COLUMNS, MEMBER_KEY
+from rollbook.sources.catalog import use_database
 from rollbook.sources.csv_files import read_members
 from rollbook.sources.csv_lines import data_lines, parse_members
-from rollbook.sources.tables import AppendTable, SnapshotTable, use_database
+from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.workspace import materialize
 
 MEMBER_TABLE = "member_details"
@@ -40,10 +41,11 @@ def load_initial(table: SnapshotTable, folder: str) -> None:
 def load_increment(table: SnapshotTable, folder: str, step: str | None = None) -> None:
     """Upsert a folder into the member table, once: the same files, or the same ``step``, are then skipped."""
     step = step or folder_step(table.spark, folder)
-    stored = table.read()
-    if not table.has_step(step):
-        increment = materialize(read_members(table.spark, folder).select(*MEMBER_COLUMNS))
-        table.apply(step, upsert(stored, increment, MEMBER_KEY))
+    increment = read_members(table.spark, folder).select(*MEMBER_COLUMNS)
+    if step not in table.steps():
+        # The upsert reads the increment several times, but the text needs to be parsed only once.
+        increment = materialize(increment)
+    table.apply(step, upsert(table.read(), increment, MEMBER_KEY))
 
 
 def run_load(table: SnapshotTable, initial_folder: str, increment_folder: str) -> dict[str, int]:

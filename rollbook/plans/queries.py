@@ -8,9 +8,10 @@ from rollbook.operators.upsert import apply_patches
 from rollbook.plans import batch_loads, csv_loads, report, yearly_table
 from rollbook.plans.csv_loads import MEMBER_TABLE, open_member_table
 from rollbook.schema import MEMBER_KEY
+from rollbook.sources.catalog import new_database
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
 from rollbook.sources.replay import replay_csv_files
-from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable, new_database
+from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from rollbook.workspace import new_folder
 
 

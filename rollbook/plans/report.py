@@ -13,8 +13,9 @@ from rollbook.functions.ipv4 import leading_octets
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import largest_first, leading_rows
 from rollbook.schema import BIRTHDAY_COLUMNS
+from rollbook.sources.catalog import use_database
 from rollbook.sources.csv_files import read_members
-from rollbook.sources.tables import SnapshotTable, use_database
+from rollbook.sources.tables import SnapshotTable
 from rollbook.workspace import materialize, run_concurrently
 
 # The (label, amount) rows of each section, by the section's name.

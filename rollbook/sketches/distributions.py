@@ -19,9 +19,9 @@ def heavy_networks(members: DataFrame, *, one_in: int = 1_000) -> DataFrame:
     summary = networks.stat.freqItems(["octet13"], support=1 / (2 * one_in))
     is_candidate = F.col("octet13").isin(summary.first()[0])
     counts = count_by(networks, F.when(is_candidate, F.col("octet13")).alias("octet13"), "occurrence")
-    everything = counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("occurrence").alias("rows"))
     return (
-        everything.select(F.inline("counts"), "rows")
+        counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("occurrence").alias("rows"))
+        .select(F.inline("counts"), "rows")
         .where(F.col("octet13").isNotNull() & (F.col("occurrence") * one_in >= F.col("rows")))
         .drop("rows")
     )

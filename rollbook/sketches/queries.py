@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.analyses.emails import clean_emails
 from rollbook.schema import MEMBER_KEY
 from rollbook.sketches import distinct_counts, distributions, key_filter
+from rollbook.sources.catalog import new_database
 from rollbook.sources.datasets import read_export, read_increments, read_master
-from rollbook.sources.tables import SnapshotTable, new_database
+from rollbook.sources.tables import SnapshotTable
 
 
 def approx_distinct_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Folders of CSV files.
 
-A record is one line, so Spark can split a file of any size among tasks. A file may also be delivered in
-pieces, each starting with the header, below a sub-folder named ``file_name=<its name>``.
+A record is one line, so Spark can split a file of any size among tasks. ``file_name`` is a file's path within
+the folder. A file may also be delivered in pieces, each starting with the header, below a sub-folder named
+``file_name=<its name>``.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -12,6 +13,8 @@ from rollbook.operators.frames import trim_column_names
 from rollbook.operators.skew import join_summary
 from rollbook.schema import MEMBER_COLUMNS
 from rollbook.sources.csv_lines import header_layouts, parse_by_layout, parse_members
+from rollbook.sources.filesystem import StoragePath
+from rollbook.sources.folders import file_stream_reader
 from rollbook.workspace import materialize
 
 # Spark's CSV reader skips lines that hold nothing but white space and control characters.
@@ -29,16 +32,26 @@ def read_csv(spark: SparkSession, folder: str, *, infer_types: bool = False) ->
     return trim_column_names(spark.read.options(**options).csv(folder))
 
 
-def read_data_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``raw_line`` of all lines but each file's header and blank ones, in one pass."""
+    return _data_lines(spark.read, folder)
+
+
+def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`read_data_lines` for files that keep arriving."""
+    return _data_lines(file_stream_reader(spark, files_per_batch), folder)
+
+
+def _data_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     # With a separator that no line can hold, the CSV reader drops the header and leaves each line whole.
-    lines = reader.schema("raw_line string").options(header=True, sep="\n", quote="", recursiveFileLookup=True)
-    return lines.csv(folder).select(_file_name(), "raw_line")
+    reader = reader.schema("raw_line string").options(header=True, sep="\n", quote="", recursiveFileLookup=True)
+    lines = reader.csv(folder)
+    return lines.select(_file_name(lines.sparkSession, folder), "raw_line")
 
 
 def read_members(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, the member columns by position, and ``malformed``, for every data line of a folder."""
-    parsed = parse_members(read_data_lines(spark.read, folder))
+    parsed = parse_members(read_data_lines(spark, folder))
     return parsed.select("file_name", *MEMBER_COLUMNS, F.col("defect").isNotNull().alias("malformed"))
 
 
@@ -54,7 +67,7 @@ def read_members_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
         .agg(F.min_by("raw_line", "scan_position").alias("raw_line"))
     )
     layouts = materialize(header_layouts(headers))
-    members = parse_by_layout(read_data_lines(spark.read, folder), layouts)
+    members = parse_by_layout(read_data_lines(spark, folder), layouts)
     return members, layouts.select("file_name", "missing_columns", "unknown_columns")
 
 
@@ -84,7 +97,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _read_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its input split and a position that grows by one from line to line within a split."""
     return spark.read.text(folder, recursiveFileLookup=True).select(
-        _file_name(),
+        _file_name(spark, folder),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_position"),
@@ -92,12 +105,14 @@ def _read_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _file_name() -> Column:
-    path = F.col("_metadata.file_path")
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    path, prefix = F.col("_metadata.file_path"), StoragePath(spark, folder).uri_path().rstrip("/") + "/"
+    # The prefix is missing if ``folder`` is a pattern or a single file. Then the whole path is the name.
+    within = F.when(path.contains(prefix), F.substr(path, F.instr(path, prefix) + len(prefix))).otherwise(path)
     pieces_of = F.substring_index(F.substring_index(path, _PIECES_FOLDER, -1), "/", 1)
     return (
         F.when(path.contains(_PIECES_FOLDER), _percent_decoded(pieces_of, times=2))
-        .otherwise(_percent_decoded(F.col("_metadata.file_name"), times=1))
+        .otherwise(_percent_decoded(within, times=1))
         .alias("file_name")
     )
 

@@ -29,6 +29,10 @@ class StoragePath:
     def _path(self):
         return self._hadoop_path(self._text)
 
+    def uri_path(self) -> str:
+        """The path without scheme and host, escaped as it is in a URI."""
+        return self._path.toUri().getRawPath()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 

@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.sources.csv_files import read_members, read_members_by_header
 from rollbook.sources.csv_lines import infer_types_by_file
 from rollbook.sources.datasets import read_table
+from rollbook.sources.folders import write_folder
 from rollbook.sources.replay import replay_csv_files
+from rollbook.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +25,10 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy files in the member schema. Files with missing or unknown columns are logged."""
+    """The legacy files in the member schema. Each file's missing and unknown columns go to a logged folder."""
     folder = replay_csv_files(read_table(spark, data_dir, "legacy_lines"))
     members, columns = read_members_by_header(spark, folder)
-    for file in columns.where(F.size("missing_columns") + F.size("unknown_columns") > 0).toLocalIterator():
-        logger.warning("%s: missing columns %s, unknown columns %s", *file)
+    report = new_folder(spark, "column-report")
+    write_folder(columns, report)
+    logger.info("Each file's missing and unknown columns are in %s", report)
     return members

@@ -6,64 +6,29 @@ journal beside the data, and point the catalog at it. The journal entry decides.
 never happened, and with it the catalog is brought up to date the next time the table is used.
 
 Each change carries the name of its *step*, such as a batch number. A step that the journal already has
-is skipped, which makes a restarted job apply everything exactly once. A table has one writer at a time.
+is skipped, which makes a restarted job apply everything exactly once.
 """
 
-from __future__ import annotations
-
-import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.operators.frames import quoted
+from rollbook.sources.catalog import CatalogEntry, partition_value, table_definition
 from rollbook.sources.filesystem import StoragePath
 from rollbook.sources.folders import resolve_format
-from rollbook.workspace import new_folder
-
-Entry = dict[str, Any]
-
-_DEFINITION_PROPERTY = "rollbook.definition"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+from rollbook.sources.journal import Change, Journal
 
+_DATA_PREFIX = "data-"
 
-def _ensure_database(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.databaseExists(_identifier(name)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}")
 
-
-@contextmanager
-def use_database(spark: SparkSession, name: str) -> Iterator[None]:
-    """Make a database, created if need be, the current one for the length of a ``with`` block."""
-    _ensure_database(spark, name)
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(name)
-    try:
-        yield
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
-
-
-def new_database(spark: SparkSession) -> str:
-    """Create an empty database in the workspace and return its name."""
-    name = f"rollbook_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(new_folder(spark, 'database'))}")
-    return name
-
-
-class _JournaledTable:
+class StoredTable(ABC):
     """A table's name, place and journal.
 
     By default it lies in the current database, below that database's folder, and is stored as Avro where
@@ -80,87 +45,52 @@ class _JournaledTable:
         file_format: str | None = None,
     ):
         self.spark = spark
-        self._database = database or spark.catalog.currentDatabase()
-        _ensure_database(spark, self._database)
-        self.name = f"{_identifier(self._database)}.{_identifier(name)}"
-        location = location or f"{spark.catalog.getDatabase(self._database).locationUri}/{name}.rollbook"
-        self._root = StoragePath(spark, location)
-        self._journal = self._root / "journal"
-        self._entries_read = 0
-        self._changes: list[Entry] = []
-        stored_format = self._changes[-1]["format"] if self.exists() else None
-        self._format = resolve_format(spark, file_format or stored_format)
+        self._entry = CatalogEntry(spark, name, database, location and str(StoragePath(spark, location)))
+        self.name = self._entry.name
+        self._home = StoragePath(spark, self._entry.home)
+        self._journal = Journal(self._home / "journal")
+        changes = self._journal.changes()
+        self._format = resolve_format(spark, file_format or (changes[-1].file_format if changes else None))
 
     def exists(self) -> bool:
         """Whether any write to the table was ever finished."""
-        return bool(self._current_changes())
+        return bool(self._journal.changes())
 
-    def has_step(self, step: str) -> bool:
-        """Whether a step was applied since the last full load, and not withdrawn."""
-        return any(change["step"] == step for change in self._current_changes())
+    def steps(self) -> list[str]:
+        """The steps that were applied since the last full load, and not withdrawn, oldest first."""
+        return [change.step for change in self._journal.changes() if change.step is not None]
 
     def read(self) -> DataFrame:
         """The table by its catalog name, as of the last finished change."""
-        if self.exists():
-            self._update_catalog()
+        self._update_catalog()
         return self.spark.table(self.name)
 
-    def _current_changes(self) -> list[Entry]:
-        """The last full load and the steps that stand on it, oldest first."""
-        while (file := self._next_entry_file()).exists():
-            entry = json.loads(file.read_text())
-            self._entries_read += 1
-            if entry["action"] == "load":
-                self._changes = [entry]
-            elif entry["action"] == "withdraw":
-                self._changes.pop()
-            else:
-                self._changes.append(entry)
-        return self._changes
-
-    def _next_entry_file(self) -> StoragePath:
-        return self._journal / f"{self._entries_read:08d}.json"
-
-    def _commit(self, **entry: Any) -> None:
-        """Finish a change. It fails if another writer has finished one since this one last looked."""
-        self._next_entry_file().create_text(json.dumps({"format": self._format, **entry}))
-        self._current_changes()
+    def _skips(self, step: str | None) -> bool:
+        """Whether a step was applied before. The run that did may have stopped before it reached the catalog."""
         self._update_catalog()
+        return step in self.steps()
 
-    def _new_folder_name(self) -> str:
-        return f"data-{self._entries_read:08d}-{uuid.uuid4().hex[:12]}"
-
-    def _definition(self, schema: StructType, layout: str = "") -> str:
-        columns = ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
-        return f"({columns}) USING {self._format} {layout}"
-
-    def _declare(self, definition: str, location: StoragePath) -> None:
-        """Have the catalog show the table with this definition at this location."""
-        if self.spark.catalog.tableExists(self.name):
-            declared = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_DEFINITION_PROPERTY}')").first()
-            if declared["value"] == definition:
-                self._alter(f"SET LOCATION {_literal(location)}")
-                return
-            # Dropping a managed table deletes its folder, so point it at one that holds nothing.
-            self._alter(f"SET LOCATION {_literal(self._root / self._new_folder_name())}")
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(
-            f"CREATE EXTERNAL TABLE {self.name} {definition} LOCATION {_literal(location)} "
-            f"TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = {_literal(definition)})"
-        )
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+    def _commit(self, change: Change) -> None:
+        self._journal.record(replace(change, file_format=self._format))
+        self._update_catalog()
 
     def _update_catalog(self) -> None:
-        raise NotImplementedError
+        if changes := self._journal.changes():
+            self._show(changes)
 
+    @abstractmethod
+    def _show(self, changes: list[Change]) -> None:
+        """Make the catalog show the outcome of these changes."""
 
-class SnapshotTable(_JournaledTable):
+    def _new_folder(self) -> str:
+        return f"{_DATA_PREFIX}{len(self._journal.changes()):08d}-{uuid.uuid4().hex[:12]}"
+
+
+class SnapshotTable(StoredTable):
     """A table whose contents are replaced as a whole.
 
     Of the snapshots that it wrote itself, an instance keeps the newest two: the one before the current
-    serves running readers and :meth:`withdraw`. Snapshots of earlier runs are never removed.
+    serves running readers and :meth:`withdraw`. Those of earlier runs stay; see :meth:`unused_folders`.
     """
 
     def __init__(self, spark: SparkSession, name: str, **placement: str | None):
@@ -171,91 +101,81 @@ class SnapshotTable(_JournaledTable):
     def create(self, schema: StructType) -> None:
         """Declare the table without rows, unless it exists."""
         if not self.exists():
-            folder = self._new_folder_name()
-            (self._root / folder).make_folder()
-            self._commit(action="load", step=None, folder=folder, definition=self._definition(schema))
+            folder = self._new_folder()
+            (self._home / folder).make_folder()
+            self._commit(Change("load", folder=folder, definition=table_definition(schema, self._format)))
 
     def load(self, rows: DataFrame, *, bucket_by: tuple[int, str] | None = None) -> None:
         """Replace contents and columns, and forget earlier steps. ``bucket_by`` is (number, key column)."""
-        self._current_changes()
-        self._write("load", None, rows, bucket_by, dict)
+        self._replace(rows, Change("load", bucket_by=bucket_by))
 
-    def apply(self, step: str, rows: DataFrame, figures: Callable[[], Entry] = dict) -> None:
+    def apply(self, step: str, rows: DataFrame, figures: Callable[[], dict[str, Any]] = dict) -> None:
         """Replace the contents with ``rows``, which may read this table, unless the step was applied before.
 
         ``figures`` is called once the rows are written. What it returns is stored with the step.
         """
-        if self.has_step(step):
-            self._update_catalog()
-        else:
-            self._write("apply", step, rows, self._bucketing(), figures)
+        if not self._skips(step):
+            self._replace(rows, Change("apply", step, bucket_by=self._bucketing()), figures)
 
     def withdraw(self, step: str) -> None:
         """Go back to the contents before the newest step. A step that is not applied is left alone."""
-        if not self.has_step(step):
+        if step not in self.steps():
             return
-        *earlier, newest = self._changes
-        if newest["step"] != step:
-            raise ValueError(f"Step {step!r} cannot be withdrawn before {newest['step']!r}.")
-        if not earlier or not (self._root / earlier[-1]["folder"]).exists():
+        *earlier, newest = self._journal.changes()
+        if newest.step != step:
+            raise ValueError(f"Step {step!r} cannot be withdrawn before {newest.step!r}.")
+        if not earlier or not (self._home / earlier[-1].folder).exists():
             raise ValueError(f"The contents of {self.name} before step {step!r} are not kept.")
         self._own_folders.clear()
-        self._commit(action="withdraw", step=step)
+        self._commit(Change("withdraw", step))
 
     def figures(self, schema: str) -> DataFrame:
         """The figures stored with the applied steps, one row per step that has any."""
-        folders = [change["folder"] for change in self._current_changes() if change.get("figures")]
-        journal = self.spark.read.schema(f"folder string, figures struct<{schema}>").json(str(self._journal))
-        return journal.where(F.col("folder").isin(folders)).select("figures.*")
+        folders = [change.folder for change in self._journal.changes() if change.figures]
+        entries = self.spark.read.schema(f"folder string, figures struct<{schema}>").json(str(self._journal.folder))
+        return entries.where(F.col("folder").isin(folders)).select("figures.*")
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Partition rows like the table's buckets, so that a join on the key leaves the table in place."""
         bucket_by = self._bucketing()
         return rows.repartition(*bucket_by) if bucket_by else rows
 
-    def _bucketing(self) -> tuple[int, str] | None:
-        return self._changes[-1].get("bucket_by") if self._changes else None
+    def unused_folders(self) -> list[str]:
+        """Old snapshots and unfinished writes. They may be deleted while no job writes to the table."""
+        kept = [change.folder for change in self._journal.changes()[-2:]]
+        names = self._home.child_names() if self._home.exists() else []
+        return sorted(str(self._home / name) for name in names if name.startswith(_DATA_PREFIX) and name not in kept)
 
-    def _write(
-        self,
-        action: str,
-        step: str | None,
-        rows: DataFrame,
-        bucket_by: tuple[int, str] | None,
-        figures: Callable[[], Entry],
-    ) -> None:
-        folder = self._new_folder_name()
-        writer = rows.write.format(self._format).option("path", str(self._root / folder))
-        layout = ""
-        if bucket_by:
-            buckets, key = bucket_by
-            layout = f"CLUSTERED BY ({_identifier(key)}) INTO {buckets} BUCKETS"
+    def _bucketing(self) -> tuple[int, str] | None:
+        changes = self._journal.changes()
+        return changes[-1].bucket_by if changes else None
+
+    def _replace(self, rows: DataFrame, change: Change, figures: Callable[[], dict[str, Any]] = dict) -> None:
+        folder, layout = self._new_folder(), ""
+        writer = rows.write.format(self._format).option("path", str(self._home / folder))
+        if change.bucket_by:
+            buckets, key = change.bucket_by
+            layout = f"CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS"
             # Spark writes buckets only through a table. This one is external, so its files outlive it.
-            staging = f"{_identifier(self._database)}.staging_{uuid.uuid4().hex}"
+            staging = f"{quoted(self._entry.database)}.staging_{uuid.uuid4().hex}"
             writer.bucketBy(buckets, key).saveAsTable(staging)
             self.spark.sql(f"DROP TABLE {staging}")
         else:
             writer.save()
-        self._commit(
-            action=action,
-            step=step,
-            folder=folder,
-            definition=self._definition(rows.schema, layout),
-            bucket_by=bucket_by,
-            figures=figures(),
-        )
-        self._own_folders.append(self._root / folder)
+        definition = table_definition(rows.schema, self._format, layout)
+        self._commit(replace(change, folder=folder, definition=definition, figures=figures()))
+        self._own_folders.append(self._home / folder)
         if len(self._own_folders) > 2:
             self._own_folders.pop(0).remove()
 
-    def _update_catalog(self) -> None:
-        newest = self._changes[-1]
-        if newest["folder"] != self._shown_folder:
-            self._declare(newest["definition"], self._root / newest["folder"])
-            self._shown_folder = newest["folder"]
+    def _show(self, changes: list[Change]) -> None:
+        newest = changes[-1]
+        if newest.folder != self._shown_folder:
+            self._entry.declare(newest.definition, str(self._home / newest.folder))
+            self._shown_folder = newest.folder
 
 
-class PartitionedTable(_JournaledTable):
+class PartitionedTable(StoredTable):
     """A table partitioned by one non-null column, in which single partitions are replaced.
 
     The files of all other partitions stay as they are. So do the files that a change replaces.
@@ -270,50 +190,40 @@ class PartitionedTable(_JournaledTable):
     def create(self, schema: StructType) -> None:
         """Declare the table without rows, unless it exists."""
         if not self.exists():
-            self._commit_partitions("load", None, schema, {})
+            self._commit(Change("load", definition=self._definition(schema)))
 
     def load(self, rows: DataFrame) -> None:
         """Replace all partitions and the columns, and forget earlier steps."""
-        self._current_changes()
-        self._write("load", None, rows, ())
+        self._replace(rows, Change("load"))
 
     def replace_partitions(self, step: str | None, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` has, unless the step has a name and was applied before.
 
         Partitions named in ``values`` that get no rows are dropped. ``rows`` may read this table.
         """
-        if step is not None and self.has_step(step):
-            self._update_catalog()
-        else:
-            self._write("apply", step, rows, values)
-
-    def _write(self, action: str, step: str | None, rows: DataFrame, values: Iterable[object]) -> None:
-        column, folder = self.partition_column, self._new_folder_name()
-        rows.write.format(self._format).partitionBy(column).save(str(self._root / folder))
-        partitions: dict[str, str | None] = {str(value): None for value in values}
-        for child in (self._root / folder).child_names():
-            if child.startswith(f"{column}="):
-                partitions[self._partition_value(child)] = f"{folder}/{child}"
-        self._commit_partitions(action, step, rows.schema, partitions)
-
-    def _commit_partitions(self, action: str, step: str | None, schema: StructType, partitions: Entry) -> None:
-        definition = self._definition(schema, f"PARTITIONED BY ({_identifier(self.partition_column)})")
-        self._commit(action=action, step=step, partitions=partitions, definition=definition)
-
-    @staticmethod
-    def _partition_value(folder_name: str) -> str:
-        return unquote(folder_name.partition("=")[2])
-
-    def _update_catalog(self) -> None:
-        definition = self._changes[-1]["definition"]
-        if definition != self._shown_definition:
-            self._declare(definition, self._root)
-            listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-            self._shown_partitions = {self._partition_value(row[0]): "" for row in listed}
-            self._shown_definition = definition
+        if any(change.file_format != self._format for change in self._journal.changes()):
+            raise ValueError(f"The other partitions of {self.name} are not stored as {self._format}.")
+        if not self._skips(step):
+            self._replace(rows, Change("apply", step, partitions=dict.fromkeys(map(str, values))))
+
+    def _definition(self, schema: StructType) -> str:
+        return table_definition(schema, self._format, f"PARTITIONED BY ({quoted(self.partition_column)})")
+
+    def _replace(self, rows: DataFrame, change: Change) -> None:
+        column, folder = self.partition_column, self._new_folder()
+        rows.write.format(self._format).partitionBy(column).save(str(self._home / folder))
+        written = [name for name in (self._home / folder).child_names() if name.startswith(f"{column}=")]
+        partitions = change.partitions | {partition_value(name): f"{folder}/{name}" for name in written}
+        self._commit(replace(change, partitions=partitions, definition=self._definition(rows.schema)))
+
+    def _show(self, changes: list[Change]) -> None:
+        if changes[-1].definition != self._shown_definition:
+            self._entry.declare(changes[-1].definition, str(self._home))
+            self._shown_partitions = dict.fromkeys(self._entry.partition_values(), "unknown")
+            self._shown_definition = changes[-1].definition
         wanted = dict.fromkeys(self._shown_partitions)
-        for change in self._changes:
-            wanted.update(change["partitions"])
+        for change in changes:
+            wanted.update(change.partitions)
         for value, folder in wanted.items():
             self._show_partition(value, folder)
 
@@ -321,13 +231,12 @@ class PartitionedTable(_JournaledTable):
         shown = self._shown_partitions.get(value)
         if folder == shown:
             return
-        partition = f"PARTITION ({_identifier(self.partition_column)} = {_literal(value)})"
         if folder is None:
-            self._alter(f"DROP IF EXISTS {partition}")
+            self._entry.drop_partition(self.partition_column, value)
         elif shown is None:
-            self._alter(f"ADD IF NOT EXISTS {partition} LOCATION {_literal(self._root / folder)}")
+            self._entry.add_partition(self.partition_column, value, str(self._home / folder))
         else:
-            self._alter(f"{partition} SET LOCATION {_literal(self._root / folder)}")
+            self._entry.move_partition(self.partition_column, value, str(self._home / folder))
         self._shown_partitions[value] = folder
 
 

@@ -36,4 +36,4 @@ def archive_records(increments: DataFrame, archive: AppendTable, run: StreamRun)
     """Append each distinct member record once, however often and however late it is sent again."""
     archive.create(MEMBER_SCHEMA)
     new_records = first_sightings(increments, MEMBER_COLUMNS)
-    return run.start(new_records, lambda batch, step: archive.append(step, batch), "update")
+    return run.start_stateful(new_records, lambda batch, step: archive.append(step, batch), into=archive)

@@ -12,11 +12,11 @@ from rollbook.operators.frames import union_all
 from rollbook.plans.batch_loads import store_master
 from rollbook.plans.csv_loads import open_member_table
 from rollbook.schema import MEMBER_COLUMNS
-from rollbook.sources.csv_files import read_data_lines
+from rollbook.sources.catalog import new_database
+from rollbook.sources.csv_files import stream_data_lines
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
-from rollbook.sources.folders import file_stream_reader
 from rollbook.sources.replay import files_per_batch, replay_as_stream, replay_csv_files
-from rollbook.sources.tables import AppendTable, SnapshotTable, new_database
+from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.streaming import ingest, report, signups, upserts
 from rollbook.streaming.runner import StreamRun
 from rollbook.workspace import new_folder
@@ -39,7 +39,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     members = AppendTable(spark, "ingested_members", database=database)
     quarantine = AppendTable(spark, "ingest_quarantine", database=database)
     folder = replay_csv_files(read_table(spark, data_dir, "export_lines"))
-    lines = read_data_lines(file_stream_reader(spark, files_per_batch(spark, folder, MICRO_BATCHES)), folder)
+    lines = stream_data_lines(spark, folder, files_per_batch(spark, folder, MICRO_BATCHES))
     ingest.ingest_csv_lines(lines, members, quarantine, _new_run(spark)).awaitTermination()
     return (
         union_all([members.rows(), quarantine.rows()])

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.sources.tables import SnapshotTable
+from rollbook.sources.tables import SnapshotTable, StoredTable
+
+Commit = Callable[[DataFrame, str], None]
 
 # These jobs accept rows after any delay, so their state only grows. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -34,9 +36,7 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(
-        self, stream: DataFrame, commit: Callable[[DataFrame, str], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, commit: Commit, output_mode: str = "append") -> StreamingQuery:
         """Call ``commit`` with the rows and the step name of every micro-batch."""
         spark = stream.sparkSession
 
@@ -47,8 +47,19 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch).trigger(**trigger)
-        with _defaults(spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def start_stateful(self, stream: DataFrame, commit: Commit, into: StoredTable) -> StreamingQuery:
+        """:meth:`start` for a stream with state. ``commit`` reads the updated rows once, to write ``into``."""
+
+        def commit_and_advance(batch: DataFrame, step: str) -> None:
+            if step in into.steps():
+                # The table will skip these rows, but the state only advances if something reads them.
+                batch.write.format("noop").mode("append").save()
+            commit(batch, step)
+
+        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+            return self.start(stream, commit_and_advance, "update")
 
 
 @contextmanager

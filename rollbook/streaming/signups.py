@@ -47,7 +47,7 @@ def maintain_daily_signups(
         )
         add_to_totals(days, step, additions, ["signups", "late_signups"])
 
-    return run.start(first_sightings(sightings, [MEMBER_KEY, "joined", "fact"]), commit, "update")
+    return run.start_stateful(first_sightings(sightings, [MEMBER_KEY, "joined", "fact"]), commit, into=days)
 
 
 def maintain_network_alerts(
@@ -82,7 +82,7 @@ def maintain_network_alerts(
         current = alerts.read().unionByName(batch).groupBy(*alert).agg(F.max("signups").alias("signups"))
         alerts.apply(step, current)
 
-    return run.start(raised, commit, "update")
+    return run.start_stateful(raised, commit, into=alerts)
 
 
 def match_referrals(
@@ -109,7 +109,7 @@ def match_referrals(
         found = _quick_referrals(new, seen, max_gap).union(_quick_referrals(seen, new, max_gap)).distinct()
         matches.append(step, found.join(matches.rows(), found.columns, "left_anti"))
 
-    return run.start(new_signups, commit, "update")
+    return run.start_stateful(new_signups, commit, into=signups)
 
 
 def _quick_referrals(recruits: DataFrame, referrers: DataFrame, max_gap: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rollbook.sources.tables import new_database
+from rollbook.sources.catalog import new_database
 from tests.awkward_data import awkward_tables
 from tests.support import write_data_set
 
@@ -72,7 +72,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in originals.items():
+    for key, value in reversed(originals.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -1,22 +1,64 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import io
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.schema import MEMBER_COLUMNS, MEMBER_SCHEMA
 from rollbook.sources.datasets import TABLE_SCHEMAS
+from rollbook.sources.journal import Change, Journal
 
 SPACED_HEADER = ", ".join(MEMBER_COLUMNS)
 
 
+class Stopped(Exception):
+    """Stands for an application that is killed at an awkward moment."""
+
+
+def stop(*_: object) -> None:
+    raise Stopped
+
+
+def run_with_stops[Result](job: Callable[[], Result]) -> Result:
+    """Stop a job right after each step that it records in a table's journal, and start it again until it ends."""
+    record, stops = Journal.record, 0
+
+    def record_and_stop(journal: Journal, change: Change) -> None:
+        record(journal, change)
+        if change.step is not None:
+            raise Stopped
+
+    with mock.patch.object(Journal, "record", record_and_stop):
+        while stops < 50:
+            try:
+                result = job()
+            except (Stopped, StreamingQueryException) as error:
+                if Stopped.__name__ not in f"{error!r} {error}":
+                    raise
+                stops += 1
+            else:
+                assert stops, "The job recorded no step."
+                return result
+    raise AssertionError("The job does not get ahead.")
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose tasks fail when they run."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
+
+
 def _arrow_table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
@@ -32,6 +74,11 @@ def members(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, MEMBER_SCHEMA, rows)
 
 
+def member_line(**values: object) -> str:
+    """A CSV line of the member columns, in which absent ones are empty."""
+    return ",".join(str(values.get(name, "")) for name in MEMBER_COLUMNS)
+
+
 def write_parquet(path: Path, schema: StructType, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(schema, rows), path)
@@ -61,6 +108,12 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 

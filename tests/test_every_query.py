@@ -1,0 +1,23 @@
+"""What holds for all ready-made queries."""
+
+import pytest
+
+from rollbook.queries import QUERIES
+from tests.support import assert_matches_sql, physical_plan
+from tests.test_queries_match_sql import STATEMENTS
+
+# Operators that pair all rows with all, or that leave the JVM.
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables_and_has_a_sound_plan(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    if name in STATEMENTS:
+        assert_matches_sql(result, empty_dir, STATEMENTS[name])
+    elif name == "signup_forecast":
+        assert [(day.actual, day.forecast) for day in result.collect()] == [(0, 0.0)] * 28
+    else:
+        assert result.isEmpty()

@@ -3,9 +3,9 @@
 import pytest
 
 from rollbook.analyses import sql as analyses
-from rollbook.catalogue import QUERIES
 from rollbook.graph import sql as graph
 from rollbook.plans import sql as plans
+from rollbook.queries import QUERIES
 from rollbook.sources import sql as sources
 from rollbook.streaming import sql as streaming
 from tests.support import assert_matches_sql
