@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.analyses.duplicates import deduplicate
 from rollbook.analyses.emails import clean_emails
 from rollbook.functions.aggregates import total
+from rollbook.functions.dates import signup_year
 from rollbook.operators.frames import union_all
 from rollbook.operators.upsert import join_old_and_new, latest_values
 from rollbook.schema import DELIVERY_ORDER, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
@@ -116,7 +117,20 @@ def provider_totals_per_batch(master: DataFrame, increments: DataFrame) -> DataF
     )
 
 
-def change_log(master: DataFrame, increments: DataFrame, *, rows_per_stretch: int = 100_000) -> DataFrame:
+def cohort_activity(master: DataFrame, increments: DataFrame) -> DataFrame:
+    """Per batch and signup year, the members whose posts grew and by how much. Unknown posts count as 0."""
+    gained = F.col("state.posts") - F.greatest("previous.posts", F.lit(0)).cast("long")
+    return (
+        _states(master, increments, ("joined", "posts"))
+        .where(F.col("batch_no").isNotNull() & (gained > 0))
+        .groupBy("batch_no", signup_year(F.col("state.joined")).alias("signup_year"))
+        .agg(F.count("*").alias("active_members"), F.sum(gained).alias("posts_gained"))
+    )
+
+
+def change_log(
+    master: DataFrame, increments: DataFrame, values: Sequence[str] = MEMBER_VALUES, *, rows_per_stretch: int = 100_000
+) -> DataFrame:
     """Which increment row changed which column of which member, with the old and new value as text.
 
     Each batch is cut into stretches of ``rows_per_stretch`` row ids. The values with which a member enters
@@ -128,21 +142,21 @@ def change_log(master: DataFrame, increments: DataFrame, *, rows_per_stretch: in
 
     earlier_stretches = Window.partitionBy(MEMBER_KEY).orderBy("batch_no", "stretch").rowsBetween(*earlier)
     openings = (
-        latest_values(rows, stretch, MEMBER_VALUES, ["row_id"])
-        .withColumns(_last_known(MEMBER_VALUES, earlier_stretches))
+        latest_values(rows, stretch, values, ["row_id"])
+        .withColumns(_last_known(values, earlier_stretches))
         .alias("sent")
         .join(master.alias("stored"), MEMBER_KEY, "left")
-        .select(*stretch, *(F.coalesce(f"sent.{name}", f"stored.{name}").alias(name) for name in MEMBER_VALUES))
+        .select(*stretch, *(F.coalesce(f"sent.{name}", f"stored.{name}").alias(name) for name in values))
     )
 
     earlier_rows = Window.partitionBy(*stretch).orderBy(F.asc_nulls_first("row_id")).rowsBetween(*earlier)
-    old_values = {f"old_{name}": value for name, value in _last_known(MEMBER_VALUES, earlier_rows).items()}
+    old_values = {f"old_{name}": value for name, value in _last_known(values, earlier_rows).items()}
     cells = [
         cell
-        for name in MEMBER_VALUES
+        for name in values
         for cell in (F.lit(name), F.col(f"old_{name}").cast("string"), F.col(name).cast("string"))
     ]
-    per_column = F.stack(F.lit(len(MEMBER_VALUES)), *cells).alias("column_name", "old_value", "new_value")
+    per_column = F.stack(F.lit(len(values)), *cells).alias("column_name", "old_value", "new_value")
     return (
         union_all([rows, openings])
         .withColumns(old_values)

@@ -7,11 +7,10 @@ from rollbook.functions.dates import has_birthday
 from rollbook.functions.text import folded
 from rollbook.operators.similarity import pairs_within_one_edit
 from rollbook.operators.skew import per_key
-from rollbook.schema import BIRTHDAY_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
+from rollbook.schema import BIRTHDAY_COLUMNS, COUNTER_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
 
 # Counters only grow, so the row with the highest ones is the newest. The remaining columns break ties.
-_COUNTERS = ("posts", "members_profile_views")
-_PREFERENCE = (*_COUNTERS, *(name for name in MEMBER_VALUES if name not in _COUNTERS))
+_PREFERENCE = (*COUNTER_COLUMNS, *(name for name in MEMBER_VALUES if name not in COUNTER_COLUMNS))
 
 
 def deduplicate(members: DataFrame) -> DataFrame:

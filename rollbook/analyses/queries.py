@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.analyses import birthdays, changes, duplicates, emails, networks, quality, referrals, signups
+from rollbook.analyses import birthdays, changes, deliveries, duplicates, emails, networks, quality, referrals, signups
 from rollbook.operators.compare import compare_tables
 from rollbook.operators.frequency import largest_first
 from rollbook.operators.upsert import apply_patches, latest_rows, upsert
 from rollbook.schema import DELIVERY_ORDER, MEMBER_KEY
 from rollbook.sources.catalog import new_database
-from rollbook.sources.datasets import read_export, read_increments, read_master
+from rollbook.sources.csv_lines import data_lines, parse_members
+from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
 from rollbook.sources.folders import read_folder, write_folder
 from rollbook.sources.tables import SnapshotTable
 from rollbook.workspace import new_folder
@@ -209,3 +210,26 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest increment that brings the master up to the export."""
     return changes.smallest_increment(read_master(spark, data_dir), read_export(spark, data_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which years' members still post: active members and new posts per batch and signup year."""
+    return changes.cohort_activity(read_master(spark, data_dir), read_increments(spark, data_dir))
+
+
+def upsert_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose rows the CSV increment would multiply if it were loaded unchecked."""
+    members, increment = (
+        parse_members(data_lines(read_table(spark, data_dir, name))) for name in ("initial_lines", "increment_lines")
+    )
+    return deliveries.multiplied_ids(members, increment)
+
+
+def increment_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the rows that lack an id, carry no value or were delivered before."""
+    return deliveries.idle_rows_per_batch(read_increments(spark, data_dir))
+
+
+def stale_counter_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The increment rows that set a member's posts or profile views back."""
+    return deliveries.counter_setbacks(read_master(spark, data_dir), read_increments(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the analyses return, stated independently in DuckDB's SQL. The tests compare the two."""
 
 from rollbook.schema import MEMBER_SCHEMA, MEMBER_VALUES
-from rollbook.sources.sql import COLUMNS, folded
+from rollbook.sources.sql import COLUMNS, folded, parsed_lines
 
 TIMED = "joined > 0 AND joined < 4294967296"
 SIGNUP_DATE = "make_timestamp(joined * 1000000)::DATE"
@@ -352,3 +352,32 @@ SELECT member_id, {each_value("nullif(sent.{0}, stored.{0}) AS {0}")},
        END AS change_kind
 FROM existing_members AS stored FULL JOIN ({MEMBER_DEDUPLICATE}) AS sent USING (member_id)
 WHERE change_kind <> 'update' OR {each_value("nullif(sent.{0}, stored.{0}) IS NOT NULL", " OR ")}"""
+
+SIGNUP_COHORT_ACTIVITY = f"""
+SELECT from_batch AS batch_no, CASE WHEN {TIMED} THEN year({SIGNUP_DATE})::INT END AS signup_year,
+       count(*) AS active_members, sum(gained)::BIGINT AS posts_gained
+FROM (
+    SELECT *, posts::BIGINT - greatest(lag(posts) OVER (PARTITION BY member_id ORDER BY version_no), 0) AS gained
+    FROM ({MEMBER_HISTORY})
+)
+WHERE from_batch IS NOT NULL AND gained > 0 GROUP BY ALL"""
+
+UPSERT_FANOUT_CHECK = f"""
+SELECT member_id, count(DISTINCT stored.line_no || ' ' || stored.file_name) AS table_rows,
+       count(DISTINCT sent.line_no || ' ' || sent.file_name) AS increment_rows, count(*) AS result_rows
+FROM {parsed_lines("increment_lines")} AS sent LEFT JOIN {parsed_lines("initial_lines")} AS stored USING (member_id)
+WHERE member_id IS NOT NULL GROUP BY member_id HAVING increment_rows > 1"""
+
+INCREMENT_DELIVERY_REPORT = f"""
+SELECT batch_no, count(*) AS row_count, count(*) - count(member_id) AS rows_without_id,
+       count(*) FILTER ({each_value("{0} IS NULL", " AND ")}) AS rows_without_values,
+       count(*) FILTER (delivery > 1) AS repeated_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY {COLUMNS} {_IN_ORDER}) AS delivery FROM member_increments)
+GROUP BY batch_no"""
+
+STALE_COUNTER_UPDATES = f"""
+FROM (
+    SELECT * REPLACE (try_cast(old_value AS INT) AS old_value, try_cast(new_value AS INT) AS new_value)
+    FROM ({UPSERT_CHANGE_LOG}) WHERE column_name IN ('posts', 'members_profile_views')
+)
+WHERE new_value < old_value"""

@@ -29,6 +29,11 @@ def utc_year(seconds: Column) -> Column:
     return F.year(utc_date(seconds))
 
 
+def signup_year(seconds: Column) -> Column:
+    """The year of a signup; null unless :func:`is_signup_time`."""
+    return F.when(is_signup_time(seconds), utc_year(seconds))
+
+
 def has_birthday() -> Column:
     """Whether a member's three birthday fields are each in range. The date itself need not exist."""
     return F.col("bday_day").between(1, 31) & F.col("bday_month").between(1, 12) & (F.col("bday_year") > 0)

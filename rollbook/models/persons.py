@@ -5,8 +5,8 @@ the pairs that show a pattern of agreement can be counted from the sizes of grou
 group have the same evidence for each other, so they are linked, or not, as a whole.
 """
 
+import itertools
 import math
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,12 +23,15 @@ from rollbook.operators.frames import with_computed
 from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize, materialize_and_measure
 
-# The compared fields: the column for the level of agreement, and the keys for its levels 1, 2 and so on.
-FIELDS = {
-    "name_level": ("name_sound", "name_word", "name"),
-    "mailbox_level": ("mailbox",),
-    "birthday_level": ("birthday",),
-    "address_level": ("ip_address",),
+# The compared fields, each with the keys for its levels 1, 2 and so on.
+FIELDS = (("name_sound", "name_word", "name"), ("mailbox",), ("birthday",), ("ip_address",))
+_KEYS = tuple(itertools.chain(*FIELDS))
+_LEVELS = tuple(len(keys) + 1 for keys in FIELDS)
+# The levels of each pattern in which something agrees, by a number that has one bit for each of its keys.
+_PATTERNS = {
+    sum(1 << _KEYS.index(keys[level - 1]) for keys, level in zip(FIELDS, levels) if level): levels
+    for levels in itertools.product(*map(range, _LEVELS))
+    if any(levels)
 }
 
 
@@ -55,26 +58,29 @@ def comparison_keys(members: DataFrame) -> DataFrame:
 def with_other_holders(accounts: DataFrame) -> DataFrame:
     """Add ``<key>_others`` to :func:`comparison_keys`: how many other accounts have the value; null if none."""
     described = accounts
-    for key in (key for keys in FIELDS.values() for key in keys):
+    for key in _KEYS:
         others = accounts.groupBy(key).agg((F.count(key) - 1).alias(f"{key}_others"))
         described = join_summary(described, others.where(F.col(f"{key}_others") > 0), [key], "left")
     return described
 
 
-def _at_levels(column_for: Callable[[str], Column]) -> list[Column]:
-    """For each field, the column that belongs to the key of the row's level; null at level 0."""
-    return [F.get(F.array(*map(column_for, keys)), F.col(level) - 1) for level, keys in FIELDS.items()]
+def _of_pattern(suffix: str = "") -> list[Column]:
+    """Each key's column with this suffix; null if the row's ``pattern`` lacks the key."""
+    return [F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col(key + suffix)) for bit, key in enumerate(_KEYS)]
 
 
 def _with_groups(accounts: DataFrame) -> DataFrame:
-    """Each account once per pattern of levels, with the ``group`` that agrees with it in at least these.
+    """Each account once per ``pattern``, with the ``group`` of accounts that agree with it in at least that.
 
     A value that no other account has can agree with nothing, which rules out most patterns.
     """
-    for level, keys in FIELDS.items():
-        closest = sum(F.col(f"{key}_others").isNotNull().cast("int") for key in keys)
-        accounts = accounts.withColumn(level, F.explode(F.sequence(F.lit(0), closest)))
-    return accounts.where(F.greatest(*FIELDS) > 0).withColumn("group", F.struct(*FIELDS, *_at_levels(F.col)))
+    unshared = sum(F.when(F.col(f"{key}_others").isNull(), 1 << bit).otherwise(0) for bit, key in enumerate(_KEYS))
+    return (
+        accounts.withColumn("unshared", unshared)
+        .withColumn("pattern", F.explode(F.lit(list(_PATTERNS))))
+        .where(F.col("pattern").bitwiseAND(F.col("unshared")) == 0)
+        .withColumn("group", F.xxhash64("pattern", *_of_pattern()))
+    )
 
 
 def count_patterns(accounts: DataFrame, size: int) -> np.ndarray:
@@ -82,16 +88,16 @@ def count_patterns(accounts: DataFrame, size: int) -> np.ndarray:
     members = F.col("count").cast("decimal(19, 0)")
     per_pattern = (
         _with_groups(accounts)
-        .groupBy(*FIELDS, F.xxhash64("group"))
+        .groupBy("pattern", "group")
         .count()
         .where(F.col("count") > 1)
-        .groupBy(*FIELDS)
+        .groupBy("pattern")
         .agg(F.sum(members * (members - 1)))
     )
-    at_least = np.zeros([len(keys) + 1 for keys in FIELDS.values()], dtype=object)
+    at_least = np.zeros(_LEVELS, dtype=object)
     at_least.flat[0] = math.comb(size, 2)
-    for *pattern, ordered_pairs in per_pattern.collect():
-        at_least[tuple(pattern)] = int(ordered_pairs) // 2
+    for pattern, ordered_pairs in per_pattern.collect():
+        at_least[_PATTERNS[pattern]] = int(ordered_pairs) // 2
     return exact_counts(at_least)
 
 
@@ -102,7 +108,7 @@ def _evidence(weights: MatchWeights, size: int) -> dict[str, Column]:
     A closer agreement never counts for less than a looser one.
     """
     evidence = {}
-    for keys, matching, chance in zip(FIELDS.values(), weights.matching, weights.chance):
+    for keys, matching, chance in zip(FIELDS, weights.matching, weights.chance):
         looser = F.lit(0.0)
         for level, key in enumerate(keys, start=1):
             ratio = matching[level] * max(size - 1, 1) * chance[0] / matching[0]
@@ -111,14 +117,20 @@ def _evidence(weights: MatchWeights, size: int) -> dict[str, Column]:
 
 
 def linking_groups(accounts: DataFrame, size: int, weights: MatchWeights, min_probability: float) -> DataFrame:
-    """Each account, as ``node``, with every ``group`` that is one person with at least ``min_probability``."""
+    """Each account, as ``node``, with each ``group`` that is one person with at least ``min_probability``.
+
+    A group that would qualify without its weakest key is left out: the wider group links the same accounts.
+    """
     nothing_agrees = math.log(weights.prior / (1 - weights.prior)) + sum(
         math.log(matching[0] / chance[0]) for matching, chance in zip(weights.matching, weights.chance)
     )
-    evidence = sum(F.coalesce(value, F.lit(0.0)) for value in _at_levels(lambda key: F.col(f"{key}_evidence")))
+    needed = math.log(min_probability / (1 - min_probability)) - nothing_agrees
+    parts = _of_pattern("_evidence")
+    evidence = sum(F.coalesce(part, F.lit(0.0)) for part in parts)
+    needs_every_key = (F.bit_count("pattern") == 1) | (evidence - F.least(*parts) < needed)
     return (
         _with_groups(accounts.withColumns(_evidence(weights, size)))
-        .where(1 / (1 + F.exp(-nothing_agrees - evidence)) >= min_probability)
+        .where((evidence >= needed) & needs_every_key)
         .select(F.col("member_id").alias("node"), "group")
     )
 

@@ -5,10 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.schema import COUNTER_COLUMNS
 from rollbook.workspace import materialize_and_measure
 
-_COUNTERS = ("posts", "members_profile_views")
-
 
 def _active(members: DataFrame) -> DataFrame:
     return members.where((F.col("posts") >= 0) & (F.col("members_profile_views") >= 0))
@@ -20,9 +19,9 @@ def learn_centres(members: DataFrame, segments: int = 5, *, seed: int = 1) -> li
     Most members share a few small counts. So k-means iterates over the distinct points, weighted by their
     members, and the table itself is read once.
     """
-    point = F.array(*(F.log1p(name) for name in _COUNTERS)).alias("point")
+    point = F.array(*(F.log1p(name) for name in COUNTER_COLUMNS)).alias("point")
     points, counts = materialize_and_measure(
-        _active(members).groupBy(*_COUNTERS).agg(point, F.count("*").alias("members")), points=F.count("*")
+        _active(members).groupBy(*COUNTER_COLUMNS).agg(point, F.count("*").alias("members")), points=F.count("*")
     )
     if counts["points"] <= segments:
         centres = [row.point for row in points.collect()]
@@ -34,7 +33,7 @@ def learn_centres(members: DataFrame, segments: int = 5, *, seed: int = 1) -> li
 
 def assign_segments(members: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     """The nearest centre, and its number as ``segment``, of each member whose two counters are known."""
-    posts, views = (F.log1p(name) for name in _COUNTERS)
+    posts, views = (F.log1p(name) for name in COUNTER_COLUMNS)
     options = F.array(
         *(
             F.struct(F.hypot(posts - x, views - y), F.lit(number), F.lit(x), F.lit(y))

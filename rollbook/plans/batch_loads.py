@@ -25,11 +25,16 @@ def batch_step(batch_no: int) -> str:
 
 
 def store_master(table: SnapshotTable, master: DataFrame, buckets: int | None = None) -> None:
-    """Fill the table, unless it exists. By default it gets one bucket per input split of ``master``."""
+    """Fill the table, unless it exists.
+
+    An upsert runs one task per bucket. By default there is one per input split of ``master``, and at least
+    one per core, so that a table that starts small can still take large increments.
+    """
     if table.exists():
         return
+    cores = table.spark.sparkContext.defaultParallelism
     most = int(table.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = buckets or min(max(master.rdd.getNumPartitions(), 1), most)
+    buckets = buckets or min(max(master.rdd.getNumPartitions(), cores), most)
     table.load(master.repartition(buckets, MEMBER_KEY), bucket_by=(buckets, MEMBER_KEY))
 
 

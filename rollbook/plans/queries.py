@@ -1,5 +1,7 @@
 """The batch jobs as ready-made queries on a data set. Each works in a new database in the workspace."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,21 @@ from rollbook.sources.catalog import new_database
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
 from rollbook.sources.replay import replay_csv_files
 from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable
-from rollbook.workspace import new_folder
+from rollbook.workspace import new_folder, run_concurrently
 
 
 def _csv_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return replay_csv_files(read_table(spark, data_dir, name))
 
 
-def _initial_table(spark: SparkSession, data_dir: str, database: str) -> SnapshotTable:
+def _load_folders(spark: SparkSession, data_dir: str) -> list[str]:
+    replays = [partial(_csv_folder, spark, data_dir, name) for name in ("initial_lines", "increment_lines")]
+    return run_concurrently(spark, replays)
+
+
+def _initial_table(spark: SparkSession, folder: str, database: str) -> SnapshotTable:
     table = open_member_table(spark, database, location=new_folder(spark, MEMBER_TABLE))
-    csv_loads.load_initial(table, _csv_folder(spark, data_dir, "initial_lines"))
+    csv_loads.load_initial(table, folder)
     return table
 
 
@@ -52,21 +59,21 @@ def report_after_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table as first filled from CSV files."""
-    return _initial_table(spark, data_dir, new_database(spark)).read()
+    return _initial_table(spark, _csv_folder(spark, data_dir, "initial_lines"), new_database(spark)).read()
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table after a folder of CSV increment files was upserted into it."""
-    table = _initial_table(spark, data_dir, new_database(spark))
-    csv_loads.load_increment(table, _csv_folder(spark, data_dir, "increment_lines"))
+    initial, increment = _load_folders(spark, data_dir)
+    table = _initial_table(spark, initial, new_database(spark))
+    csv_loads.load_increment(table, increment)
     return table.read()
 
 
 def load_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table's row count after the first load and after the increment."""
-    folders = [_csv_folder(spark, data_dir, name) for name in ("initial_lines", "increment_lines")]
     table = open_member_table(spark, new_database(spark), MEMBER_TABLE, new_folder(spark, MEMBER_TABLE))
-    counts = csv_loads.run_load(table, *folders)
+    counts = csv_loads.run_load(table, *_load_folders(spark, data_dir))
     stages = [F.lit(count).cast("long").alias(stage) for stage, count in counts.items()]
     return spark.range(0, 1, 1, 1).select(*stages).unpivot([], list(counts), "stage", "row_count")
 
@@ -75,7 +82,7 @@ def validated_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each line of a CSV increment that was checked before its upsert."""
     database = new_database(spark)
     return csv_loads.load_validated(
-        _initial_table(spark, data_dir, database),
+        _initial_table(spark, _csv_folder(spark, data_dir, "initial_lines"), database),
         read_table(spark, data_dir, "increment_lines"),
         "increment",
         ledger=AppendTable(spark, "increment_ledger", database=database),

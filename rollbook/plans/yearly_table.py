@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.analyses.changes import net_patches
 from rollbook.functions.aggregates import total
-from rollbook.functions.dates import is_signup_time, utc_year
+from rollbook.functions.dates import signup_year
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import count_by
 from rollbook.operators.upsert import apply_patches
@@ -18,7 +18,7 @@ YEAR_COLUMN = "signup_year"
 
 def _year(joined: Column) -> Column:
     """One of at most 138 partitions. Members without a believable signup time share the year 0."""
-    return F.when(is_signup_time(joined), utc_year(joined)).otherwise(0)
+    return F.coalesce(signup_year(joined), F.lit(0))
 
 
 def store_by_year(table: PartitionedTable, master: DataFrame) -> None:

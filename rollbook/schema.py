@@ -21,6 +21,7 @@ MEMBER_KEY = "member_id"
 MEMBER_COLUMNS = tuple(MEMBER_SCHEMA.names)
 MEMBER_VALUES = tuple(name for name in MEMBER_COLUMNS if name != MEMBER_KEY)
 BIRTHDAY_COLUMNS = ("bday_day", "bday_month", "bday_year")
+COUNTER_COLUMNS = ("posts", "members_profile_views")
 
 # New and changed members. A null in a member column means "not sent".
 INCREMENT_SCHEMA = StructType(

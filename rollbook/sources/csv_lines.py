@@ -55,6 +55,16 @@ def header_layouts(headers: DataFrame) -> DataFrame:
     )
 
 
+def header_deviations(headers: DataFrame) -> DataFrame:
+    """One row per file and ``column_name`` whose ``deviation`` is that it is ``missing`` or ``unknown``."""
+    return (
+        header_layouts(headers)
+        .withColumnsRenamed({"missing_columns": "missing", "unknown_columns": "unknown"})
+        .unpivot("file_name", ["missing", "unknown"], "deviation", "names")
+        .select("file_name", F.explode("names").alias("column_name"), "deviation")
+    )
+
+
 def parse_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """``file_name`` and the member columns of data lines, each read by its file's :func:`header_layouts`."""
     values = [

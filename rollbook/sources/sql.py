@@ -71,9 +71,15 @@ _VALUES_BY_NAME = ", ".join(
     for column in MEMBER_SCHEMA
 )
 
+_LEGACY_HEADERS = f"""(
+    SELECT file_name, list_transform(names, lambda n: {folded("n")}) AS names FROM {_header_fields("legacy_lines")})"""
+
 CSV_READ_BY_HEADER = f"""
-WITH headers AS (
-    SELECT file_name, list_transform(names, lambda n: {folded("n")}) AS names
-    FROM {_header_fields("legacy_lines")}
-)
-SELECT file_name, {_VALUES_BY_NAME} FROM {_data_fields("legacy_lines")} LEFT JOIN headers USING (file_name)"""
+SELECT file_name, {_VALUES_BY_NAME} FROM {_data_fields("legacy_lines")} LEFT JOIN {_LEGACY_HEADERS} USING (file_name)"""
+
+CSV_HEADER_DRIFT = f"""
+WITH given AS (SELECT file_name, unnest(names) AS column_name FROM {_LEGACY_HEADERS}),
+     needed AS (SELECT file_name, unnest({list(MEMBER_COLUMNS)}) AS column_name FROM {_LEGACY_HEADERS})
+SELECT *, 'missing' AS deviation FROM (FROM needed EXCEPT FROM given)
+UNION ALL
+SELECT *, 'unknown' FROM (FROM given EXCEPT FROM needed)"""

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -256,7 +256,11 @@ class AppendTable(PartitionedTable):
 
     def rows(self, step: str | None = None) -> DataFrame:
         """The rows as they were appended, by one step or by all."""
-        stored = self.read()
-        if step is not None:
-            stored = stored.where(F.col(self.partition_column) == step)
-        return stored.drop(self.partition_column)
+        return self._rows_where(F.lit(True) if step is None else F.col(self.partition_column) == step)
+
+    def rows_except(self, step: str) -> DataFrame:
+        """The rows that all other steps appended."""
+        return self._rows_where(F.col(self.partition_column) != step)
+
+    def _rows_where(self, condition: Column) -> DataFrame:
+        return self.read().where(condition).drop(self.partition_column)

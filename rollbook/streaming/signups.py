@@ -105,8 +105,9 @@ def match_referrals(
 
     def commit(batch: DataFrame, step: str) -> None:
         signups.append(step, batch)
-        new, seen = signups.rows(step), signups.rows()
-        found = _quick_referrals(new, seen, max_gap).union(_quick_referrals(seen, new, max_gap)).distinct()
+        new, earlier = signups.rows(step), signups.rows_except(step)
+        of_new_recruits = _quick_referrals(new, earlier.union(new), max_gap)
+        found = of_new_recruits.union(_quick_referrals(earlier, new, max_gap)).distinct()
         matches.append(step, found.join(matches.rows(), found.columns, "left_anti"))
 
     return run.start_stateful(new_signups, commit, into=signups)
