@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.analyses.signups import timed_signups
+from rollbook.functions.aggregates import total
 from rollbook.functions.dates import SECONDS_PER_DAY
 from rollbook.functions.ipv4 import is_class_c, is_ipv4, network_label
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import count_by
-from rollbook.operators.skew import join_summary, per_key
+from rollbook.operators.skew import join_summary, per_key, without_lone_keys
 
 
 def with_network(members: DataFrame) -> DataFrame:
@@ -32,22 +33,35 @@ def network_counts(members: DataFrame, weight: str | None = None) -> DataFrame:
 def network_rollup(members: DataFrame) -> DataFrame:
     """Rows, distinct addresses and distinct members of every network of one, two and three octets.
 
-    Only well-formed addresses count. The two distinct counts are taken apart and added up afterwards,
-    so that addresses are reduced before they are multiplied by the three levels.
+    Only well-formed addresses count. Nearly every member has one row, so a network's members are its rows
+    with an id, less the surplus rows of the few ids that come again.
     """
     address = F.col("ip_address")
     levels = [F.struct(network_label(address, n).alias("network"), F.lit(n).alias("octets")) for n in (1, 2, 3)]
     networks = F.inline(F.array(*levels))
-    valid = members.where(is_ipv4(address))
-    addresses = count_by(valid, "ip_address", "row_count").select(networks, "row_count")
-    accounts = valid.select(networks, "member_id").distinct()
+    counts = (
+        members.where(is_ipv4(address))
+        .groupBy("ip_address")
+        .agg(F.count("*").alias("rows"), F.count("member_id").alias("rows_with_id"))
+        .groupBy(network_label(address).alias("ip_address"))
+        .agg(F.count("*").alias("addresses"), *(F.sum(name).alias(name) for name in ("rows", "rows_with_id")))
+        .select(networks, "addresses", "rows", "rows_with_id")
+    )
+    accounts = members.where(F.col("member_id").isNotNull()).select("member_id", "ip_address")
+    surplus = (
+        without_lone_keys(accounts, "member_id")
+        .where(is_ipv4(address))
+        .select(networks, "member_id")
+        .groupBy("network", "octets", "member_id")
+        .agg((F.count("*") - 1).alias("surplus"))
+    )
     return (
-        union_all([addresses, accounts])
+        union_all([counts, surplus])
         .groupBy("network", "octets")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("row_count").alias("addresses"),
-            F.count("member_id").alias("member_count"),
+            F.sum("rows").alias("row_count"),
+            F.sum("addresses").alias("addresses"),
+            (F.sum("rows_with_id") - total("surplus")).alias("member_count"),
         )
     )
 

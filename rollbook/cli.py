@@ -38,9 +38,8 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _initial_load(spark: SparkSession, args: Arguments) -> None:
     """Create or replace the member table from a folder of CSV files."""
-    table = _member_table(spark, args)
-    csv_loads.load_initial(table, args.folder)
-    print(f"initial: {table.read().count()} rows")
+    stored = csv_loads.load_initial(_member_table(spark, args), args.folder)
+    print(f"initial: {stored.count()} rows")
 
 
 def _increment(spark: SparkSession, args: Arguments) -> None:

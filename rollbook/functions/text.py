@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def folded(text: Column) -> Column:
     """Text without surrounding spaces and with A to Z in lower case; other scripts are left alone."""
     trimmed = F.trim(text)
-    # translate() is ten times slower than lower(), so it is kept for text that is not all ASCII.
-    is_ascii = F.octet_length(trimmed) == F.length(trimmed)
-    return F.when(is_ascii, F.lower(trimmed)).otherwise(F.translate(trimmed, ascii_uppercase, ascii_lowercase))
+    # translate() is slow, and most text has no capital for it to work on.
+    return F.when(trimmed.rlike("[A-Z]"), F.translate(trimmed, ascii_uppercase, ascii_lowercase)).otherwise(trimmed)
 
 
 def non_empty(text: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rollbook.analyses.emails import classify_emails
 from rollbook.functions.text import non_empty
 from rollbook.operators.components import connected_components, star_edges
-from rollbook.operators.skew import without_lone_keys
 
 
 def account_clusters(members: DataFrame, *, max_accounts: int = 20) -> DataFrame:
@@ -21,8 +20,7 @@ def account_clusters(members: DataFrame, *, max_accounts: int = 20) -> DataFrame
         F.concat(F.lit("mailbox:"), "mailbox"), F.concat(F.lit("ip:"), non_empty(F.col("ip_address")))
     )
     memberships = classify_emails(accounts).select(member_id.alias("node"), F.explode(shared_values).alias("group"))
-    shared = without_lone_keys(memberships.dropna(), "group").distinct()
-    components = connected_components(star_edges(shared, max_accounts))
+    components = connected_components(star_edges(memberships.dropna(), max_accounts))
     return (
         accounts.select(member_id)
         .distinct()

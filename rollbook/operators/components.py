@@ -1,53 +1,66 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import join_summary
+from rollbook.operators.skew import join_summary, per_key
 from rollbook.workspace import materialize, materialize_and_measure
 
 
 def star_edges(memberships: DataFrame, max_nodes: int | None = None) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all nodes sharing a group, from distinct rows of ``node`` and ``group``.
+    """Edges ``a``, ``b`` that connect all nodes sharing a group, from rows of ``node`` and ``group``.
 
-    Each node is tied to its group's smallest, so a group of n nodes gives n - 1 edges rather than all pairs.
-    Groups of more than ``max_nodes`` nodes connect nobody.
+    Each node is tied to its group's smallest, so the edges grow with the nodes rather than with their pairs.
+    Groups of more than ``max_nodes`` distinct nodes connect nobody.
     """
-    size = F.col("size")
-    hubs = memberships.groupBy("group").agg(F.min("node").alias("b"), F.count("*").alias("size"))
-    hubs = hubs.where(size > 1 if max_nodes is None else size.between(2, max_nodes))
+    spokes = per_key(memberships, "group", ordinary=_spokes_by_sorting, hot=_spokes_by_joining)
+    if max_nodes is not None:
+        spokes = spokes.where(F.col("size") <= max_nodes)
+    return spokes.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+
+def _spokes_by_sorting(memberships: DataFrame) -> DataFrame:
+    """Each membership but those of the group's smallest node, with that ``hub`` and the group's ``size``."""
+    group = Window.partitionBy("group")
+    in_order = group.orderBy("node")
     return (
-        join_summary(memberships, hubs, ["group"])
-        .select(F.col("node").alias("a"), "b")
-        .where(F.col("a") != F.col("b"))
+        memberships.withColumns({"hub": F.first("node").over(in_order), "rank": F.dense_rank().over(in_order)})
+        .where(F.col("rank") > 1)
+        .select("node", "hub", F.max("rank").over(group).alias("size"))
     )
 
 
+def _spokes_by_joining(memberships: DataFrame) -> DataFrame:
+    distinct = memberships.distinct()
+    hubs = distinct.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+    return join_summary(distinct, hubs, ["group"]).where(F.col("node") != F.col("hub")).drop("group")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge ``a``, ``b``: its ``component``, named by the smallest node, and its ``size``.
 
-    In each pass every node merges into the lowest among itself and its neighbours, and finished components drop
-    out. The first pass orders nodes by value, which settles every lone star. Later ones order them by a fresh
-    hash, which shrinks the graph by a constant factor on average, whatever its shape.
+    Each pass merges nearby nodes, which shrinks a graph of any shape by a constant factor on average.
+    Finished components drop out.
     """
     edges, merges = materialize(edges), []
     while True:
-        rank = partial(F.xxhash64, F.lit(len(merges))) if merges else F.col
-        merge = materialize(_lowest_neighbours(edges, rank))
+        merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         edges, counts = materialize_and_measure(_contracted(edges, merge), edges=F.count("*"))
         if counts["edges"] == 0:
             return _named_components(merges)
 
 
-def _lowest_neighbours(edges: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
-    """Each ``node`` with the one that it merges ``into``."""
-    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("into"))
-    return ends.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the one that it merges ``into``.
+
+    Every node picks its neighbour with the lowest hash, and merges into the smaller of that pick and the
+    pick's own pick. So two nodes that pick each other merge, together with all who picked one of them.
+    """
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    picks = edges.select(both_ways).groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(seed), "b")))
+    two_steps = join_summary(picks.toDF("node", "pick"), picks.toDF("pick", "second_pick"), ["pick"])
+    return two_steps.select("node", F.least("pick", "second_pick").alias("into"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Coping with keys that hold a large part of all rows."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,28 @@ from rollbook.operators.frames import quoted, with_computed
 
 Step = Callable[[DataFrame], DataFrame]
 
-_BUCKETS_PER_PARTITION = 16
+# With this many buckets for each key that could be frequent, few rare keys share a bucket with one.
+_BUCKETS_PER_KEY = 16
+
+
+class FrequentKeys(NamedTuple):
+    """``condition`` holds for all rows of every frequent key, and for those of a few other keys."""
+
+    condition: Column
+    total_rows: int
+
+
+def find_frequent_keys(rows: DataFrame, key: str, one_in: int) -> FrequentKeys | None:
+    """Narrow down the keys that hold at least one in ``one_in`` rows; None if there are none. Scans the key.
+
+    Rows are counted per hash bucket, as in a Count-Min sketch, so the keys themselves are not shuffled.
+    Only the buckets that reach the share are fetched, and there cannot be more than ``one_in`` of them.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(one_in * _BUCKETS_PER_KEY))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    sizes = sizes.withColumn("total", sizes.agg(F.sum("count")).scalar())
+    large = sizes.where(F.col("count") * one_in >= F.col("total")).collect()
+    return FrequentKeys(bucket.isin([row.bucket for row in large]), large[0].total) if large else None
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,23 +47,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 def per_key(rows: DataFrame, key: str, *, ordinary: Step, hot: Step) -> DataFrame:
     """Compute a result that treats each key by itself, in the way that suits the key's frequency.
 
-    ``ordinary`` only gets keys that hold no more rows than an average shuffle partition, so it may use a
+    ``ordinary`` only gets keys that hold fewer rows than an average shuffle partition, so it may use a
     window over the key, which takes a single shuffle. ``hot`` gets all other rows and has to spread them.
     Telling the two apart takes a scan of the key, which runs at once.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    hot_buckets = _holding_more_than_one_in(partitions, rows, bucket)
-    if not hot_buckets:
+    frequent = find_frequent_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if frequent is None:
         return ordinary(rows)
-    is_hot = bucket.isin(hot_buckets)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def _holding_more_than_one_in(parts: int, rows: DataFrame, bucket: Column) -> list[int]:
-    """The buckets with more than one in ``parts`` of the rows. There are fewer than ``parts`` of them."""
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    return [row.bucket for row in sizes.where(F.col("count") * parts > sizes.agg(F.sum("count")).scalar()).collect()]
+    return ordinary(rows.where(~frequent.condition)).unionByName(hot(rows.where(frequent.condition)))
 
 
 def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -33,28 +33,25 @@ def folder_step(spark: SparkSession, folder: str) -> str:
     return f"files-{files.agg(digest).first()[0] or 0}"
 
 
-def load_initial(table: SnapshotTable, folder: str) -> None:
-    """Create or replace the member table with one typed row per data line of the folder."""
+def load_initial(table: SnapshotTable, folder: str) -> DataFrame:
+    """Create or replace the member table with one typed row per data line of the folder, and read it back."""
     table.load(read_members(table.spark, folder).select(*MEMBER_COLUMNS))
+    return table.read()
 
 
-def load_increment(table: SnapshotTable, folder: str, step: str | None = None) -> None:
-    """Upsert a folder into the member table, once: the same files, or the same ``step``, are then skipped."""
+def load_increment(table: SnapshotTable, folder: str, step: str | None = None) -> DataFrame:
+    """Upsert a folder into the member table and read it back. The same files, or ``step``, apply only once."""
     step = step or folder_step(table.spark, folder)
-    increment = read_members(table.spark, folder).select(*MEMBER_COLUMNS)
     if step not in table.steps():
-        # The upsert reads the increment several times, but the text needs to be parsed only once.
-        increment = materialize(increment)
-    table.apply(step, upsert(table.read(), increment, MEMBER_KEY))
+        increment = materialize(read_members(table.spark, folder).select(*MEMBER_COLUMNS))
+        table.apply(step, upsert(table.read(), increment, MEMBER_KEY))
+    return table.read()
 
 
 def run_load(table: SnapshotTable, initial_folder: str, increment_folder: str) -> dict[str, int]:
     """Set up the member table and apply one increment. Returns the stored table's row count after each."""
-    load_initial(table, initial_folder)
-    counts = {"initial": table.read().count()}
-    load_increment(table, increment_folder)
-    counts["incremented"] = table.read().count()
-    return counts
+    initial_rows = load_initial(table, initial_folder).count()
+    return {"initial": initial_rows, "incremented": load_increment(table, increment_folder).count()}
 
 
 def judge_lines(lines: DataFrame, members: DataFrame) -> DataFrame:

@@ -26,10 +26,8 @@ def _load_folders(spark: SparkSession, data_dir: str) -> list[str]:
     return run_concurrently(spark, replays)
 
 
-def _initial_table(spark: SparkSession, folder: str, database: str) -> SnapshotTable:
-    table = open_member_table(spark, database, location=new_folder(spark, MEMBER_TABLE))
-    csv_loads.load_initial(table, folder)
-    return table
+def _new_member_table(spark: SparkSession, database: str) -> SnapshotTable:
+    return open_member_table(spark, database, MEMBER_TABLE, new_folder(spark, MEMBER_TABLE))
 
 
 def member_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def report_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_after_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report on the stored member table after all increments."""
     database = new_database(spark)
-    table = open_member_table(spark, database)
+    table = _new_member_table(spark, database)
     patches = net_patches(read_increments(spark, data_dir))
     table.load(apply_patches(read_master(spark, data_dir), patches, MEMBER_KEY))
     return report.as_rows(report.publish(spark, report.analyse(table.read()), database))
@@ -59,20 +57,21 @@ def report_after_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table as first filled from CSV files."""
-    return _initial_table(spark, _csv_folder(spark, data_dir, "initial_lines"), new_database(spark)).read()
+    table = _new_member_table(spark, new_database(spark))
+    return csv_loads.load_initial(table, _csv_folder(spark, data_dir, "initial_lines"))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table after a folder of CSV increment files was upserted into it."""
     initial, increment = _load_folders(spark, data_dir)
-    table = _initial_table(spark, initial, new_database(spark))
-    csv_loads.load_increment(table, increment)
-    return table.read()
+    table = _new_member_table(spark, new_database(spark))
+    csv_loads.load_initial(table, initial)
+    return csv_loads.load_increment(table, increment)
 
 
 def load_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table's row count after the first load and after the increment."""
-    table = open_member_table(spark, new_database(spark), MEMBER_TABLE, new_folder(spark, MEMBER_TABLE))
+    table = _new_member_table(spark, new_database(spark))
     counts = csv_loads.run_load(table, *_load_folders(spark, data_dir))
     stages = [F.lit(count).cast("long").alias(stage) for stage, count in counts.items()]
     return spark.range(0, 1, 1, 1).select(*stages).unpivot([], list(counts), "stage", "row_count")
@@ -81,8 +80,10 @@ def load_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each line of a CSV increment that was checked before its upsert."""
     database = new_database(spark)
+    table = _new_member_table(spark, database)
+    csv_loads.load_initial(table, _csv_folder(spark, data_dir, "initial_lines"))
     return csv_loads.load_validated(
-        _initial_table(spark, _csv_folder(spark, data_dir, "initial_lines"), database),
+        table,
         read_table(spark, data_dir, "increment_lines"),
         "increment",
         ledger=AppendTable(spark, "increment_ledger", database=database),
@@ -93,7 +94,7 @@ def validated_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def resumable_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after the increments were applied to the stored master one batch at a time."""
     database = new_database(spark)
-    table = open_member_table(spark, database)
+    table = _new_member_table(spark, database)
     batch_loads.store_master(table, read_master(spark, data_dir))
     set_aside = PartitionedTable(spark, "rows_without_id", "batch_no", database=database)
     batch_loads.apply_batch_by_batch(table, read_increments(spark, data_dir), set_aside)
@@ -102,7 +103,7 @@ def resumable_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def increment_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master after all batches were applied and the newest was withdrawn."""
-    table = open_member_table(spark, new_database(spark))
+    table = _new_member_table(spark, new_database(spark))
     batch_loads.store_master(table, read_master(spark, data_dir))
     increments, batch_no = read_increments(spark, data_dir), F.col("batch_no")
     newest = increments.agg(F.max(batch_no)).first()[0]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.analyses.networks import with_network
 from rollbook.operators.frequency import count_by
+from rollbook.operators.skew import find_frequent_keys
 
 PERCENTILES = (50, 90, 99)
 
@@ -12,19 +13,13 @@ PERCENTILES = (50, 90, 99)
 def heavy_networks(members: DataFrame, *, one_in: int = 1_000) -> DataFrame:
     """The three-octet networks that hold at least one in ``one_in`` of the rows with an address.
 
-    A Misra-Gries summary names at most ``2 * one_in`` candidates and misses no such network. A second scan
-    counts these exactly and lumps all others together, so the long tail of networks is never shuffled.
+    A first scan fills a small table of counters, which rules out nearly all other networks. A second scan
+    counts the remaining ones exactly, so the long tail of networks is never shuffled.
     """
-    networks = with_network(members).select("octet13")
-    summary = networks.stat.freqItems(["octet13"], support=1 / (2 * one_in))
-    is_candidate = F.col("octet13").isin(summary.first()[0])
-    counts = count_by(networks, F.when(is_candidate, F.col("octet13")).alias("octet13"), "occurrence")
-    return (
-        counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("occurrence").alias("rows"))
-        .select(F.inline("counts"), "rows")
-        .where(F.col("octet13").isNotNull() & (F.col("occurrence") * one_in >= F.col("rows")))
-        .drop("rows")
-    )
+    networks = with_network(members)
+    is_candidate, total_rows = find_frequent_keys(networks, "octet13", one_in) or (F.lit(False), 0)
+    counts = count_by(networks.where(is_candidate), "octet13", "occurrence")
+    return counts.where(F.col("occurrence") * one_in >= total_rows)
 
 
 def posts_percentiles(cleaned: DataFrame, *, accuracy: int = 10_000) -> DataFrame:

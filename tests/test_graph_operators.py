@@ -85,8 +85,10 @@ def test_components_of_paths_stars_and_random_edges(spark):
     assert_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
 
 
-def test_groups_become_stars_unless_they_are_too_large(spark):
-    groups = {"alone": [1], "three": [4, 2, 3], "four": [5, 6, 7, 8]}
+@pytest.mark.parametrize("partitions", [1, 20], ids=["no group is hot", "every group is hot"])
+def test_groups_become_stars_unless_they_are_too_large(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    groups = {"alone": [1, 1], "three": [4, 2, 3, 2], "four": [5, 6, 7, 8]}
     memberships = frame(spark, "node bigint, group string", [(n, name) for name in groups for n in groups[name]])
     assert_rows(star_edges(memberships, max_nodes=3), [(3, 2), (4, 2)])
     assert_rows(star_edges(memberships), [(3, 2), (4, 2), (6, 5), (7, 5), (8, 5)])
