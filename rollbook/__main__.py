@@ -1,6 +1,6 @@
 """Entry point for ``python -m rollbook`` and ``spark-submit``."""
 
-from rollbook.cli import main
+from rollbook.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.upsert import upsert
-from rollbook.schema import MEMBER_COLUMNS, MEMBER_KEY
+from rollbook.schema import MEMBER_KEY
 from rollbook.sources.catalog import use_database
-from rollbook.sources.csv_files import read_members
+from rollbook.sources.csv_files import read_member_columns
 from rollbook.sources.csv_lines import data_lines, parse_members
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.workspace import materialize
@@ -33,25 +33,27 @@ def folder_step(spark: SparkSession, folder: str) -> str:
     return f"files-{files.agg(digest).first()[0] or 0}"
 
 
-def load_initial(table: SnapshotTable, folder: str) -> DataFrame:
+def load_initial(table: SnapshotTable, folder: str, *, by_header: bool = False) -> DataFrame:
     """Create or replace the member table with one typed row per data line of the folder, and read it back."""
-    table.load(read_members(table.spark, folder).select(*MEMBER_COLUMNS))
+    table.load(read_member_columns(table.spark, folder, by_header=by_header))
     return table.read()
 
 
-def load_increment(table: SnapshotTable, folder: str, step: str | None = None) -> DataFrame:
+def load_increment(table: SnapshotTable, folder: str, step: str | None = None, *, by_header: bool = False) -> DataFrame:
     """Upsert a folder into the member table and read it back. The same files, or ``step``, apply only once."""
     step = step or folder_step(table.spark, folder)
     if step not in table.steps():
-        increment = materialize(read_members(table.spark, folder).select(*MEMBER_COLUMNS))
+        increment = materialize(read_member_columns(table.spark, folder, by_header=by_header))
         table.apply(step, upsert(table.read(), increment, MEMBER_KEY))
     return table.read()
 
 
-def run_load(table: SnapshotTable, initial_folder: str, increment_folder: str) -> dict[str, int]:
-    """Set up the member table and apply one increment. Returns the stored table's row count after each."""
-    initial_rows = load_initial(table, initial_folder).count()
-    return {"initial": initial_rows, "incremented": load_increment(table, increment_folder).count()}
+def run_load(table: SnapshotTable, initial: str, increment: str, *, by_header: bool = False) -> dict[str, int]:
+    """Fill the member table from one folder and upsert another. Returns the stored row count after each."""
+    return {
+        "initial": load_initial(table, initial, by_header=by_header).count(),
+        "incremented": load_increment(table, increment, by_header=by_header).count(),
+    }
 
 
 def judge_lines(lines: DataFrame, members: DataFrame) -> DataFrame:

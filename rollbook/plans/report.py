@@ -14,7 +14,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import largest_first, leading_rows
 from rollbook.schema import BIRTHDAY_COLUMNS
 from rollbook.sources.catalog import use_database
-from rollbook.sources.csv_files import read_members
+from rollbook.sources.csv_files import read_member_columns
 from rollbook.sources.tables import SnapshotTable
 from rollbook.workspace import materialize, run_concurrently
 
@@ -164,6 +164,7 @@ def run_report(
     folder: str,
     database: str,
     *,
+    by_header: bool = False,
     file_format: str | None = None,
     show: Callable[[str], None] = print,
 ) -> DataFrame:
@@ -171,7 +172,7 @@ def run_report(
 
     Returns all results as :func:`as_rows`.
     """
-    tallies = materialize(tally(read_members(spark, folder)))
+    tallies = materialize(tally(read_member_columns(spark, folder, by_header=by_header)))
     results = publish(spark, analyse_tallies(tallies), database, file_format)
     show(render(spark, results))
     return as_rows(results)

@@ -71,6 +71,12 @@ def read_members_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return members, layouts.select("file_name", "missing_columns", "unknown_columns")
 
 
+def read_member_columns(spark: SparkSession, folder: str, *, by_header: bool = False) -> DataFrame:
+    """Just the member columns of :func:`read_members` or :func:`read_members_by_header`."""
+    members = read_members_by_header(spark, folder)[0] if by_header else read_members(spark, folder)
+    return members.select(*MEMBER_COLUMNS)
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``raw_line`` of every line, headers and blank lines included.
 

@@ -65,8 +65,8 @@ class StoredTable(ABC):
         self._update_catalog()
         return self.spark.table(self.name)
 
-    def _skips(self, step: str | None) -> bool:
-        """Whether a step was applied before. The run that did may have stopped before it reached the catalog."""
+    def _has_applied(self, step: str | None) -> bool:
+        """Whether a step stands. An earlier run may have stopped before the catalog, so that catches up first."""
         self._update_catalog()
         return step in self.steps()
 
@@ -114,12 +114,12 @@ class SnapshotTable(StoredTable):
 
         ``figures`` is called once the rows are written. What it returns is stored with the step.
         """
-        if not self._skips(step):
+        if not self._has_applied(step):
             self._replace(rows, Change("apply", step, bucket_by=self._bucketing()), figures)
 
     def withdraw(self, step: str) -> None:
         """Go back to the contents before the newest step. A step that is not applied is left alone."""
-        if step not in self.steps():
+        if not self._has_applied(step):
             return
         *earlier, newest = self._journal.changes()
         if newest.step != step:
@@ -203,7 +203,7 @@ class PartitionedTable(StoredTable):
         """
         if any(change.file_format != self._format for change in self._journal.changes()):
             raise ValueError(f"The other partitions of {self.name} are not stored as {self._format}.")
-        if not self._skips(step):
+        if not self._has_applied(step):
             self._replace(rows, Change("apply", step, partitions=dict.fromkeys(map(str, values))))
 
     def _definition(self, schema: StructType) -> str:

@@ -1,16 +1,17 @@
 """The commands, as an operator would chain them. All members are made up for the tests."""
 
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import pytest
 
-from rollbook import cli
 from rollbook.analyses.sql import POSTS_BY_PROVIDER, master_after
-from rollbook.schema import MEMBER_COLUMNS
+from rollbook.cli import main as cli
 from rollbook.sources.folders import read_folder
+from rollbook.streaming import sql as streaming
 from tests.support import SPACED_HEADER, assert_matches_sql, assert_rows, member_line, write_files
 
 
@@ -45,25 +46,45 @@ def test_report(spark, database, command, initial):
 def test_load_in_single_steps(spark, database, command, initial, increment, tmp_path):
     assert command("initial-load", initial, "--location", str(tmp_path / "table")) == "initial: 2 rows\n"
     for _ in range(2):
-        assert command("increment", increment, "--validate").endswith("incremented: 3 rows\n")
+        assert command("validated-increment", increment).endswith("incremented: 3 rows\n")
     assert_rows(spark.table(f"{database}.member_details_quarantine").select("raw_line"), [("4,cut short",)])
-    assert command("history").count("applied: files-") == 1
+
+    reordered = write_files(tmp_path / "reordered", {"a.csv": ["Posts, member_id", "100,1"]})
+    assert command("increment", reordered, "--by-header") == "incremented: 3 rows\n"
+    assert "120  Gmail" in command("report-table")
+    assert command("history").count("applied: files-") == 2
 
 
 def test_batches_and_rollback(spark, database, command, awkward_dir):
     tables = f"{awkward_dir}/existing_members.parquet", f"{awkward_dir}/member_increments.parquet"
-    assert len(command("apply-batches", *tables).splitlines()) == 5
-    command("rollback", "7")
+    assert re.findall(r"^\| *(-?\d+)", command("apply-batches", *tables), re.MULTILINE) == ["-2", "0", "1", "4", "7"]
+    assert [command("rollback", "batch-7") for _ in range(2)] == ["withdrawn: batch-7\n", "not applied: batch-7\n"]
     assert_matches_sql(spark.table(f"{database}.member_details"), awkward_dir, f"FROM {master_after('batch_no < 7')}")
 
 
-def test_streams(spark, database, command, increment, awkward_dir, tmp_path):
+def test_streams_of_members(spark, database, command, increment, awkward_dir, tmp_path):
     command("stream-csv", increment, "--checkpoint", str(tmp_path / "one"))
     assert_rows(spark.table(f"{database}.member_details_ingested").select("member_id"), [(2,), (3,)])
-    tables = f"{awkward_dir}/existing_members.parquet", f"{awkward_dir}/member_incr*.parquet"
-    command("stream-increments", *tables, "--checkpoint", str(tmp_path / "two"))
-    stored = spark.table(f"{database}.member_details").select(*MEMBER_COLUMNS)
-    assert_matches_sql(stored, awkward_dir, f"FROM {master_after()}")
+    command("stream-report", f"{awkward_dir}/members*.parquet", "--checkpoint", str(tmp_path / "two"))
+    assert_matches_sql(spark.table(f"{database}.member_details_report"), awkward_dir, streaming.STREAM_MEMBER_REPORT)
+
+
+@pytest.mark.parametrize(
+    ("subject", "table", "statement"),
+    [
+        ("members", "member_details", "STREAM_INCREMENT_UPSERT"),
+        ("provider-posts", "member_details_provider_posts", "STREAM_POSTS_BY_PROVIDER"),
+        ("daily-signups", "member_details_daily_signups", "STREAM_DAILY_SIGNUPS"),
+        ("network-alerts", "member_details_network_alerts", "STREAM_NETWORK_SIGNUP_ALERTS"),
+        ("referral-matches", "member_details_referral_matches", "STREAM_REFERRAL_MATCH"),
+        ("archive", "member_details_archive", "STREAM_DROP_REDELIVERIES"),
+    ],
+)
+def test_streams_of_increments_into_avro(spark, database, command, awkward_dir, tmp_path, subject, table, statement):
+    inputs = f"{awkward_dir}/existing_members.parquet", f"{awkward_dir}/member_incr*.parquet"
+    command("stream-increments", *inputs, "--maintain", subject, "--checkpoint", str(tmp_path), "--format", "avro")
+    stored = spark.table(f"{database}.{table}").drop("positions", "load_step")
+    assert_matches_sql(stored, awkward_dir, getattr(streaming, statement))
 
 
 def test_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
@@ -77,7 +98,7 @@ def test_load_as_a_program_of_its_own(initial, increment, tmp_path):
     finished = subprocess.run(
         [sys.executable, "-m", "rollbook", *arguments],
         cwd=tmp_path,
-        env=os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])},
+        env=os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[2])},
         capture_output=True,
         text=True,
         timeout=300,

@@ -1,5 +1,7 @@
 """What holds for all ready-made queries."""
 
+from pathlib import Path
+
 import pytest
 
 from rollbook.queries import QUERIES
@@ -21,3 +23,8 @@ def test_query_copes_with_empty_tables_and_has_a_sound_plan(spark, empty_dir, na
         assert [(day.actual, day.forecast) for day in result.collect()] == [(0, 0.0)] * 28
     else:
         assert result.isEmpty()
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

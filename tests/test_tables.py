@@ -134,6 +134,17 @@ def test_only_the_newest_step_can_be_withdrawn(rows, open_table):
     assert_rows(table.read(), [(2, "corrected")])
 
 
+def test_stopped_withdrawal_is_completed_by_the_next(spark, rows, database, monkeypatch):
+    table = SnapshotTable(spark, "things", database=database)
+    table.load(rows((1, "old")))
+    table.apply("next", rows((1, "new")))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CatalogEntry, "declare", stop)
+        table.withdraw("next")
+    SnapshotTable(spark, "things", database=database).withdraw("next")
+    assert_rows(spark.table(table.name), [(1, "old")])
+
+
 def test_only_a_runs_own_snapshots_are_removed(rows, open_table, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     open_table().load(rows((0, "earlier run")))
