@@ -1,4 +1,4 @@
-"""What each command does. The docstrings are the commands' help texts."""
+"""What each command does, once its database is the current one. The docstrings are the commands' help texts."""
 
 from argparse import Namespace
 from functools import partial
@@ -19,7 +19,7 @@ INCREMENT_STREAMS = ("members", "provider-posts", "daily-signups", "network-aler
 
 
 def _member_table(spark: SparkSession, args: Namespace) -> SnapshotTable:
-    return csv_loads.open_member_table(spark, args.database, args.table, args.location, args.format)
+    return SnapshotTable(spark, args.table, location=args.location, file_format=args.format)
 
 
 def _beside[Table: StoredTable](
@@ -27,7 +27,7 @@ def _beside[Table: StoredTable](
 ) -> Table:
     """A table that accompanies the member table, under its name and location with the purpose added."""
     name, location = f"{args.table}_{purpose}", args.location and f"{args.location.rstrip('/')}_{purpose}"
-    return kind(spark, name, database=args.database, location=location, file_format=args.format, **layout)
+    return kind(spark, name, location=location, file_format=args.format, **layout)
 
 
 def _master(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,14 +1,15 @@
 """The commands' arguments, and the session that they run in."""
 
 import logging
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from rollbook.cli import commands
-from rollbook.plans.csv_loads import MEMBER_TABLE
 from rollbook.queries import QUERIES
+from rollbook.schema import MEMBER_TABLE
+from rollbook.sources.catalog import use_database
 from rollbook.workspace import clear_workspace
 
 _OPERANDS = {
@@ -65,15 +66,20 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="the folder of the data set")
     query.add_argument("--output", help="a new folder for the whole result")
+    query.set_defaults(database="default")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30} {function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 
+def _execute(spark: SparkSession, args: Namespace) -> None:
+    with use_database(spark, args.database):
+        args.action(spark, args)
+
+
 def run(spark: SparkSession, argv: Sequence[str]) -> None:
     """Run a command in an existing session."""
-    args = _parser().parse_args(argv)
-    args.action(spark, args)
+    _execute(spark, _parser().parse_args(argv))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -84,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName("rollbook").config("spark.ui.enabled", "false")
     with (builder.enableHiveSupport() if args.hive else builder).getOrCreate() as spark:
         try:
-            args.action(spark, args)
+            _execute(spark, args)
         finally:
             if not args.keep_workspace:
                 clear_workspace(spark)

@@ -5,26 +5,11 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.upsert import upsert
 from rollbook.schema import MEMBER_KEY
-from rollbook.sources.catalog import use_database
 from rollbook.sources.csv_files import read_member_columns
 from rollbook.sources.csv_lines import data_lines, parse_members
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.workspace import materialize
 
-MEMBER_TABLE = "member_details"
-
-
-def open_member_table(
-    spark: SparkSession,
-    database: str,
-    name: str = MEMBER_TABLE,
-    location: str | None = None,
-    file_format: str | None = None,
-) -> SnapshotTable:
-    """The member table of a database. The database is created if need be, the table by its first load."""
-    with use_database(spark, database):
-        return SnapshotTable(spark, name, location=location, file_format=file_format)
-
 
 def folder_step(spark: SparkSession, folder: str) -> str:
     """A step name that identifies a delivery by the paths, sizes and modification times of its files."""

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.analyses.changes import net_patches
 from rollbook.operators.upsert import apply_patches
 from rollbook.plans import batch_loads, csv_loads, report, yearly_table
-from rollbook.plans.csv_loads import MEMBER_TABLE, open_member_table
-from rollbook.schema import MEMBER_KEY
+from rollbook.schema import MEMBER_KEY, MEMBER_TABLE
 from rollbook.sources.catalog import new_database
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
 from rollbook.sources.replay import replay_csv_files
@@ -27,7 +26,7 @@ def _load_folders(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _new_member_table(spark: SparkSession, database: str) -> SnapshotTable:
-    return open_member_table(spark, database, MEMBER_TABLE, new_folder(spark, MEMBER_TABLE))
+    return SnapshotTable(spark, MEMBER_TABLE, database=database, location=new_folder(spark, MEMBER_TABLE))
 
 
 def member_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from rollbook.functions.ipv4 import leading_octets
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import largest_first, leading_rows
 from rollbook.schema import BIRTHDAY_COLUMNS
-from rollbook.sources.catalog import use_database
 from rollbook.sources.csv_files import read_member_columns
 from rollbook.sources.tables import SnapshotTable
 from rollbook.workspace import materialize, run_concurrently
@@ -124,8 +123,10 @@ def publish(spark: SparkSession, results: Results, database: str, file_format: s
 
     Each table shows its old contents until the new ones are complete. After a failure, run it again.
     """
-    with use_database(spark, database):
-        tables = {s.name: SnapshotTable(spark, s.table, file_format=file_format) for s in TABLE_SECTIONS}
+    tables = {
+        section.name: SnapshotTable(spark, section.table, database=database, file_format=file_format)
+        for section in TABLE_SECTIONS
+    }
     run_concurrently(spark, [partial(table.load, results[name]) for name, table in tables.items()])
     return results | {name: table.read() for name, table in tables.items()}
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.aggregates import total
 from rollbook.operators.frames import union_all
 from rollbook.plans.batch_loads import store_master
-from rollbook.plans.csv_loads import open_member_table
-from rollbook.schema import MEMBER_COLUMNS
+from rollbook.schema import MEMBER_COLUMNS, MEMBER_TABLE
 from rollbook.sources.catalog import new_database
 from rollbook.sources.csv_files import stream_data_lines
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
@@ -62,7 +61,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_increment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master after the increments have arrived."""
     database = new_database(spark)
-    members = open_member_table(spark, database)
+    members = SnapshotTable(spark, MEMBER_TABLE, database=database)
     set_aside = AppendTable(spark, "rows_without_id", database=database)
     store_master(members, read_master(spark, data_dir))
     increments = _arriving_increments(spark, data_dir)

@@ -10,15 +10,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rollbook.sources.filesystem import StoragePath
 
-Result = TypeVar("Result")
-
 _RUN_FOLDER = f"rollbook-{uuid.uuid4().hex}"
 
 
@@ -61,7 +59,7 @@ def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
-def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+def run_concurrently[Result](spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that small stages leave no cores idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
