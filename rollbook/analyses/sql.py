@@ -110,6 +110,22 @@ SELECT {MAILBOX} AS mailbox, count(DISTINCT member_id) AS accounts, min(member_i
        count(DISTINCT email) AS spellings
 FROM {_CLEANED} WHERE member_id IS NOT NULL GROUP BY mailbox HAVING accounts >= 2"""
 
+# DuckDB's levenshtein() counts bytes, so each character is first replaced by its number in the popular domain.
+_ONE_BYTE_EACH = """array_to_string([
+    chr(1 + coalesce(list_position(list_distinct(string_split(popular.tld, '')), letter), 0))
+    FOR letter IN string_split({0}, '') IF letter <> ''], '')"""
+
+DOMAIN_TYPO_SUGGESTIONS = f"""
+WITH domains AS (
+    SELECT tld, count(*) AS tld_count, count(*) * 100 >= sum(count(*)) OVER () AS is_popular
+    FROM {_CLEANED} GROUP BY tld
+)
+SELECT rare.tld, rare.tld_count, popular.tld AS suggestion,
+       levenshtein({_ONE_BYTE_EACH.format("rare.tld")}, {_ONE_BYTE_EACH.format("popular.tld")})::INT AS distance
+FROM domains AS rare JOIN domains AS popular ON rare.is_popular < popular.is_popular
+WHERE distance <= 2
+QUALIFY row_number() OVER (PARTITION BY rare.tld ORDER BY distance, popular.tld_count DESC, popular.tld) = 1"""
+
 PROVIDER_YEAR_TOTALS = f"""
 WITH totals AS (
     SELECT provider, signup_year, count(*) AS row_count, coalesce(sum(posts), 0)::BIGINT AS posts_count

@@ -23,6 +23,7 @@ DOMAINS = [
     *("x.example.edu", "x.edu.zz", "x.edu.zz ", "a.edu.b.edu.zz", "edu.zz", "eduardo.example"),
     *("x.example.gov", "x.gov.zz", "x.gov.edu", "é.edu.gov"),
 ]
+MISSPELT_DOMAINS = ["gmil.example", "yah🦊o.example", "x.gvo.zz", "hotmail.exam"]
 ADDRESSES = [
     *["10.1.2.3"] * 12,
     *("10.1.2.4", "10.1.2.4", "10.1.2", "10.1.3.0", "10.255.0.1", "0.0.0.0", "10.1.2.256", "10.01.2.3"),
@@ -114,6 +115,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     export = [_member(rng, rng.choice([None, 1, *IDS[::2], *range(100, 400)])) for _ in range(400)]
     export += rng.sample(master, 25)
     export += rng.sample(export, 60)
+    export += [{"email": f"ann@{domain}"} for domain in MISSPELT_DOMAINS]
     return {
         "members": export,
         "existing_members": master,

@@ -1,8 +1,6 @@
 """Building small inputs and comparing results."""
 
-import io
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -109,9 +107,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
+    """What ``explain`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -123,13 +120,17 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_same_rows(rows: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, each as often, in any order."""
     tolerant = [
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
         for row in _in_order(expected)
     ]
-    assert _in_order(rows_of(result)) == tolerant
+    assert _in_order(rows) == tolerant
+
+
+def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+    assert_same_rows(rows_of(result), expected)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
