@@ -14,8 +14,18 @@ Step = Callable[[DataFrame], DataFrame]
 _BUCKETS_PER_KEY = 16
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, in which one key may be very frequent, to a frame that was aggregated by the same keys.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a
+    shuffle. An aggregate would be joined where it stands, leaving the frequent key to one task,
+    so its partitioning is hidden from the planner. A summary that proves small is still broadcast.
+    """
+    return rows.join(with_computed(summary, keys[0], F.col(quoted(keys[0]))), list(keys), how)
+
+
 class FrequentKeys(NamedTuple):
-    """``condition`` holds for all rows of every frequent key, and for those of a few other keys."""
+    """``condition`` holds for all rows of every frequent key, and for all rows of a few other keys."""
 
     condition: Column
     total_rows: int
@@ -34,14 +44,10 @@ def find_frequent_keys(rows: DataFrame, key: str, one_in: int) -> FrequentKeys |
     return FrequentKeys(bucket.isin([row.bucket for row in large]), large[0].total) if large else None
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may be very frequent, to a frame that was aggregated by the same keys.
-
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. An aggregate would be joined where it stands, leaving the frequent key to one task,
-    so its partitioning is hidden from the planner. A summary that proves small is still broadcast.
-    """
-    return rows.join(with_computed(summary, keys[0], F.col(quoted(keys[0]))), list(keys), how)
+def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
+    """The condition of :func:`find_frequent_keys` for keys that would fill an average shuffle partition."""
+    frequent = find_frequent_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frequent.condition if frequent else None
 
 
 def per_key(rows: DataFrame, key: str, *, ordinary: Step, hot: Step) -> DataFrame:
@@ -51,10 +57,10 @@ def per_key(rows: DataFrame, key: str, *, ordinary: Step, hot: Step) -> DataFram
     window over the key, which takes a single shuffle. ``hot`` gets all other rows and has to spread them.
     Telling the two apart takes a scan of the key, which runs at once.
     """
-    frequent = find_frequent_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if frequent is None:
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
         return ordinary(rows)
-    return ordinary(rows.where(~frequent.condition)).unionByName(hot(rows.where(frequent.condition)))
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:

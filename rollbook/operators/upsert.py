@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.aggregates import last_sent
 from rollbook.operators.frames import quoted, trim_column_names, union_all
-from rollbook.operators.skew import join_summary
+from rollbook.operators.skew import find_hot_keys, join_summary
 
 
 def _conformed(increment: DataFrame, master: DataFrame, key: str, keep_extra: bool) -> DataFrame:
@@ -43,16 +43,28 @@ def upsert(master: DataFrame, increment: DataFrame, key: str, *, keep_extra: boo
     null and the master's elsewhere. Rows without a partner, null keys among them, stay as they are.
     The increment is cast to the master's types. Columns that only it has are dropped unless ``keep_extra``.
 
-    This is a full outer join, written as its parts because Spark can split a very frequent key in inner
-    and anti joins but not in a full one. For unique keys :func:`apply_patches` is cheaper.
+    Both sides' keys are scanned at once, to find those that are too frequent for a full outer join.
     """
     increment = _conformed(increment, master, key, keep_extra)
+    is_hot = find_hot_keys(master.select(quoted(key)).union(increment.select(quoted(key))), quoted(key))
+    if is_hot is None:
+        return _patched(master, increment, key, "full")
+    ordinary = _patched(master.where(~is_hot), increment.where(~is_hot), key, "full")
+    return ordinary.unionByName(_patched_in_parts(master.where(is_hot), increment.where(is_hot), key))
+
+
+def _patched(master: DataFrame, increment: DataFrame, key: str, how: str) -> DataFrame:
+    return join_old_and_new(master, increment, key, how).select(*_patched_columns(master, increment))
+
+
+def _patched_in_parts(master: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """Spark cannot split a hot key in a full outer join, but it can in the inner and anti joins that make it up."""
     key_column = F.col(quoted(key))
     has_key = key_column.isNotNull()
     old, new = master.where(has_key), increment.where(has_key)
     return union_all(
         [
-            join_old_and_new(old, new, key, "inner").select(*_patched_columns(old, new)),
+            _patched(old, new, key, "inner"),
             join_summary(old, new.select(key_column).distinct(), [key], "left_anti"),
             join_summary(new, old.select(key_column).distinct(), [key], "left_anti"),
             master.where(~has_key),
@@ -70,7 +82,7 @@ def apply_patches(
     only_patched: bool = False,
     before: str | None = None,
 ) -> DataFrame:
-    """:func:`upsert` in a single join, for two sides that each hold a key at most once.
+    """:func:`upsert` without the look for hot keys, for two sides that each hold a key at most once.
 
     ``only_patched`` leaves out the master's rows that have no patch. ``before`` names an additional struct
     column for the master's row, which is null for a new key.

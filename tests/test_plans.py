@@ -78,6 +78,10 @@ def test_hot_key_is_split_when_rows_meet_their_summary(as_if_large, skewed):
     assert "skew=true" in final_plan(join_summary(skewed, count_by(skewed, "id", "rows"), ["id"]))
 
 
+def test_upsert_without_a_hot_key_is_a_single_join(as_if_large, even):
+    assert re.findall(r"Join .*, (\w+)", physical_plan(upsert(even, even, "id"))) == ["FullOuter"]
+
+
 def test_hot_key_on_either_side_of_an_upsert_is_split(as_if_large, even, skewed):
     for master, increment in ((even, skewed), (skewed, even)):
         assert final_plan(upsert(master, increment, "id")).count("skew=true") == 2

@@ -12,6 +12,12 @@ SCHEMA = "id bigint, label string, amount int"
 ORDERED_SCHEMA = f"{SCHEMA}, batch int, row int"
 
 
+@pytest.fixture(params=[1, 20], ids=["keys are ordinary", "keys are hot"])
+def either_kind_of_key(request, configure):
+    configure({"spark.sql.shuffle.partitions": request.param})
+
+
+@pytest.mark.usefixtures("either_kind_of_key")
 @pytest.mark.parametrize("merge", [upsert, apply_patches])
 class TestBothUpserts:
     def test_updates_known_keys_and_adds_new_ones(self, spark, merge):
@@ -53,6 +59,7 @@ class TestBothUpserts:
             merge(frame(spark, SCHEMA, []), frame(spark, "label string", []), "id")
 
 
+@pytest.mark.usefixtures("either_kind_of_key")
 def test_repeated_keys_give_one_row_per_pair(spark):
     master = frame(spark, SCHEMA, [(1, "a", 0), (1, "b", 0), (2, "twice", 0), (2, "twice", 0)])
     increment = frame(spark, SCHEMA, [(1, None, 1), (1, None, 2), (1, None, 2), (3, "new", 3), (3, "new", 3)])
