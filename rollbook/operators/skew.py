@@ -55,7 +55,7 @@ def per_key(rows: DataFrame, key: str, *, ordinary: Step, hot: Step) -> DataFram
 
     ``ordinary`` only gets keys that hold fewer rows than an average shuffle partition, so it may use a
     window over the key, which takes a single shuffle. ``hot`` gets all other rows and has to spread them.
-    Telling the two apart takes a scan of the key, which runs at once.
+    This call scans the key to tell the two apart.
     """
     is_hot = find_hot_keys(rows, key)
     if is_hot is None:

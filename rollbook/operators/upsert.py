@@ -43,7 +43,7 @@ def upsert(master: DataFrame, increment: DataFrame, key: str, *, keep_extra: boo
     null and the master's elsewhere. Rows without a partner, null keys among them, stay as they are.
     The increment is cast to the master's types. Columns that only it has are dropped unless ``keep_extra``.
 
-    Both sides' keys are scanned at once, to find those that are too frequent for a full outer join.
+    This call scans the keys of both sides, to find those that are too frequent for a full outer join.
     """
     increment = _conformed(increment, master, key, keep_extra)
     is_hot = find_hot_keys(master.select(quoted(key)).union(increment.select(quoted(key))), quoted(key))
@@ -82,7 +82,7 @@ def apply_patches(
     only_patched: bool = False,
     before: str | None = None,
 ) -> DataFrame:
-    """:func:`upsert` without the look for hot keys, for two sides that each hold a key at most once.
+    """:func:`upsert` without the scan for hot keys, for two sides that each hold a key at most once.
 
     ``only_patched`` leaves out the master's rows that have no patch. ``before`` names an additional struct
     column for the master's row, which is null for a new key.

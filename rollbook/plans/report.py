@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,24 +75,31 @@ def analyse(members: DataFrame) -> Results:
     return _results(members, None, materialize(tally(members, [DOMAIN_TOPIC])))
 
 
-def tally(members: DataFrame, topics: Sequence[Sequence[str]] = (*COUNTED_TOPICS, NAME_TOPIC)) -> DataFrame:
-    """All that the report needs to know, in one pass over a source that is costly or impossible to reread.
+def analyse_in_one_pass(members: DataFrame) -> Results:
+    """The nine results from a source that is costly to reread, such as CSV files. What they need is staged."""
+    return analyse_tallies(materialize(_essentials(members)).withColumn("rows", F.lit(1)))
 
-    A tally has ``rows`` and ``posts`` for one value of one topic; the other topics' columns are null.
-    Signup times are cut to the day and addresses to three octets. Tallies of different inputs add up.
+
+def _essentials(members: DataFrame) -> DataFrame:
+    """All that the report needs of each member. Signup times are cut to the day, addresses to three octets."""
+    coarse = {
+        "joined": F.unix_date(utc_date(F.col("joined"))).cast("long") * SECONDS_PER_DAY,
+        "ip_address": leading_octets(F.col("ip_address"), 3),
+    }
+    return emails.classify_emails(members).withColumns(coarse).select(*chain(*COUNTED_TOPICS), *NAME_TOPIC, "posts")
+
+
+def tally(members: DataFrame, topics: Sequence[Sequence[str]] = COUNTED_TOPICS) -> DataFrame:
+    """``rows`` and ``posts`` for each value of each topic, in one pass. Tallies of different inputs add up.
+
+    In a tally of one topic, the other topics' columns are null.
     """
-    coarse = emails.classify_emails(members).withColumns(
-        {
-            "joined": F.unix_date(utc_date(F.col("joined"))).cast("long") * SECONDS_PER_DAY,
-            "ip_address": leading_octets(F.col("ip_address"), 3),
-        }
-    )
-    grouped = coarse.groupingSets([list(topic) for topic in topics], *(name for t in topics for name in t))
+    grouped = _essentials(members).groupingSets([list(topic) for topic in topics], *chain(*topics))
     return grouped.agg(F.count("*").alias("rows"), F.sum("posts").alias("posts"))
 
 
 def analyse_tallies(tallies: DataFrame) -> Results:
-    """The nine results from :func:`tally`. Every analysis skips nulls, so it sees only its own topic."""
+    """The nine results from tallies of all topics, names included. Each analysis skips the others' nulls."""
     return _results(tallies, "rows", tallies)
 
 
@@ -173,7 +181,7 @@ def run_report(
 
     Returns all results as :func:`as_rows`.
     """
-    tallies = materialize(tally(read_member_columns(spark, folder, by_header=by_header)))
-    results = publish(spark, analyse_tallies(tallies), database, file_format)
+    members = read_member_columns(spark, folder, by_header=by_header)
+    results = publish(spark, analyse_in_one_pass(members), database, file_format)
     show(render(spark, results))
     return as_rows(results)

@@ -10,7 +10,7 @@ from rollbook.sources.folders import stream_folder
 from rollbook.workspace import new_folder
 
 
-def replay_csv_files(lines: DataFrame, lines_per_piece: int = 250_000) -> str:
+def replay_csv_files(lines: DataFrame, lines_per_piece: int = 50_000) -> str:
     """Write numbered lines to a new folder of CSV files in the workspace and return its path.
 
     Each file is written in pieces that start with its header, so that many tasks share a large one.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.plans.report import COUNTED_TOPICS, NAME_TOPIC, analyse_tallies, as_rows, tally
+from rollbook.plans.report import NAME_TOPIC, analyse_tallies, as_rows, tally
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.streaming.runner import StreamRun, add_to_totals
 
@@ -22,7 +22,7 @@ def maintain_report(
 
     def commit(batch: DataFrame, step: str) -> None:
         names.append(step, batch.select(*NAME_TOPIC))
-        add_to_totals(tallies, step, tally(batch, COUNTED_TOPICS), ["rows", "posts"])
+        add_to_totals(tallies, step, tally(batch), ["rows", "posts"])
         known = tallies.read().unionByName(names.rows().withColumn("rows", F.lit(1)), allowMissingColumns=True)
         report.apply(step, as_rows(analyse_tallies(known)))
 
