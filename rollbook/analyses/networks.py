@@ -9,7 +9,7 @@ from rollbook.functions.dates import SECONDS_PER_DAY
 from rollbook.functions.ipv4 import is_class_c, is_ipv4, network_label
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import count_by
-from rollbook.operators.skew import join_summary, per_key, without_lone_keys
+from rollbook.operators.skew import join_summary, per_key, splittable, without_lone_keys
 
 
 def with_network(members: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def signup_bursts(members: DataFrame, *, max_gap: int = 600, min_signups: int =
         spans = rows.groupBy("octet13", "slot").agg(
             F.min("joined").alias("earliest"), F.max("joined").alias("latest"), F.count("*").alias("rows")
         )
-        return join_summary(rows, _long_runs(spans, max_gap, min_signups), ["octet13", "slot"]).drop("slot")
+        runs = _long_runs(spans, max_gap, min_signups)
+        return join_summary(splittable(rows, "octet13"), runs, ["octet13", "slot"]).drop("slot")
 
     signups = with_network(timed_signups(members)).select("octet13", "member_id", "joined", "ip_address")
     return (
@@ -151,7 +152,7 @@ def _velocity_by_address(rows: DataFrame) -> DataFrame:
 def _velocity_by_day(rows: DataFrame) -> DataFrame:
     signups = rows.distinct()
     per_second = signups.groupBy("ip_address", "joined").agg(F.count("*").alias("signups"))
-    return join_summary(signups, _look_back(per_second), ["ip_address", "joined"])
+    return join_summary(splittable(signups, "ip_address"), _look_back(per_second), ["ip_address", "joined"])
 
 
 def _look_back(per_second: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import join_summary, per_key
+from rollbook.operators.skew import join_summary, per_key, splittable
 from rollbook.workspace import materialize, materialize_and_measure
 
 
@@ -33,7 +33,8 @@ def _spokes_by_sorting(memberships: DataFrame) -> DataFrame:
 def _spokes_by_joining(memberships: DataFrame) -> DataFrame:
     distinct = memberships.distinct()
     hubs = distinct.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return join_summary(distinct, hubs, ["group"]).where(F.col("node") != F.col("hub")).drop("group")
+    with_hubs = join_summary(splittable(distinct, "group"), hubs, ["group"])
+    return with_hubs.where(F.col("node") != F.col("hub")).drop("group")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def with_place(frame: DataFrame, amount: str) -> DataFrame:
     """Rank all rows by a count or a coarse score, without sorting them in one task.
 
     Adds ``place``, 1 plus the number of rows with a greater amount, and ``cumulative_share``, the part of
-    the amounts' total that rows with at least this amount hold. Only the distinct amounts are ordered.
-    Counts that add up to n take fewer than sqrt(2n) distinct values.
+    the amounts' total that rows with at least this amount hold. Only the distinct amounts are ordered and
+    broadcast. They are few: counts that add up to n take fewer than sqrt(2n) distinct values.
     """
     downwards = Window.orderBy(F.desc(amount))
     everything = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -54,7 +54,7 @@ def with_place(frame: DataFrame, amount: str) -> DataFrame:
         (F.sum("tied").over(downwards) - F.col("tied") + 1).alias("place"),
         F.try_divide(held.over(downwards), held.over(everything)).alias("cumulative_share"),
     )
-    return join_summary(frame, standings, [amount]).select(*frame.columns, "place", "cumulative_share")
+    return frame.join(F.broadcast(standings), amount).select(*frame.columns, "place", "cumulative_share")
 
 
 def top_with_ties(frame: DataFrame, group: str, amount: str, places: int) -> DataFrame:

@@ -14,14 +14,30 @@ Step = Callable[[DataFrame], DataFrame]
 _BUCKETS_PER_KEY = 16
 
 
+def _unpartitioned(frame: DataFrame, key: str) -> DataFrame:
+    """Hide from the planner that a frame is partitioned by a key, so that a join shuffles it.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle.
+    An aggregate or a bucketed table would be joined where it stands, leaving a frequent key to one task.
+    """
+    return with_computed(frame, key, F.col(quoted(key)))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which one key may be very frequent, to a frame that was aggregated by the same keys.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. An aggregate would be joined where it stands, leaving the frequent key to one task,
-    so its partitioning is hidden from the planner. A summary that proves small is still broadcast.
+    Spark can split the frequent key among tasks, or broadcast the summary if it proves small.
+    """
+    return rows.join(_unpartitioned(summary, keys[0]), list(keys), how)
+
+
+def splittable(hot_rows: DataFrame, key: str) -> DataFrame:
+    """Prepare rows that all have hot keys for a sort-merge join, whose partitions Spark can split.
+
+    Left to itself, Spark may find the other side small after the shuffle, broadcast it, and give the rows
+    to about as few tasks as they have keys.
     """
-    return rows.join(with_computed(summary, keys[0], F.col(quoted(keys[0]))), list(keys), how)
+    return _unpartitioned(hot_rows, key).hint("merge")
 
 
 class FrequentKeys(NamedTuple):

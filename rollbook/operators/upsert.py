@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.aggregates import last_sent
 from rollbook.operators.frames import quoted, trim_column_names, union_all
-from rollbook.operators.skew import find_hot_keys, join_summary
+from rollbook.operators.skew import find_hot_keys, splittable
 
 
 def _conformed(increment: DataFrame, master: DataFrame, key: str, keep_extra: bool) -> DataFrame:
@@ -50,27 +50,26 @@ def upsert(master: DataFrame, increment: DataFrame, key: str, *, keep_extra: boo
     if is_hot is None:
         return _patched(master, increment, key, "full")
     ordinary = _patched(master.where(~is_hot), increment.where(~is_hot), key, "full")
-    return ordinary.unionByName(_patched_in_parts(master.where(is_hot), increment.where(is_hot), key))
+    return ordinary.unionByName(_patched_hot_keys(master.where(is_hot), increment.where(is_hot), key))
 
 
 def _patched(master: DataFrame, increment: DataFrame, key: str, how: str) -> DataFrame:
     return join_old_and_new(master, increment, key, how).select(*_patched_columns(master, increment))
 
 
-def _patched_in_parts(master: DataFrame, increment: DataFrame, key: str) -> DataFrame:
-    """Spark cannot split a hot key in a full outer join, but it can in the inner and anti joins that make it up."""
+def _patched_hot_keys(master: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """Spark cannot split a hot key in a full outer join, but it can in an inner join.
+
+    The two agree once each side is given an empty row for every key that only the other side has.
+    """
     key_column = F.col(quoted(key))
-    has_key = key_column.isNotNull()
-    old, new = master.where(has_key), increment.where(has_key)
-    return union_all(
-        [
-            _patched(old, new, key, "inner"),
-            join_summary(old, new.select(key_column).distinct(), [key], "left_anti"),
-            join_summary(new, old.select(key_column).distinct(), [key], "left_anti"),
-            master.where(~has_key),
-            increment.where(~has_key),
-        ]
-    )
+
+    def completed(side: DataFrame, other: DataFrame) -> DataFrame:
+        lacking = other.select(key_column).distinct().join(side.select(key_column).distinct(), key, "left_anti")
+        return splittable(union_all([side, lacking]), key)
+
+    paired = _patched(completed(master, increment), completed(increment, master), key, "inner")
+    return union_all([paired, master.where(key_column.isNull()), increment.where(key_column.isNull())])
 
 
 def apply_patches(

@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide whether a job still works on a very large table."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.analyses import queries
 from rollbook.analyses.changes import net_patches
-from rollbook.operators.frequency import count_by
+from rollbook.analyses.networks import signup_velocity
+from rollbook.operators.components import star_edges
+from rollbook.operators.frequency import count_by, with_place
 from rollbook.operators.skew import join_summary
 from rollbook.operators.upsert import apply_patches, upsert
 from rollbook.plans.batch_loads import store_master
@@ -16,6 +19,8 @@ from rollbook.sources.datasets import read_increments, read_master
 from rollbook.sources.tables import SnapshotTable
 from tests.support import physical_plan
 
+ROWS, SPLITS = 60_000, 8
+
 
 @pytest.fixture
 def as_if_large(configure):
@@ -25,6 +30,7 @@ def as_if_large(configure):
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }
     )
@@ -33,7 +39,7 @@ def as_if_large(configure):
 @pytest.fixture
 def even(spark):
     """Distinct ids with values that, like those of any stored table, may be null."""
-    return spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 10 != 1, F.xxhash64("id")).alias("value"))
+    return spark.range(0, ROWS, 1, SPLITS).select("id", F.when(F.col("id") % 10 != 1, F.xxhash64("id")).alias("value"))
 
 
 @pytest.fixture
@@ -84,7 +90,27 @@ def test_upsert_without_a_hot_key_is_a_single_join(as_if_large, even):
 
 def test_hot_key_on_either_side_of_an_upsert_is_split(as_if_large, even, skewed):
     for master, increment in ((even, skewed), (skewed, even)):
-        assert final_plan(upsert(master, increment, "id")).count("skew=true") == 2
+        joins = re.findall(r"Join(\S*) .*, (\w+)", final_plan(upsert(master, increment, "id")))
+        assert [split for split, kind in joins if kind == "Inner"] == ["(skew=true)"]
+
+
+@pytest.mark.parametrize(
+    "work",
+    [
+        lambda rows: upsert(rows.dropDuplicates(["id"]), rows, "id"),
+        lambda rows: upsert(rows, rows.where("id <> 0"), "id"),
+        lambda rows: star_edges(rows.dropna().toDF("group", "node")),
+        lambda rows: signup_velocity(
+            rows.selectExpr("value AS member_id", "string(id) AS ip_address", "1500000000 AS joined")
+        ),
+        lambda rows: with_place(rows.withColumn("id", F.least("id", F.lit(1))), "id"),
+    ],
+    ids=["upsert with a partner", "upsert without one", "star edges", "signup velocity", "places"],
+)
+def test_hot_rows_stay_spread_when_their_partners_are_few_enough_to_broadcast(as_if_large, configure, skewed, work):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "100k"})
+    rows_per_task = Counter(row.task for row in work(skewed).withColumn("task", F.spark_partition_id()).collect())
+    assert max(rows_per_task.values()) <= ROWS / SPLITS
 
 
 def test_upsert_into_the_stored_master_shuffles_only_the_increment(spark, as_if_large, database, small_dir):
