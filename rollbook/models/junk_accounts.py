@@ -23,8 +23,7 @@ from rollbook.models.features import (
     log_count,
     profile_features,
 )
-from rollbook.operators.skew import join_summary
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_all
 
 _IDENTITY = ("member_id", "held_out", "junk")
 
@@ -58,14 +57,13 @@ def describe_accounts(master: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumns({"held_out": is_held_out(), **own, **circles})
         .select(*_IDENTITY, *own, *circles)
     )
+    counts = F.count("*").alias("size"), total(verdict).alias("junk"), total(1 - verdict).alias("real")
+    # A circle of one says as little as none, and most are that small.
+    summaries = materialize_all([accounts.groupBy(circle).agg(*counts).where(F.col("size") > 1) for circle in circles])
     described, company = accounts, {}
-    for circle in circles:
+    for circle, summary in zip(circles, summaries):
         size, junk, real = f"{circle}_size", f"{circle}_junk", f"{circle}_real"
-        summary = accounts.groupBy(circle).agg(
-            F.count("*").alias(size), total(verdict).alias(junk), total(1 - verdict).alias(real)
-        )
-        # A circle of one says as little as none, and most are that small.
-        described = join_summary(described, summary.where(F.col(size) > 1), [circle], "left")
+        described = described.join(summary.toDF(circle, size, junk, real), circle, "left")
         company[f"log_{size}"] = F.col(size)
         company[f"log_{junk}_odds"] = (F.col(junk) - flag(verdict == 1) + 1) / (F.col(real) - flag(verdict == 0) + 1)
     logs = [F.coalesce(F.log(value), F.lit(0.0)).alias(name) for name, value in company.items()]

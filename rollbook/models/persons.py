@@ -20,8 +20,7 @@ from rollbook.models.features import birthday_number, fingerprint
 from rollbook.models.match_weights import MatchWeights, exact_counts, learn_weights
 from rollbook.operators.components import connected_components, star_edges
 from rollbook.operators.frames import with_computed
-from rollbook.operators.skew import join_summary
-from rollbook.workspace import materialize, materialize_and_measure
+from rollbook.workspace import materialize, materialize_all, materialize_and_measure
 
 # The compared fields, each with the keys for its levels 1, 2 and so on.
 FIELDS = (("name_sound", "name_word", "name"), ("mailbox",), ("birthday",), ("ip_address",))
@@ -57,11 +56,10 @@ def comparison_keys(members: DataFrame) -> DataFrame:
 
 def with_other_holders(accounts: DataFrame) -> DataFrame:
     """Add ``<key>_others`` to :func:`comparison_keys`: how many other accounts have the value; null if none."""
-    described = accounts
-    for key in _KEYS:
-        others = accounts.groupBy(key).agg((F.count(key) - 1).alias(f"{key}_others"))
-        described = join_summary(described, others.where(F.col(f"{key}_others") > 0), [key], "left")
-    return described
+    holders = [accounts.groupBy(key).agg((F.count(key) - 1).alias("others")) for key in _KEYS]
+    for key, shared in zip(_KEYS, materialize_all([counts.where(F.col("others") > 0) for counts in holders])):
+        accounts = accounts.join(shared.toDF(key, f"{key}_others"), key, "left")
+    return accounts
 
 
 def _of_pattern(suffix: str = "") -> list[Column]:

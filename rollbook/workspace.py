@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,11 @@ def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
+def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """:func:`materialize` a few independent frames side by side."""
+    return run_concurrently(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+
+
 def run_concurrently[Result](spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that small stages leave no cores idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
