@@ -3,12 +3,12 @@
 ``master`` is a member table with unique, non-null ids. ``increments`` apply in delivery order: an unknown
 id is added, and each non-null value replaces the stored one. Rows without an id have no effect.
 
-One member may own a large part of the increment rows. No window here runs over all rows of a member:
-rows are first combined per batch or per stretch of rows.
+One member may own a large part of the increment rows. No window here runs over all rows of such a member:
+they are first combined per batch or per stretch of rows.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +19,7 @@ from rollbook.analyses.emails import clean_emails
 from rollbook.functions.aggregates import total
 from rollbook.functions.dates import signup_year
 from rollbook.operators.frames import union_all
+from rollbook.operators.skew import per_key
 from rollbook.operators.upsert import join_old_and_new, latest_values
 from rollbook.schema import DELIVERY_ORDER, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
 
@@ -131,26 +132,14 @@ def cohort_activity(master: DataFrame, increments: DataFrame) -> DataFrame:
 def change_log(
     master: DataFrame, increments: DataFrame, values: Sequence[str] = MEMBER_VALUES, *, rows_per_stretch: int = 100_000
 ) -> DataFrame:
-    """Which increment row changed which column of which member, with the old and new value as text.
-
-    Each batch is cut into stretches of ``rows_per_stretch`` row ids. The values with which a member enters
-    a stretch follow from the net effects of the earlier ones, and then every stretch is replayed by itself.
-    """
-    stretch = [MEMBER_KEY, "batch_no", "stretch"]
-    rows = with_id(increments).withColumn("stretch", F.floor(F.col("row_id") / rows_per_stretch))
-    earlier = (Window.unboundedPreceding, -1)
-
-    earlier_stretches = Window.partitionBy(MEMBER_KEY).orderBy("batch_no", "stretch").rowsBetween(*earlier)
-    openings = (
-        latest_values(rows, stretch, values, ["row_id"])
-        .withColumns(_last_known(values, earlier_stretches))
-        .alias("sent")
-        .join(master.alias("stored"), MEMBER_KEY, "left")
-        .select(*stretch, *(F.coalesce(f"sent.{name}", f"stored.{name}").alias(name) for name in values))
+    """Which increment row changed which of the ``values`` of which member, with old and new value as text."""
+    sent = with_id(increments).select(MEMBER_KEY, *values, *DELIVERY_ORDER)
+    replayed = per_key(
+        union_all([master.select(MEMBER_KEY, *values), sent]),
+        MEMBER_KEY,
+        ordinary=partial(_with_old_values, values=values, within=[MEMBER_KEY]),
+        hot=partial(_with_old_values_by_stretch, values=values, rows_per_stretch=rows_per_stretch),
     )
-
-    earlier_rows = Window.partitionBy(*stretch).orderBy(F.asc_nulls_first("row_id")).rowsBetween(*earlier)
-    old_values = {f"old_{name}": value for name, value in _last_known(values, earlier_rows).items()}
     cells = [
         cell
         for name in values
@@ -158,15 +147,36 @@ def change_log(
     ]
     per_column = F.stack(F.lit(len(values)), *cells).alias("column_name", "old_value", "new_value")
     return (
-        union_all([rows, openings])
-        .withColumns(old_values)
-        .where(F.col("row_id").isNotNull())
+        replayed.where(F.col("row_id").isNotNull())
         .select("row_id", MEMBER_KEY, per_column)
         .where(F.col("new_value").isNotNull() & ~F.col("new_value").eqNullSafe(F.col("old_value")))
         .select("row_id", "column_name", MEMBER_KEY, "old_value", "new_value")
     )
 
 
+def _earlier_rows(within: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*within).orderBy(*map(F.asc_nulls_first, order))
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_old_values(rows: DataFrame, values: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Add ``old_<name>``, the value that stood before each row. A row without ``row_id`` holds opening values."""
+    known = _last_known(values, _earlier_rows(within, DELIVERY_ORDER))
+    return rows.withColumns({f"old_{name}": value for name, value in known.items()})
+
+
+def _with_old_values_by_stretch(rows: DataFrame, values: Sequence[str], rows_per_stretch: int) -> DataFrame:
+    """Cut each batch into stretches of row ids, and replay every stretch by itself.
+
+    The values with which a member enters a stretch follow from the net effects of the earlier ones.
+    """
+    stretch = [MEMBER_KEY, "batch_no", "stretch"]
+    rows = rows.withColumn("stretch", F.floor(F.col("row_id") / rows_per_stretch))
+    net_effects = latest_values(rows, stretch, values, ["row_id"])
+    openings = net_effects.withColumns(_last_known(values, _earlier_rows([MEMBER_KEY], ["batch_no", "stretch"])))
+    return _with_old_values(union_all([rows, openings]), values, stretch).drop("stretch")
+
+
 def smallest_increment(master: DataFrame, export: DataFrame) -> DataFrame:
     """The increment that brings ``master`` up to a full export, holding only the values that differ.
 

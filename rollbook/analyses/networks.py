@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.analyses.signups import timed_signups
 from rollbook.functions.aggregates import total
 from rollbook.functions.dates import SECONDS_PER_DAY
-from rollbook.functions.ipv4 import is_class_c, is_ipv4, network_label
+from rollbook.functions.ipv4 import is_class_c, is_ipv4, leading_octets, network_label
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import count_by
 from rollbook.operators.skew import join_summary, per_key, splittable, without_lone_keys
@@ -43,7 +43,7 @@ def network_rollup(members: DataFrame) -> DataFrame:
         members.where(is_ipv4(address))
         .groupBy("ip_address")
         .agg(F.count("*").alias("rows"), F.count("member_id").alias("rows_with_id"))
-        .groupBy(network_label(address).alias("ip_address"))
+        .groupBy(leading_octets(address, 3).alias("ip_address"))
         .agg(F.count("*").alias("addresses"), *(F.sum(name).alias(name) for name in ("rows", "rows_with_id")))
         .select(networks, "addresses", "rows", "rows_with_id")
     )

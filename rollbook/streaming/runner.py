@@ -30,7 +30,8 @@ class StreamRun:
     """Where a stream keeps its progress and how long it runs.
 
     With an ``interval`` such as ``"1 minute"`` it keeps looking for new files. Without one it works off the
-    files that are there and ends.
+    files that are there and ends. A checkpoint belongs with its tables: given a new one, a stream reads all
+    files again.
     """
 
     checkpoint: str

@@ -101,7 +101,15 @@ def test_typos_go_to_the_nearest_and_then_the_larger_popular_domain(spark):
 
 @pytest.mark.parametrize("partitions", [1, 60], ids=["no key is hot", "frequent keys are hot"])
 @pytest.mark.parametrize(
-    "name", ["member_deduplicate", "shared_email_accounts", "signup_bursts_by_network", "signup_velocity_by_address"]
+    "name",
+    [
+        "ipv4_prefix_rollup",
+        "member_deduplicate",
+        "shared_email_accounts",
+        "signup_bursts_by_network",
+        "signup_velocity_by_address",
+        "upsert_change_log",
+    ],
 )
 def test_hot_and_ordinary_keys_get_the_same_answer(spark, awkward_dir, configure, name, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
@@ -109,7 +117,8 @@ def test_hot_and_ordinary_keys_get_the_same_answer(spark, awkward_dir, configure
 
 
 @pytest.mark.parametrize("rows_per_stretch", [1, 10**9])
-def test_change_log_does_not_depend_on_the_stretches(spark, awkward_dir, rows_per_stretch):
+def test_change_log_does_not_depend_on_the_stretches(spark, awkward_dir, configure, rows_per_stretch):
+    configure({"spark.sql.shuffle.partitions": 60})
     master, increments = read_master(spark, awkward_dir), read_increments(spark, awkward_dir)
     log = changes.change_log(master, increments, rows_per_stretch=rows_per_stretch)
     assert_matches_sql(log, awkward_dir, sql.UPSERT_CHANGE_LOG)
