@@ -52,11 +52,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, contents: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._filesystem.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self.exists() or not self._filesystem.rename(draft, self._path):
