@@ -1,6 +1,5 @@
 """A quality classifier: a byte-level convolutional network, fitted on a bounded sample and applied to every byte."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

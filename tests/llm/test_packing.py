@@ -31,9 +31,8 @@ def test_piece_goes_to_the_tightest_window_and_the_fullest_makes_way():
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, monkeypatch):
     monkeypatch.setattr(packing, "_WINDOWS_PER_MERGE", 4)
     rows = odd_rows() + [(100 + n, prose(n, n)) for n in range(70)]
-    packed = pack_sequences(
-        documents(spark, rows).repartition(4), tokenizer_file(TOKENIZER), end_id=1, pad_id=7, capacity=96, open_windows=3
-    )
+    spread = documents(spark, rows).repartition(4)
+    packed = pack_sequences(spread, tokenizer_file(TOKENIZER), end_id=1, pad_id=7, capacity=96, open_windows=3)
     sequences, pieces = packed.collect(), []
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     for sequence in sequences:
