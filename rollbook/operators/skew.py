@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import quoted, with_computed
+from rollbook.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -71,12 +72,12 @@ def per_key(rows: DataFrame, key: str, *, ordinary: Step, hot: Step) -> DataFram
 
     ``ordinary`` only gets keys that hold fewer rows than an average shuffle partition, so it may use a
     window over the key, which takes a single shuffle. ``hot`` gets all other rows and has to spread them.
-    This call scans the key to tell the two apart.
+    This call scans the key to tell the two apart, and stages the rows for ``hot``, which may read them often.
     """
     is_hot = find_hot_keys(rows, key)
     if is_hot is None:
         return ordinary(rows)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(rows.where(~is_hot)).unionByName(hot(materialize(rows.where(is_hot))))
 
 
 def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -86,4 +87,5 @@ def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
         copies = F.count("*").over(Window.partitionBy(F.xxhash64(key)))
         return part.withColumn("_repeated", copies > 1).where("_repeated").drop("_repeated")
 
-    return per_key(rows, key, ordinary=repeated, hot=lambda part: part)
+    is_hot = find_hot_keys(rows, key)
+    return repeated(rows) if is_hot is None else repeated(rows.where(~is_hot)).unionByName(rows.where(is_hot))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.aggregates import last_sent
 from rollbook.operators.frames import quoted, trim_column_names, union_all
 from rollbook.operators.skew import find_hot_keys, splittable
+from rollbook.workspace import materialize_all
 
 
 def _conformed(increment: DataFrame, master: DataFrame, key: str, keep_extra: bool) -> DataFrame:
@@ -43,14 +44,16 @@ def upsert(master: DataFrame, increment: DataFrame, key: str, *, keep_extra: boo
     null and the master's elsewhere. Rows without a partner, null keys among them, stay as they are.
     The increment is cast to the master's types. Columns that only it has are dropped unless ``keep_extra``.
 
-    This call scans the keys of both sides, to find those that are too frequent for a full outer join.
+    This call scans the keys of both sides, to find those that are too frequent for a full outer join. If there are
+    any, their rows are staged, so that neither side is read more than three times in all.
     """
     increment = _conformed(increment, master, key, keep_extra)
     is_hot = find_hot_keys(master.select(quoted(key)).union(increment.select(quoted(key))), quoted(key))
     if is_hot is None:
         return _patched(master, increment, key, "full")
     ordinary = _patched(master.where(~is_hot), increment.where(~is_hot), key, "full")
-    return ordinary.unionByName(_patched_hot_keys(master.where(is_hot), increment.where(is_hot), key))
+    hot_sides = materialize_all([master.where(is_hot), increment.where(is_hot)])
+    return ordinary.unionByName(_patched_hot_keys(*hot_sides, key))
 
 
 def _patched(master: DataFrame, increment: DataFrame, key: str, how: str) -> DataFrame:

@@ -11,12 +11,13 @@ from rollbook.analyses.changes import net_patches
 from rollbook.analyses.networks import signup_velocity
 from rollbook.operators.components import star_edges
 from rollbook.operators.frequency import count_by, with_place
-from rollbook.operators.skew import join_summary
+from rollbook.operators.skew import join_summary, per_key
 from rollbook.operators.upsert import apply_patches, upsert
 from rollbook.plans.batch_loads import store_master
 from rollbook.plans.queries import report_top_rows
 from rollbook.sources.datasets import read_increments, read_master
 from rollbook.sources.tables import SnapshotTable
+from rollbook.workspace import materialize
 from tests.support import physical_plan
 
 ROWS, SPLITS = 60_000, 8
@@ -94,6 +95,18 @@ def test_hot_key_on_either_side_of_an_upsert_is_split(as_if_large, even, skewed)
         assert [split for split, kind in joins if kind == "Inner"] == ["(skew=true)"]
 
 
+def test_hot_keys_cost_no_further_scans_of_the_whole_input(as_if_large, configure, even, skewed):
+    """Each side is also read for its keys and for its hot rows, which makes three scans."""
+    configure({"spark.sql.shuffle.partitions": 200, "spark.sql.maxMetadataStringLength": 1_000})
+    master, increment = materialize(even), materialize(skewed)
+    folders = [side.inputFiles()[0].split("/")[-2] for side in (master, increment)]
+    plan = final_plan(upsert(master, increment, "id"))
+    assert [plan.count(folder) for folder in folders] == [1, 1]
+    assert "skew=true" in plan
+    doubled = per_key(increment, "id", ordinary=lambda rows: rows, hot=lambda rows: rows.union(rows))
+    assert physical_plan(doubled).count(folders[1]) == 1
+
+
 @pytest.mark.parametrize(
     "work",
     [
