@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.analyses.duplicates import deduplicate
 from rollbook.analyses.emails import clean_emails
 from rollbook.functions.aggregates import total
+from rollbook.functions.counters import is_count
 from rollbook.functions.dates import signup_year
 from rollbook.operators.frames import union_all
 from rollbook.operators.skew import per_key
@@ -119,10 +120,15 @@ def provider_totals_per_batch(master: DataFrame, increments: DataFrame) -> DataF
 
 
 def cohort_activity(master: DataFrame, increments: DataFrame) -> DataFrame:
-    """Per batch and signup year, the members whose posts grew and by how much. Unknown posts count as 0."""
-    gained = F.col("state.posts") - F.greatest("previous.posts", F.lit(0)).cast("long")
+    """Per batch and signup year, the members whose posts grew and by how much. Unknown posts count as 0.
+
+    Growth is measured against a member's highest earlier count, so recovering from a stale record is none.
+    """
+    posts, gained = F.when(is_count(F.col("state.posts")), F.col("state.posts").cast("long")), F.col("gained")
+    highest = F.max(posts).over(_earlier_rows([MEMBER_KEY], ["batch_no"]))
     return (
         _states(master, increments, ("joined", "posts"))
+        .withColumn("gained", posts - F.coalesce(highest, F.lit(0)))
         .where(F.col("batch_no").isNotNull() & (gained > 0))
         .groupBy("batch_no", signup_year(F.col("state.joined")).alias("signup_year"))
         .agg(F.count("*").alias("active_members"), F.sum(gained).alias("posts_gained"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.analyses.changes import change_log, with_id
+from rollbook.functions.counters import is_count
 from rollbook.operators.frames import union_all
 from rollbook.schema import COUNTER_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
 
@@ -38,7 +39,11 @@ def idle_rows_per_batch(increments: DataFrame) -> DataFrame:
 
 
 def counter_setbacks(master: DataFrame, increments: DataFrame) -> DataFrame:
-    """The increment rows that lowered a counter. Counters only grow, so such a row brought an old record back."""
+    """The increment rows that lowered a counter. Counters only grow, so such a row brought an old record back.
+
+    A change to or from a value that is no count shows nothing of the kind, and is left out.
+    """
     values = {name: F.col(name).cast("int") for name in ("old_value", "new_value")}
     changes = change_log(master, increments, COUNTER_COLUMNS).withColumns(values)
-    return changes.where(F.col("new_value") < F.col("old_value"))
+    old, new = F.col("old_value"), F.col("new_value")
+    return changes.where(is_count(old) & is_count(new) & (new < old))

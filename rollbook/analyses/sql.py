@@ -373,8 +373,9 @@ SIGNUP_COHORT_ACTIVITY = f"""
 SELECT from_batch AS batch_no, CASE WHEN {TIMED} THEN year({SIGNUP_DATE})::INT END AS signup_year,
        count(*) AS active_members, sum(gained)::BIGINT AS posts_gained
 FROM (
-    SELECT *, posts::BIGINT - greatest(lag(posts) OVER (PARTITION BY member_id ORDER BY version_no), 0) AS gained
-    FROM ({MEMBER_HISTORY})
+    SELECT *, posts::BIGINT - coalesce(max(posts) OVER earlier, 0) AS gained
+    FROM ({MEMBER_HISTORY}) WHERE posts BETWEEN 0 AND 2147483646
+    WINDOW earlier AS (PARTITION BY member_id ORDER BY version_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 WHERE from_batch IS NOT NULL AND gained > 0 GROUP BY ALL"""
 
@@ -396,4 +397,4 @@ FROM (
     SELECT * REPLACE (try_cast(old_value AS INT) AS old_value, try_cast(new_value AS INT) AS new_value)
     FROM ({UPSERT_CHANGE_LOG}) WHERE column_name IN ('posts', 'members_profile_views')
 )
-WHERE new_value < old_value"""
+WHERE 0 <= new_value AND new_value < old_value AND old_value < 2147483647"""

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import SECONDS_PER_DAY, has_birthday, is_signup_time
 
-# A view counter with this value has overflowed; it is not a count.
-SATURATED_COUNTER = 2**31 - 1
-
 
 def is_held_out() -> Column:
     """Whether a member is in the fifth that is scored but not learned from, to measure a model's quality."""

@@ -1,7 +1,7 @@
 """A forecast of daily signups: the recent level, times a weekday factor, times the usual seasonal change.
 
 Bursts of junk accounts triple single days without warning, so every part is an average of the middle half.
-After the count per day, the calendar bounds all the work.
+All earlier days count, the recent ones most. After the count per day, the calendar bounds all the work.
 """
 
 import datetime
@@ -16,35 +16,41 @@ _WEEK = 7
 _PERIOD = 4 * _WEEK
 # 52 weeks, so that a year earlier is the same weekday.
 _YEAR = 13 * _PERIOD
+_EARLIEST_SIGNUP = datetime.date(1970, 1, 1)
+# Weights must be whole numbers. This is that of the present.
+_FULL_WEIGHT = 1 << 20
 
 
 def _typical(values: Column) -> Column:
-    """A mean of the middle half that is insensitive to outliers and, unlike a median, smooth in small counts."""
-    quantiles = F.percentile(values, [step / 20 for step in range(5, 16)])
+    """A mean of the middle half by ``weight``: insensitive to outliers and, unlike a median, smooth in small counts."""
+    quantiles = F.percentile(values, [step / 20 for step in range(5, 16)], F.col("weight"))
     return F.aggregate(quantiles, F.lit(0.0), lambda so_far, value: so_far + value) / 11
 
 
 def forecast_signups(
-    members: DataFrame, first_day: datetime.date, days: int = _PERIOD, *, years: int = 4
+    members: DataFrame, first_day: datetime.date, days: int = _PERIOD, *, half_life_years: float = 3.0
 ) -> DataFrame:
     """``forecast`` and ``actual`` signups for ``days`` days from ``first_day``.
 
-    The forecast is learned from the ``years`` years before that day; later signups have no influence on it.
+    The forecast is learned from all days before that one, and a day counts half as much as one ``half_life_years``
+    later. Later signups have no influence on it.
     """
     offset, signups = F.col("offset"), F.col("signups")
-    calendar = members.sparkSession.range(-years * _YEAR - _PERIOD, days, 1, 1).select(
+    periods_before = (first_day - _EARLIEST_SIGNUP).days // _PERIOD + 1
+    calendar = members.sparkSession.range(-periods_before * _PERIOD, days, 1, 1).select(
         F.col("id").alias("offset"),
         F.pmod("id", F.lit(_WEEK)).alias("weekday"),
         F.date_add(F.lit(first_day.isoformat()).cast("date"), F.col("id").cast("int")).alias("signup_date"),
     )
     series = materialize(calendar.join(signups_per_day(members), "signup_date", "left").fillna({"signups": 0}))
-    history = series.where(offset < 0)
+    weight = F.floor(_FULL_WEIGHT * F.pow(F.lit(2), offset / (half_life_years * _YEAR))) + 1
+    history = series.where(offset < 0).withColumn("weight", weight)
 
-    weekdays = _weekday_factors(history.where(offset >= -_YEAR))
+    weekdays = _weekday_factors(history)
     levels = (
         history.join(weekdays, "weekday")
         .groupBy(F.floor(offset / _PERIOD).alias("period"))
-        .agg(_typical(F.try_divide(signups, "factor")).alias("level"))
+        .agg(_typical(F.try_divide(signups, "factor")).alias("level"), F.max("weight").alias("weight"))
     )
     return (
         series.where(offset >= 0)
@@ -70,8 +76,9 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
 def _next_level(levels: DataFrame) -> DataFrame:
     """The last period's level, changed as the level did at this time in earlier years."""
     period = F.col("period")
-    # One signup on either side keeps the ratio of two nearly empty periods close to 1.
-    change = (F.col("level") + 1) / (F.lag("level").over(Window.orderBy(period)) + 1)
+    previous = F.lag("level").over(Window.orderBy(period))
+    # One signup on either side keeps the ratio of two nearly empty periods close to 1. An empty one tells nothing.
+    change = F.when(previous > 0, (F.col("level") + 1) / (previous + 1))
     same_season = F.when(period % (_YEAR // _PERIOD) == 0, F.col("change"))
     last_level = F.max(F.when(period == -1, F.col("level")))
     return levels.withColumn("change", change).agg(last_level * F.coalesce(_typical(same_season), F.lit(1.0)))

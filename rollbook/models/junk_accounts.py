@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 
 from rollbook.analyses.emails import classify_emails
 from rollbook.functions.aggregates import total
+from rollbook.functions.counters import is_count
 from rollbook.functions.dates import is_signup_time
 from rollbook.functions.ipv4 import network_label
-from rollbook.models.features import (
-    SATURATED_COUNTER,
-    fingerprint,
-    flag,
-    is_held_out,
-    linear_predictor,
-    log_count,
-    profile_features,
-)
+from rollbook.models.features import fingerprint, flag, is_held_out, linear_predictor, log_count, profile_features
 from rollbook.workspace import materialize, materialize_all
 
 _IDENTITY = ("member_id", "held_out", "junk")
@@ -47,7 +40,7 @@ def describe_accounts(master: DataFrame, labels: DataFrame) -> DataFrame:
     """
     views = F.col("members_profile_views")
     own = profile_features() | {
-        "log_views": F.coalesce(log_count(F.when(views < SATURATED_COUNTER, views)), F.lit(0.0)),
+        "log_views": F.coalesce(log_count(F.when(is_count(views), views)), F.lit(0.0)),
         "email_unusable": flag(F.col("tld").isNull()),
     }
     circles = _circles()
@@ -63,6 +56,8 @@ def describe_accounts(master: DataFrame, labels: DataFrame) -> DataFrame:
     described, company = accounts, {}
     for circle, summary in zip(circles, summaries):
         size, junk, real = f"{circle}_size", f"{circle}_junk", f"{circle}_real"
+        # Members without such a circle would all meet in one task. A key of their own matches nothing either.
+        described = described.withColumn(circle, F.coalesce(circle, F.xxhash64("member_id")))
         described = described.join(summary.toDF(circle, size, junk, real), circle, "left")
         company[f"log_{size}"] = F.col(size)
         company[f"log_{junk}_odds"] = (F.col(junk) - flag(verdict == 1) + 1) / (F.col(real) - flag(verdict == 0) + 1)

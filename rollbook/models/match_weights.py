@@ -1,8 +1,8 @@
 """Fellegi-Sunter weights for record linkage, learned without labels by expectation-maximisation.
 
-Two records are compared field by field. A *pattern* gives each field's level of agreement, from 0 (different
-or missing) upwards, where each level implies the ones below. The input is one count of pairs per pattern,
-a few dozen numbers for a table of any size.
+Two records are compared field by field. A *pattern* gives each field's level of agreement, from 0 upwards,
+where each level implies the ones below. The input is one count of pairs per pattern, a few hundred numbers
+for a table of any size.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ _ITERATIONS = 500
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """``prior`` is the chance that two random records are one person.
+    """``prior`` is the chance that two random records are one person, in one kind of way.
 
     ``matching[f][l]`` and ``chance[f][l]`` are the probabilities that field f has exactly level l, for the
     records of one person and for those of two.
@@ -32,29 +32,38 @@ def exact_counts(at_least: np.ndarray) -> np.ndarray:
     return at_least
 
 
-def learn_weights(pairs: np.ndarray, records: int) -> MatchWeights:
-    """Fit a mixture of matching and unrelated pairs, with independent fields, to :func:`exact_counts`.
+def learn_weights(
+    pairs: np.ndarray, records: int, *, kinds: int = 1, missing_level: int | None = None
+) -> list[MatchWeights]:
+    """Fit a mixture of unrelated pairs and some ``kinds`` of matching ones to :func:`exact_counts`.
 
-    Nearly all pairs are unrelated, so the shares among all pairs serve as those by chance. People have few
-    accounts: the fit allows no more matching pairs than there are records.
+    Within a kind, fields are independent. Nearly all pairs are unrelated, so the shares among all pairs serve as
+    those by chance. The fit starts from as many matching pairs as there are records, and each further kind from closer
+    agreement. A field at ``missing_level`` was not compared: it has the probability 1 for every pair, and the other
+    levels' shares are among the pairs that have the field.
     """
     pairs = pairs.astype(float)
-    all_pairs = pairs.sum() + 2
-    chance = _level_shares(pairs)
-    matching = [np.full(levels, 1 / levels) for levels in pairs.shape]
-    prior = highest_prior = min(records + 1, all_pairs / 2) / all_pairs
+    all_pairs = pairs.sum() + 2 * kinds
+    chance, closeness = _level_shares(pairs, missing_level), np.indices(pairs.shape).sum(axis=0)
+    matching = [_level_shares(4.0 ** (kind * closeness), missing_level) for kind in range(kinds)]
+    priors = [min(records + 1, all_pairs / 2) / all_pairs / kinds] * kinds
     for _ in range(_ITERATIONS):
-        as_match = prior * _joint(matching)
-        matches = pairs * as_match / (as_match + (1 - prior) * _joint(chance))
-        prior = min((matches.sum() + 1) / all_pairs, highest_prior)
-        matching = _level_shares(matches)
-    return MatchWeights(float(prior), [m.tolist() for m in matching], [u.tolist() for u in chance])
-
-
-def _level_shares(pairs: np.ndarray) -> list[np.ndarray]:
+        as_kinds = [prior * _joint(shares) for prior, shares in zip(priors, matching)]
+        as_any = sum(as_kinds) + (1 - sum(priors)) * _joint(chance)
+        matches = [pairs * as_kind / as_any for as_kind in as_kinds]
+        priors = [(found.sum() + 1) / all_pairs for found in matches]
+        matching = [_level_shares(found, missing_level) for found in matches]
+    return [
+        MatchWeights(float(prior), [field.tolist() for field in shares], [field.tolist() for field in chance])
+        for prior, shares in zip(priors, matching)
+    ]
+
+
+def _level_shares(pairs: np.ndarray, missing_level: int | None) -> list[np.ndarray]:
     """Each field's distribution of levels. One pair is added to every level, so that none is impossible."""
     totals = [np.moveaxis(pairs, axis, 0).reshape(levels, -1).sum(1) + 1 for axis, levels in enumerate(pairs.shape)]
-    return [total / total.sum() for total in totals]
+    compared = [np.arange(levels) != missing_level for levels in pairs.shape]
+    return [np.where(known, total / total[known].sum(), 1) for total, known in zip(totals, compared)]
 
 
 def _joint(shares: list[np.ndarray]) -> np.ndarray:

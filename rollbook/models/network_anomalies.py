@@ -16,7 +16,7 @@ from rollbook.functions.dates import is_signup_time
 from rollbook.functions.text import folded
 from rollbook.models.features import birthday_number, fingerprint, log_count
 from rollbook.operators.frames import union_all
-from rollbook.operators.frequency import with_place
+from rollbook.operators.frequency import with_exact_place
 from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize, materialize_and_measure
 
@@ -60,7 +60,6 @@ def score_networks(members: DataFrame, *, prior_signups: int = 10) -> DataFrame:
         .where(repeats > expected)
         .select("octet13", "aspect", (repeats * F.log(repeats / expected) - repeats + expected).alias("excess"))
     )
-    # Three decimals leave few distinct scores, which keeps the ranking cheap.
     scores = {
         f"{name}_score": F.sum(F.when(F.col("aspect") == number, F.col("excess")).otherwise(0.0))
         / (F.max("signups") + prior_signups)
@@ -71,8 +70,8 @@ def score_networks(members: DataFrame, *, prior_signups: int = 10) -> DataFrame:
         .groupBy("octet13")
         .agg(
             F.max("signups").alias("signups"),
-            *(F.round(score, 3).alias(name) for name, score in scores.items()),
-            F.round(sum(scores.values()), 3).alias("anomaly_score"),
+            *(score.alias(name) for name, score in scores.items()),
+            sum(scores.values()).alias("anomaly_score"),
         )
     )
-    return with_place(materialize(scored), "anomaly_score").drop("cumulative_share")
+    return with_exact_place(materialize(scored), "anomaly_score")

@@ -1,8 +1,8 @@
 """Deciding which accounts belong to one person.
 
-All pairs of accounts are weighed, yet none is listed. Every level of similarity is equality of some key, so
-the pairs that show a pattern of agreement can be counted from the sizes of groups. And all accounts of one
-group have the same evidence for each other, so they are linked, or not, as a whole.
+All pairs of accounts are weighed, yet none is listed. Every level of similarity is equality of some key, so the pairs
+that show a pattern of agreement can be counted from the sizes of groups. Within a group, accounts that have the same
+fields filled have the same evidence for and against each other, so they are linked, or not, as a whole.
 """
 
 import itertools
@@ -14,135 +14,170 @@ from pyspark.sql import functions as F
 
 from rollbook.analyses.duplicates import deduplicate
 from rollbook.analyses.emails import classify_emails
-from rollbook.functions.ipv4 import is_ipv4
+from rollbook.functions.ipv4 import is_ipv4, leading_octets
 from rollbook.functions.text import folded, non_empty
 from rollbook.models.features import birthday_number, fingerprint
 from rollbook.models.match_weights import MatchWeights, exact_counts, learn_weights
-from rollbook.operators.components import connected_components, star_edges
+from rollbook.operators.components import connected_components
 from rollbook.operators.frames import with_computed
-from rollbook.workspace import materialize, materialize_all, materialize_and_measure
+from rollbook.operators.skew import join_summary
+from rollbook.workspace import materialize, materialize_and_measure
 
-# The compared fields, each with the keys for its levels 1, 2 and so on.
-FIELDS = (("name_sound", "name_word", "name"), ("mailbox",), ("birthday",), ("ip_address",))
+# A field of two accounts is missing in one of them, or differs, or agrees in its first key, its first two, and so on.
+MISSING, DIFFERENT = 0, 1
+FIELDS = (("name_word", "name_stem", "name"), ("mailbox_name", "mailbox"), ("birthday",), ("network", "ip_address"))
 _KEYS = tuple(itertools.chain(*FIELDS))
-_LEVELS = tuple(len(keys) + 1 for keys in FIELDS)
-# The levels of each pattern in which something agrees, by a number that has one bit for each of its keys.
-_PATTERNS = {
-    sum(1 << _KEYS.index(keys[level - 1]) for keys, level in zip(FIELDS, levels) if level): levels
-    for levels in itertools.product(*map(range, _LEVELS))
-    if any(levels)
-}
+# A pattern tells how many keys of each field agree. A set of fields is a number with one bit for each.
+_PATTERNS = tuple(itertools.product(*(range(len(keys) + 1) for keys in FIELDS)))
+_FIELD_SETS = 1 << len(FIELDS)
 
 
 def comparison_keys(members: DataFrame) -> DataFrame:
     """One row per id with the fingerprints of its keys, null where missing.
 
-    ``Ann_old`` and ``ann82`` share a ``name_word``, the name's first run of letters, and ``anne`` shares
-    that word's Soundex code with them.
+    ``x_Anna82`` and ``anna82z`` share a ``name_stem``, the longest run of letters with the digits after it, and with
+    ``anna7`` the ``name_word``, that run alone. A ``mailbox_name`` is the part before the @ without dots or a +tag.
     """
     accounts = with_computed(classify_emails(deduplicate(members)), "name", non_empty(folded(F.col("name"))))
-    accounts = with_computed(accounts, "word", F.coalesce(F.regexp_substr("name", F.lit(r"\p{L}+")), "name"))
-    address = F.col("ip_address")
+
+    def ranked(stem: Column, position: Column) -> Column:
+        word = F.rtrim(stem, F.lit("0123456789"))
+        return F.struct(F.length(word), -position, word.alias("word"), stem.alias("stem"))
+
+    longest = F.array_max(F.transform(F.regexp_extract_all("name", F.lit(r"\p{L}+\d*"), 0), ranked))
+    address = F.when(is_ipv4(F.col("ip_address")), F.col("ip_address"))
     keys = {
-        "name_sound": F.soundex("word"),
-        "name_word": F.col("word"),
+        "name_word": F.coalesce("longest.word", "name"),
+        "name_stem": F.coalesce("longest.stem", "name"),
         "name": F.col("name"),
+        "mailbox_name": F.replace(F.regexp_extract("mailbox", r"\A[^@+]*", 0), F.lit(".")),
         "mailbox": F.col("mailbox"),
         "birthday": birthday_number(),
-        "ip_address": F.when(is_ipv4(address), address),
+        "network": leading_octets(address, 3),
+        "ip_address": address,
     }
-    return accounts.select("member_id", *(fingerprint(value).alias(key) for key, value in keys.items()))
+    fingerprints = (fingerprint(value).alias(key) for key, value in keys.items())
+    return with_computed(accounts, "longest", longest).select("member_id", *fingerprints)
 
 
-def with_other_holders(accounts: DataFrame) -> DataFrame:
-    """Add ``<key>_others`` to :func:`comparison_keys`: how many other accounts have the value; null if none."""
-    holders = [accounts.groupBy(key).agg((F.count(key) - 1).alias("others")) for key in _KEYS]
-    for key, shared in zip(_KEYS, materialize_all([counts.where(F.col("others") > 0) for counts in holders])):
-        accounts = accounts.join(shared.toDF(key, f"{key}_others"), key, "left")
-    return accounts
+def _with_other_holders(keys: DataFrame) -> DataFrame:
+    """Per account, its ``filled`` fields and its ``shared`` keys, with their values and how many others have these."""
+    filled = sum(F.col(names[0]).isNotNull().cast("int") * (1 << bit) for bit, names in enumerate(FIELDS))
+    values = keys.select("member_id", filled.alias("filled"), F.posexplode(F.array(*_KEYS)).alias("key", "value"))
+    holders = values.dropna().groupBy("value", "key").agg((F.count("*") - 1).alias("others"))
 
+    def of_shared(column: str, key: int) -> Column:
+        return F.max(F.when((F.col("key") == key) & (F.col("others") > 0), F.col(column))).alias(column)
 
-def _of_pattern(suffix: str = "") -> list[Column]:
-    """Each key's column with this suffix; null if the row's ``pattern`` lacks the key."""
-    return [F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col(key + suffix)) for bit, key in enumerate(_KEYS)]
+    shared = (F.struct(of_shared("value", key), of_shared("others", key)) for key in range(len(_KEYS)))
+    counted = join_summary(values.dropna(), holders, ["value", "key"])
+    return counted.groupBy("member_id", "filled").agg(F.array(*shared).alias("shared"))
 
 
-def _with_groups(accounts: DataFrame) -> DataFrame:
+def memberships(keys: DataFrame) -> DataFrame:
     """Each account once per ``pattern``, with the ``group`` of accounts that agree with it in at least that.
 
-    A value that no other account has can agree with nothing, which rules out most patterns.
+    A value that no other account has can agree with nothing, which rules out most patterns. ``commonness`` is the sum
+    of the logarithms of how many others have each of the agreeing values.
     """
-    unshared = sum(F.when(F.col(f"{key}_others").isNull(), 1 << bit).otherwise(0) for bit, key in enumerate(_KEYS))
+    agreed, possible = [], F.lit(True)
+    for field, names in enumerate(FIELDS):
+        depth = _constants([pattern[field] for pattern in _PATTERNS], "int")[F.col("pattern")]
+        agreed.append(F.when(depth > 0, F.get("shared", _KEYS.index(names[0]) + depth - 1)))
+        possible &= (depth == 0) | agreed[-1].value.isNotNull()
     return (
-        accounts.withColumn("unshared", unshared)
-        .withColumn("pattern", F.explode(F.lit(list(_PATTERNS))))
-        .where(F.col("pattern").bitwiseAND(F.col("unshared")) == 0)
-        .withColumn("group", F.xxhash64("pattern", *_of_pattern()))
+        _with_other_holders(keys)
+        .withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(len(_PATTERNS) - 1))))
+        .where(possible)
+        .select(
+            "member_id",
+            "filled",
+            "pattern",
+            F.xxhash64("pattern", *(key.value for key in agreed)).alias("group"),
+            sum(F.log(F.coalesce(key.others, F.lit(1))) for key in agreed).alias("commonness"),
+        )
     )
 
 
-def count_patterns(accounts: DataFrame, size: int) -> np.ndarray:
-    """How many of all pairs among ``size`` accounts show exactly each pattern."""
-    members = F.col("count").cast("decimal(19, 0)")
-    per_pattern = (
-        _with_groups(accounts)
-        .groupBy("pattern", "group")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("pattern")
-        .agg(F.sum(members * (members - 1)))
+def _constants(values: list[float], element_type: str) -> Column:
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{element_type}>")
+
+
+def pairings(accounts: DataFrame) -> DataFrame:
+    """For each group of :func:`memberships`, every ordered pair ``one``, ``other`` of the kinds of account in it.
+
+    A kind has its ``filled`` fields, its number of ``accounts`` and their ``first`` id. There are at most 16.
+    """
+    group, kind = ["pattern", "group", "commonness"], F.struct("filled", "accounts", "first")
+    groups = materialize(
+        accounts.groupBy(*group, "filled")
+        .agg(F.count("*").alias("accounts"), F.min("member_id").alias("first"))
+        .groupBy(*group)
+        .agg(F.collect_list(kind).alias("kinds"), F.sum("accounts").alias("size"))
+        .where(F.col("size") > 1)
     )
-    at_least = np.zeros(_LEVELS, dtype=object)
+    paired = groups.withColumn("one", F.explode("kinds")).select(*group, "one", F.explode("kinds").alias("other"))
+    return paired.withColumn("comparable", F.col("one.filled").bitwiseAND(F.col("other.filled")))
+
+
+def count_patterns(paired: DataFrame, size: int) -> np.ndarray:
+    """How many of all pairs among ``size`` accounts have exactly each combination of levels."""
+    itself = (F.col("one") == F.col("other")).cast("int")
+    ordered_pairs = F.sum(F.col("one.accounts").cast("decimal(19, 0)") * (F.col("other.accounts") - itself))
+    at_least = np.zeros([len(keys) + 2 for keys in FIELDS], dtype=object)
+    for pattern, comparable, count in paired.groupBy("pattern", "comparable").agg(ordered_pairs).collect():
+        reached = [
+            [DIFFERENT + depth] if depth else range(1 + (comparable >> field & 1))
+            for field, depth in enumerate(_PATTERNS[pattern])
+        ]
+        at_least[np.ix_(*reached)] += int(count) // 2
     at_least.flat[0] = math.comb(size, 2)
-    for pattern, ordered_pairs in per_pattern.collect():
-        at_least[_PATTERNS[pattern]] = int(ordered_pairs) // 2
     return exact_counts(at_least)
 
 
-def _evidence(weights: MatchWeights, size: int) -> dict[str, Column]:
-    """Per key, the log odds that agreeing on this account's value adds, compared with not agreeing at all.
+def _odds(weights: MatchWeights, filled: list[int], pattern: tuple[int, ...], comparable: int) -> float:
+    """That two accounts are one person, if nobody else has the values in which they agree.
 
-    A rare value says more than a common one, so a proxy's address or a placeholder mailbox says little.
-    A closer agreement never counts for less than a looser one.
+    A field that both have and that does not agree speaks against it. One that either lacks says nothing.
     """
-    evidence = {}
-    for keys, matching, chance in zip(FIELDS, weights.matching, weights.chance):
-        looser = F.lit(0.0)
-        for level, key in enumerate(keys, start=1):
-            ratio = matching[level] * max(size - 1, 1) * chance[0] / matching[0]
-            evidence[f"{key}_evidence"] = looser = F.greatest(looser, F.log(ratio / F.col(f"{key}_others")))
-    return evidence
+    odds = weights.prior / (1 - weights.prior)
+    for field, (depth, matching, chance) in enumerate(zip(pattern, weights.matching, weights.chance)):
+        if depth:
+            odds *= matching[DIFFERENT + depth] * max(filled[field] - 1, 1)
+        elif comparable >> field & 1:
+            odds *= matching[DIFFERENT] / chance[DIFFERENT]
+    return odds
 
 
-def linking_groups(accounts: DataFrame, size: int, weights: MatchWeights, min_probability: float) -> DataFrame:
-    """Each account, as ``node``, with each ``group`` that is one person with at least ``min_probability``.
+def _links(
+    accounts: DataFrame, paired: DataFrame, mixture: list[MatchWeights], filled: list[int], min_probability: float
+) -> DataFrame:
+    """An edge from each account to the first of every kind in its group with which it is likely one person.
 
-    A group that would qualify without its weakest key is left out: the wider group links the same accounts.
+    A rare value says more than a common one, so a proxy's address or a placeholder mailbox says little.
     """
-    nothing_agrees = math.log(weights.prior / (1 - weights.prior)) + sum(
-        math.log(matching[0] / chance[0]) for matching, chance in zip(weights.matching, weights.chance)
-    )
-    needed = math.log(min_probability / (1 - min_probability)) - nothing_agrees
-    parts = _of_pattern("_evidence")
-    evidence = sum(F.coalesce(part, F.lit(0.0)) for part in parts)
-    needs_every_key = (F.bit_count("pattern") == 1) | (evidence - F.least(*parts) < needed)
-    return (
-        _with_groups(accounts.withColumns(_evidence(weights, size)))
-        .where((evidence >= needed) & needs_every_key)
-        .select(F.col("member_id").alias("node"), "group")
-    )
+    cases = itertools.product(_PATTERNS, range(_FIELD_SETS))
+    table = [math.log(sum(_odds(weights, filled, *case) for weights in mixture)) for case in cases]
+    odds = _constants(table, "double")[F.col("pattern") * _FIELD_SETS + F.col("comparable")] - F.col("commonness")
+    likely = paired.where((F.col("pattern") > 0) & (odds >= math.log(min_probability / (1 - min_probability))))
+    targets = materialize(likely.select("group", "one.filled", "other.first"))
+    edges = accounts.join(targets, ["group", "filled"]).where(F.col("member_id") != F.col("first"))
+    return edges.select(F.least("member_id", "first"), F.greatest("member_id", "first")).toDF("a", "b").distinct()
 
 
 def resolve_persons(members: DataFrame, *, min_probability: float = 0.9) -> DataFrame:
     """Each id with ``person_id``, the smallest id of the same person, and that person's number of ``accounts``.
 
     Two accounts are linked if they are one person with at least ``min_probability``; links are transitive.
+    Two sets of weights are learned, so that the many pairs within a script's burst of accounts don't drown out what
+    an ordinary second account looks like.
     """
-    keys, counts = materialize_and_measure(comparison_keys(members), size=F.count("*"))
-    accounts, size = materialize(with_other_holders(keys)), counts["size"]
-    weights = learn_weights(count_patterns(accounts, size), size)
-    groups = materialize(linking_groups(accounts, size, weights, min_probability))
-    persons = connected_components(star_edges(groups))
+    filled = F.array(*(F.count(names[0]) for names in FIELDS))
+    keys, counts = materialize_and_measure(comparison_keys(members), size=F.count("*"), filled=filled)
+    accounts = materialize(memberships(keys))
+    paired = pairings(accounts)
+    mixture = learn_weights(count_patterns(paired, counts["size"]), counts["size"], kinds=2, missing_level=MISSING)
+    persons = connected_components(_links(accounts, paired, mixture, counts["filled"], min_probability))
     return keys.join(persons, F.col("member_id") == F.col("node"), "left").select(
         "member_id",
         F.coalesce("component", "member_id").alias("person_id"),

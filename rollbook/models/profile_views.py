@@ -7,7 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.models.features import SATURATED_COUNTER, is_held_out, linear_predictor, log_count, profile_features
+from rollbook.functions.counters import SATURATED_COUNTER, is_count
+from rollbook.models.features import is_held_out, linear_predictor, log_count, profile_features
 
 
 def _target() -> Column:
@@ -22,7 +23,7 @@ def with_expected_views(master: DataFrame) -> DataFrame:
     """
     named = profile_features()
     features = [*named.values(), F.sqrt(named["log_posts"])]
-    training = master.where(~is_held_out() & F.col("members_profile_views").between(0, SATURATED_COUNTER - 1))
+    training = master.where(~is_held_out() & is_count(F.col("members_profile_views")))
     if training.isEmpty():
         predicted = F.lit(0.0)
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import join_summary
+from rollbook.workspace import materialize
 
 
 def count_by(frame: DataFrame, key: Column | str, name: str, weight: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def extreme_rows(amounts: DataFrame, extreme: Callable[[str], Column]) -> DataFr
 
 
 def with_place(frame: DataFrame, amount: str) -> DataFrame:
-    """Rank all rows by a count or a coarse score, without sorting them in one task.
+    """Rank all rows by a count, without sorting them in one task.
 
     Adds ``place``, 1 plus the number of rows with a greater amount, and ``cumulative_share``, the part of
     the amounts' total that rows with at least this amount hold. Only the distinct amounts are ordered and
@@ -57,6 +58,20 @@ def with_place(frame: DataFrame, amount: str) -> DataFrame:
     return frame.join(F.broadcast(standings), amount).select(*frame.columns, "place", "cumulative_share")
 
 
+def with_exact_place(frame: DataFrame, score: str) -> DataFrame:
+    """Add the ``place`` of :func:`with_place` for a score that may differ in every row.
+
+    The distinct scores are cut into ranges and ranked within each. Only the ranges' sizes meet in one task.
+    """
+    by_range = count_by(frame, score, "tied").repartitionByRange(F.desc(score))
+    scores = materialize(by_range.withColumn("range", F.spark_partition_id()))
+    above = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    offsets = count_by(scores, "range", "size", weight="tied").select("range", above.alias("above"))
+    within = F.sum("tied").over(Window.partitionBy("range").orderBy(F.desc(score))) - F.col("tied")
+    standings = scores.join(offsets, "range").select(score, (F.col("above") + within + 1).alias("place"))
+    return join_summary(frame, standings, [score]).select(*frame.columns, "place")
+
+
 def top_with_ties(frame: DataFrame, group: str, amount: str, places: int) -> DataFrame:
     """The rows of each group whose rank by amount, added as ``place``, is at most ``places``.
 

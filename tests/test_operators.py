@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.compare import compare_tables
-from rollbook.operators.frequency import count_by, extreme_rows, largest_first, leading_rows, top_with_ties, with_place
+from rollbook.operators.frequency import (
+    count_by,
+    extreme_rows,
+    largest_first,
+    leading_rows,
+    top_with_ties,
+    with_exact_place,
+    with_place,
+)
 from rollbook.operators.similarity import pairs_within_one_edit
 from rollbook.operators.skew import per_key, without_lone_keys
 from tests.support import assert_rows, edit_distance, frame, rows_of
@@ -105,3 +113,10 @@ def test_no_row_of_a_repeated_key_is_lost_with_the_lone_ones(spark):
     kept = without_lone_keys(frame(spark, AMOUNTS, repeated + lone), "label")
     assert_rows(kept.where(~F.col("label").startswith("lone")), repeated)
     assert kept.count() < len(repeated) + 20
+
+
+def test_exact_places_tell_apart_the_closest_scores(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    scores = [0.0] * 50 + [1 + number % 70 * 1e-9 for number in range(100)]
+    ranked = with_exact_place(frame(spark, "id bigint, score double", enumerate(scores)), "score")
+    assert_rows(ranked, [(key, score, 1 + sum(other > score for other in scores)) for key, score in enumerate(scores)])
