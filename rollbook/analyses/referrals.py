@@ -16,19 +16,18 @@ from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize
 
 
-def referrals_per_name(members: DataFrame, weight: str | None = None) -> DataFrame:
+def referrals_per_name(members: DataFrame) -> DataFrame:
     """People referred per display name of the referrer.
 
     Members with one name are merged, unknown referrers are left out, and a referrer whose row is repeated
     counts once per copy. Recruits are counted before the join, so a star referrer is one row in it.
     """
     referrer = F.col("referred_by")
-    recruits = count_by(members.where(referrer != 0), referrer.alias("member_id"), "recruits", weight)
-    pairs = F.col("recruits") if weight is None else F.col("recruits") * F.col(weight)
+    recruits = count_by(members.where(referrer != 0), referrer.alias("member_id"), "recruits")
     return (
         join_summary(members, recruits, ["member_id"])
         .groupBy(F.col("name").alias("referred_by_name"))
-        .agg(F.sum(pairs).alias("no_of_people_referred"))
+        .agg(F.sum("recruits").alias("no_of_people_referred"))
     )
 
 

@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans import batch_loads, csv_loads, report
+from rollbook.plans import batch_loads, csv_loads, drifting_loads, erasure, migration, report
 from rollbook.queries import QUERIES
 from rollbook.schema import INCREMENT_SCHEMA, MEMBER_SCHEMA
-from rollbook.sources.csv_files import read_numbered_lines, stream_data_lines
+from rollbook.sources.csv_files import read_numbered_lines, stream_lines
 from rollbook.sources.folders import stream_folder, write_folder
+from rollbook.sources.range_tables import RangeTable
 from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable, StoredTable
 from rollbook.streaming import ingest, signups, upserts
 from rollbook.streaming.report import maintain_report
@@ -22,6 +23,10 @@ def _member_table(spark: SparkSession, args: Namespace) -> SnapshotTable:
     return SnapshotTable(spark, args.table, location=args.location, file_format=args.format)
 
 
+def _streamed_member_table(spark: SparkSession, args: Namespace) -> RangeTable:
+    return RangeTable(spark, args.table, location=args.location, file_format=args.format)
+
+
 def _beside[Table: StoredTable](
     spark: SparkSession, args: Namespace, kind: type[Table], purpose: str, **layout: str
 ) -> Table:
@@ -41,7 +46,8 @@ def report_on_folder(spark: SparkSession, args: Namespace) -> None:
 
 def report_on_table(spark: SparkSession, args: Namespace) -> None:
     """Analyse the member table, print the report and save its six tables."""
-    results = report.analyse(_member_table(spark, args).read())
+    table = _member_table(spark, args)
+    results = report.analyse(_streamed_member_table(spark, args).rows() if table.is_partitioned() else table.read())
     print(report.render(spark, report.publish(spark, results, args.database, args.format)))
 
 
@@ -53,19 +59,47 @@ def initial_load(spark: SparkSession, args: Namespace) -> None:
 
 def increment(spark: SparkSession, args: Namespace) -> None:
     """Upsert a folder of CSV files into the member table, unless it was applied before."""
-    stored = csv_loads.load_increment(_member_table(spark, args), args.folder, by_header=args.by_header)
+    stored = csv_loads.load_increment(_member_table(spark, args), args.folder, args.step, by_header=args.by_header)
     print(f"incremented: {stored.count()} rows")
 
 
 def validated_increment(spark: SparkSession, args: Namespace) -> None:
     """Like increment, but damaged and superseded lines go to <table>_quarantine."""
     table, beside = _member_table(spark, args), partial(_beside, spark, args, AppendTable)
-    lines, step = read_numbered_lines(spark, args.folder), csv_loads.folder_step(spark, args.folder)
-    outcomes = csv_loads.load_validated(table, lines, step, ledger=beside("ledger"), quarantine=beside("quarantine"))
+    lines = read_numbered_lines(spark, args.folder)
+    step = args.step or csv_loads.delivery_step(lines)
+    outcomes = csv_loads.load_validated(
+        table, lines, step, ledger=beside("ledger"), quarantine=beside("quarantine"), by_header=args.by_header
+    )
     outcomes.groupBy("outcome").count().orderBy("outcome").show()
     print(f"incremented: {table.read().count()} rows")
 
 
+def drifting_increment(spark: SparkSession, args: Namespace) -> None:
+    """Upsert CSV files in order by their headers, adding unknown columns to a member table with unique ids."""
+    table, set_aside = _member_table(spark, args), _beside(spark, args, AppendTable, "lines_without_id")
+    deviations = _beside(spark, args, SnapshotTable, "header_deviations")
+    deviations.load(drifting_loads.load_with_drift(table, args.folder, set_aside))
+    deviations.read().orderBy("file_name").show(truncate=False)
+    print(f"incremented: {table.read().count()} rows")
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy an all-text member table to <table>_typed, keep rows that lose a value in <table>_lossy, and compare."""
+    beside = partial(_beside, spark, args, SnapshotTable)
+    migration.migrate(_member_table(spark, args), beside("typed"), beside("lossy")).show(truncate=False)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the accounts that a full export lacks from the member table, <table>_history and <table>_increments."""
+    beside = partial(_beside, spark, args, SnapshotTable)
+    records = erasure.MemberRecords(_member_table(spark, args), *map(beside, ("history", "increments", "erased")))
+    if not (records.history.exists() and records.members.exists()):
+        records.store(_master(spark, args), spark.read.schema(INCREMENT_SCHEMA).parquet(args.increments))
+    for table, figures in records.erase_missing(spark.read.schema(MEMBER_SCHEMA).parquet(args.export)).items():
+        print(f"{table}: {figures['rows_removed']} rows removed, {figures['referrals_cleared']} referrals cleared")
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Create the member table, upsert one increment, and count the rows after each."""
     counts = csv_loads.run_load(_member_table(spark, args), args.initial, args.increment, by_header=args.by_header)
@@ -101,38 +135,44 @@ def history(spark: SparkSession, args: Namespace) -> None:
 
 def stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Append the CSV files that arrive in a folder to <table>_ingested, quarantining malformed lines."""
-    lines = stream_data_lines(spark, args.folder, args.files_per_batch)
+    lines = stream_lines(spark, args.folder, args.files_per_batch)
     beside, run = partial(_beside, spark, args, AppendTable), StreamRun(args.checkpoint, args.interval)
-    ingest.ingest_csv_lines(lines, beside("ingested"), beside("malformed"), run).awaitTermination()
+    tables = beside("ingested"), beside("malformed")
+    ingest.ingest_csv_lines(lines, *tables, run, by_header=args.by_header).awaitTermination()
 
 
 def stream_report(spark: SparkSession, args: Namespace) -> None:
     """Keep the report in <table>_report current while Parquet files of members arrive in a folder."""
     members = stream_folder(spark, args.folder, MEMBER_SCHEMA, args.files_per_batch)
     beside, run = partial(_beside, spark, args), StreamRun(args.checkpoint, args.interval)
-    tallies, names = beside(SnapshotTable, "report_tallies"), beside(AppendTable, "report_names")
-    maintain_report(members, tallies, names, beside(SnapshotTable, "report"), run).awaitTermination()
+    tallies, referrers = beside(SnapshotTable, "report_tallies"), beside(RangeTable, "report_referrers")
+    maintain_report(members, tallies, referrers, beside(SnapshotTable, "report"), run).awaitTermination()
 
 
 def stream_increments(spark: SparkSession, args: Namespace) -> None:
     """Keep the member table, or one beside it, current while Parquet files of increments arrive in a folder."""
     stream = stream_folder(spark, args.increments, INCREMENT_SCHEMA, args.files_per_batch)
     master, run = _master(spark, args), StreamRun(args.checkpoint, args.interval)
-    snapshot, appended = (partial(_beside, spark, args, kind) for kind in (SnapshotTable, AppendTable))
+    kinds = SnapshotTable, AppendTable, RangeTable
+    snapshot, appended, ranged = (partial(_beside, spark, args, kind) for kind in kinds)
     match args.maintain:
         case "members":
-            table = _member_table(spark, args)
-            batch_loads.store_master(table, master)
-            running = upserts.maintain_members(stream, table, appended("streamed_without_id"), run)
+            table = _streamed_member_table(spark, args)
+            if not table.is_partitioned():
+                table.load(_member_table(spark, args).read() if table.exists() else master)
+            running = upserts.maintain_members(stream, table, ranged("sent"), appended("streamed_without_id"), run)
         case "provider-posts":
-            accounts, totals = snapshot("provider_accounts"), snapshot("provider_posts")
-            running = upserts.maintain_provider_posts(stream, master, accounts, totals, run)
+            tables = snapshot("provider_accounts"), ranged("provider_sent"), snapshot("provider_posts")
+            running = upserts.maintain_provider_posts(stream, master, *tables, run)
         case "daily-signups":
-            running = signups.maintain_daily_signups(stream, master, snapshot("daily_signups"), run)
+            tables = snapshot("daily_signups_known_ids"), snapshot("daily_signups")
+            running = signups.maintain_daily_signups(stream, master, *tables, run)
         case "network-alerts":
-            running = signups.maintain_network_alerts(stream, master, snapshot("network_alerts"), run)
+            tables = snapshot("network_alerts_known_ids"), snapshot("network_alerts")
+            running = signups.maintain_network_alerts(stream, master, *tables, run)
         case "referral-matches":
-            running = signups.match_referrals(stream, appended("seen_signups"), appended("referral_matches"), run)
+            tables = ranged("seen_signups", key="joined"), ranged("referral_matches")
+            running = signups.match_referrals(stream, *tables, run)
         case "archive":
             running = ingest.archive_records(stream, appended("archive"), run)
     running.awaitTermination()

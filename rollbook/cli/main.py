@@ -18,6 +18,7 @@ _OPERANDS = {
     "increment": "the folder of CSV files with new and changed members",
     "master": "Parquet files of the members before the first increment, one row per id",
     "increments": "Parquet files of new and changed members",
+    "export": "Parquet files of all members that still exist",
     "step": "such as batch-7",
 }
 
@@ -32,6 +33,8 @@ def _parser() -> ArgumentParser:
     table.add_argument("--location", help="the table's folder; by default below the database's")
     csv = ArgumentParser(add_help=False)
     csv.add_argument("--by-header", action="store_true", help="find columns by each file's header, not by position")
+    delivery = ArgumentParser(add_help=False, parents=[table, csv])
+    delivery.add_argument("--step", help="a name under which the folder applies once; by default from its contents")
     stream = ArgumentParser(add_help=False, parents=[table])
     stream.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
@@ -52,13 +55,16 @@ def _parser() -> ArgumentParser:
     add("report", commands.report_on_folder, [database, csv], "folder")
     add("report-table", commands.report_on_table, [table])
     add("initial-load", commands.initial_load, [table, csv], "folder")
-    add("increment", commands.increment, [table, csv], "folder")
-    add("validated-increment", commands.validated_increment, [table], "folder")
+    add("increment", commands.increment, [delivery], "folder")
+    add("validated-increment", commands.validated_increment, [delivery], "folder")
+    add("drifting-increment", commands.drifting_increment, [table], "folder")
     add("load", commands.load, [table, csv], "initial", "increment")
     add("apply-batches", commands.apply_batches, [table], "master", "increments")
     add("history", commands.history, [table])
     add("rollback", commands.rollback, [table], "step")
-    add("stream-csv", commands.stream_csv, [stream], "folder")
+    add("erase", commands.erase, [table], "master", "increments", "export")
+    add("migrate", commands.migrate, [table])
+    add("stream-csv", commands.stream_csv, [stream, csv], "folder")
     add("stream-report", commands.stream_report, [stream], "folder")
     increments = add("stream-increments", commands.stream_increments, [stream], "master", "increments")
     increments.add_argument("--maintain", choices=commands.INCREMENT_STREAMS, default="members")

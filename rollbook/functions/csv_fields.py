@@ -41,3 +41,8 @@ def narrowest_type(field: Column) -> Column:
         .when(field.rlike(_DECIMAL_NUMBER), 2)
         .otherwise(3)
     )
+
+
+def type_name(widest: Column) -> Column:
+    """The type of a column from the greatest :func:`narrowest_type` of its fields; text if it has none."""
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), widest), F.lit("string"))

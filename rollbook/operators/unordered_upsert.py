@@ -1,8 +1,7 @@
-"""An upsert whose result does not depend on the order in which the rows are handed over.
+"""Patches whose net effect does not depend on the order in which they are handed over.
 
-The table remembers, in a struct column ``positions``, where in the intended order each stored value was
-sent. A value only replaces one from an earlier position. Files may then be picked up in any order, be cut
-into micro-batches anywhere, and be applied twice.
+Each value carries its position in the intended order, and only replaces one from an earlier position. Files may then
+be picked up in any order, be cut into micro-batches anywhere, and be applied twice.
 """
 
 from collections.abc import Sequence
@@ -10,10 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.upsert import join_old_and_new
-
-POSITIONS = "positions"
-
 
 def positioned_patches(rows: DataFrame, key: str, values: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per non-null key with a struct of ``position`` and last non-null ``value`` for each column."""
@@ -25,23 +20,11 @@ def positioned_patches(rows: DataFrame, key: str, values: Sequence[str], order:
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*map(last_sent, values))
 
 
-def apply_positioned(table: DataFrame, patches: DataFrame, key: str, *, before: str | None = None) -> DataFrame:
-    """Patch a table that has unique keys, and the same columns, with :func:`positioned_patches`.
-
-    Values without a position count as older than any patch. ``before`` names an additional struct column
-    for the old values of each patched row; it is null for the other rows.
-    """
-    names = [name for name in patches.columns if name != key]
-    values, positions = [], []
-    for name in names:
-        stored_at = F.col(f"old.{POSITIONS}.{name}") if POSITIONS in table.columns else F.lit(None)
-        sent_at = F.col(f"new.{name}.position")
-        latest = F.greatest(stored_at, sent_at)
-        value = F.when(sent_at == latest, F.col(f"new.{name}.value")).otherwise(F.col(f"old.{name}"))
-        values.append(value.alias(name))
-        positions.append(latest.alias(name))
-    columns = [F.coalesce(f"old.{key}", f"new.{key}").alias(key), *values, F.struct(*positions).alias(POSITIONS)]
-    if before:
-        old_values = F.struct(*(f"old.{name}" for name in names))
-        columns.append(F.when(F.col(f"new.{key}").isNotNull(), old_values).alias(before))
-    return join_old_and_new(table, patches, key, "full").select(*columns)
+def merge_positioned(some: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The :func:`positioned_patches` of the rows behind both."""
+    return some.unionByName(others).groupBy(key).agg(*(F.max(name).alias(name) for name in some.drop(key).columns))
+
+
+def plain_patches(patches: DataFrame, key: str) -> DataFrame:
+    """The values of :func:`positioned_patches`, ready for an upsert."""
+    return patches.select(key, *(F.col(name)["value"].alias(name) for name in patches.drop(key).columns))

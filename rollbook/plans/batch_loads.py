@@ -17,6 +17,8 @@ LOAD_LOG_SCHEMA = (
     "batch_no int, rows_read bigint, rows_without_id bigint, members_added bigint, "
     "members_changed bigint, table_rows bigint, table_posts bigint"
 )
+# How many patches a task may hold in a hash table.
+MAX_HASHED_PATCHES = 500_000
 
 
 def batch_step(batch_no: int) -> str:
@@ -28,7 +30,7 @@ def store_master(table: SnapshotTable, master: DataFrame, buckets: int | None =
     """Fill the table, unless it exists.
 
     An upsert runs one task per bucket. By default there is one per input split of ``master``, and at least
-    one per core, so that a table that starts small can still take large increments.
+    one per core, so that a table that starts small can still take large increments. It gets more as it grows.
     """
     if table.exists():
         return
@@ -69,10 +71,15 @@ def apply_batch_by_batch(table: SnapshotTable, increments: DataFrame, set_aside:
 
 
 def _apply_and_log(table: SnapshotTable, patches: DataFrame, batch: Row) -> None:
-    """The log's figures are observed while the table is written, so they cost no pass of their own."""
-    stored, before = table.read(), F.col("before")
+    """The log's figures are observed while the table is written, so they cost no pass of their own.
+
+    Where a bucket's patches fit in memory they are hashed, which saves sorting the table by id.
+    """
+    stored, patches, before = table.read(), table.aligned(patches), F.col("before")
+    if batch.rows_read <= MAX_HASHED_PATCHES * table.buckets():
+        patches = patches.hint("shuffle_hash")
     figures = Observation()
-    patched = apply_patches(stored, table.aligned(patches), MEMBER_KEY, before="before").observe(
+    patched = apply_patches(stored, patches, MEMBER_KEY, before="before").observe(
         figures,
         F.count_if(before.isNull()).alias("members_added"),
         F.count_if(before != F.struct(*stored.columns)).alias("members_changed"),

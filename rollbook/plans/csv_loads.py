@@ -1,34 +1,38 @@
 """Loading the member table from folders of CSV files. Ids may be null or repeated on either side."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.upsert import upsert
-from rollbook.schema import MEMBER_KEY
-from rollbook.sources.csv_files import read_member_columns
-from rollbook.sources.csv_lines import data_lines, parse_members
+from rollbook.schema import MEMBER_COLUMNS, MEMBER_KEY
+from rollbook.sources.csv_files import parsing, read_lines
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.workspace import materialize
 
 
-def folder_step(spark: SparkSession, folder: str) -> str:
-    """A step name that identifies a delivery by the paths, sizes and modification times of its files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return f"files-{files.agg(digest).first()[0] or 0}"
+def delivery_step(lines: DataFrame) -> str:
+    """A step name that identifies a delivery by its files' names within the folder and the lines in each.
+
+    A folder that was touched, moved or copied keeps its name, and so does one whose lines were only reordered.
+    """
+    checksum = F.sum(F.xxhash64("file_name", "raw_line").cast("decimal(38, 0)"))
+    return f"files-{lines.agg(F.hex(F.xxhash64(checksum))).first()[0]}"
 
 
 def load_initial(table: SnapshotTable, folder: str, *, by_header: bool = False) -> DataFrame:
     """Create or replace the member table with one typed row per data line of the folder, and read it back."""
-    table.load(read_member_columns(table.spark, folder, by_header=by_header))
+    with parsing(read_lines(table.spark, folder), by_header=by_header) as parsed:
+        table.load(parsed.select(*MEMBER_COLUMNS))
     return table.read()
 
 
 def load_increment(table: SnapshotTable, folder: str, step: str | None = None, *, by_header: bool = False) -> DataFrame:
-    """Upsert a folder into the member table and read it back. The same files, or ``step``, apply only once."""
-    step = step or folder_step(table.spark, folder)
+    """Upsert a folder into the member table and read it back. The same contents, or ``step``, apply only once."""
+    lines = read_lines(table.spark, folder)
+    step = step or delivery_step(lines)
     if step not in table.steps():
-        increment = materialize(read_member_columns(table.spark, folder, by_header=by_header))
+        with parsing(lines, by_header=by_header) as parsed:
+            increment = materialize(parsed.select(*MEMBER_COLUMNS))
         table.apply(step, upsert(table.read(), increment, MEMBER_KEY))
     return table.read()
 
@@ -41,15 +45,15 @@ def run_load(table: SnapshotTable, initial: str, increment: str, *, by_header: b
     }
 
 
-def judge_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The parsed data lines among numbered ``lines``, with the ``outcome`` of loading them into ``members``.
+def judge_lines(parsed: DataFrame, members: DataFrame) -> DataFrame:
+    """Parsed and numbered data lines, with the ``outcome`` of loading them into ``members``.
 
     A line is rejected for ``field_count``, ``bad_number`` or ``missing_id``. Of an id's sound lines the last
     is ``updated`` or ``inserted``, and the others, which would multiply rows, are ``superseded``.
     """
     place = ["file_name", "line_no"]
     rejection = F.coalesce("defect", F.when(F.col(MEMBER_KEY).isNull(), "missing_id"))
-    parsed = parse_members(data_lines(lines)).withColumn("defect", rejection)
+    parsed = parsed.withColumn("defect", rejection)
     sound = parsed.select(MEMBER_KEY, F.when(F.col("defect").isNull(), F.struct(*place)).alias("line"))
     stored = members.select(MEMBER_KEY, F.lit(True).alias("known"))
     accepted = (
@@ -64,14 +68,23 @@ def judge_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def load_validated(
-    table: SnapshotTable, lines: DataFrame, step: str, *, ledger: AppendTable, quarantine: AppendTable
+    table: SnapshotTable,
+    lines: DataFrame,
+    step: str,
+    *,
+    ledger: AppendTable,
+    quarantine: AppendTable,
+    by_header: bool = False,
 ) -> DataFrame:
     """Upsert the acceptable ones of an increment's numbered lines, and quarantine the others.
 
     Every line's verdict goes to the ledger before anything else changes. A rerun works from those verdicts,
     so it finishes what is left, doubles nothing and returns the same account of the lines.
     """
-    ledger.append(step, judge_lines(lines, table.read()))
+    if step not in ledger.steps():
+        with parsing(lines, by_header=by_header) as parsed:
+            staged = materialize(parsed)
+        ledger.append(step, judge_lines(staged, table.read()))
     judged = ledger.rows(step)
     is_accepted = F.col("outcome").isin("updated", "inserted")
     quarantine.append(step, judged.where(~is_accepted).select("file_name", "line_no", "raw_line", "outcome"))

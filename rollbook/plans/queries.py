@@ -1,5 +1,6 @@
 """The batch jobs as ready-made queries on a data set. Each works in a new database in the workspace."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,16 @@ from pyspark.sql import functions as F
 
 from rollbook.analyses.changes import net_patches
 from rollbook.operators.upsert import apply_patches
-from rollbook.plans import batch_loads, csv_loads, report, yearly_table
-from rollbook.schema import MEMBER_KEY, MEMBER_TABLE
+from rollbook.plans import batch_loads, csv_loads, drifting_loads, erasure, migration, report, yearly_table
+from rollbook.schema import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_TABLE
 from rollbook.sources.catalog import new_database
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
 from rollbook.sources.replay import replay_csv_files
 from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from rollbook.workspace import new_folder, run_concurrently
 
+logger = logging.getLogger(__name__)
+
 
 def _csv_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return replay_csv_files(read_table(spark, data_dir, name))
@@ -118,3 +121,34 @@ def partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = PartitionedTable(spark, MEMBER_TABLE, yearly_table.YEAR_COLUMN, database=new_database(spark))
     yearly_table.store_by_year(table, read_master(spark, data_dir))
     return yearly_table.upsert_by_year(table, read_increments(spark, data_dir), "all-batches")
+
+
+def schema_drift_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member table after the legacy files were upserted by their headers, with the added column signature."""
+    database = new_database(spark)
+    table, set_aside = _new_member_table(spark, database), AppendTable(spark, "lines_without_id", database=database)
+    deviations = SnapshotTable(spark, "header_deviations", database=database)
+    deviations.load(drifting_loads.load_with_drift(table, _csv_folder(spark, data_dir, "legacy_lines"), set_aside))
+    logger.info("The files whose headers deviate are listed in %s", deviations.name)
+    stored = table.read()
+    signature = F.col("signature") if "signature" in stored.columns else F.lit(None).cast("string")
+    return stored.select(*MEMBER_COLUMNS, signature.alias("signature"))
+
+
+def member_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after the accounts that the export lacks were erased from all stored tables."""
+    database, names = new_database(spark), (MEMBER_TABLE, "member_history", "kept_increments", "erased_ids")
+    records = erasure.MemberRecords(*(SnapshotTable(spark, name, database=database) for name in names))
+    records.store(read_master(spark, data_dir), read_increments(spark, data_dir))
+    for table, figures in records.erase_missing(read_export(spark, data_dir)).items():
+        logger.info("Erased from %s: %s", table, figures)
+    return records.history.read()
+
+
+def avro_table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, what became of an all-text Avro member table when it was migrated to the declared types."""
+    database = new_database(spark)
+    old = SnapshotTable(spark, "member_texts", database=database, file_format="avro")
+    migration.load_as_text(old, _csv_folder(spark, data_dir, "initial_lines"))
+    lossy = SnapshotTable(spark, "rows_with_lost_values", database=database)
+    return migration.migrate(old, _new_member_table(spark, database), lossy)

@@ -14,7 +14,7 @@ from rollbook.functions.ipv4 import leading_octets
 from rollbook.operators.frames import union_all
 from rollbook.operators.frequency import largest_first, leading_rows
 from rollbook.schema import BIRTHDAY_COLUMNS
-from rollbook.sources.csv_files import read_member_columns
+from rollbook.sources.csv_files import parsing, read_lines
 from rollbook.sources.tables import SnapshotTable
 from rollbook.workspace import materialize, run_concurrently
 
@@ -46,13 +46,13 @@ SECTIONS = (
 )
 TABLE_SECTIONS = tuple(section for section in SECTIONS if section.table)
 
-# The groups of columns by which the analyses count, and the one in which they look up a referrer's name.
+# The groups of columns by which the analyses count, and the columns that the one of referrals needs.
 DOMAIN_TOPIC = ("tld", "provider")
-COUNTED_TOPICS = (BIRTHDAY_COLUMNS, ("joined",), DOMAIN_TOPIC, ("ip_address",), ("referred_by",))
-NAME_TOPIC = ("member_id", "name")
+COUNTED_TOPICS = (BIRTHDAY_COLUMNS, ("joined",), DOMAIN_TOPIC, ("ip_address",))
+REFERRAL_COLUMNS = ("member_id", "name", "referred_by")
 
 
-def _results(members: DataFrame, weight: str | None, domain_tallies: DataFrame) -> Results:
+def _results(members: DataFrame, weight: str | None, domain_tallies: DataFrame, referred: DataFrame) -> Results:
     domains = domain_tallies.where(F.col("tld").isNotNull())
     return {
         "bday_day_mode": birthdays.most_common_birth_days(members, weight),
@@ -63,7 +63,7 @@ def _results(members: DataFrame, weight: str | None, domain_tallies: DataFrame)
         "signup_year_mode": signups.busiest_signup_years(members, weight),
         "ipv4_class_c_by_octet": networks.class_c_counts(members, weight),
         "ipv4_prefix3_frequency": networks.network_counts(members, weight),
-        "referrals_by_name": referrals.referrals_per_name(members, weight),
+        "referrals_by_name": referred,
     }
 
 
@@ -72,12 +72,13 @@ def analyse(members: DataFrame) -> Results:
 
     Addresses are cleaned once, for a tally of domains that three of the results share.
     """
-    return _results(members, None, materialize(tally(members, [DOMAIN_TOPIC])))
+    return _results(members, None, materialize(tally(members, [DOMAIN_TOPIC])), referrals.referrals_per_name(members))
 
 
 def analyse_in_one_pass(members: DataFrame) -> Results:
     """The nine results from a source that is costly to reread, such as CSV files. What they need is staged."""
-    return analyse_tallies(materialize(_essentials(members)).withColumn("rows", F.lit(1)))
+    staged = materialize(_essentials(members))
+    return analyse_tallies(staged.withColumn("rows", F.lit(1)), referrals.referrals_per_name(staged))
 
 
 def _essentials(members: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def _essentials(members: DataFrame) -> DataFrame:
         "joined": F.unix_date(utc_date(F.col("joined"))).cast("long") * SECONDS_PER_DAY,
         "ip_address": leading_octets(F.col("ip_address"), 3),
     }
-    return emails.classify_emails(members).withColumns(coarse).select(*chain(*COUNTED_TOPICS), *NAME_TOPIC, "posts")
+    needed = [*chain(*COUNTED_TOPICS), *REFERRAL_COLUMNS, "posts"]
+    return emails.classify_emails(members).withColumns(coarse).select(needed)
 
 
 def tally(members: DataFrame, topics: Sequence[Sequence[str]] = COUNTED_TOPICS) -> DataFrame:
@@ -98,9 +100,9 @@ def tally(members: DataFrame, topics: Sequence[Sequence[str]] = COUNTED_TOPICS)
     return grouped.agg(F.count("*").alias("rows"), F.sum("posts").alias("posts"))
 
 
-def analyse_tallies(tallies: DataFrame) -> Results:
-    """The nine results from tallies of all topics, names included. Each analysis skips the others' nulls."""
-    return _results(tallies, "rows", tallies)
+def analyse_tallies(tallies: DataFrame, referred: DataFrame) -> Results:
+    """The nine results from the referrals per name and tallies of all topics. Each analysis skips the others' nulls."""
+    return _results(tallies, "rows", tallies, referred)
 
 
 def _labelled(name: str, result: DataFrame, *more: str) -> DataFrame:
@@ -181,7 +183,11 @@ def run_report(
 
     Returns all results as :func:`as_rows`.
     """
-    members = read_member_columns(spark, folder, by_header=by_header)
-    results = publish(spark, analyse_in_one_pass(members), database, file_format)
+    with parsing(read_lines(spark, folder), by_header=by_header) as members:
+        results = analyse_in_one_pass(members)
+    tie_lists = [section.name for section in SECTIONS if not section.table]
+    stagings = [partial(materialize, results[name]) for name in tie_lists]
+    results, *staged = run_concurrently(spark, [partial(publish, spark, results, database, file_format), *stagings])
+    results.update(zip(tie_lists, staged))
     show(render(spark, results))
     return as_rows(results)

@@ -2,7 +2,8 @@
 
 from rollbook.analyses import sql as analyses
 from rollbook.analyses.sql import SIGNUP_DATE, TIMED, each_value, master_after
-from rollbook.sources.sql import COLUMNS, parsed_lines
+from rollbook.schema import MEMBER_SCHEMA
+from rollbook.sources.sql import COLUMNS, LEGACY_ROWS, TYPE_OF_CELLS, parsed_lines
 
 _TIE_LISTS = {
     "bday_day_mode": analyses.BDAY_DAY_MODE,
@@ -88,3 +89,29 @@ SELECT signup_year, count(*) FILTER (NOT is_final) AS rows_before, count(*) FILT
        coalesce(sum(posts) FILTER (is_final), 0)::BIGINT AS posts_after,
        signup_year IN (SELECT signup_year FROM differing) AS touched
 FROM (SELECT *, false AS is_final FROM at_start UNION ALL SELECT *, true FROM at_end) GROUP BY signup_year"""
+
+_LAST_IN_FILES = "last({0} ORDER BY file_name, line_no) FILTER ({0} IS NOT NULL) AS {0}"
+
+SCHEMA_DRIFT_LOAD = f"""
+SELECT member_id, {each_value(_LAST_IN_FILES)}, {_LAST_IN_FILES.format("signature")}
+FROM {LEGACY_ROWS} WHERE member_id IS NOT NULL GROUP BY member_id"""
+
+MEMBER_ERASURE = f"""
+WITH history AS ({analyses.MEMBER_HISTORY}),
+     erased AS (SELECT member_id FROM history EXCEPT SELECT member_id FROM members)
+SELECT * REPLACE (CASE WHEN referred_by IN (FROM erased) THEN 0 ELSE referred_by END AS referred_by)
+FROM history WHERE member_id NOT IN (FROM erased)"""
+
+
+def _migrated_column(position: int, name: str, sql_type: str) -> str:
+    amount = f"length({name})" if sql_type == "string" else name
+    return f"""
+        SELECT '{name}' AS column_name, count(*) AS row_count, count(cell) AS filled, {TYPE_OF_CELLS} AS inferred_type,
+               count(cell) FILTER ({name} IS NULL) AS lost_values, coalesce(sum({amount}), 0)::DECIMAL(38, 0) AS total
+        FROM (SELECT {name}, nullif(fields[{position}], '') AS cell FROM parsed)"""
+
+
+AVRO_TABLE_MIGRATION = f"WITH parsed AS {parsed_lines('initial_lines')}" + " UNION ALL ".join(
+    _migrated_column(position, column.name, column.dataType.simpleString())
+    for position, column in enumerate(MEMBER_SCHEMA, start=1)
+)

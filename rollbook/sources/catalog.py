@@ -13,6 +13,7 @@ from rollbook.workspace import new_folder
 
 _DEFINITION_PROPERTY = "rollbook.definition"
 _HOME_PROPERTY = "rollbook.home"
+_SHOWN_PROPERTY = "rollbook.shown"
 
 
 def _literal(text: str) -> str:
@@ -67,13 +68,13 @@ class CatalogEntry:
         self.name = f"{quoted(self.database)}.{quoted(name)}"
         self.home = (
             home
-            or self._property(_HOME_PROPERTY)
+            or self._properties().get(_HOME_PROPERTY)
             or f"{spark.catalog.getDatabase(quoted(self.database)).locationUri}/{name.lower()}.rollbook"
         )
 
     def declare(self, definition: str, location: str) -> None:
         """Show the table with this :func:`table_definition` at this location, whatever it was before."""
-        if self._property(_DEFINITION_PROPERTY) == definition and self._property(_HOME_PROPERTY) == self.home:
+        if self._own_properties(definition):
             self._alter(f"SET LOCATION {_literal(location)}")
             return
         if self._spark.catalog.tableExists(self.name):
@@ -83,12 +84,20 @@ class CatalogEntry:
             f"('{_DEFINITION_PROPERTY}' = {_literal(definition)}, '{_HOME_PROPERTY}' = {_literal(self.home)})"
         )
 
+    def shown_change(self, definition: str) -> str | None:
+        """What :meth:`note_shown_change` was last told, if the table is still declared like this."""
+        return self._own_properties(definition).get(_SHOWN_PROPERTY)
+
+    def note_shown_change(self, name: str) -> None:
+        self._alter(f"SET TBLPROPERTIES ('{_SHOWN_PROPERTY}' = {_literal(name)})")
+
     def partition_values(self) -> list[str]:
         """The partitions that the catalog lists."""
         return [partition_value(name) for (name,) in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def add_partition(self, column: str, value: str, location: str) -> None:
-        self._alter(f"ADD IF NOT EXISTS {self._partition(column, value)} LOCATION {_literal(location)}")
+    def add_partitions(self, column: str, locations: dict[str, str]) -> None:
+        added = (f"{self._partition(column, value)} LOCATION {_literal(place)}" for value, place in locations.items())
+        self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
 
     def move_partition(self, column: str, value: str, location: str) -> None:
         self._alter(f"{self._partition(column, value)} SET LOCATION {_literal(location)}")
@@ -103,10 +112,15 @@ class CatalogEntry:
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def _property(self, key: str) -> str | None:
+    def _properties(self) -> dict[str, str]:
         if not self._spark.catalog.tableExists(self.name):
-            return None
-        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+            return {}
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def _own_properties(self, definition: str) -> dict[str, str]:
+        """The table's properties if it is declared with this definition and home, else none."""
+        found = self._properties()
+        return found if (found.get(_DEFINITION_PROPERTY), found.get(_HOME_PROPERTY)) == (definition, self.home) else {}
 
     def _drop_but_keep_files(self) -> None:
         """Dropping a managed table deletes its folders, so it is first pointed at one that doesn't exist."""

@@ -1,26 +1,42 @@
 """Folders of CSV files.
 
-A record is one line, so Spark can split a file of any size among tasks. ``file_name`` is a file's path within
+A record is one line, so Spark can split a file of any size among tasks. A line ends at a line feed, and one
+carriage return before that is dropped. Line 1 is the header, whatever it holds. ``file_name`` is a file's path within
 the folder. A file may also be delivered in pieces, each starting with the header, below a sub-folder named
 ``file_name=<its name>``.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import logging
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rollbook.operators.frames import trim_column_names
 from rollbook.operators.skew import join_summary
 from rollbook.schema import MEMBER_COLUMNS
-from rollbook.sources.csv_lines import header_layouts, parse_by_layout, parse_members
+from rollbook.sources.csv_lines import (
+    data_lines,
+    file_headers,
+    header_layouts,
+    is_header,
+    names_member_columns,
+    parse_members,
+)
 from rollbook.sources.filesystem import StoragePath
 from rollbook.sources.folders import file_stream_reader
 from rollbook.workspace import materialize
 
-# Spark's CSV reader skips lines that hold nothing but white space and control characters.
-SKIPPED_LINE = r"\A[\x00-\x20]*+\z"
+logger = logging.getLogger(__name__)
+
+_Reader = Callable[[SparkSession], DataFrameReader | DataStreamReader]
 
 _PIECES_FOLDER = "/file_name="
+# The lower bits of ``monotonically_increasing_id`` count a task's rows.
+_ROWS_PER_TASK = 1 << 33
 
 
 def read_csv(spark: SparkSession, folder: str, *, infer_types: bool = False) -> DataFrame:
@@ -32,26 +48,56 @@ def read_csv(spark: SparkSession, folder: str, *, infer_types: bool = False) ->
     return trim_column_names(spark.read.options(**options).csv(folder))
 
 
-def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of all lines but each file's header and blank ones, in one pass."""
-    return _data_lines(spark.read, folder)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``raw_line`` and ``line_no`` of every line, in one pass.
+
+    ``line_no`` is good for telling the header: beyond a file's first input split it is null.
+    """
+    return with_header_numbers(_read_text(spark, folder))
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of files that keep arriving. Pass each micro-batch through :func:`with_header_numbers`."""
+    return _read_text(spark, folder, lambda session: file_stream_reader(session, files_per_batch))
 
 
-def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_data_lines` for files that keep arriving."""
-    return _data_lines(file_stream_reader(spark, files_per_batch), folder)
+def with_header_numbers(text: DataFrame) -> DataFrame:
+    """The columns of :func:`read_lines`, for lines that are still partitioned as they were read."""
+    line_no = F.when(F.col("split_start") == 0, _position_in_split() + 1)
+    return text.select("file_name", line_no.alias("line_no"), "raw_line")
 
 
-def _data_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    # With a separator that no line can hold, the CSV reader drops the header and leaves each line whole.
-    reader = reader.schema("raw_line string").options(header=True, sep="\n", quote="", recursiveFileLookup=True)
-    lines = reader.csv(folder)
-    return lines.select(_file_name(lines.sparkSession, folder), "raw_line")
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``raw_line`` of every line, headers and blank lines included.
+
+    Lines are counted per input split, and only those counts are put in order, so no task gets a whole file.
+    """
+    lines = materialize(_read_text(spark, folder).withColumn("position", _position_in_split()))
+    in_file = Window.partitionBy("file_name").orderBy("path", "split_start")
+    repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)
+    length = F.col("count") - F.col("skipped")
+    splits = (
+        lines.groupBy("file_name", "path", "split_start")
+        .count()
+        .withColumn("skipped", repeats_header.cast("long"))
+        .select("path", "split_start", "skipped", (F.sum(length).over(in_file) - length).alias("before"))
+    )
+    line_no = F.col("before") + F.col("position") - F.col("skipped") + 1
+    return (
+        join_summary(lines, materialize(splits), ["path", "split_start"])
+        .where(F.col("position") >= F.col("skipped"))
+        .select("file_name", line_no.alias("line_no"), "raw_line")
+    )
+
+
+def layouts_of(lines: DataFrame) -> DataFrame:
+    """The :func:`header_layouts` of the files that these lines come from."""
+    return materialize(header_layouts(file_headers(lines)))
 
 
 def read_members(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, the member columns by position, and ``malformed``, for every data line of a folder."""
-    parsed = parse_members(read_data_lines(spark, folder))
+    parsed = parse_members(data_lines(read_lines(spark, folder)))
     return parsed.select("file_name", *MEMBER_COLUMNS, F.col("defect").isNotNull().alias("malformed"))
 
 
@@ -60,55 +106,61 @@ def read_members_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
     Returns the rows with their ``file_name``, and each file's ``missing_columns`` and ``unknown_columns``.
     """
-    headers = (
-        _read_text(spark, folder)
-        .where((F.col("split_start") == 0) & ~F.col("raw_line").rlike(SKIPPED_LINE))
-        .groupBy("file_name")
-        .agg(F.min_by("raw_line", "scan_position").alias("raw_line"))
-    )
-    layouts = materialize(header_layouts(headers))
-    members = parse_by_layout(read_data_lines(spark, folder), layouts)
+    lines = read_lines(spark, folder)
+    layouts = layouts_of(lines)
+    members = parse_members(data_lines(lines), layouts).select("file_name", *MEMBER_COLUMNS)
     return members, layouts.select("file_name", "missing_columns", "unknown_columns")
 
 
-def read_member_columns(spark: SparkSession, folder: str, *, by_header: bool = False) -> DataFrame:
-    """Just the member columns of :func:`read_members` or :func:`read_members_by_header`."""
-    members = read_members_by_header(spark, folder)[0] if by_header else read_members(spark, folder)
-    return members.select(*MEMBER_COLUMNS)
+@contextmanager
+def parsing(lines: DataFrame, *, by_header: bool) -> Iterator[DataFrame]:
+    """The parsed data lines, which the ``with`` block has to write somewhere.
 
+    Where columns are taken by position, the headers are looked at in that same pass, and a warning follows if any
+    names other columns.
+    """
+    if by_header:
+        yield parse_members(data_lines(lines), layouts_of(lines))
+        return
+    headers = Observation()
+    differing = F.when(is_header() & ~names_member_columns(F.col("raw_line")), F.col("file_name"))
+    observed = lines.withColumn("differing", differing).observe(headers, F.min("differing").alias("file_name"))
+    yield parse_members(data_lines(observed.drop("differing")))
+    if file_name := headers.get.get("file_name"):
+        logger.warning("Columns were taken by position, but the header of %s, at least, names others.", file_name)
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``raw_line`` of every line, headers and blank lines included.
 
-    Lines are counted per input split, and only those counts are put in order, so no task gets a whole file.
-    """
-    lines = materialize(_read_text(spark, folder))
-    in_file = Window.partitionBy("file_name").orderBy("path", "split_start")
-    repeats_header = ((F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)).cast("long")
-    length = F.col("last_position") - F.col("first_position") + 1
-    splits = (
-        lines.groupBy("file_name", "path", "split_start")
-        .agg(F.min("scan_position").alias("first_position"), F.max("scan_position").alias("last_position"))
-        .withColumn("first_position", F.col("first_position") + repeats_header)
-        .select("path", "split_start", "first_position", (F.sum(length).over(in_file) - length).alias("before"))
-    )
-    line_no = F.col("before") + F.col("scan_position") - F.col("first_position") + 1
-    return (
-        join_summary(lines, materialize(splits), ["path", "split_start"])
-        .where(F.col("scan_position") >= F.col("first_position"))
-        .select("file_name", line_no.alias("line_no"), "raw_line")
-    )
+def _position_in_split() -> Column:
+    return F.monotonically_increasing_id() % _ROWS_PER_TASK
 
 
-def _read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its input split and a position that grows by one from line to line within a split."""
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+def _read_text(spark: SparkSession, folder: str, reader: _Reader = lambda session: session.read) -> DataFrame:
+    """Every line with its file and input split, read so that a task's first row is the first of a split.
+
+    Spark tells no line's place in its file, and packs several small files into one task unless opening a file is
+    said to cost as much as a whole split. That setting is made in a session of its own, so that other scans keep
+    theirs, and a view hands the scan over.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.files.openCostInBytes", own.conf.get("spark.sql.files.maxPartitionBytes"))
+    own.conf.unset("spark.sql.files.maxPartitionNum")
+    text = reader(own).text(folder, lineSep="\n", recursiveFileLookup=True).select(
         _file_name(spark, folder),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_position"),
         F.col("value").alias("raw_line"),
     )
+    view, line = f"lines_{uuid.uuid4().hex}", F.col("raw_line")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    text.createGlobalTempView(view)
+    try:
+        shared = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return shared.withColumn("raw_line", without_return)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _file_name(spark: SparkSession, folder: str) -> Column:

@@ -1,80 +1,113 @@
 """From lines of CSV text, in a column ``raw_line``, to typed rows. A damaged line never stops a job."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rollbook.functions.csv_fields import INFERRED_TYPES, narrowest_type, split_fields, typed_field
-from rollbook.functions.text import folded
+from rollbook.functions.csv_fields import narrowest_type, split_fields, type_name, typed_field
+from rollbook.functions.text import folded, non_empty
 from rollbook.operators.frames import with_computed
 from rollbook.schema import MEMBER_COLUMNS, MEMBER_SCHEMA
 
 
+def is_header() -> Column:
+    return F.col("line_no").eqNullSafe(1)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Numbered lines without each file's header and without blank lines."""
-    return lines.where((F.col("line_no") != 1) & (F.trim("raw_line") != ""))
+    return lines.where(~is_header() & (F.trim("raw_line") != ""))
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """Line 1 of each file, unless it is blank."""
-    return lines.where((F.col("line_no") == 1) & (F.trim("raw_line") != ""))
+    return lines.where(is_header() & (F.trim("raw_line") != ""))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row for every file: ``file_name``, and its header as ``raw_line``, which is empty if it has none."""
+    headers = lines.select("file_name", F.when(is_header(), F.col("raw_line")).otherwise("").alias("raw_line"))
+    return headers.distinct().groupBy("file_name").agg(F.max("raw_line").alias("raw_line"))
+
+
+def names_member_columns(header: Column) -> Column:
+    """Whether a header names just the member columns, in their order."""
+    return F.transform(split_fields(header), folded) == F.lit(list(MEMBER_COLUMNS))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return with_computed(lines, "fields", split_fields(F.col("raw_line")))
 
 
-def parse_members(lines: DataFrame) -> DataFrame:
-    """Add the member columns, taken by position, and ``defect`` to data lines.
+def text_members(lines: DataFrame) -> DataFrame:
+    """The member columns of data lines, by position and all as text. Empty and missing fields are null."""
+    fields = (non_empty(F.get("fields", position)).alias(name) for position, name in enumerate(MEMBER_COLUMNS))
+    return _with_fields(lines).select(*fields)
+
+
+def parse_members(lines: DataFrame, layouts: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Add the member columns and ``defect`` to data lines: by position, or by their files' :func:`header_layouts`.
 
     Empty, missing and unreadable fields become null. ``defect`` is ``field_count`` for a line with too few
-    or too many fields, else ``bad_number`` if a number was unreadable, else null.
+    or too many fields, else ``bad_number`` if a number was unreadable, else null. With layouts, the fields under
+    the lower-case names ``extra`` are added as text, in an array ``extra``.
     """
-    fields = {name: F.get("fields", position) for position, name in enumerate(MEMBER_COLUMNS)}
+    positions, width = range(len(MEMBER_COLUMNS)), len(MEMBER_COLUMNS)
+    if layouts is not None:
+        lines = lines.join(layouts.select("file_name", "names", "positions"), "file_name")
+        positions, width = [F.get("positions", index) - 1 for index in positions], F.size("names")
+    fields = {name: F.get("fields", position) for name, position in zip(MEMBER_COLUMNS, positions)}
     values = {column.name: typed_field(fields[column.name], column.dataType) for column in MEMBER_SCHEMA}
+    if extra:
+        places = (F.array_position("names", name).cast("int") - 1 for name in extra)
+        values["extra"] = F.array(*(non_empty(F.get("fields", place)) for place in places))
     numbers = [column.name for column in MEMBER_SCHEMA if not isinstance(column.dataType, StringType)]
     lost_a_number = reduce(or_, (F.col(name).isNull() & (fields[name] != "") for name in numbers))
-    defect = F.when(F.size("fields") != len(fields), "field_count").when(lost_a_number, "bad_number")
-    return _with_fields(lines).withColumns(values).withColumn("defect", defect).drop("fields")
+    defect = F.when(F.size("fields") != width, "field_count").when(lost_a_number, "bad_number")
+    return _with_fields(lines).withColumns(values).withColumn("defect", defect).drop("fields", "names", "positions")
 
 
 def header_layouts(headers: DataFrame) -> DataFrame:
-    """Per file: ``positions`` of the member columns (from 1, else 0), ``missing_columns``, ``unknown_columns``.
+    """Per file: the ``positions`` of the member columns (from 1, else 0), and how its header differs from them.
 
-    Names match regardless of padding and case. Of two equal names the first counts.
+    That is ``missing_columns``, ``unknown_columns`` as they are spelt, and whether the others are ``reordered``.
+    ``names`` match regardless of padding and case. Of two equal names the first counts, and an empty one names nothing.
     """
     known = F.lit(list(MEMBER_COLUMNS))
-    return headers.withColumn("names", F.transform(split_fields(F.col("raw_line")), folded)).select(
-        "file_name",
-        F.transform(known, lambda name: F.array_position("names", name).cast("int")).alias("positions"),
-        F.array_except(known, "names").alias("missing_columns"),
-        F.array_except("names", known).alias("unknown_columns"),
+    spelt = F.transform(split_fields(F.col("raw_line")), lambda name: F.trim(name))
+    unknown = F.filter(spelt, lambda name: (name != "") & ~F.array_contains(known, folded(name)))
+    present = F.array_remove("positions", 0)
+    return (
+        headers.withColumn("names", F.transform(spelt, folded))
+        .withColumn("positions", F.transform(known, lambda name: F.array_position("names", name).cast("int")))
+        .select(
+            "file_name",
+            "names",
+            "positions",
+            F.array_except(known, "names").alias("missing_columns"),
+            F.array_distinct(unknown).alias("unknown_columns"),
+            (present != F.sort_array(present)).alias("reordered"),
+        )
     )
 
 
-def header_deviations(headers: DataFrame) -> DataFrame:
-    """One row per file and ``column_name`` whose ``deviation`` is that it is ``missing`` or ``unknown``."""
+def header_deviations(lines: DataFrame) -> DataFrame:
+    """One row per file and ``column_name`` whose ``deviation`` is that it is ``missing`` or ``unknown``.
+
+    A file with a blank header, or none, misses all member columns.
+    """
     return (
-        header_layouts(headers)
+        header_layouts(file_headers(lines))
         .withColumnsRenamed({"missing_columns": "missing", "unknown_columns": "unknown"})
-        .unpivot("file_name", ["missing", "unknown"], "deviation", "names")
-        .select("file_name", F.explode("names").alias("column_name"), "deviation")
+        .unpivot("file_name", ["missing", "unknown"], "deviation", "columns")
+        .select("file_name", F.explode("columns").alias("column_name"), "deviation")
     )
 
 
-def parse_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """``file_name`` and the member columns of data lines, each read by its file's :func:`header_layouts`."""
-    values = [
-        typed_field(F.get("fields", F.get("positions", index) - 1), column.dataType).alias(column.name)
-        for index, column in enumerate(MEMBER_SCHEMA)
-    ]
-    located = lines.join(layouts.select("file_name", "positions"), "file_name", "left")
-    return _with_fields(located).select("file_name", *values)
-
-
 def infer_types_by_file(lines: DataFrame) -> DataFrame:
     """Name, narrowest type and number of filled fields of each file's columns, from all its numbered lines.
 
@@ -97,7 +130,7 @@ def infer_types_by_file(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("position") + 1).alias("field_no"),
             F.trim(field).alias("column_name"),
-            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "widest"), F.lit("string")).alias("inferred_type"),
+            type_name(F.col("widest")).alias("inferred_type"),
             F.coalesce("filled", F.lit(0)).alias("filled"),
         )
     )

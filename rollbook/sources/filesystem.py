@@ -40,6 +40,10 @@ class StoragePath:
         """The names directly inside this folder."""
         return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 

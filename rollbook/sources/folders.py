@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _CORE_AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+# By default Spark ignores a file dated a week before the newest, as one that was moved or copied in may well be.
+_ANY_FILE_AGE = "365000d"
 
 
 def resolve_format(spark: SparkSession, file_format: str | None = None) -> str:
@@ -34,8 +36,8 @@ def write_folder(rows: DataFrame, folder: str, file_format: str | None = None) -
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files, which takes at most ``files_per_batch`` of them into one micro-batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """A reader of arriving files of any date, which takes at most ``files_per_batch`` into one micro-batch."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

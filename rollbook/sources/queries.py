@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.csv_files import read_members, read_members_by_header
-from rollbook.sources.csv_lines import header_deviations, header_lines, infer_types_by_file
+from rollbook.sources.csv_lines import header_deviations, infer_types_by_file
 from rollbook.sources.datasets import read_table
 from rollbook.sources.folders import write_folder
 from rollbook.sources.replay import replay_csv_files
@@ -36,4 +36,4 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member columns that each legacy file lacks, and the columns that it has besides."""
-    return header_deviations(header_lines(read_table(spark, data_dir, "legacy_lines")))
+    return header_deviations(read_table(spark, data_dir, "legacy_lines"))

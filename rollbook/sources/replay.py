@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.csv_files import SKIPPED_LINE
 from rollbook.sources.folders import stream_folder
 from rollbook.workspace import new_folder
 
@@ -13,7 +12,8 @@ from rollbook.workspace import new_folder
 def replay_csv_files(lines: DataFrame, lines_per_piece: int = 50_000) -> str:
     """Write numbered lines to a new folder of CSV files in the workspace and return its path.
 
-    Each file is written in pieces that start with its header, so that many tasks share a large one.
+    Each file is written in pieces that start with its header, so that many tasks share a large one. Lines end
+    in CR LF, which keeps a carriage return that is part of a line's text.
     """
     line, is_header = F.col("raw_line"), F.col("line_no") == 1
     lines = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
@@ -23,9 +23,6 @@ def replay_csv_files(lines: DataFrame, lines_per_piece: int = 50_000) -> str:
         .select("file_name", F.lit(1).alias("line_no"), "raw_line", F.explode("pieces").alias("piece"))
         .fillna({"raw_line": ""})
     )
-    # A blank header still is the header, and a line of tabs is data. Quotes keep the reader from skipping them.
-    needs_quotes = line.rlike(SKIPPED_LINE) & (is_header | (F.trim(line) != ""))
-    text = F.when(needs_quotes, F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)
     folder = new_folder(lines.sparkSession, "csv")
     (
         lines.where(~is_header)
@@ -33,17 +30,17 @@ def replay_csv_files(lines: DataFrame, lines_per_piece: int = 50_000) -> str:
         .repartition("file_name", "piece")
         .withColumn("piece", F.lpad(F.col("piece").cast("string"), 19, "0"))
         .sortWithinPartitions("file_name", "piece", "line_no")
-        .select("file_name", "piece", text.alias("text"))
+        .select("file_name", "piece", "raw_line")
         .write.partitionBy("file_name", "piece")
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )
     return folder
 
 
 def files_per_batch(spark: SparkSession, folder: str, micro_batches: int) -> int:
     """How many of a folder's files a stream has to take at a time to be through in so many micro-batches."""
-    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    return max(math.ceil(len(files) / micro_batches), 1)
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).count()
+    return max(math.ceil(files / micro_batches), 1)
 
 
 def replay_as_stream(rows: DataFrame, micro_batches: int) -> DataFrame:

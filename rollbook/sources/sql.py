@@ -32,7 +32,7 @@ def parsed_lines(lines: str) -> str:
         values.append(f"{value} AS {column.name}")
         unreadable.append(f"(coalesce({field}, '') <> '' AND {value} IS NULL)")
     return f"""(
-        SELECT file_name, line_no, {", ".join(values)},
+        SELECT file_name, line_no, fields, {", ".join(values)},
                len(fields) <> 11 AS wrong_count, {" OR ".join(unreadable)} AS bad_number
         FROM {_data_fields(lines)})"""
 
@@ -45,6 +45,14 @@ def folded(text: str) -> str:
 CSV_READ_TYPED = f"""
 SELECT file_name, {COLUMNS}, wrong_count OR bad_number AS malformed FROM {parsed_lines("export_lines")}"""
 
+TYPE_OF_CELLS = f"""CASE count(cell)
+    WHEN 0 THEN 'string'
+    WHEN count({_typed("cell", "int")}) THEN 'int'
+    WHEN count({_typed("cell", "bigint")}) THEN 'bigint'
+    WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+    ELSE 'string'
+END"""
+
 CSV_INFER_TYPES = f"""
 WITH headers AS (
     SELECT file_name, generate_subscripts(names, 1) AS field_no, unnest(names) AS header
@@ -54,15 +62,7 @@ WITH headers AS (
     FROM {_data_fields("legacy_lines")}
 )
 SELECT file_name, field_no::INT AS field_no, trim(header, ' ') AS column_name,
-       CASE count(cell)
-           WHEN 0 THEN 'string'
-           WHEN count({_typed("cell", "int")}) THEN 'int'
-           WHEN count({_typed("cell", "bigint")}) THEN 'bigint'
-           WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][+-]?[0-9]+)?'))
-               THEN 'double'
-           ELSE 'string'
-       END AS inferred_type,
-       count(cell) AS filled
+       {TYPE_OF_CELLS} AS inferred_type, count(cell) AS filled
 FROM headers LEFT JOIN cells USING (file_name, field_no)
 GROUP BY file_name, field_no, header"""
 
@@ -74,12 +74,15 @@ _VALUES_BY_NAME = ", ".join(
 _LEGACY_HEADERS = f"""(
     SELECT file_name, list_transform(names, lambda n: {folded("n")}) AS names FROM {_header_fields("legacy_lines")})"""
 
-CSV_READ_BY_HEADER = f"""
-SELECT file_name, {_VALUES_BY_NAME} FROM {_data_fields("legacy_lines")} LEFT JOIN {_LEGACY_HEADERS} USING (file_name)"""
+LEGACY_ROWS = f"""(
+    SELECT file_name, line_no, {_VALUES_BY_NAME}, nullif(fields[list_position(names, 'signature')], '') AS signature
+    FROM {_data_fields("legacy_lines")} LEFT JOIN {_LEGACY_HEADERS} USING (file_name))"""
+
+CSV_READ_BY_HEADER = f"SELECT file_name, {COLUMNS} FROM {LEGACY_ROWS}"
 
 CSV_HEADER_DRIFT = f"""
-WITH given AS (SELECT file_name, unnest(names) AS column_name FROM {_LEGACY_HEADERS}),
-     needed AS (SELECT file_name, unnest({list(MEMBER_COLUMNS)}) AS column_name FROM {_LEGACY_HEADERS})
-SELECT *, 'missing' AS deviation FROM (FROM needed EXCEPT FROM given)
-UNION ALL
-SELECT *, 'unknown' FROM (FROM given EXCEPT FROM needed)"""
+WITH given AS (SELECT file_name, trim(unnest(names), ' ') AS column_name FROM {_header_fields("legacy_lines")}),
+     needed AS (SELECT DISTINCT file_name, unnest({list(MEMBER_COLUMNS)}) AS column_name FROM legacy_lines)
+SELECT *, 'missing' AS deviation FROM (FROM needed EXCEPT SELECT file_name, {folded("column_name")} FROM given)
+UNION
+SELECT *, 'unknown' FROM given WHERE {folded("column_name")} NOT IN {("", *MEMBER_COLUMNS)}"""

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,6 +25,8 @@ from rollbook.sources.filesystem import StoragePath
 from rollbook.sources.folders import resolve_format
 from rollbook.sources.journal import Change, Journal
 
+MAX_BUCKET_BYTES = 256 << 20
+
 _DATA_PREFIX = "data-"
 
 
@@ -51,11 +53,16 @@ class StoredTable(ABC):
         self._journal = Journal(self._home / "journal")
         changes = self._journal.changes()
         self._format = resolve_format(spark, file_format or (changes[-1].file_format if changes else None))
+        self._shown_folder: str | None = None
 
     def exists(self) -> bool:
         """Whether any write to the table was ever finished."""
         return bool(self._journal.changes())
 
+    def is_partitioned(self) -> bool:
+        """Whether the table is stored in partitions rather than as snapshots."""
+        return self.exists() and "PARTITIONED BY" in self._journal.changes()[-1].definition.rpartition(" USING ")[2]
+
     def steps(self) -> list[str]:
         """The steps that were applied since the last full load, and not withdrawn, oldest first."""
         return [change.step for change in self._journal.changes() if change.step is not None]
@@ -76,6 +83,8 @@ class StoredTable(ABC):
 
     def _update_catalog(self) -> None:
         if changes := self._journal.changes():
+            if self.is_partitioned() != isinstance(self, PartitionedTable):
+                raise ValueError(f"{self.name} is kept by another kind of job. Only a full load can take it over.")
             self._show(changes)
 
     @abstractmethod
@@ -96,7 +105,6 @@ class SnapshotTable(StoredTable):
     def __init__(self, spark: SparkSession, name: str, **placement: str | None):
         super().__init__(spark, name, **placement)
         self._own_folders: list[StoragePath] = []
-        self._shown_folder: str | None = None
 
     def create(self, schema: StructType) -> None:
         """Declare the table without rows, unless it exists."""
@@ -112,10 +120,15 @@ class SnapshotTable(StoredTable):
     def apply(self, step: str, rows: DataFrame, figures: Callable[[], dict[str, Any]] = dict) -> None:
         """Replace the contents with ``rows``, which may read this table, unless the step was applied before.
 
-        ``figures`` is called once the rows are written. What it returns is stored with the step.
+        ``figures`` is called once the rows are written. What it returns is stored with the step. A table
+        that has outgrown its buckets gets more.
         """
-        if not self._has_applied(step):
-            self._replace(rows, Change("apply", step, bucket_by=self._bucketing()), figures)
+        if self._has_applied(step):
+            return
+        bucket_by = self._grown_bucketing()
+        if bucket_by != self._bucketing():
+            rows = rows.repartition(*bucket_by)
+        self._replace(rows, Change("apply", step, bucket_by=bucket_by), figures)
 
     def withdraw(self, step: str) -> None:
         """Go back to the contents before the newest step. A step that is not applied is left alone."""
@@ -135,6 +148,11 @@ class SnapshotTable(StoredTable):
         entries = self.spark.read.schema(f"folder string, figures struct<{schema}>").json(str(self._journal.folder))
         return entries.where(F.col("folder").isin(folders)).select("figures.*")
 
+    def buckets(self) -> int:
+        """The number of buckets; 1 if the table has none."""
+        bucket_by = self._bucketing()
+        return bucket_by[0] if bucket_by else 1
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Partition rows like the table's buckets, so that a join on the key leaves the table in place."""
         bucket_by = self._bucketing()
@@ -142,10 +160,23 @@ class SnapshotTable(StoredTable):
 
     def unused_folders(self) -> list[str]:
         """Old snapshots and unfinished writes. They may be deleted while no job writes to the table."""
-        kept = [change.folder for change in self._journal.changes()[-2:]]
+        changes = self._journal.changes()
+        kept = [change.folder for change in (changes if self.is_partitioned() else changes[-2:])]
         names = self._home.child_names() if self._home.exists() else []
         return sorted(str(self._home / name) for name in names if name.startswith(_DATA_PREFIX) and name not in kept)
 
+    def discard_older_snapshots(self) -> None:
+        """Remove the snapshots before the current one that this instance wrote."""
+        while len(self._own_folders) > 1:
+            self._own_folders.pop(0).remove()
+
+    def _grown_bucketing(self) -> tuple[int, str] | None:
+        if not (bucket_by := self._bucketing()):
+            return None
+        needed = (self._home / self._journal.changes()[-1].folder).size() // MAX_BUCKET_BYTES
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return (min(2 * needed, most), bucket_by[1]) if bucket_by[0] < min(needed, most) else bucket_by
+
     def _bucketing(self) -> tuple[int, str] | None:
         changes = self._journal.changes()
         return changes[-1].bucket_by if changes else None
@@ -178,24 +209,30 @@ class SnapshotTable(StoredTable):
 class PartitionedTable(StoredTable):
     """A table partitioned by one non-null column, in which single partitions are replaced.
 
-    The files of all other partitions stay as they are. So do the files that a change replaces.
+    The files of all other partitions stay as they are. Replaced files that an instance wrote itself outlast one more
+    change, for running readers. Those of earlier runs stay.
     """
 
     def __init__(self, spark: SparkSession, name: str, partition_column: str, **placement: str | None):
         super().__init__(spark, name, **placement)
         self.partition_column = partition_column
-        self._shown_definition: str | None = None
-        self._shown_partitions: dict[str, str | None] = {}
+        self._own_folders: set[str] = set()
+        self._retired_folders: set[str] = set()
 
     def create(self, schema: StructType) -> None:
         """Declare the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(Change("load", definition=self._definition(schema)))
+            self._commit(Change("load", folder=self._new_folder(), definition=self._definition(schema)))
+        self._update_catalog()
 
     def load(self, rows: DataFrame) -> None:
         """Replace all partitions and the columns, and forget earlier steps."""
         self._replace(rows, Change("load"))
 
+    def partitions(self) -> dict[str, str]:
+        """The folder of each partition, by its value as text."""
+        return _partitions(self._journal.changes())
+
     def replace_partitions(self, step: str | None, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` has, unless the step has a name and was applied before.
 
@@ -210,34 +247,45 @@ class PartitionedTable(StoredTable):
         return table_definition(schema, self._format, f"PARTITIONED BY ({quoted(self.partition_column)})")
 
     def _replace(self, rows: DataFrame, change: Change) -> None:
-        column, folder = self.partition_column, self._new_folder()
+        column, folder, before = self.partition_column, self._new_folder(), self.partitions()
         rows.write.format(self._format).partitionBy(column).save(str(self._home / folder))
         written = [name for name in (self._home / folder).child_names() if name.startswith(f"{column}=")]
         partitions = change.partitions | {partition_value(name): f"{folder}/{name}" for name in written}
-        self._commit(replace(change, partitions=partitions, definition=self._definition(rows.schema)))
+        self._commit(replace(change, folder=folder, partitions=partitions, definition=self._definition(rows.schema)))
+        for retired in self._retired_folders:
+            (self._home / retired).remove()
+        self._retired_folders = self._own_folders & {before.get(value) for value in partitions}
+        self._own_folders = self._own_folders - self._retired_folders | {f"{folder}/{name}" for name in written}
 
     def _show(self, changes: list[Change]) -> None:
-        if changes[-1].definition != self._shown_definition:
-            self._entry.declare(changes[-1].definition, str(self._home))
-            self._shown_partitions = dict.fromkeys(self._entry.partition_values(), "unknown")
-            self._shown_definition = changes[-1].definition
-        wanted = dict.fromkeys(self._shown_partitions)
-        for change in changes:
-            wanted.update(change.partitions)
-        for value, folder in wanted.items():
-            self._show_partition(value, folder)
-
-    def _show_partition(self, value: str, folder: str | None) -> None:
-        shown = self._shown_partitions.get(value)
-        if folder == shown:
+        """The catalog notes which change it shows, so a restart need not ask it about every partition."""
+        *earlier, newest = changes
+        if newest.folder == self._shown_folder:
             return
-        if folder is None:
+        shown = self._entry.shown_change(newest.definition)
+        if shown != newest.folder:
+            if earlier and shown == earlier[-1].folder:
+                declared = _partitions(earlier)
+            else:
+                self._entry.declare(newest.definition, str(self._home))
+                declared = dict.fromkeys(self._entry.partition_values(), "unknown")
+            self._redeclare(declared, _partitions(changes))
+            self._entry.note_shown_change(newest.folder)
+        self._shown_folder = newest.folder
+
+    def _redeclare(self, declared: dict[str, str], wanted: dict[str, str]) -> None:
+        changed = {value: str(self._home / folder) for value, folder in wanted.items() - declared.items()}
+        for value in declared.keys() - wanted.keys():
             self._entry.drop_partition(self.partition_column, value)
-        elif shown is None:
-            self._entry.add_partition(self.partition_column, value, str(self._home / folder))
-        else:
-            self._entry.move_partition(self.partition_column, value, str(self._home / folder))
-        self._shown_partitions[value] = folder
+        for value in declared.keys() & changed.keys():
+            self._entry.move_partition(self.partition_column, value, changed.pop(value))
+        if changed:
+            self._entry.add_partitions(self.partition_column, changed)
+
+
+def _partitions(changes: Iterable[Change]) -> dict[str, str]:
+    latest = {value: folder for change in changes for value, folder in change.partitions.items()}
+    return {value: folder for value, folder in latest.items() if folder}
 
 
 class AppendTable(PartitionedTable):
@@ -256,11 +304,5 @@ class AppendTable(PartitionedTable):
 
     def rows(self, step: str | None = None) -> DataFrame:
         """The rows as they were appended, by one step or by all."""
-        return self._rows_where(F.lit(True) if step is None else F.col(self.partition_column) == step)
-
-    def rows_except(self, step: str) -> DataFrame:
-        """The rows that all other steps appended."""
-        return self._rows_where(F.col(self.partition_column) != step)
-
-    def _rows_where(self, condition: Column) -> DataFrame:
-        return self.read().where(condition).drop(self.partition_column)
+        rows = self.read() if step is None else self.read().where(F.col(self.partition_column) == step)
+        return rows.drop(self.partition_column)

@@ -5,31 +5,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.schema import MEMBER_COLUMNS, MEMBER_SCHEMA
+from rollbook.sources.csv_files import parsing, with_header_numbers
 from rollbook.sources.csv_lines import parse_members
 from rollbook.sources.tables import AppendTable
 from rollbook.streaming.distinct import first_sightings
 from rollbook.streaming.runner import StreamRun
+from rollbook.workspace import staged
 
 
 def ingest_csv_lines(
-    lines: DataFrame, members: AppendTable, quarantine: AppendTable, run: StreamRun
+    lines: DataFrame, members: AppendTable, quarantine: AppendTable, run: StreamRun, *, by_header: bool = False
 ) -> StreamingQuery:
-    """Append the sound ones of a stream of CSV data lines to ``members`` and quarantine the others."""
-    parsed, is_sound = parse_members(lines), F.col("defect").isNull()
+    """Append the sound ones of the data lines in ``stream_lines`` to ``members`` and quarantine the others."""
+    is_sound = F.col("defect").isNull()
     member_columns = ["file_name", *MEMBER_COLUMNS]
     quarantine_columns = ["file_name", "raw_line", "defect"]
-    members.create(parsed.select(member_columns).schema)
-    quarantine.create(parsed.select(quarantine_columns).schema)
+    members.create(parse_members(lines).select(member_columns).schema)
+    quarantine.create(parse_members(lines).select(quarantine_columns).schema)
 
     def commit(batch: DataFrame, step: str) -> None:
-        batch.persist()
-        try:
-            members.append(step, batch.where(is_sound).select(member_columns))
-            quarantine.append(step, batch.where(~is_sound).select(quarantine_columns))
-        finally:
-            batch.unpersist()
-
-    return run.start(parsed.withColumn("raw_line", F.when(~is_sound, F.col("raw_line"))), commit)
+        with (
+            parsing(with_header_numbers(batch), by_header=by_header) as parsed,
+            staged(members.spark, parsed.withColumn("raw_line", F.when(~is_sound, F.col("raw_line")))) as rows,
+        ):
+            members.append(step, rows.where(is_sound).select(member_columns))
+            quarantine.append(step, rows.where(~is_sound).select(quarantine_columns))
+
+    return run.start(lines, commit)
 
 
 def archive_records(increments: DataFrame, archive: AppendTable, run: StreamRun) -> StreamingQuery:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.aggregates import total
 from rollbook.operators.frames import union_all
-from rollbook.plans.batch_loads import store_master
-from rollbook.schema import MEMBER_COLUMNS, MEMBER_TABLE
+from rollbook.schema import MEMBER_TABLE
 from rollbook.sources.catalog import new_database
-from rollbook.sources.csv_files import stream_data_lines
+from rollbook.sources.csv_files import stream_lines
 from rollbook.sources.datasets import read_export, read_increments, read_master, read_table
+from rollbook.sources.range_tables import RangeTable
 from rollbook.sources.replay import files_per_batch, replay_as_stream, replay_csv_files
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.streaming import ingest, report, signups, upserts
@@ -38,7 +38,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     members = AppendTable(spark, "ingested_members", database=database)
     quarantine = AppendTable(spark, "ingest_quarantine", database=database)
     folder = replay_csv_files(read_table(spark, data_dir, "export_lines"))
-    lines = stream_data_lines(spark, folder, files_per_batch(spark, folder, MICRO_BATCHES))
+    lines = stream_lines(spark, folder, files_per_batch(spark, folder, MICRO_BATCHES))
     ingest.ingest_csv_lines(lines, members, quarantine, _new_run(spark)).awaitTermination()
     return (
         union_all([members.rows(), quarantine.rows()])
@@ -61,21 +61,22 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_increment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master after the increments have arrived."""
     database = new_database(spark)
-    members = SnapshotTable(spark, MEMBER_TABLE, database=database)
+    members, sent = (RangeTable(spark, name, database=database) for name in (MEMBER_TABLE, "sent_values"))
     set_aside = AppendTable(spark, "rows_without_id", database=database)
-    store_master(members, read_master(spark, data_dir))
+    members.load(read_master(spark, data_dir))
     increments = _arriving_increments(spark, data_dir)
-    upserts.maintain_members(increments, members, set_aside, _new_run(spark)).awaitTermination()
-    return members.read().select(*MEMBER_COLUMNS)
+    upserts.maintain_members(increments, members, sent, set_aside, _new_run(spark)).awaitTermination()
+    return members.rows()
 
 
 def stream_posts_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and posts per big e-mail provider after the increments have arrived."""
     database = new_database(spark)
     accounts = SnapshotTable(spark, "provider_accounts", database=database)
+    sent = RangeTable(spark, "sent_values", database=database)
     totals = SnapshotTable(spark, "provider_posts", database=database)
     increments, master = _arriving_increments(spark, data_dir), read_master(spark, data_dir)
-    upserts.maintain_provider_posts(increments, master, accounts, totals, _new_run(spark)).awaitTermination()
+    upserts.maintain_provider_posts(increments, master, accounts, sent, totals, _new_run(spark)).awaitTermination()
     return upserts.current_provider_posts(totals)
 
 
@@ -83,34 +84,36 @@ def stream_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine results of the member report after the export has arrived file by file."""
     database = new_database(spark)
     tallies = SnapshotTable(spark, "report_tallies", database=database)
-    names = AppendTable(spark, "report_names", database=database)
+    referrers = RangeTable(spark, "report_referrers", database=database)
     results = SnapshotTable(spark, "report_results", database=database)
     members = replay_as_stream(read_export(spark, data_dir), MICRO_BATCHES)
-    report.maintain_report(members, tallies, names, results, _new_run(spark)).awaitTermination()
+    report.maintain_report(members, tallies, referrers, results, _new_run(spark)).awaitTermination()
     return results.read()
 
 
 def stream_daily_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """New members per signup day, and how many of them were reported more than a day late."""
-    days = SnapshotTable(spark, "daily_signups", database=new_database(spark))
+    database = new_database(spark)
+    known_ids, days = (SnapshotTable(spark, name, database=database) for name in ("known_ids", "daily_signups"))
     increments, master = _arriving_increments(spark, data_dir), read_master(spark, data_dir)
-    signups.maintain_daily_signups(increments, master, days, _new_run(spark)).awaitTermination()
+    signups.maintain_daily_signups(increments, master, known_ids, days, _new_run(spark)).awaitTermination()
     return days.read()
 
 
 def stream_network_signup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks and hours, sliding by ten minutes, with five or more new members."""
-    alerts = SnapshotTable(spark, "network_alerts", database=new_database(spark))
+    database = new_database(spark)
+    known_ids, alerts = (SnapshotTable(spark, name, database=database) for name in ("known_ids", "network_alerts"))
     increments, master = _arriving_increments(spark, data_dir), read_master(spark, data_dir)
-    signups.maintain_network_alerts(increments, master, alerts, _new_run(spark)).awaitTermination()
+    signups.maintain_network_alerts(increments, master, known_ids, alerts, _new_run(spark)).awaitTermination()
     return alerts.read()
 
 
 def stream_referral_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members in the increment stream whose referrer joined at most a week before them."""
     database = new_database(spark)
-    seen = AppendTable(spark, "seen_signups", database=database)
-    matches = AppendTable(spark, "referral_matches", database=database)
+    seen = RangeTable(spark, "seen_signups", "joined", database=database)
+    matches = RangeTable(spark, "referral_matches", database=database)
     increments = _arriving_increments(spark, data_dir)
     signups.match_referrals(increments, seen, matches, _new_run(spark)).awaitTermination()
     return matches.rows()

@@ -5,25 +5,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.plans.report import NAME_TOPIC, analyse_tallies, as_rows, tally
-from rollbook.sources.tables import AppendTable, SnapshotTable
+from rollbook.operators.frames import union_all
+from rollbook.operators.skew import join_summary
+from rollbook.plans.report import analyse_tallies, as_rows, tally
+from rollbook.schema import MEMBER_KEY
+from rollbook.sources.range_tables import RangeTable
+from rollbook.sources.tables import SnapshotTable
 from rollbook.streaming.runner import StreamRun, add_to_totals
+from rollbook.workspace import staged
 
 
 def maintain_report(
-    members: DataFrame, tallies: SnapshotTable, names: AppendTable, report: SnapshotTable, run: StreamRun
+    members: DataFrame, tallies: SnapshotTable, referrers: RangeTable, report: SnapshotTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep the nine results in ``report`` current under a stream of added member rows.
 
-    A micro-batch is added to the stored tallies, and the results are drawn from those, so no row is analysed
-    twice. Ids and names are only appended: any member may turn out to be a referrer later.
+    A micro-batch is added to the stored tallies, and the results are drawn from those, so no row is analysed twice.
+    Any member may turn out to be a referrer later, so ``referrers`` counts each id's names and recruits. Only the ids
+    of the micro-batch are looked up there, and only the referrals that it completes are added to the tallies.
     """
     report.create(StructType.fromDDL("section string, label string, amount bigint"))
+    referrers.create(_referrer_counts(members).schema)
 
     def commit(batch: DataFrame, step: str) -> None:
-        names.append(step, batch.select(*NAME_TOPIC))
-        add_to_totals(tallies, step, tally(batch), ["rows", "posts"])
-        known = tallies.read().unionByName(names.rows().withColumn("rows", F.lit(1)), allowMissingColumns=True)
-        report.apply(step, as_rows(analyse_tallies(known)))
+        with staged(referrers.spark, _referrer_counts(batch)) as new:
+            old = referrers.lookup(new)
+            completed = [_referred(new, recruits=old.unionByName(new)), _referred(old, recruits=new)]
+            # The tallies come first, since they need the referrers as they stood.
+            add_to_totals(tallies, step, union_all([*completed, tally(batch)]), ["rows", "posts", "referred"])
+            referrers.merge(step, new, lambda stored, added: _summed(stored.unionByName(added)))
+        referred = tallies.read().where(F.col("referred").isNotNull()).select("name", "referred")
+        report.apply(step, as_rows(analyse_tallies(tallies.read(), referred)))
 
     return run.start(members, commit)
+
+
+def _referrer_counts(members: DataFrame) -> DataFrame:
+    """The ``rows`` of each id and name, and under a null name also the id's ``recruits``."""
+    referrer, one = F.col("referred_by"), F.lit(1)
+    named = members.where(F.col(MEMBER_KEY).isNotNull()).select(MEMBER_KEY, "name", one.alias("rows"))
+    recruiting = members.where(referrer != 0).select(referrer.alias(MEMBER_KEY), one.alias("recruits"))
+    return _summed(union_all([named, recruiting]))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(MEMBER_KEY, "name").agg(*(F.sum(name).alias(name) for name in ("rows", "recruits")))
+
+
+def _referred(names: DataFrame, recruits: DataFrame) -> DataFrame:
+    """The pairs of a row in one set of counts and a recruit of its id in another, by ``name``."""
+    per_id = recruits.dropna(subset="recruits").groupBy(MEMBER_KEY).agg(F.sum("recruits").alias("recruits"))
+    pairs = join_summary(names.dropna(subset="rows").drop("recruits"), per_id, [MEMBER_KEY])
+    return pairs.select("name", (F.col("rows") * F.col("recruits")).alias("referred"))

@@ -1,6 +1,7 @@
 """Streams that watch the signups in member increments.
 
 A signup may be reported weeks after it happened and must still count, so none of these uses a watermark.
+The ids of ``master`` are stored once in the buckets of ``known_ids``, so that no micro-batch shuffles them.
 """
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,23 @@ from rollbook.analyses.networks import with_network
 from rollbook.analyses.signups import timed_signups
 from rollbook.functions.dates import SECONDS_PER_DAY, utc_date
 from rollbook.operators.skew import join_summary
+from rollbook.plans.batch_loads import store_master
 from rollbook.schema import MEMBER_KEY
-from rollbook.sources.tables import AppendTable, SnapshotTable
+from rollbook.sources.range_tables import RangeTable
+from rollbook.sources.tables import SnapshotTable
 from rollbook.streaming.distinct import first_sightings, thin_out
 from rollbook.streaming.runner import StreamRun, add_to_totals
+from rollbook.workspace import staged
+
+
+def _of_new_members(rows: DataFrame, known_ids: SnapshotTable) -> DataFrame:
+    return known_ids.aligned(rows).join(known_ids.read(), MEMBER_KEY, "left_anti")
 
 
 def maintain_daily_signups(
     increments: DataFrame,
     master: DataFrame,
+    known_ids: SnapshotTable,
     days: SnapshotTable,
     run: StreamRun,
     *,
@@ -32,6 +41,7 @@ def maintain_daily_signups(
     seconds. Its first sighting counts it as late, and its first punctual sighting takes that back, so the
     order of arrival doesn't matter.
     """
+    store_master(known_ids, master.select(MEMBER_KEY))
     days.create(StructType.fromDDL("signup_date date, signups bigint, late_signups bigint"))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     deadline = epoch + F.make_dt_interval(secs=F.col("joined") + late_after)
@@ -41,7 +51,7 @@ def maintain_daily_signups(
     def commit(batch: DataFrame, step: str) -> None:
         signups, punctual = (F.count_if(F.col("fact") == fact) for fact in ("signup", "punctual"))
         additions = (
-            batch.join(master, MEMBER_KEY, "left_anti")
+            _of_new_members(batch, known_ids)
             .groupBy(utc_date(F.col("joined")).alias("signup_date"))
             .agg(signups.alias("signups"), (signups - punctual).alias("late_signups"))
         )
@@ -53,6 +63,7 @@ def maintain_daily_signups(
 def maintain_network_alerts(
     increments: DataFrame,
     master: DataFrame,
+    known_ids: SnapshotTable,
     alerts: SnapshotTable,
     run: StreamRun,
     *,
@@ -64,12 +75,13 @@ def maintain_network_alerts(
 
     The counts live in the stream's state. Only alerts that arise or grow reach the table.
     """
+    store_master(known_ids, master.select(MEMBER_KEY))
     alerts.create(StructType.fromDDL("octet13 string, window_start bigint, signups bigint"))
     alert = ["octet13", "window_start"]
     signups = thin_out(with_network(timed_signups(increments)), [MEMBER_KEY, "octet13", "joined"], "row_id")
     window = F.window(F.timestamp_seconds("joined"), f"{window_seconds} seconds", f"{slide_seconds} seconds")
     raised = (
-        signups.join(master.select(MEMBER_KEY), MEMBER_KEY, "left_anti")
+        _of_new_members(signups, known_ids)
         .select(MEMBER_KEY, "octet13", F.unix_seconds(window["start"]).alias("window_start"))
         .dropDuplicates()
         .groupBy(*alert)
@@ -87,28 +99,35 @@ def maintain_network_alerts(
 
 def match_referrals(
     increments: DataFrame,
-    signups: AppendTable,
-    matches: AppendTable,
+    signups: RangeTable,
+    matches: RangeTable,
     run: StreamRun,
     *,
     max_gap: int = 7 * SECONDS_PER_DAY,
 ) -> StreamingQuery:
-    """Append a match for each member whose referrer joined at most ``max_gap`` seconds before them.
+    """Add a match for each member whose referrer joined at most ``max_gap`` seconds before them.
 
     Either row may come first, so distinct signups are kept in ``signups`` and each micro-batch's new ones
     are joined to them in both roles. A stream-stream join would keep all recruits of a star referrer in
-    one task's state; a batch join can split them.
+    one task's state; a batch join can split them. ``signups`` must have the key ``joined``: only the times
+    near a micro-batch's own are read.
     """
+    if signups.key != "joined":
+        raise ValueError(f"{signups.name} must be kept in ranges of joined.")
     new_signups = first_sightings(timed_signups(increments), [MEMBER_KEY, "joined", "referred_by"])
     signups.create(new_signups.schema)
     matches.create(StructType.fromDDL("member_id bigint, referrer_id bigint, gap_seconds bigint"))
 
     def commit(batch: DataFrame, step: str) -> None:
-        signups.append(step, batch)
-        new, earlier = signups.rows(step), signups.rows_except(step)
-        of_new_recruits = _quick_referrals(new, earlier.union(new), max_gap)
-        found = of_new_recruits.union(_quick_referrals(earlier, new, max_gap)).distinct()
-        matches.append(step, found.join(matches.rows(), found.columns, "left_anti"))
+        if step in signups.steps():
+            return
+        with staged(signups.spark, batch) as new:
+            periods = new.agg(F.collect_set(F.floor(F.col("joined") / max_gap))).first()[0]
+            earlier = signups.rows_near(((period - 1) * max_gap, (period + 2) * max_gap) for period in periods)
+            of_new_recruits = _quick_referrals(new, earlier.union(new), max_gap)
+            with staged(signups.spark, of_new_recruits.union(_quick_referrals(earlier, new, max_gap))) as found:
+                matches.merge(step, found, lambda stored, added: stored.unionByName(added).distinct())
+            signups.merge(step, new, lambda stored, added: stored.unionByName(added))
 
     return run.start_stateful(new_signups, commit, into=signups)
 

@@ -1,4 +1,10 @@
-"""Streams that apply member increments. Rows take effect in delivery order, whenever they arrive."""
+"""Streams that apply member increments. Rows take effect in delivery order, whenever they arrive.
+
+For that, a side table ``sent`` holds the net patch of each member who has come up in the stream, with the position of
+every value. A micro-batch rewrites only the id ranges of its own members.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,48 +12,71 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.analyses.changes import provider_movements, without_id
 from rollbook.functions.emails import BIG_PROVIDERS
-from rollbook.operators.unordered_upsert import apply_positioned, positioned_patches
+from rollbook.operators.unordered_upsert import merge_positioned, plain_patches, positioned_patches
+from rollbook.operators.upsert import apply_patches
 from rollbook.plans.batch_loads import store_master
 from rollbook.schema import DELIVERY_ORDER, MEMBER_KEY, MEMBER_VALUES
+from rollbook.sources.range_tables import RangeTable
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.streaming.runner import StreamRun, add_to_totals
+from rollbook.workspace import staged
+
+_merged = partial(merge_positioned, key=MEMBER_KEY)
 
 
 def maintain_members(
-    increments: DataFrame, members: SnapshotTable, set_aside: AppendTable, run: StreamRun
+    increments: DataFrame, members: RangeTable, sent: RangeTable, set_aside: AppendTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep a stored member table with unique ids up to date. Rows without an id go to ``set_aside``."""
+    patches_of = partial(positioned_patches, key=MEMBER_KEY, values=MEMBER_VALUES, order=DELIVERY_ORDER)
     set_aside.create(increments.schema)
+    sent.create(patches_of(increments).schema)
+
+    def patched(stored: DataFrame, patches: DataFrame) -> DataFrame:
+        return apply_patches(stored, plain_patches(sent.lookup(patches), MEMBER_KEY), MEMBER_KEY)
 
     def commit(batch: DataFrame, step: str) -> None:
         set_aside.append(step, without_id(batch))
-        patches = positioned_patches(batch, MEMBER_KEY, MEMBER_VALUES, DELIVERY_ORDER)
-        members.apply(step, apply_positioned(members.read(), members.aligned(patches), MEMBER_KEY))
+        with staged(members.spark, patches_of(batch)) as patches:
+            sent.merge(step, patches, _merged)
+            members.merge(step, patches, patched)
 
     return run.start(increments, commit)
 
 
 def maintain_provider_posts(
-    increments: DataFrame, master: DataFrame, accounts: SnapshotTable, totals: SnapshotTable, run: StreamRun
+    increments: DataFrame,
+    master: DataFrame,
+    accounts: SnapshotTable,
+    sent: RangeTable,
+    totals: SnapshotTable,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Keep members and posts per big e-mail provider current, starting from ``master``.
 
-    ``accounts`` holds each member's e-mail and posts, and for those in the last micro-batch also the previous
-    ones. Only these members are classified again: what they added before is taken back.
+    ``accounts`` gets the master's e-mails and posts once, in buckets, and is never rewritten or shuffled again. Only
+    a micro-batch's own members are classified anew: what they added before is taken back.
     """
     values = ("email", "posts")
     state = F.struct(*values)
+    patches_of = partial(positioned_patches, key=MEMBER_KEY, values=values, order=DELIVERY_ORDER)
 
     def book(changes: DataFrame, step: str) -> None:
         movements = provider_movements(changes).where(F.col("provider").isin(*BIG_PROVIDERS.values()))
         add_to_totals(totals, step, movements, ["member_count", "posts_count"])
 
     def commit(batch: DataFrame, step: str) -> None:
-        patches = accounts.aligned(positioned_patches(batch, MEMBER_KEY, values, DELIVERY_ORDER))
-        accounts.apply(step, apply_positioned(accounts.read(), patches, MEMBER_KEY, before="previous"))
-        book(accounts.read().where(F.col("previous").isNotNull()).withColumn("state", state), step)
+        with staged(accounts.spark, patches_of(batch)) as patches:
+            opening = accounts.read().join(accounts.aligned(patches.select(MEMBER_KEY)), MEMBER_KEY, "left_semi")
+            earlier = sent.lookup(patches)
+            before = apply_patches(opening, plain_patches(earlier, MEMBER_KEY), MEMBER_KEY)
+            latest = plain_patches(_merged(earlier, patches), MEMBER_KEY)
+            # The totals come first, since they need the patches as they stood.
+            book(apply_patches(before, latest, MEMBER_KEY, before="previous").withColumn("state", state), step)
+            sent.merge(step, patches, _merged)
 
     store_master(accounts, master.select(MEMBER_KEY, *values))
+    sent.create(patches_of(increments).schema)
     nothing = F.lit(None).cast(master.select(*values).schema)
     book(master.select(state.alias("state"), nothing.alias("previous")), "opening-balance")
     return run.start(increments, commit)

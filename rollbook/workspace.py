@@ -8,8 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -53,6 +54,20 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, so that a job that never ends leaves nothing behind.
+
+    The rows are read back in the given session, since that of a micro-batch may lack adaptive execution.
+    """
+    folder = new_folder(spark, "stage")
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        StoragePath(spark, folder).remove()
+
+
 def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows while they are written."""
     observation = Observation()

@@ -46,6 +46,18 @@ COUNTS = [None, -1, 0, 0, 1, 1, *range(2, 14), 2**31 - 1]
 DAMAGED_NUMBERS = ["n/a", "7.0", " 7", "7 ", "+7", "007", "1e3", ".5", "-", "9" * 20, str(2**31), "٧", '""', '"7"']
 STRAY_LINES = ["", "  ", "\t", ",", "," * 10, "# exported by hand", ", ".join(MEMBER_COLUMNS)]
 FILE_NAMES = ["a.csv", "B 100%+1.csv", "_c=é.csv", "007", "no_header.csv", "blank_header.csv"]
+# Files with lines that a CSV reader is apt to skip or split, and the file, id, name and damage of their rows.
+EDGE_FILES = {
+    "blank.csv": ["", "1,ann,,,,,,,,,0", "2,bob,,,,,,,,,0"],
+    "tab.csv": [",".join(MEMBER_COLUMNS), "\t", " "],
+    "returns.csv": [",".join(MEMBER_COLUMNS) + "\r", "3,c\rd,,,,,,,,,0\r", "\r"],
+}
+EDGE_MEMBERS = [
+    ("blank.csv", 1, "ann", False),
+    ("blank.csv", 2, "bob", False),
+    ("tab.csv", None, None, True),
+    ("returns.csv", 3, "c\rd", False),
+]
 
 
 def _member(rng: random.Random, member_id: int | None) -> dict:

@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import os
+import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 from unittest import mock
@@ -19,6 +21,7 @@ from rollbook.sources.datasets import TABLE_SCHEMAS
 from rollbook.sources.journal import Change, Journal
 
 SPACED_HEADER = ", ".join(MEMBER_COLUMNS)
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 class Stopped(Exception):
@@ -82,6 +85,12 @@ def write_parquet(path: Path, schema: StructType, rows: Iterable[Mapping]) -> No
     pq.write_table(_arrow_table(schema, rows), path)
 
 
+def backdate(path: Path, days: int) -> None:
+    """Give a file the date that it would have kept if it had been moved in."""
+    then = time.time() - days * 86_400
+    os.utime(path, (then, then))
+
+
 def write_data_set(folder: Path, tables: Mapping[str, list]) -> str:
     """A data set with the given tables; the others are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -97,13 +106,14 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB statement over a data set's tables."""
+def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, like a DataFrame's ``dtypes``, and the rows of a DuckDB statement over a data set's tables."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = (str(kind).lower().replace(" ", "") for kind in result.types)
+        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)], result.fetchall()
 
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
@@ -135,7 +145,7 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     columns, rows = run_sql(data_dir, statement)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_rows(result, rows)
 
 

@@ -55,6 +55,26 @@ def test_load_in_single_steps(spark, database, command, initial, increment, tmp_
     assert command("history").count("applied: files-") == 2
 
 
+def test_named_step_applies_once_and_validation_goes_by_header(spark, database, command, initial, increment, tmp_path):
+    command("initial-load", initial)
+    reordered = write_files(tmp_path / "reordered", {"a.csv": ["Posts, member_id", "100,1", "n/a,2"]})
+    command("validated-increment", reordered, "--by-header", "--step", "monday")
+    command("increment", increment, "--step", "monday")
+    assert_rows(spark.table(f"{database}.member_details").select("member_id", "posts"), [(1, 100), (2, 2)])
+
+
+def test_drift_widens_the_table(spark, database, command, initial, tmp_path):
+    command("initial-load", initial)
+    assert "[Motto]" in command("drifting-increment", write_files(tmp_path / "new", {"a": ["member_id,Motto", "1,hi"]}))
+    assert_rows(spark.table(f"{database}.member_details").select("posts", "motto"), [(1, "hi"), (2, None)])
+
+
+def test_erasure_reports_each_table(command, awkward_dir):
+    tables = (f"{awkward_dir}/{name}.parquet" for name in ("existing_members", "member_increments", "members"))
+    printed = command("erase", *tables)
+    assert re.findall(r"(\w+): [1-9]\d* rows removed", printed) == ["members", "history", "increments"]
+
+
 def test_batches_and_rollback(spark, database, command, awkward_dir):
     tables = f"{awkward_dir}/existing_members.parquet", f"{awkward_dir}/member_increments.parquet"
     assert re.findall(r"^\| *(-?\d+)", command("apply-batches", *tables), re.MULTILINE) == ["-2", "0", "1", "4", "7"]
@@ -83,7 +103,7 @@ def test_streams_of_members(spark, database, command, increment, awkward_dir, tm
 def test_streams_of_increments_into_avro(spark, database, command, awkward_dir, tmp_path, subject, table, statement):
     inputs = f"{awkward_dir}/existing_members.parquet", f"{awkward_dir}/member_incr*.parquet"
     command("stream-increments", *inputs, "--maintain", subject, "--checkpoint", str(tmp_path), "--format", "avro")
-    stored = spark.table(f"{database}.{table}").drop("positions", "load_step")
+    stored = spark.table(f"{database}.{table}").drop("key_range", "load_step")
     assert_matches_sql(stored, awkward_dir, getattr(streaming, statement))
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from rollbook.schema import LINE_SCHEMA, MEMBER_COLUMNS
 from rollbook.sources.csv_files import read_csv, read_members, read_members_by_header, read_numbered_lines
+from rollbook.sources.csv_lines import header_deviations
 from rollbook.sources.replay import replay_csv_files
+from tests.awkward_data import EDGE_FILES, EDGE_MEMBERS
 from tests.support import SPACED_HEADER, assert_rows, frame, write_files
 
 ANN = "1,ann,ann@gmail.example,1500000000,10.0.0.1,5,1,2,1990,7,0"
@@ -57,7 +59,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     rows, columns = read_members_by_header(spark, write_files(tmp_path, files))
     assert_rows(rows.select("member_id", "name", "posts"), [(1, "ann", 5), (2, "bob", 3), (None, None, 4)])
     missing = [name for name in MEMBER_COLUMNS if name not in ("member_id", "name", "posts")]
-    assert_rows(columns, [("whole.csv", [], []), ("odd.csv", missing, ["signature"])])
+    assert_rows(columns, [("whole.csv", [], []), ("odd.csv", missing, ["Signature"])])
 
 
 def test_files_of_one_name_in_different_sub_folders_stay_apart(spark, tmp_path):
@@ -86,5 +88,19 @@ def test_a_file_is_shared_by_many_tasks(spark, tmp_path, configure):
 def test_replayed_lines_are_read_back_unchanged(spark, lines_per_piece):
     names = ["a.csv", "B 100%+1.csv", "_c=é.csv", "2020/01.csv"]
     lines = [(name, number, f'{name},"{number}" ') for name in names for number in range(1, 12)]
+    lines += [("edges.csv", number, line) for number, line in enumerate(["", "\t", "a\rb", "c\r", " ", "d"], start=1)]
     folder = replay_csv_files(frame(spark, LINE_SCHEMA, reversed(lines)), lines_per_piece)
     assert_rows(read_numbered_lines(spark, folder), lines)
+
+
+def test_only_line_one_and_blank_lines_are_no_data(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionNum": 1, "spark.sql.files.openCostInBytes": 0})
+    rows = read_members(spark, write_files(tmp_path, EDGE_FILES))
+    assert_rows(rows.select("file_name", "member_id", "name", "malformed"), EDGE_MEMBERS)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+
+
+def test_blank_or_absent_header_lacks_every_column_and_unknown_names_keep_their_spelling(spark):
+    lines = [("blank", 1, " "), ("blank", 2, ANN), ("absent", 2, ANN), ("more", 1, f"{SPACED_HEADER}, SIGNATURE,")]
+    missing = [(file, name, "missing") for file in ("blank", "absent") for name in MEMBER_COLUMNS]
+    assert_rows(header_deviations(frame(spark, LINE_SCHEMA, lines)), [*missing, ("more", "SIGNATURE", "unknown")])

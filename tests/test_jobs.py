@@ -1,5 +1,8 @@
 """The batch jobs under stops, reruns and rollbacks. All members and damaged lines are made up for the tests."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tests.support import (
     SPACED_HEADER,
     assert_matches_sql,
     assert_rows,
+    backdate,
     failing,
     frame,
     member_line,
@@ -97,6 +101,24 @@ def test_increment_is_applied_once_despite_stops(reopened, initial, increment, t
     assert_rows(brief(table), [(1, "ann", 0), (2, "bob", 5), (2, "bob", 6), *added])
 
 
+def test_increment_is_known_by_its_contents(reopened, initial, increment, tmp_path):
+    table = reopened(SnapshotTable, "members")
+    csv_loads.run_load(table, initial, increment)
+    backdate(Path(increment, "1.csv"), days=1)
+    copy = shutil.copytree(increment, tmp_path / "copy", copy_function=shutil.copyfile)
+    assert [csv_loads.load_increment(table, str(folder)).count() for folder in (increment, copy)] == [7, 7]
+    write_files(copy, {"3.csv": [SPACED_HEADER, member_line(member_id=5, name="eva")]})
+    assert_rows(csv_loads.load_increment(table, str(copy)).where("member_id = 5").select("name"), [("eva",)])
+
+
+def test_loading_by_position_warns_of_a_header_in_another_order(reopened, initial, caplog):
+    csv_loads.load_initial(reopened(SnapshotTable, "members"), initial)
+    assert "header" not in caplog.text
+    write_files(Path(initial), {"swapped.csv": [SPACED_HEADER.replace("name, email", "email, name")]})
+    csv_loads.load_initial(reopened(SnapshotTable, "members"), initial)
+    assert "header of swapped.csv" in caplog.text
+
+
 def test_validated_load_accounts_for_every_line_despite_stops(spark, reopened, initial, increment):
     def load():
         side_tables = {name: reopened(AppendTable, name) for name in ("ledger", "quarantine")}

@@ -26,7 +26,7 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython
 
 class Outcome(NamedTuple):
     plan: str
-    columns: list[str]
+    columns: list[tuple[str, str]]
     rows: list[tuple]
 
 
@@ -41,7 +41,7 @@ def running_queries(request, spark, data_dir):
 
     def run(name: str) -> Outcome:
         result = QUERIES[name](spark, data_dir)
-        return Outcome(physical_plan(result), result.columns, rows_of(result))
+        return Outcome(physical_plan(result), result.dtypes, rows_of(result))
 
     selected = {item.callspec.params["name"] for item in request.session.items if "outcome" in item.fixturenames}
     pool = ThreadPoolExecutor(max_workers=4)

@@ -1,4 +1,4 @@
-"""Every stream reaches the stated result when files arrive out of order and it is stopped again and again."""
+"""Every stream reaches the stated result when files arrive late or out of order, and it is stopped often."""
 
 import random
 from functools import partial
@@ -6,20 +6,21 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.plans.batch_loads import store_master
 from rollbook.schema import MEMBER_COLUMNS
 from rollbook.sources.catalog import new_database
-from rollbook.sources.csv_files import stream_data_lines
+from rollbook.sources.csv_files import stream_lines
 from rollbook.sources.datasets import TABLE_SCHEMAS, read_master
 from rollbook.sources.folders import stream_folder
+from rollbook.sources.range_tables import RangeTable
 from rollbook.sources.tables import AppendTable, SnapshotTable
 from rollbook.streaming import ingest, report, signups, sql, upserts
 from rollbook.streaming.runner import StreamRun
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import EDGE_FILES, EDGE_MEMBERS, awkward_tables
 from tests.support import (
     SPACED_HEADER,
     assert_matches_sql,
     assert_rows,
+    backdate,
     member_line,
     run_with_stops,
     write_files,
@@ -33,11 +34,12 @@ class Application:
     def __init__(self, spark, folder, interval=None):
         database = new_database(spark)
 
-        def opened(kind, name):
-            return kind(spark, name, database=database, location=str(folder / name))
+        def opened(kind, name, **layout):
+            return kind(spark, name, **layout, database=database, location=str(folder / name))
 
         self.run = StreamRun(str(folder / "checkpoint"), interval)
         self.snapshot, self.appended = partial(opened, SnapshotTable), partial(opened, AppendTable)
+        self.ranged = partial(opened, RangeTable, keys_per_range=16)
 
 
 def archive(stream, master, app):
@@ -47,39 +49,40 @@ def archive(stream, master, app):
 
 
 def member_table(stream, master, app):
-    table, set_aside = app.snapshot("members"), app.appended("aside")
-    store_master(table, master, buckets=2)
-    upserts.maintain_members(stream, table, set_aside, app.run).awaitTermination()
-    return table.read().select(*MEMBER_COLUMNS).union(set_aside.rows().select(*MEMBER_COLUMNS))
+    table, set_aside = app.ranged("members"), app.appended("aside")
+    if not table.exists():
+        table.load(master)
+    upserts.maintain_members(stream, table, app.ranged("sent"), set_aside, app.run).awaitTermination()
+    return table.rows().union(set_aside.rows().select(*MEMBER_COLUMNS))
 
 
 def provider_posts(stream, master, app):
-    totals = app.snapshot("totals")
-    upserts.maintain_provider_posts(stream, master, app.snapshot("accounts"), totals, app.run).awaitTermination()
+    accounts, totals = app.snapshot("accounts"), app.snapshot("totals")
+    upserts.maintain_provider_posts(stream, master, accounts, app.ranged("sent"), totals, app.run).awaitTermination()
     return upserts.current_provider_posts(totals)
 
 
 def daily_signups(stream, master, app):
     days = app.snapshot("days")
-    signups.maintain_daily_signups(stream, master, days, app.run).awaitTermination()
+    signups.maintain_daily_signups(stream, master, app.snapshot("ids"), days, app.run).awaitTermination()
     return days.read()
 
 
 def network_alerts(stream, master, app):
     alerts = app.snapshot("alerts")
-    signups.maintain_network_alerts(stream, master, alerts, app.run).awaitTermination()
+    signups.maintain_network_alerts(stream, master, app.snapshot("ids"), alerts, app.run).awaitTermination()
     return alerts.read()
 
 
 def referral_matches(stream, master, app):
-    matches = app.appended("matches")
-    signups.match_referrals(stream, app.appended("seen"), matches, app.run).awaitTermination()
+    matches = app.ranged("matches")
+    signups.match_referrals(stream, app.ranged("seen", key="joined"), matches, app.run).awaitTermination()
     return matches.rows()
 
 
 def member_report(stream, master, app):
     results = app.snapshot("results")
-    report.maintain_report(stream, app.snapshot("tallies"), app.appended("names"), results, app.run).awaitTermination()
+    report.maintain_report(stream, app.snapshot("tallies"), app.ranged("names"), results, app.run).awaitTermination()
     return results.read()
 
 
@@ -111,33 +114,53 @@ def test_stops_and_disorder_change_nothing(spark, awkward_dir, tmp_path, configu
     write_parquet(arrivals / "1.parquet", schema, rows[1::3])
     run_with_stops(start)
     write_parquet(arrivals / "2.parquet", schema, rows[2::3])
+    backdate(arrivals / "2.parquet", days=31)
     result = start()
     assert not result.isEmpty()
     assert_matches_sql(result, awkward_dir, statement)
 
 
-def test_every_csv_line_lands_in_one_output_despite_stops(spark, tmp_path):
-    lines = [SPACED_HEADER, member_line(member_id=1), member_line(member_id=1), "", "made-up damage"]
-    folder = write_files(tmp_path / "arrivals", {"a.csv": lines, "b.csv": lines})
+def ingested(spark, folder, files_per_batch=None, by_header=False):
+    app, lines = Application(spark, folder), stream_lines(spark, str(folder / "arrivals"), files_per_batch)
+    tables = app.appended("members"), app.appended("quarantine")
+    ingest.ingest_csv_lines(lines, *tables, app.run, by_header=by_header).awaitTermination()
+    return tables
+
+
+def test_csv_files_with_old_dates_and_awkward_lines_count_once(spark, tmp_path):
+    write_files(tmp_path / "arrivals", {"new.csv": [SPACED_HEADER]})
+    ingested(spark, tmp_path)
+    write_files(tmp_path / "arrivals", EDGE_FILES)
+    for name in EDGE_FILES:
+        backdate(tmp_path / "arrivals" / name, days=31)
+    ingested(spark, tmp_path)
+    loaded, quarantine = ingested(spark, tmp_path)
+    assert_rows(loaded.rows().select("file_name", "member_id", "name"), [row[:3] for row in EDGE_MEMBERS if not row[3]])
+    assert_rows(quarantine.rows(), [("tab.csv", "\t", "field_count")])
 
-    def start():
-        app = Application(spark, tmp_path)
-        tables = app.appended("members"), app.appended("quarantine")
-        ingest.ingest_csv_lines(stream_data_lines(spark, folder, 1), *tables, app.run).awaitTermination()
-        return tables
 
-    loaded, quarantine = run_with_stops(start)
+def test_arriving_csv_files_are_read_by_their_headers(spark, tmp_path):
+    write_files(tmp_path / "arrivals", {"a.csv": ["posts,member_id", "5,1", "6"], "b.csv": ["Member_Id", "2"]})
+    loaded, quarantine = ingested(spark, tmp_path, by_header=True)
+    assert_rows(loaded.rows().select("member_id", "posts"), [(1, 5), (2, None)])
+    assert_rows(quarantine.rows(), [("a.csv", "6", "field_count")])
+
+
+def test_every_csv_line_lands_in_one_output_despite_stops(spark, tmp_path):
+    lines = [SPACED_HEADER, member_line(member_id=1), member_line(member_id=1), "", "made-up damage"]
+    write_files(tmp_path / "arrivals", {"a.csv": lines, "b.csv": lines})
+    loaded, quarantine = run_with_stops(lambda: ingested(spark, tmp_path, files_per_batch=1))
     assert_rows(loaded.rows().select("file_name", "member_id"), [("a.csv", 1), ("b.csv", 1)] * 2)
     assert_rows(quarantine.rows(), [(name, "made-up damage", "field_count") for name in ("a.csv", "b.csv")])
 
 
 def test_running_stream_shows_each_delivery_to_readers_of_the_catalog(spark, awkward_dir, tmp_path):
     app, schema = Application(spark, tmp_path, "100 milliseconds"), TABLE_SCHEMAS["member_increments"]
-    table = app.snapshot("members")
-    store_master(table, read_master(spark, awkward_dir))
+    table = app.ranged("members")
+    table.load(read_master(spark, awkward_dir))
     (tmp_path / "arrivals").mkdir()
     stream = stream_folder(spark, str(tmp_path / "arrivals"), schema)
-    query = upserts.maintain_members(stream, table, app.appended("aside"), app.run)
+    query = upserts.maintain_members(stream, table, app.ranged("sent"), app.appended("aside"), app.run)
     try:
         for number in (100, 200):
             draft = tmp_path / "draft.parquet"

@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException
 
+from rollbook.sources import tables
 from rollbook.sources.catalog import CatalogEntry, new_database, use_database
 from rollbook.sources.folders import read_folder, write_folder
+from rollbook.sources.range_tables import RangeTable
 from rollbook.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from tests.support import Stopped, assert_rows, failing, frame, stop
 
@@ -202,3 +204,56 @@ def test_appended_steps_are_whole_and_never_doubled(rows, open_table):
     table.append("two", rows((2, "b")))
     assert_rows(table.rows(), [(1, "a"), (2, "b")])
     assert_rows(table.rows("two"), [(2, "b")])
+
+
+def test_restart_declares_only_the_partitions_that_the_catalog_lacks(spark, rows, database, monkeypatch):
+    table = AppendTable(spark, "things", database=database)
+    for number in range(3):
+        table.append(f"step{number}", rows((number, "a")))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CatalogEntry, "add_partitions", stop)
+        table.append("step3", rows((3, "a")))
+
+    alter, statements = CatalogEntry._alter, []
+    monkeypatch.setattr(CatalogEntry, "partition_values", stop)
+    monkeypatch.setattr(CatalogEntry, "_alter", lambda entry, change: statements.append(change) or alter(entry, change))
+    assert AppendTable(spark, "things", database=database).rows().count() == 4
+    assert " ".join(statements).count("PARTITION (") == 1
+    statements.clear()
+    assert AppendTable(spark, "things", database=database).rows().count() == 4
+    assert statements == []
+
+
+def test_grown_table_gets_more_buckets(spark, rows, open_table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BUCKET_BYTES", 10_000)
+    table, many = open_table(), spark.range(2_000).selectExpr("id", "md5(string(id)) AS label")
+    table.load(rows((1, "a")), bucket_by=(2, "id"))
+    table.apply("grow", table.aligned(many))
+    assert table.buckets() == 2
+    table.apply("next", table.read())
+    assert open_table().buckets() == len(table.read().inputFiles()) > 4
+    assert table.read().join(table.aligned(many).hint("merge"), "id").count() == 2_000
+
+
+def test_ranges_split_as_the_table_grows_and_only_touched_ones_are_rewritten(rows, open_table, tmp_path):
+    table = open_table(RangeTable, "id", 10)
+    table.load(rows((-(2**63), "old"), (50, "old"), (2**63 - 1, "old")))
+    table.merge("grow", rows(*((key, "grown") for key in range(100))), lambda _, new: new)
+    grown = table.partitions()
+    for step in ("one", "two", "two", "three"):
+        table.merge(step, rows((7, step)), lambda old, new: old.union(new))
+    assert len(grown) > 5 and len(grown.items() - table.partitions().items()) == 1
+    assert len(list(tmp_path.glob("data-*/key_range=*"))) == len(grown) + 1
+
+    table = open_table(RangeTable, "id", 10)
+    assert table.rows().count() == 105
+    assert_rows(table.lookup(rows((7, ""), (500, ""))), [(7, label) for label in ("grown", "one", "two", "three")])
+    near = {row.id for row in table.rows_near([(40, 60)]).collect()}
+    assert set(range(40, 61)) <= near and len(near) < 70
+
+
+def test_partitioned_table_is_not_mistaken_for_a_snapshot(rows, open_table):
+    open_table(RangeTable, "id").load(rows((1, "a")))
+    with pytest.raises(ValueError, match="another kind of job"):
+        open_table().read()
+    assert open_table().unused_folders() == []

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.errors import NumberFormatException
 
-from rollbook.operators.unordered_upsert import POSITIONS, apply_positioned, positioned_patches
+from rollbook.operators.unordered_upsert import merge_positioned, plain_patches, positioned_patches
 from rollbook.operators.upsert import apply_patches, latest_rows, latest_values, upsert
 from rollbook.workspace import materialize
 from tests.support import assert_rows, frame
@@ -91,8 +91,11 @@ def test_positioned_patches_may_come_in_any_order_and_twice(spark):
     for key, *sent, _, _ in sorted(rows, key=lambda row: row[-2:]):
         expected[key] = [old if new is None else new for old, new in zip(expected.get(key, sent), sent)]
 
-    table = frame(spark, SCHEMA, master)
+    def patches_of(piece):
+        return positioned_patches(frame(spark, ORDERED_SCHEMA, piece), "id", ["label", "amount"], ["batch", "row"])
+
+    table, sent = frame(spark, SCHEMA, master), patches_of([])
     for piece in (rows[40:], rows[:20], rows[10:50]):
-        patches = positioned_patches(frame(spark, ORDERED_SCHEMA, piece), "id", ["label", "amount"], ["batch", "row"])
-        table = materialize(apply_positioned(table, patches, "id"))
-    assert_rows(table.drop(POSITIONS), [(key, *values) for key, values in expected.items()])
+        sent = materialize(merge_positioned(sent, patches_of(piece), "id"))
+        table = materialize(apply_patches(table, plain_patches(sent, "id"), "id"))
+    assert_rows(table, [(key, *values) for key, values in expected.items()])
