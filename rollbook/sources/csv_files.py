@@ -138,13 +138,10 @@ def _read_text(spark: SparkSession, folder: str, reader: _Reader = lambda sessio
     """Every line with its file and input split, read so that a task's first row is the first of a split.
 
     Spark tells no line's place in its file, and packs several small files into one task unless opening a file is
-    said to cost as much as a whole split. That setting is made in a session of its own, so that other scans keep
+    said to cost as much as a whole split. That setting is made in a copy of the session, so that other scans keep
     theirs, and a view hands the scan over.
     """
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        if own.conf.isModifiable(key) or not key.startswith("spark."):
-            own.conf.set(key, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     own.conf.set("spark.sql.files.openCostInBytes", own.conf.get("spark.sql.files.maxPartitionBytes"))
     own.conf.unset("spark.sql.files.maxPartitionNum")
     text = reader(own).text(folder, lineSep="\n", recursiveFileLookup=True).select(

@@ -127,7 +127,8 @@ def ingested(spark, folder, files_per_batch=None, by_header=False):
     return tables
 
 
-def test_csv_files_with_old_dates_and_awkward_lines_count_once(spark, tmp_path):
+def test_csv_files_with_old_dates_and_awkward_lines_count_once(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionNum": 1})
     write_files(tmp_path / "arrivals", {"new.csv": [SPACED_HEADER]})
     ingested(spark, tmp_path)
     write_files(tmp_path / "arrivals", EDGE_FILES)
