@@ -7,14 +7,13 @@ library then has to encode each distinct word only once per worker, which is man
 import functools
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from rollbook.llm.text_blocks import Ragged, in_blocks, offsets_of, ranges, utf8_bytes
 from rollbook.llm.workers import ship_library
@@ -23,7 +22,9 @@ ID_TYPE = np.dtype("<u4")
 
 _BLOCK_BYTES = 6 << 20
 _MAX_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_TEXT = 64
+# A token of its own that follows each word. Texts are cut inside it, so no word holds it.
+_SEPARATOR = "~ "
 # Has every kind of cut, beside what tokenizers treat specially.
 _PROBE = "The cat's mat, isn't it?\nIn the U.S.A.: e.g. 1,234.5 km;  (so) on!\n\n\tÉté à l'eau. 한국어 글 \nof the end.\n"
 
@@ -59,20 +60,22 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str, max_bytes: int = _MAX_REMEMBERED_BYTES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        self._word_tokenizer = _tokenizer(definition)
+        self._word_tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.binary())
         self._ids = Ragged(np.zeros(0, ID_TYPE), np.zeros(1, np.int64))
-        self.cuts_words = True
-        probe = pa.array([_PROBE])
-        self.cuts_words = np.array_equal(self.encode(probe).values, self._by_library(probe).values)
+        probe, whole = pa.array([_PROBE]), functools.partial(_encode_texts, _tokenizer(definition))
+        self.cuts_words = np.array_equal(self._word_by_word(probe).values, whole(probe).values)
+        self._whole = None if self.cuts_words else whole
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
+        return self._word_by_word(texts) if self.cuts_words else self._whole(texts)
+
+    def _word_by_word(self, texts: pa.Array) -> Ragged:
         data, text_offsets = utf8_bytes(texts)
-        cuts = _word_ends(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
+        cuts = _word_ends(data)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = Ragged(data, word_offsets).to_binary().dictionary_encode()
@@ -93,7 +96,7 @@ class WordEncoder:
         entries[new] = len(self._words) + np.arange(len(new))
 
         new_words = distinct.take(new)
-        ids, offsets = self._by_library(new_words)
+        ids, offsets = self._encode_words(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = Ragged(
             np.concatenate([self._ids.values, ids]),
@@ -101,15 +104,13 @@ class WordEncoder:
         )
         return entries
 
-    def _by_library(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [np.zeros(0, ID_TYPE)], []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            part = texts.slice(first, _WORDS_PER_CALL).cast(pa.binary()).to_numpy(zero_copy_only=False)
-            decoded = [text.decode(errors="replace") for text in part]
-            rows = [row.ids for row in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(rows), ID_TYPE))
-            lengths.extend(map(len, rows))
-        return Ragged(np.concatenate(ids), offsets_of(np.array(lengths, np.int64)))
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The library spends more on each text than on a word, so it gets many words as one text."""
+        groups = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)).astype(np.int32)
+        closed = pc.binary_join_element_wise(words, b"", _SEPARATOR.encode())
+        ids = _encode_texts(self._word_tokenizer, pc.binary_join(pa.ListArray.from_arrays(groups, closed), b"")).values
+        separators = np.flatnonzero(ids == self._word_tokenizer.token_to_id(_SEPARATOR))
+        return Ragged(np.delete(ids, separators), np.append(0, separators - np.arange(len(words))))
 
     def _forget_surplus(self) -> None:
         """Frequent words are met early, so the newest are the ones to go."""
@@ -126,6 +127,21 @@ def _word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    rows = [np.zeros(0, ID_TYPE)]
+    for text in texts.cast(pa.binary()).to_pylist():
+        (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        rows.append(np.array(encoding.ids, ID_TYPE))
+    return Ragged(np.concatenate(rows), np.cumsum([len(row) for row in rows]))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks each space or line feed after a visible character, and each full stop or comma after an ASCII letter.
 

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from rollbook.llm.tokenization import WordEncoder, tokenizer_file
 
 BITS = [
-    *" \n\t\r\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000.,'!_1aZéİΣß\u0301한漢😀",
-    "  ", "'s", "'ll", "the", "...", "<|endoftext|>",
+    *" \n\t\r\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000.,'!~_1aZéİΣß\u0301한漢😀",
+    "  ", "~ ", "'s", "'ll", "the", "...", "<|endoftext|>",
 ]
 
 
