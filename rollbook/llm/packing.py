@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -101,6 +101,18 @@ def pack_sequences(
     return sequences.select("sequence_id", length, ids.alias("ids"), "pieces")
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of :func:`pack_sequences`, with its own ``ids``, the ``sequence_id`` and ``padded_length``."""
+
+    def with_ids(piece: Column) -> Column:
+        first, size = ((count * ID_TYPE.itemsize).cast("int") for count in (piece.offset, piece.length))
+        return piece.withField("ids", F.substring("ids", first + 1, size))
+
+    padded_length = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("padded_length")
+    listed = sequences.select("sequence_id", padded_length, F.transform("pieces", with_ids).alias("pieces"))
+    return listed.select("sequence_id", "padded_length", F.inline_outer("pieces"))
+
+
 def best_fit(pieces: Iterable[Piece], capacity: int, open_windows: int) -> Iterator[OpenWindow]:
     """The windows in the order in which they are closed, and then those left over."""
     room = attrgetter("room")

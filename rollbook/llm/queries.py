@@ -5,17 +5,18 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.bottom_k import BottomK
 from rollbook.llm.byte_cnn import ByteCnn
 from rollbook.llm.decontamination import find_leaks
 from rollbook.llm.documents import in_fold, read_corpus_table
 from rollbook.llm.kneser_ney import score_documents, train_model
-from rollbook.llm.packing import pack_sequences
+from rollbook.llm.packing import list_pieces, pack_sequences
 from rollbook.llm.pseudonyms import pseudonymize
 from rollbook.llm.quality import THRESHOLD, score_quality, train_classifier
 from rollbook.llm.secret_scan import STRONG_KINDS, find_secrets
 from rollbook.llm.simhash import near_duplicate_groups
 from rollbook.llm.token_store import read_documents, write_token_store
-from rollbook.llm.tokenization import ID_TYPE, tokenizer_file
+from rollbook.llm.tokenization import tokenizer_file
 from rollbook.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rollbook.workspace import new_folder
 
@@ -100,24 +101,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pieces_of_sequences(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, and list the pieces with a checksum of their packed ids."""
-
-    def described(piece: Column) -> Column:
-        first, size = ((value * ID_TYPE.itemsize).cast("int") for value in (piece.offset, piece.length))
-        return piece.withField("ids_crc32", F.crc32(F.substring("ids", first + 1, size)))
-
-    sequences = pack_sequences(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048)
-    padded_length = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("padded_length")
-    listed = sequences.select("sequence_id", padded_length, F.transform("pieces", described).alias("pieces"))
-    return listed.select("sequence_id", "padded_length", F.inline_outer("pieces")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length"
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens, and list the pieces with their packed ids and a checksum."""
+    pieces = list_pieces(pack_sequences(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "padded_length", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pieces_of_sequences(read_corpus_table(spark, data_dir, "documents"))
+    return training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +121,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bottom-k sketch of every text, and its estimated number of distinct shingles."""
+    return BottomK().fingerprints(read_corpus_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
 
