@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.decontamination import decontaminate
 from rollbook.llm.documents import read_corpus_table, unused_name
 from rollbook.llm.quality import keep_good_documents
-from rollbook.llm.queries import pieces_of_sequences, quality_network
+from rollbook.llm.queries import quality_network, training_pieces
 from rollbook.llm.secret_scan import redact_secrets
 from rollbook.llm.simhash import drop_near_duplicates
 from rollbook.workspace import materialize
@@ -41,8 +41,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's token ids into sequences of 2,048, and return one row per piece."""
-    return pieces_of_sequences(docs)
+    """Pack every row's token ids into sequences of 2,048, and return one row per piece, with its ids and place."""
+    return training_pieces(docs)
 
 
 STAGES = [
