@@ -4,6 +4,9 @@ Both sides become templates: their words in lower case, with a typed placeholder
 Windows of the templates are hashed and joined. The windows that match at one offset form an alignment, which counts
 only if its slots are filled consistently: where the item repeats a value, the document repeats one too, and
 different people stay different.
+
+Names are told by their case, which a copy may change or run together with that of its neighbours. So both sides are
+also read literally, as words without case or slots, and these windows go through the same join.
 """
 
 from dataclasses import dataclass
@@ -34,6 +37,10 @@ UNITS = """
 _TOKEN = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++|[\p{L}\p{M}]++|\d++(?:[.,/]\d++)*+|[$€£¥%°]"
 # A template holds one of these for a slot, and a hash that is not negative for any other word.
 _NUMBER, _NAME, _UNIT = -1, -2, -3
+# Every word of a literal reading has this code. None counts as plain, so a window's values have to match.
+_VALUE = -4
+# A text is read as a template, literally, or as the template of its lower case, which has no names.
+_TEMPLATE, _LITERAL, _NAMELESS = range(3)
 _MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -57,9 +64,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """One row per input row: ``doc_id`` and its ``leaks``, the best covered first and then by id.
 
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, the ``coverage`` of the item's tokens,
-    and tells whether it is ``reparameterised``. Punctuation and spacing don't matter, nor does a change to all upper
-    or all lower case. Null and empty texts match nothing on either side. Repeated items count once, and null ids
-    are carried along like any other.
+    and tells whether it is ``reparameterised``. Punctuation and spacing don't matter, and case only where it marks a
+    name that was replaced. Null and empty texts match nothing on either side. Repeated items count once, and null
+    ids are carried along like any other.
     """
     leaks = _leaks_by_document(documents, benchmark, matching)
     rows = documents.select(document_key().alias("document")).join(leaks, "document", "left")
@@ -76,7 +83,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
 def _leaks_by_document(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     index, widths = _benchmark_index(benchmark, matching)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    windows = _windows(_templates(texts).withColumn("width", F.explode(F.lit(widths))), matching)
+    readings = _readings(texts, [_TEMPLATE, _LITERAL])
+    windows = _windows(readings.withColumn("width", F.explode(F.lit(widths))), matching)
     alignments = _alignments(windows.drop("codes", "size").join(index, "key"))
 
     consistent = alignments.where(_consistency(F.col("tokens")) >= matching.min_consistency)
@@ -98,8 +106,8 @@ def _leaks_by_document(documents: DataFrame, benchmark: DataFrame, matching: Mat
     return materialize(best_readings.groupBy("document").agg(leaks.alias("leaks")))
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` in lower case and their ``codes``. A word in mixed case is a name."""
+def _readings(texts: DataFrame, readings: list[int]) -> DataFrame:
+    """Each text once per ``reading``, as ``words`` in lower case and ``codes``. A word in mixed case is a name."""
 
     def code(token: Column, word: Column) -> Column:
         return (
@@ -109,39 +117,43 @@ def _templates(texts: DataFrame) -> DataFrame:
             .otherwise(F.shiftrightunsigned(F.xxhash64(word), 1))
         )
 
+    cased, literal = F.col("reading") == _TEMPLATE, F.col("reading") == _LITERAL
     # Upper case turns ß into SS, and lower case does not bring it back.
-    tokens = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
+    text = F.replace(F.when(cased, F.col("text")).otherwise(F.lower("text")), F.lit("ß"), F.lit("ss"))
+    words = F.when(cased, F.transform("tokens", lambda token: F.lower(token))).otherwise(F.col("tokens"))
+    values = F.array_repeat(F.lit(_VALUE).cast("long"), F.size("tokens"))
     return (
-        texts.withColumn("tokens", tokens)
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("codes", F.zip_with("tokens", "words", code))
+        texts.withColumn("reading", F.explode(F.lit(readings)))
+        .withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+        .withColumn("words", words)
+        .withColumn("codes", F.when(literal, values).otherwise(F.zip_with("tokens", "words", code)))
         .drop("text", "tokens")
     )
 
 
-def _windows(templates: DataFrame, matching: Matching) -> DataFrame:
+def _windows(readings: DataFrame, matching: Matching) -> DataFrame:
     """A row for every ``width`` tokens in a row: their ``key``, ``position``, ``words`` and ``codes``."""
     position, width, size = F.col("position"), F.col("width"), F.size("codes")
     codes = [F.when(width > step, F.get("codes", position + step)) for step in range(matching.window)]
     plain_words = sum(F.when(code >= 0, 1).otherwise(0) for code in codes)
     contents = {name: F.slice(name, position + 1, width) for name in ("words", "codes")}
     key = F.when(plain_words >= matching.min_words, F.xxhash64(*codes)).otherwise(F.xxhash64(contents["words"]))
-    starts = templates.withColumn("position", F.explode(F.when(size >= width, F.sequence(F.lit(0), size - width))))
+    starts = readings.withColumn("position", F.explode(F.when(size >= width, F.sequence(F.lit(0), size - width))))
     return starts.withColumns({"key": key, "size": size, **contents})
 
 
 def _benchmark_index(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
     """The items' windows, and the widths that occur.
 
-    Each item is also read in lower case, in which it has no names, to match copies that have lost their case. A
+    Each item is also read without names, to match copies that have other numbers and have lost their case. A
     small index is broadcast, so that only matching windows of the documents are ever shuffled.
     """
-    readings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
-    templates = _templates(readings.withColumn("reading", F.xxhash64("text")))
+    items = benchmark.select("item_id", "text", F.xxhash64("text").alias("digest")).distinct()
+    readings = _readings(items, [_TEMPLATE, _LITERAL, _NAMELESS])
     width = F.greatest(F.least(F.size("codes"), F.lit(matching.window)), F.lit(matching.min_words))
-    windows = _windows(templates.withColumn("width", width), matching).select(
+    windows = _windows(readings.withColumn("width", width), matching).select(
         "key",
-        F.struct("item_id", "reading", "size").alias("item"),
+        F.struct("item_id", "digest", "reading", "size").alias("item"),
         F.col("position").alias("item_position"),
         F.col("words").alias("item_words"),
         "codes",
@@ -153,7 +165,7 @@ def _benchmark_index(benchmark: DataFrame, matching: Matching) -> tuple[DataFram
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The paired ``tokens`` of each document, item and offset. There are no more of them than the item has."""
+    """The paired ``tokens`` of each document's reading, item and offset. They are no more than the item has."""
 
     def paired(code: Column, step: Column) -> Column:
         return F.struct(
@@ -164,8 +176,9 @@ def _alignments(matches: DataFrame) -> DataFrame:
         )
 
     offset = (F.col("position") - F.col("item_position")).alias("offset")
-    tokens = matches.select("document", "item", offset, F.explode(F.transform("codes", paired)).alias("token"))
-    return tokens.groupBy("document", "item", "offset").agg(F.collect_set("token").alias("tokens"))
+    pair = ("document", "reading", "item")
+    tokens = matches.select(*pair, offset, F.explode(F.transform("codes", paired)).alias("token"))
+    return tokens.groupBy(*pair, "offset").agg(F.collect_set("token").alias("tokens"))
 
 
 def _consistency(tokens: Column) -> Column:

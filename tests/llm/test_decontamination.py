@@ -50,6 +50,23 @@ def test_leaks_are_found_by_template_and_consistent_slots(spark, configure, monk
     assert [leaks[case][0].coverage for case in ("exact", "other values", "a part")] == [1, 1, 13 / 50]
 
 
+def test_a_copy_is_found_whatever_its_case_and_neighbours(spark):
+    story = "Tom buys a lamp at the fair and later Tom sells it to a friend of Tom"
+    items = [(1, story), (2, "did ann meet bob in rome or in oslo"), (3, "Who Wrote The Old Mill Song")]
+    copies = [
+        (1, story.title()),
+        (1, story.swapcase()),
+        (1, "Tom Buys a Lamp at the Fair and Later Tom Sells It to a Friend of Tom"),
+        (1, f"Next Question {story} Answer Below"),
+        (2, "Did Ann meet Bob in Rome or in Oslo?"),
+        (3, "Nobody knows who wrote the Old Mill song."),
+    ]
+    others = [(4, "Tom Buys A Lamp"), (4, "Who Sang The New River Ballad")]
+    result = find_leaks(documents(spark, copies + others), benchmark(spark, items)).collect()
+    expected = [(item, [(item, 1.0, False)]) for item, _ in copies] + [(4, []), (4, [])]
+    assert sorted((row.doc_id, list(map(tuple, row.leaks))) for row in result) == expected
+
+
 def test_only_leaking_rows_are_dropped(spark):
     leaking = [(9, ITEM), (9, ITEM), (None, PASSAGE), (30, f"{prose(30, 40_000)} {PASSAGE}")]
     result = decontaminate(documents(spark, odd_rows() + leaking), benchmark(spark, ITEMS))
