@@ -10,6 +10,7 @@ bucket, the sorted 32-bit remainders and the entries' row numbers, all little-en
 
 import hashlib
 import os
+import resource
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -32,6 +33,8 @@ _BLOCKS = "shard int, hashes binary, weights binary"
 _SUMMARIES = "shard int, file string, entries bigint, totals array<bigint>, rare array<bigint>"
 _MAX_BUCKET_LOAD = 16
 _RARE_UP_TO = 4
+# What Linux allows a process by default.
+_MAX_MEMORY_MAPS = 65_530
 
 
 class HashArrays(NamedTuple):
@@ -89,12 +92,17 @@ def sum_by_hash(
 
 
 class MappedArrays:
-    """A task's view of a table. Files are mapped on first use, and all workers of a machine share their pages."""
+    """A task's view of a table. Files are mapped on first use, and all workers of a machine share their pages.
 
-    def __init__(self, table: HashArrays):
+    A map keeps its file open. So the task's ``tables`` together keep at most half as many maps as the process may
+    have, and further shards are mapped anew for each lookup.
+    """
+
+    def __init__(self, table: HashArrays, tables: int = 1):
         self._table = table
         self._shard_bits = len(table.files).bit_length() - 1
         self._shards: dict[int, _Shard] = {}
+        self._max_kept = _allowed_maps() // (2 * tables)
 
     def lookup(self, hashes: np.ndarray, columns: int | None = None) -> np.ndarray:
         """The counts of each hash in all columns or the first few, one array per column; 0 for an unknown hash."""
@@ -104,12 +112,21 @@ class MappedArrays:
         counts = np.zeros((len(hashes), columns))
         for shard, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(shards)))):
             if start < stop and files[shard]:
-                if shard not in self._shards:
-                    self._shards[shard] = _Shard(_on_this_machine(files[shard]))
                 rows = order[start:stop]
-                counts[rows] = self._shards[shard].lookup(hashes[rows] << self._shard_bits)[:, :columns]
+                counts[rows] = self._mapped(shard).lookup(hashes[rows] << self._shard_bits)[:, :columns]
         return np.ascontiguousarray(counts.T)
 
+    def _mapped(self, number: int) -> "_Shard":
+        shard = self._shards.get(number) or _Shard(_on_this_machine(self._table.files[number]))
+        if len(self._shards) < self._max_kept:
+            self._shards[number] = shard
+        return shard
+
+
+def _allowed_maps() -> int:
+    open_files, _ = resource.getrlimit(resource.RLIMIT_NOFILE)
+    return _MAX_MEMORY_MAPS if open_files == resource.RLIM_INFINITY else min(open_files, _MAX_MEMORY_MAPS)
+
 
 class _Shard:
     def __init__(self, path: str):

@@ -135,7 +135,7 @@ class _Grams(NamedTuple):
 
 def _weigh(batches: Iterable[pa.RecordBatch], size: int, longer: Sequence[HashArrays]) -> Iterator[Weighted]:
     """What each place adds to the columns of the table of n-grams of this size."""
-    tables = [MappedArrays(table) for table in longer]
+    tables = [MappedArrays(table, len(longer)) for table in longer]
     for block in in_blocks(batches, _BLOCK_BYTES):
         grams = _Grams.of(block["text"], size + len(tables))
         # Summed over an n-gram's places, ``weight`` gives its count; divided by that count, it gives 1.
@@ -150,7 +150,7 @@ def _weigh(batches: Iterable[pa.RecordBatch], size: int, longer: Sequence[HashAr
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, smoothing: float) -> Iterator[pa.RecordBatch]:
-    tables = [MappedArrays(table) for table in model.tables]
+    tables = [MappedArrays(table, len(model.tables)) for table in model.tables]
     taken_off = [np.array([0, *discounts(table.rare)]) for table in model.tables]
     once, twice, *_ = model.tables[0].rare
     empty_context = np.array([[model.tables[0].totals[0]], [once], [twice], [model.vocabulary - once - twice]])

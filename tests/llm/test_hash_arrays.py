@@ -1,3 +1,4 @@
+import resource
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,21 @@ def test_known_hashes_have_their_sums_and_others_none(table):
     assert table.rare == [frequencies[times] for times in (1, 2, 3, 4)]
 
 
+def test_a_table_may_have_more_shards_than_a_process_may_open_files(table):
+    """All 1,024 shards are the table's first file, so each answers like that one."""
+    hashes = avalanche(np.arange(2_000, dtype=np.uint64))
+    hashes = hashes[hashes >> 62 == 0]
+    expected = np.tile(MappedArrays(table).lookup(hashes), 1_024)
+    in_every_shard = (np.arange(1_024, dtype=np.uint64)[:, None] << 54 | hashes >> 8).ravel()
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (1_000, limits[1]))
+    try:
+        found = MappedArrays(table._replace(files=table.files[:1] * 1_024)).lookup(in_every_shard)
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert expected.any() and np.array_equal(found, expected)
+
+
 def test_files_that_are_not_mounted_are_fetched_once(table, monkeypatch, tmp_path):
     remote = pyarrow.fs.SubTreeFileSystem("/", pyarrow.fs.LocalFileSystem())
     monkeypatch.setattr(hash_arrays, "_filesystem", lambda file: (remote, file.removeprefix("file:/")))
