@@ -15,7 +15,8 @@ WITH urls AS (
 SELECT page_id, host, path, rule_host || rule_path AS rule,
        CASE WHEN rule_verdict IS NOT NULL THEN rule_verdict
             WHEN regexp_matches(host,
-                '(^|\.)(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(com|net|org)$')
+                '(^|[.@])(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(com|net|org)'
+                || '\.?(:\d*)?$')
                 THEN 'block'
             ELSE 'allow' END AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)

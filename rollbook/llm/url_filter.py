@@ -30,7 +30,7 @@ def judge_urls(
     the URL's path starts with its own, which is empty or null for all paths and else starts with a slash. The
     longest rule wins, of two as long the one with the longer host, and of two equal ones the block. Rules with no
     host or verdict are ignored. Where no rule fits, ``rule`` is null, and the page is blocked only if it lies on or
-    below a ``host`` of ``blocked_hosts``.
+    below a ``host`` of ``blocked_hosts``. A user name, a port or a final dot hides no host from that list.
 
     A list whose cascade would exceed ``max_bytes`` is joined instead, with the same result.
     """
@@ -39,14 +39,14 @@ def judge_urls(
     rules = _entries(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
     blocking = rules.where(F.col("verdict") == BLOCK)
 
-    candidates = _candidate_keys(rules)
+    candidates = _candidate_keys(rules, F.col("host"))
     judged = _with_listed(urls, "fitting", candidates, rules, _exploded(urls, candidates), max_bytes)
     judged = judged.withColumn("rule", _longest(F.col("fitting")))
     judged = _with_listed(judged, "blocking", F.array_compact(F.array("rule")), blocking, rules, max_bytes)
     blocked = F.size("blocking") > 0
     if blocked_hosts is not None:
         hosts = _entries(blocked_hosts.select("host", F.lit("").alias("path"), F.lit(BLOCK).alias("verdict")))
-        candidates = _candidate_keys(hosts)
+        candidates = _candidate_keys(hosts, _domain(F.col("host")))
         judged = _with_listed(judged, "listings", candidates, hosts, _exploded(urls, candidates), max_bytes)
         blocked |= F.col("rule").isNull() & (F.size("listings") > 0)
     return judged.select("page_id", "host", "path", "rule", F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict"))
@@ -56,6 +56,10 @@ def _lowercase(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _domain(host: Column) -> Column:
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::\d*+)?\z", "")
+
+
 def _labels(host: Column) -> Column:
     return F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
 
@@ -67,11 +71,11 @@ def _entries(rules: DataFrame) -> DataFrame:
     return materialize(rules.where(F.col("host") != "").select(F.concat(host, path).alias("key"), "verdict", *shape))
 
 
-def _candidate_keys(entries: DataFrame) -> Column:
+def _candidate_keys(entries: DataFrame, host: Column) -> Column:
     """A URL's keys in all shapes that the list has. Shapes are few: for n of them, entries need about sqrt(n) bytes."""
     shapes = entries.select("labels", "path_length").distinct()
     as_json = shapes.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
-    host, path = F.col("host"), F.col("path")
+    path = F.col("path")
     possible = F.filter(
         F.from_json(F.lit(as_json), "array<struct<labels int, path_length int>>"),
         lambda shape: (shape.path_length <= F.length(path)) & (shape.labels <= _labels(host)),

@@ -31,6 +31,10 @@ JUDGED = {
     "http://a.test/xyz": ("a.test", "/xyz", "a.test/x", "allow"),
     "http://open.test": ("open.test", "", "open.test", "allow"),
     "http://m.spam.org": ("m.spam.org", "", None, "block"),
+    "http://spam.org:8080/": ("spam.org:8080", "/", None, "block"),
+    "http://spam.org./": ("spam.org.", "/", None, "block"),
+    "http://a.test:1@spam.org.:": ("a.test:1@spam.org.:", "", None, "block"),
+    "http://spam.org@a.test": ("spam.org@a.test", "", None, "allow"),
     "http://m.spam.org/fr/\n": ("m.spam.org", "/fr/\n", "org/fr/", "allow"),
     f"x://{LONG_HOST}{LONG_PATH}": (LONG_HOST, LONG_PATH, "net/", "block"),
     "example.net/de/": ("", "", None, "allow"),
