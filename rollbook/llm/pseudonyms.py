@@ -25,6 +25,7 @@ _ERAS, _DAYS_IN_ERA = 17, 4297
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _DATE_LAYOUTS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MMMM d, yyyy": _MONTH + r" [1-9]\d?, \d{4}",

@@ -26,6 +26,7 @@ VALUES = {
     "ann.lee90@mail.example.com": "email",
     "rené.1@example.org": "email",
     "2020-02-29": "date",
+    "2020/02/29": "date",
     "02/29/2020": "date",
     "29.02.2020": "date",
     "February 29, 2020": "date",
