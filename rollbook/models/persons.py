@@ -26,14 +26,14 @@ from rollbook.workspace import materialize, materialize_and_measure
 # A field of two accounts is missing in one of them, or differs, or agrees in its first key, its first two, and so on.
 MISSING, DIFFERENT = 0, 1
 FIELDS = (("name_word", "name_stem", "name"), ("mailbox_name", "mailbox"), ("birthday",), ("network", "ip_address"))
-_KEYS = tuple(itertools.chain(*FIELDS))
+KEYS = tuple(itertools.chain(*FIELDS))
 # A pattern tells how many keys of each field agree. A set of fields is a number with one bit for each.
 _PATTERNS = tuple(itertools.product(*(range(len(keys) + 1) for keys in FIELDS)))
 _FIELD_SETS = 1 << len(FIELDS)
 
 
-def comparison_keys(members: DataFrame) -> DataFrame:
-    """One row per id with the fingerprints of its keys, null where missing.
+def comparison_keys(members: DataFrame, *further: Column) -> DataFrame:
+    """One row per id with the fingerprints of its keys, null where missing, and any ``further`` columns.
 
     ``x_Anna82`` and ``anna82z`` share a ``name_stem``, the longest run of letters with the digits after it, and with
     ``anna7`` the ``name_word``, that run alone. A ``mailbox_name`` is the part before the @ without dots or a +tag.
@@ -57,19 +57,19 @@ def comparison_keys(members: DataFrame) -> DataFrame:
         "ip_address": address,
     }
     fingerprints = (fingerprint(value).alias(key) for key, value in keys.items())
-    return with_computed(accounts, "longest", longest).select("member_id", *fingerprints)
+    return with_computed(accounts, "longest", longest).select("member_id", *fingerprints, *further)
 
 
-def _with_other_holders(keys: DataFrame) -> DataFrame:
+def with_other_holders(keys: DataFrame) -> DataFrame:
     """Per account, its ``filled`` fields and its ``shared`` keys, with their values and how many others have these."""
     filled = sum(F.col(names[0]).isNotNull().cast("int") * (1 << bit) for bit, names in enumerate(FIELDS))
-    values = keys.select("member_id", filled.alias("filled"), F.posexplode(F.array(*_KEYS)).alias("key", "value"))
+    values = keys.select("member_id", filled.alias("filled"), F.posexplode(F.array(*KEYS)).alias("key", "value"))
     holders = values.dropna().groupBy("value", "key").agg((F.count("*") - 1).alias("others"))
 
     def of_shared(column: str, key: int) -> Column:
         return F.max(F.when((F.col("key") == key) & (F.col("others") > 0), F.col(column))).alias(column)
 
-    shared = (F.struct(of_shared("value", key), of_shared("others", key)) for key in range(len(_KEYS)))
+    shared = (F.struct(of_shared("value", key), of_shared("others", key)) for key in range(len(KEYS)))
     counted = join_summary(values.dropna(), holders, ["value", "key"])
     return counted.groupBy("member_id", "filled").agg(F.array(*shared).alias("shared"))
 
@@ -83,10 +83,10 @@ def memberships(keys: DataFrame) -> DataFrame:
     agreed, possible = [], F.lit(True)
     for field, names in enumerate(FIELDS):
         depth = _constants([pattern[field] for pattern in _PATTERNS], "int")[F.col("pattern")]
-        agreed.append(F.when(depth > 0, F.get("shared", _KEYS.index(names[0]) + depth - 1)))
+        agreed.append(F.when(depth > 0, F.get("shared", KEYS.index(names[0]) + depth - 1)))
         possible &= (depth == 0) | agreed[-1].value.isNotNull()
     return (
-        _with_other_holders(keys)
+        with_other_holders(keys)
         .withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(len(_PATTERNS) - 1))))
         .where(possible)
         .select(

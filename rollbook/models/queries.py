@@ -3,8 +3,9 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.models import forecast, junk_accounts, network_anomalies, persons, profile_views, segments
+from rollbook.models import account_pairs, forecast, junk_accounts, network_anomalies, persons, profile_views, segments
 from rollbook.sources.datasets import read_export, read_master, read_table
 from rollbook.workspace import new_folder
 
@@ -47,3 +48,11 @@ def network_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_person_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each account, by names, mailboxes, birthdays and IP addresses."""
     return persons.resolve_persons(read_export(spark, data_dir))
+
+
+def account_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewed pair's probability of being one person, learned from four fifths of the reviews."""
+    reviews = read_table(spark, data_dir, "pair_reviews").withColumn("held_out", F.col("review_id") % 5 == 0)
+    scored = account_pairs.train_and_score(account_pairs.describe_pairs(read_export(spark, data_dir), reviews))
+    print(f"Account pairs: held-out area under the ROC curve {account_pairs.held_out_auc(scored):.3f}")
+    return scored.select(*reviews.columns, "match_score")

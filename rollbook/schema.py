@@ -46,3 +46,13 @@ LINE_SCHEMA = StructType(
 
 # Moderators' verdicts: 1 for a junk account, 0 for a real one.
 LABEL_SCHEMA = StructType([StructField("member_id", LongType()), StructField("junk", IntegerType())])
+
+# Moderators' verdicts on pairs of accounts: 1 for one person, 0 for two.
+REVIEW_SCHEMA = StructType(
+    [
+        StructField("review_id", LongType()),
+        StructField("member_id", LongType()),
+        StructField("other_id", LongType()),
+        StructField("same_person", IntegerType()),
+    ]
+)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.schema import INCREMENT_SCHEMA, LABEL_SCHEMA, LINE_SCHEMA, MEMBER_SCHEMA
+from rollbook.schema import INCREMENT_SCHEMA, LABEL_SCHEMA, LINE_SCHEMA, MEMBER_SCHEMA, REVIEW_SCHEMA
 
 TABLE_SCHEMAS = {
     "members": MEMBER_SCHEMA,
     "existing_members": MEMBER_SCHEMA,
     "member_increments": INCREMENT_SCHEMA,
     "member_labels": LABEL_SCHEMA,
+    "pair_reviews": REVIEW_SCHEMA,
     "export_lines": LINE_SCHEMA,
     "initial_lines": LINE_SCHEMA,
     "increment_lines": LINE_SCHEMA,

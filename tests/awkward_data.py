@@ -133,6 +133,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "existing_members": master,
         "member_increments": _increments(rng, master),
         "member_labels": [(member_id, rng.randrange(2)) for member_id in [*IDS[::2], 999]],
+        "pair_reviews": [(number, *pair, number % 2) for number, pair in enumerate(zip(IDS, [*IDS[2:], 999]))],
         "export_lines": _lines(rng),
         "initial_lines": _lines(rng),
         "increment_lines": _lines(rng),
