@@ -7,6 +7,7 @@ they are spaced, and different values get different ones. No table of values is
 """
 
 import datetime
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ FEISTEL_STEPS = 10
 # The 73,049 days from 1900 to 2099, as the two halves of a Feistel network.
 _FIRST_DAY = datetime.date(1900, 1, 1)
 _ERAS, _DAYS_IN_ERA = 17, 4297
+_YEARS, _LEAP_YEARS_BY_FOUR = (1900, 2099), (1904 // 4, 2096 // 4)
+_LEAP_DAY = "02-29"
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _DATE_LAYOUTS = {
@@ -31,6 +34,13 @@ _DATE_LAYOUTS = {
     "MMMM d, yyyy": _MONTH + r" [1-9]\d?, \d{4}",
     "d MMMM yyyy": r"[1-9]\d? " + _MONTH + r" \d{4}",
 }
+# Layouts that only some days can have: written for another day, the text would be read by a different layout.
+_PARTIAL_DATE_LAYOUTS = {
+    "dd/MM/yyyy": r"(?:1[3-9]|[23]\d)/\d\d/\d{4}",
+    "d/M/yyyy": r"(?:1[3-9]|[23]\d)/[1-9]/\d{4}",
+    "M/d/yyyy": r"(?:[1-9]/[1-9]\d?|1[0-2]/[1-9])/\d{4}",
+    "d.M.yyyy": r"(?:[1-9]\.[1-9]\d?|[1-3]\d\.[1-9])\.\d{4}",
+}
 _EMAIL = r"[\p{L}\d._%+-]{1,64}+@[A-Za-z\d-]++(?:\.[A-Za-z\d-]++)++"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
 _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
@@ -63,6 +73,9 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     dates from 1900 to 2099, and the ASCII letters and digits before the @ of e-mail addresses. All else, lookalikes
     that fail validation included, is left as it is. A null text stays null and has no kinds.
 
+    A date whose layout depends on its value, such as 25/12/1987 or 3/4/1987, becomes one that is written alike. It
+    stays linked among such layouts, but not with 1987-12-25. There, a 29 February only moves to another leap year.
+
     Whoever has the key can undo this. It is part of the query plan, so guard the event logs like the key.
     """
     return _rewritten(documents, key, direction=1)
@@ -255,6 +268,36 @@ def _date_format(layout: str, pattern: str) -> _Format:
     return _Format("date", pattern, _all_in_range(symbols), symbols, write)
 
 
+def _shape(day: datetime.date) -> tuple[bool, bool, bool]:
+    """Which fields need two digits, and whether the day is too large for a month."""
+    return day.month > 9, day.day > 9, day.day > 12
+
+
+def _partial_date_format(layout: str, pattern: str) -> _Format:
+    """The symbols are the day's place among those of its shape in a common year, and the year."""
+    days = sorted((_FIRST_DAY + datetime.timedelta(number) for number in range(365)), key=_shape)
+    shapes = [_shape(day) for day in days]
+    places = [(bisect_left(shapes, shape) + 1, bisect_right(shapes, shape)) for shape in dict.fromkeys(shapes)]
+
+    def calendar() -> Column:
+        return F.split(F.lit(" ".join([*(f"{day:%m-%d}" for day in days), _LEAP_DAY])), " ")
+
+    def is_valid(text: Column) -> Column:
+        return F.year(F.try_to_date(text, layout)).between(*_YEARS)
+
+    def date_symbols(date: Column) -> Column:
+        day, year = F.substring(date.cast("string"), 6, 5), F.year(date)
+        years = F.when(day == _LEAP_DAY, _symbol(year / 4, _LEAP_YEARS_BY_FOUR)).otherwise(_symbol(year, _YEARS))
+        return F.array(let(F.array_position(calendar(), day), lambda place: _symbol(place, *places)), years)
+
+    def write(_: Column, values: Column) -> Column:
+        day = F.element_at(calendar(), values[0])
+        year = F.when(day == _LEAP_DAY, values[1] * 4).otherwise(values[1])
+        return F.date_format(F.concat_ws("-", year, day).cast("date"), layout)
+
+    return _Format("date", pattern, is_valid, lambda text: let(F.try_to_date(text, layout), date_symbols), write)
+
+
 def _valid_by_pattern(_: Column) -> Column:
     return F.lit(True)
 
@@ -266,5 +309,6 @@ _FORMATS = (
     _Format("ssn", _SSN, _all_in_range(_ssn_symbols), _ssn_symbols, _with_numbers),
     _Format("ipv4", _IPV4, _all_in_range(_ipv4_symbols), _ipv4_symbols, _with_numbers),
     _Format("phone", _PHONE, _valid_by_pattern, _phone_symbols, _write_phone),
+    *(_partial_date_format(layout, pattern) for layout, pattern in _PARTIAL_DATE_LAYOUTS.items()),
     *(_date_format(layout, pattern) for layout, pattern in _DATE_LAYOUTS.items()),
 )

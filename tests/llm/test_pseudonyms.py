@@ -31,13 +31,20 @@ VALUES = {
     "29.02.2020": "date",
     "February 29, 2020": "date",
     "29 February 2020": "date",
+    "25/12/1987": "date",
+    "29/02/2020": "date",
+    "25/3/1987": "date",
+    "3/25/1987": "date",
+    "25.3.1987": "date",
+    "3/4/1987": "date",
+    "11/4/1987": "date",
     "1900-01-01": "date",
     "2099-12-31": "date",
 }
 LOOKALIKES = [
     "4111111111111112", "0000000000000000", "DE88 3704 0044 0532 0130 00", "666-45-6789", "123-00-6789", "10.256.3.44",
     "1.2.3.4.5", "2021-02-29", "1899-12-31", "2100-01-01", "13/13/2020", "x4111111111111111", "0.4111111111111111",
-    "ann@localhost", "Version 2.0.", "12345",
+    "ann@localhost", "Version 2.0.", "12345", "29/02/1900", "31/4/1987", "2/30/1987", "3/4/1899", "1.3.4.1987",
 ]
 
 
@@ -88,6 +95,9 @@ def test_equal_values_stay_linked_across_layouts(replaced):
     day = datetime.date.fromisoformat(pseudonym["2020-02-29"])
     assert pseudonym["02/29/2020"] == f"{day:%m/%d/%Y}"
     assert pseudonym["February 29, 2020"] == f"{day:%B} {day.day}, {day.year}"
+    day = datetime.datetime.strptime(pseudonym["25/3/1987"], "%d/%m/%Y")
+    assert pseudonym["3/25/1987"] == f"{day.month}/{day.day}/{day.year}"
+    assert pseudonym["25.3.1987"] == f"{day.day}.{day.month}.{day.year}"
 
 
 def test_a_whole_domain_is_permuted(spark):
@@ -97,6 +107,18 @@ def test_a_whole_domain_is_permuted(spark):
     assert sum(old == new for old, new in zip(addresses, pseudonyms)) < 10
 
 
+def test_no_two_spellings_of_dates_share_a_pseudonym(spark):
+    days = [datetime.date(year, 1, 1) + datetime.timedelta(number) for year in (1900, 2096) for number in range(366)]
+    layouts = ("{0:%d/%m/%Y}", "{0:%m/%d/%Y}", "{0.day}/{0.month}/{0.year}", "{0.month}/{0.day}/{0.year}")
+    layouts += ("{0:%d.%m.%Y}", "{0.day}.{0.month}.{0.year}")
+    dates = sorted({layout.format(day) for layout in layouts for day in days})
+    _, text, kinds = pseudonymize(documents(spark, [(1, " ".join(dates))]), KEY).first()
+    assert len(set(text.split())) == len(kinds) == len(dates)
+    assert shape(text) == shape(" ".join(dates))
+    assert sum(old == new for old, new in zip(dates, text.split())) < 10
+    assert restore(documents(spark, [(1, text)]), KEY).first().text.split() == dates
+
+
 def test_only_the_key_restores_the_text(spark):
     text = "; ".join([*VALUES, *LOOKALIKES])
     hidden = documents(spark, [pseudonymize(documents(spark, [(1, text)]), KEY).first()[:2]])
