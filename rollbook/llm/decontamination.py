@@ -42,6 +42,7 @@ _VALUE = -4
 # A text is read as a template, literally, or as the template of its lower case, which has no names.
 _TEMPLATE, _LITERAL, _NAMELESS = range(3)
 _MAX_BROADCAST_BYTES = 64 << 20
+_KEY_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -81,11 +82,11 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _leaks_by_document(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    index, widths = _benchmark_index(benchmark, matching)
+    index, index_bytes, widths = _benchmark_index(benchmark, matching)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     readings = _readings(texts, [_TEMPLATE, _LITERAL])
     windows = _windows(readings.withColumn("width", F.explode(F.lit(widths))), matching)
-    alignments = _alignments(windows.drop("codes", "size").join(index, "key"))
+    alignments = _alignments(_matches(windows.drop("codes", "size"), index, index_bytes))
 
     consistent = alignments.where(_consistency(F.col("tokens")) >= matching.min_consistency)
     token = F.col("token")
@@ -142,11 +143,10 @@ def _windows(readings: DataFrame, matching: Matching) -> DataFrame:
     return starts.withColumns({"key": key, "size": size, **contents})
 
 
-def _benchmark_index(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
-    """The items' windows, and the widths that occur.
+def _benchmark_index(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, int, list[int]]:
+    """The items' windows, their size in bytes, and the widths that occur.
 
-    Each item is also read without names, to match copies that have other numbers and have lost their case. A
-    small index is broadcast, so that only matching windows of the documents are ever shuffled.
+    Each item is also read without names, to match copies that have other numbers and have lost their case.
     """
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("digest")).distinct()
     readings = _readings(items, [_TEMPLATE, _LITERAL, _NAMELESS])
@@ -160,8 +160,22 @@ def _benchmark_index(benchmark: DataFrame, matching: Matching) -> tuple[DataFram
     )
     row_bytes = 128 + 24 * F.size("codes") + F.octet_length(F.array_join("item_words", ""))
     index, measured = materialize_and_measure(windows, bytes=F.sum(row_bytes), widths=F.collect_set(F.size("codes")))
-    small = (measured["bytes"] or 0) <= _MAX_BROADCAST_BYTES
-    return F.broadcast(index) if small else index, sorted(measured["widths"]) or [matching.window]
+    return index, measured["bytes"] or 0, sorted(measured["widths"]) or [matching.window]
+
+
+def _matches(windows: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
+    """Join the documents' windows to the items'.
+
+    Windows are many times larger than their texts, and few match. So where the index is too large to broadcast but
+    its keys are not, these sift the windows before the shuffle.
+    """
+    if index_bytes <= _MAX_BROADCAST_BYTES:
+        return windows.join(F.broadcast(index), "key")
+    keys, measured = materialize_and_measure(index.select("key").distinct(), keys=F.count("*"))
+    if measured["keys"] * _KEY_ROW_BYTES <= _MAX_BROADCAST_BYTES:
+        windows = windows.join(F.broadcast(keys), "key", "left_semi")
+    # Overlapping windows compress so well that Spark would take the stored index for a small one.
+    return windows.join(index.hint("merge"), "key")
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from rollbook.llm import decontamination
 from rollbook.llm.decontamination import decontaminate, find_leaks
 from rollbook.llm.queries import benchmark_leaks
 from tests.llm.support import assert_stays_in_the_jvm, documents, kept_rows, odd_rows, prose, stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 QUESTION = (
     "{0} walks {4} {6} to the old mill while {1} rides a bike. If {2} then walks back another {5} {7}, "
@@ -37,7 +37,7 @@ def benchmark(spark, items):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1 << 14, 0], ids=["index", "keys", "nothing"])
 def test_leaks_are_found_by_template_and_consistent_slots(spark, configure, monkeypatch, broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -50,6 +50,14 @@ def test_leaks_are_found_by_template_and_consistent_slots(spark, configure, monk
     assert [leaks[case][0].coverage for case in ("exact", "other values", "a part")] == [1, 1, 13 / 50]
 
 
+def test_windows_are_sifted_before_they_are_shuffled_to_a_large_index(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", 1 << 14)
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: rows)
+    plan = physical_plan(find_leaks(documents(spark, [(1, ITEM)]), benchmark(spark, ITEMS)))
+    top_down = ("SortMergeJoin [key", "Exchange hashpartitioning(key", "LeftSemi, BuildRight", "regexp_extract_all")
+    assert sorted(top_down, key=plan.index) == list(top_down)
+
+
 def test_a_copy_is_found_whatever_its_case_and_neighbours(spark):
     story = "Tom buys a lamp at the fair and later Tom sells it to a friend of Tom"
     items = [(1, story), (2, "did ann meet bob in rome or in oslo"), (3, "Who Wrote The Old Mill Song")]
