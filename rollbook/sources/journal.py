@@ -1,11 +1,18 @@
-"""The record of a table's finished writes: one small, numbered JSON file for each."""
+"""The record of a table's finished writes: one small, numbered JSON file for each.
+
+Each full run of entries is also copied into one bundle, so that a stream with a long past restarts after few reads.
+The single files decide; a bundle that a stop kept from being written only costs time.
+"""
 
 import json
+from collections import deque
 from dataclasses import asdict, dataclass, field
 from typing import Any, Literal
 
 from rollbook.sources.filesystem import StoragePath
 
+ENTRIES_PER_BUNDLE = 200
+
 
 @dataclass(frozen=True)
 class Change:
@@ -32,23 +39,41 @@ class Journal:
         self.folder = folder
         self._entries_read = 0
         self._standing: list[Change] = []
+        self._latest_entries: deque[str] = deque(maxlen=ENTRIES_PER_BUNDLE - 1)
 
     def changes(self) -> list[Change]:
         """The last load and the changes that stand on it, oldest first."""
-        while (file := self._next_file()).exists():
-            change = Change(**json.loads(file.read_text()))
-            self._entries_read += 1
-            if change.action == "load":
-                self._standing = [change]
-            elif change.action == "withdraw":
-                self._standing.pop()
-            else:
-                self._standing.append(change)
+        while entries := self._next_entries():
+            for entry in entries:
+                self._replay(entry)
         return self._standing
 
     def record(self, change: Change) -> None:
         """Raises ``FileExistsError`` if someone else has recorded a change since the last look at the journal."""
-        self._next_file().create_text(json.dumps(asdict(change)))
+        entry = json.dumps(asdict(change))
+        self._next_file().create_text(entry)
+        if (self._entries_read + 1) % ENTRIES_PER_BUNDLE == 0:
+            self._current_bundle().create_text("\n".join([*self._latest_entries, entry]))
+
+    def _replay(self, entry: str) -> None:
+        change = Change(**json.loads(entry))
+        self._entries_read += 1
+        self._latest_entries.append(entry)
+        if change.action == "load":
+            self._standing = [change]
+        elif change.action == "withdraw":
+            self._standing.pop()
+        else:
+            self._standing.append(change)
+
+    def _next_entries(self) -> list[str]:
+        if self._entries_read % ENTRIES_PER_BUNDLE == 0 and (bundle := self._current_bundle()).exists():
+            return bundle.read_text().splitlines()
+        return [file.read_text()] if (file := self._next_file()).exists() else []
+
+    def _current_bundle(self) -> StoragePath:
+        """The underscore hides it from Spark, which would otherwise read its entries twice."""
+        return self.folder / f"_bundle-{self._entries_read // ENTRIES_PER_BUNDLE * ENTRIES_PER_BUNDLE:08d}.jsonl"
 
     def _next_file(self) -> StoragePath:
         return self.folder / f"{self._entries_read:08d}.json"
