@@ -53,7 +53,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of credentials in every text, with counts and a digest of the strong ones."""
+    """The spans of credentials in every text, with counts and a digest of the strong ones. Assignments are whole."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -61,7 +61,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_corpus_table(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kind(*STRONG_KINDS)), 256).alias("base_sha256"),

@@ -29,7 +29,7 @@ DEFAULT_REACH = 256
 
 
 class _Detector(NamedTuple):
-    """The span is the pattern's only group, which ends the match. Every match holds one of the ``clues``."""
+    """The value is the pattern's only group, which ends the match. Every match holds one of the ``clues``."""
 
     kind: str
     pattern: str
@@ -72,15 +72,17 @@ _DETECTORS = (
 _SCOPE_END = _Detector("scope", r"(\n)(?=[ \t\r]*+(?:\n|\[[\w .-]++\][ \t\r]*+\n))", clues=("\n",))
 
 
-def find_secrets(documents: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
+def find_secrets(documents: DataFrame, reach: int = DEFAULT_REACH, *, whole_assignments: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     A span covers the value, not the name that it is assigned to. Positions are in code points from 0, the end
     exclusive. Spans are sorted by start and then in the order of ``KINDS``; those of different kinds may overlap.
     Complementary parts are at most ``reach`` code points apart. Null and empty texts have no spans. Rows never
     confirm each other's candidates, even if their ids are equal or null.
+
+    With ``whole_assignments``, a span of the kind ``assign`` starts at the name instead. The same secrets are found.
     """
-    return _spans_by_row(documents, reach).select("document.doc_id", "spans")
+    return _spans_by_row(documents, reach, whole_assignments).select("document.doc_id", "spans")
 
 
 def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int = DEFAULT_REACH) -> DataFrame:
@@ -92,13 +94,15 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int
     return joined.withColumn("text", redacted).drop(key, spans)
 
 
-def _spans_by_row(documents: DataFrame, reach: int) -> DataFrame:
+def _spans_by_row(documents: DataFrame, reach: int, whole_assignments: bool = False) -> DataFrame:
     if reach < 1:
         raise ValueError("The reach must be at least 1.")
     scanned = materialize(documents.select(document_key().alias("document"), _candidates(whole_text()).alias("parts")))
     parts = scanned.where(F.exists("parts", _is_weak)).select("document", F.explode("parts").alias("part")).distinct()
     linked = _confirmed(parts, reach).groupBy("document").agg(F.collect_list("part").alias("linked"))
     reported = F.concat(F.filter("parts", lambda part: ~_is_weak(part)), F.coalesce("linked", F.array()))
+    if whole_assignments:
+        reported = F.transform(reported, lambda part: part.withField("start", part.start - part.lead))
     return join_summary(scanned, linked, ["document"], "left").select("document", _in_order(reported).alias("spans"))
 
 
@@ -110,16 +114,24 @@ def _matches(text: Column, detector: _Detector) -> Column:
     """The leftmost matches that don't overlap, less those whose value is too short.
 
     Spark reports no positions of matches. So the text is cut after each match, and the pieces' lengths are added up.
+    An assignment's ``lead`` is how far before its value it begins.
     """
 
     def span(value: Column, end: Column) -> Column:
         start, kind = end - F.length(value), F.lit(detector.kind)
-        return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), F.lit(0).alias("scope"))
+        unset = (F.lit(0).alias(name) for name in ("scope", "lead"))
+        return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), *unset)
+
+    def with_lead(found: Column, match: Column) -> Column:
+        return found.withField("lead", F.length(match) - (found.end - found.start))
 
     def located(values: Column) -> Column:
         pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{detector.pattern})"), 0)
         ends = running(F.transform(pieces, lambda piece: F.length(piece)), lambda one, other: one + other)
-        spans = F.filter(F.zip_with(values, ends, span), lambda found: found.end - found.start >= detector.min_length)
+        spans = F.zip_with(values, ends, span)
+        if detector.kind == "assign":
+            spans = F.zip_with(spans, F.regexp_extract_all(text, F.lit(detector.pattern), 0), with_lead)
+        spans = F.filter(spans, lambda found: found.end - found.start >= detector.min_length)
         return F.when(F.size(values) > 0, spans)
 
     may_match = F.exists(F.lit(list(detector.clues)), lambda clue: text.contains(clue))

@@ -31,11 +31,11 @@ LINKED = {
 }
 
 
-def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
+def strong_spans(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = (("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -78,9 +78,18 @@ def test_no_documents_give_no_rows(spark, operator):
 
 def test_query_digests_the_strong_spans(spark, medium_dir):
     def expected(doc_id: int, text: str) -> tuple:
-        spans = strong_spans(text)
+        spans = strong_spans(text, whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG_KINDS)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
 
     assert_rows(secret_spans(spark, medium_dir), [expected(*row) for row in stored_rows(medium_dir)])
+
+
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 my_API_key" : "{HEX}"', f"token=short secret={ACCESS}", "login=ann password=abcdefgh", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    strong = ["assign:5:49,hex:17:49", "assign:12:39,access:19:39", "assign:10:27", ""]
+    linked = ["", "password:6:11,", "user:6:9,", ""]
+    expected = [(n, hashlib.sha256(spans.encode()).hexdigest(), linked[n] + spans) for n, spans in enumerate(strong)]
+    assert_rows(secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans"), expected)
