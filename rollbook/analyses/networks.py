@@ -7,7 +7,7 @@ from rollbook.analyses.signups import timed_signups
 from rollbook.functions.aggregates import total
 from rollbook.functions.dates import SECONDS_PER_DAY
 from rollbook.functions.ipv4 import is_class_c, is_ipv4, leading_octets, network_label
-from rollbook.operators.frames import union_all
+from rollbook.operators.frames import in_tasks_of, union_all
 from rollbook.operators.frequency import count_by
 from rollbook.operators.skew import join_summary, per_key, splittable, without_lone_keys
 
@@ -81,49 +81,59 @@ def top_providers(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def signup_bursts(members: DataFrame, *, max_gap: int = 600, min_signups: int = 5) -> DataFrame:
+def signup_bursts(
+    members: DataFrame, *, max_gap: int = 600, min_signups: int = 5, rows_per_task: int = 250_000
+) -> DataFrame:
     """Runs of at least ``min_signups`` signups from one network, each at most ``max_gap`` seconds after the last.
 
-    A very busy network's time is cut into slots of ``max_gap`` seconds, inside which no run can break. Its
-    runs are found among the slots, so the calendar bounds the window.
+    A task sorts about ``rows_per_task`` rows. A very busy network's time is cut into slots of ``max_gap`` seconds,
+    inside which no run can break. Its runs are found among the slots, so the calendar bounds the window.
     """
+    all_rows = members.count()
+
+    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+        return in_tasks_of(rows, rows_per_task, all_rows, *keys)
+
+    def with_addresses(rows: DataFrame) -> DataFrame:
+        runs = rows.groupBy("octet13", "first_joined", "last_joined", "signups")
+        return runs.agg(F.count_distinct("ip_address").alias("addresses"))
 
     def row_by_row(rows: DataFrame) -> DataFrame:
-        spans = rows.withColumns({"earliest": F.col("joined"), "latest": F.col("joined"), "rows": F.lit(1)})
-        return _long_runs(spans, max_gap, min_signups)
+        spans = spread(rows, "octet13").withColumns({"earliest": F.col("joined"), "latest": F.col("joined")})
+        in_order = Window.partitionBy("octet13").orderBy("earliest", "member_id")
+        same_time, same_id = (F.lag(name).over(in_order) == F.col(name) for name in ("earliest", "member_id"))
+        spans = spans.withColumn("signups", F.when(same_time & same_id, 0).otherwise(1))
+        return with_addresses(_long_runs(spans, max_gap, min_signups))
 
     def slot_by_slot(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("slot", F.floor(F.col("joined") / max_gap))
-        spans = rows.groupBy("octet13", "slot").agg(
-            F.min("joined").alias("earliest"), F.max("joined").alias("latest"), F.count("*").alias("rows")
+        slot, signup = F.floor(F.col("joined") / max_gap).alias("slot"), ("octet13", "member_id", "joined")
+        spans = (
+            spread(rows.select(*signup), *signup)
+            .distinct()
+            .groupBy("octet13", slot)
+            .agg(F.min("joined").alias("earliest"), F.max("joined").alias("latest"), F.count("*").alias("signups"))
         )
-        runs = _long_runs(spans, max_gap, min_signups)
-        return join_summary(splittable(rows, "octet13"), runs, ["octet13", "slot"]).drop("slot")
+        runs = _long_runs(spread(spans, "octet13"), max_gap, min_signups)
+        addresses = spread(rows.select("octet13", slot, "ip_address"), "slot", "ip_address").distinct()
+        return with_addresses(join_summary(splittable(addresses, "octet13"), runs, ["octet13", "slot"]))
 
     signups = with_network(timed_signups(members)).select("octet13", "member_id", "joined", "ip_address")
-    return (
-        per_key(signups, "octet13", ordinary=row_by_row, hot=slot_by_slot)
-        .groupBy("octet13", "run")
-        .agg(
-            F.min("joined").alias("first_joined"),
-            F.max("joined").alias("last_joined"),
-            F.count_distinct("member_id", "joined").alias("signups"),
-            F.count_distinct("ip_address").alias("addresses"),
-        )
-        .where(F.col("signups") >= min_signups)
-        .drop("run")
-    )
+    return per_key(signups, "octet13", ordinary=row_by_row, hot=slot_by_slot)
+
 
+def _long_runs(spans: DataFrame, max_gap: int, min_signups: int) -> DataFrame:
+    """Keep the spans (``earliest``, ``latest``, ``signups``) in each network's runs of enough signups.
 
-def _long_runs(spans: DataFrame, max_gap: int, min_rows: int) -> DataFrame:
-    """Number each network's runs of spans (``earliest``, ``latest``, ``rows``), and keep those with enough rows."""
-    in_order = Window.partitionBy("octet13").orderBy("earliest")
+    Each gets the ``first_joined``, ``last_joined`` and ``signups`` of its whole run.
+    """
+    in_order, in_run = Window.partitionBy("octet13").orderBy("earliest"), Window.partitionBy("octet13", "run")
+    totals = {"first_joined": F.min("earliest"), "last_joined": F.max("latest"), "signups": F.sum("signups")}
     return (
         spans.withColumn("after_a_pause", F.col("earliest") - F.lag("latest").over(in_order) > max_gap)
         .withColumn("run", F.count_if("after_a_pause").over(in_order))
-        .withColumn("rows", F.sum("rows").over(Window.partitionBy("octet13", "run")))
-        .where(F.col("rows") >= min_rows)
-        .drop("earliest", "latest", "rows", "after_a_pause")
+        .withColumns({name: value.over(in_run) for name, value in totals.items()})
+        .where(F.col("signups") >= min_signups)
+        .drop("earliest", "latest", "run", "after_a_pause")
     )
 
 

@@ -29,3 +29,13 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     once per mention. It does not look behind a generator, and a generator of one value adds no rows.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def in_tasks_of(frame: DataFrame, rows_per_task: int, rows: int, *keys: str) -> DataFrame:
+    """Partition a frame of at most ``rows`` rows by keys, so that more rows make more tasks, not larger ones.
+
+    Adaptive execution merges partitions by their compressed bytes, which for narrow rows are a small part of the
+    memory that sorting or counting them takes. It leaves a given number of partitions alone.
+    """
+    tasks = max(rows // rows_per_task + 1, frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *keys)

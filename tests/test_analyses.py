@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.analyses import birthdays, changes, emails, networks, queries, referrals, signups, sql
 from rollbook.operators.upsert import apply_patches
@@ -135,3 +136,15 @@ def test_after_the_smallest_increment_nothing_is_left_to_change(spark, awkward_d
     master, export = read_master(spark, awkward_dir), read_export(spark, awkward_dir)
     updated = apply_patches(master, changes.smallest_increment(master, export), "member_id")
     assert_rows(changes.smallest_increment(updated, export).select("change_kind").distinct(), [("missing",)])
+
+
+def test_more_signups_make_more_tasks_rather_than_larger_ones(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    key, size = F.col("id"), 600_000
+    address = F.concat_ws(".", F.lit(10), key % 40, key % 51, key % 7).alias("ip_address")
+    export = spark.range(size).select(key.alias("member_id"), (F.floor(key / 10) + 1).alias("joined"), address)
+    bursts = networks.signup_bursts(export).withColumn("task", F.spark_partition_id()).collect()
+    per_task = [sum(row.signups for row in bursts if row.task == task) for task in {row.task for row in bursts}]
+    assert [(row.signups in (294, 295), row.addresses) for row in bursts] == [(True, 7)] * 40 * 51
+    assert sum(per_task) == size
+    assert max(per_task) <= 250_000
