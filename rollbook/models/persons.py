@@ -19,8 +19,9 @@ from rollbook.functions.text import folded, non_empty
 from rollbook.models.features import birthday_number, fingerprint
 from rollbook.models.match_weights import MatchWeights, exact_counts, learn_weights
 from rollbook.operators.components import connected_components
-from rollbook.operators.frames import with_computed
-from rollbook.operators.skew import join_summary
+from rollbook.operators.frames import in_tasks_of, union_all, with_computed
+from rollbook.operators.sieve import Sieve
+from rollbook.operators.skew import find_frequent_keys, join_summary
 from rollbook.workspace import materialize, materialize_and_measure
 
 # A field of two accounts is missing in one of them, or differs, or agrees in its first key, its first two, and so on.
@@ -30,6 +31,13 @@ KEYS = tuple(itertools.chain(*FIELDS))
 # A pattern tells how many keys of each field agree. A set of fields is a number with one bit for each.
 _PATTERNS = tuple(itertools.product(*(range(len(keys) + 1) for keys in FIELDS)))
 _FIELD_SETS = 1 << len(FIELDS)
+# For each pattern, the finest key that agrees in each of its fields.
+_AGREED = tuple(
+    {field: FIELDS[field][depth - 1] for field, depth in enumerate(pattern) if depth} for pattern in _PATTERNS
+)
+# Patterns whose groups are few and large, since a vocabulary, the calendar or the address space limits them.
+_COARSE = [_AGREED.index(agreed) for agreed in ({}, {0: "name_word"}, {2: "birthday"}, {3: "network"})]
+_MEMBERSHIPS_PER_TASK = 500_000
 
 
 def comparison_keys(members: DataFrame, *further: Column) -> DataFrame:
@@ -60,10 +68,15 @@ def comparison_keys(members: DataFrame, *further: Column) -> DataFrame:
     return with_computed(accounts, "longest", longest).select("member_id", *fingerprints, *further)
 
 
+def filled_fields() -> Column:
+    """The set of fields that a row of :func:`comparison_keys` has ``filled``."""
+    bits = (F.col(names[0]).isNotNull().cast("int") * (1 << bit) for bit, names in enumerate(FIELDS))
+    return sum(bits).alias("filled")
+
+
 def with_other_holders(keys: DataFrame) -> DataFrame:
     """Per account, its ``filled`` fields and its ``shared`` keys, with their values and how many others have these."""
-    filled = sum(F.col(names[0]).isNotNull().cast("int") * (1 << bit) for bit, names in enumerate(FIELDS))
-    values = keys.select("member_id", filled.alias("filled"), F.posexplode(F.array(*KEYS)).alias("key", "value"))
+    values = keys.select("member_id", filled_fields(), F.posexplode(F.array(*KEYS)).alias("key", "value"))
     holders = values.dropna().groupBy("value", "key").agg((F.count("*") - 1).alias("others"))
 
     def of_shared(column: str, key: int) -> Column:
@@ -77,26 +90,75 @@ def with_other_holders(keys: DataFrame) -> DataFrame:
 def memberships(keys: DataFrame) -> DataFrame:
     """Each account once per ``pattern``, with the ``group`` of accounts that agree with it in at least that.
 
-    A value that no other account has can agree with nothing, which rules out most patterns. ``commonness`` is the sum
-    of the logarithms of how many others have each of the agreeing values.
+    Patterns of several fields in which it is certainly alone are left out. The ``parts`` of such a pattern's group
+    are the groups of its single fields.
     """
-    agreed, possible = [], F.lit(True)
-    for field, names in enumerate(FIELDS):
-        depth = _constants([pattern[field] for pattern in _PATTERNS], "int")[F.col("pattern")]
-        agreed.append(F.when(depth > 0, F.get("shared", KEYS.index(names[0]) + depth - 1)))
-        possible &= (depth == 0) | agreed[-1].value.isNotNull()
+    simple = (_memberships_in(keys, pattern) for pattern, agreed in enumerate(_AGREED) if len(agreed) < 2)
+    return union_all([*simple, _combined_memberships(keys)])
+
+
+def _group(pattern: int) -> Column:
+    return F.xxhash64(F.lit(pattern), *_AGREED[pattern].values())
+
+
+def _memberships_in(keys: DataFrame, pattern: int) -> DataFrame:
+    for key in _AGREED[pattern].values():
+        keys = keys.where(F.col(key).isNotNull())
+    return keys.select("member_id", filled_fields(), F.lit(pattern).alias("pattern"), _group(pattern).alias("group"))
+
+
+def _combined_memberships(keys: DataFrame) -> DataFrame:
+    """Accounts that agree in several fields agree in the first keys of every two of these, which few accounts do.
+
+    So those six patterns are counted first, and an account gets only the patterns that they leave possible.
+    """
+    couples = list(itertools.combinations(range(len(FIELDS)), 2))
+    loosest = [_AGREED.index({field: FIELDS[field][0] for field in couple}) for couple in couples]
+    counted = _shared_groups(union_all(_memberships_in(keys, pattern) for pattern in loosest), "group")
+    sieve, shared = Sieve(materialize(counted.select("group")), "group"), F.lit(0)
+    for bit, pattern in enumerate(loosest):
+        one, other = (F.col(key).isNotNull() for key in _AGREED[pattern].values())
+        keys = sieve.mark(keys, F.when(one & other, _group(pattern)), f"shared_{bit}")
+        shared += F.col(f"shared_{bit}").cast("int") * (1 << bit)
+
+    needed = [sum(1 << couples.index(couple) for couple in itertools.combinations(agreed, 2)) for agreed in _AGREED]
+    possible = [
+        [pattern for pattern, bits in enumerate(needed) if bits and bits & found == bits]
+        for found in range(1 << len(couples))
+    ]
+    patterns = F.from_json(F.lit(str(possible)), "array<array<int>>")[F.col("shared")]
+    singles = F.array(*(_group(_AGREED.index({field: key})) for field, names in enumerate(FIELDS) for key in names))
+    parts = []
+    for field in range(len(FIELDS)):
+        finest = _constants([KEYS.index(agreed[field]) if field in agreed else -1 for agreed in _AGREED], "int")
+        parts.append(F.get("singles", finest[F.col("pattern")]))
     return (
-        with_other_holders(keys)
-        .withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(len(_PATTERNS) - 1))))
-        .where(possible)
-        .select(
-            "member_id",
-            "filled",
-            "pattern",
-            F.xxhash64("pattern", *(key.value for key in agreed)).alias("group"),
-            sum(F.log(F.coalesce(key.others, F.lit(1))) for key in agreed).alias("commonness"),
-        )
+        with_computed(keys, "shared", shared)
+        .where(F.col("shared") > 0)
+        .select("member_id", filled_fields(), "shared", singles.alias("singles"))
+        .withColumn("pattern", F.explode(patterns))
+        .withColumns({"group": F.xxhash64("pattern", *parts), "parts": F.array(*parts)})
+        .drop("shared", "singles")
+    )
+
+
+def _shared_groups(accounts: DataFrame, *group: str) -> DataFrame:
+    """The groups of more than one account, with their ``size`` and their ``kinds``.
+
+    Large groups are summed up before they are shuffled. Nearly all others hold a single account, so they are
+    shuffled once as they are, and counted where they meet.
+    """
+    is_coarse = F.col("pattern").isin(_COARSE)
+    fine = accounts.where(~is_coarse)
+    is_large, rows = find_frequent_keys(fine, "group", 1_000) or (F.lit(False), fine.count())
+    small = in_tasks_of(fine.where(~is_large).select(*group, "filled"), _MEMBERSHIPS_PER_TASK, rows, "group")
+    counts = F.array(*(F.sum((F.col("filled") == filled).cast("int")) for filled in range(_FIELD_SETS)))
+    groups = union_all(
+        part.groupBy(*group).agg(counts.alias("kinds"), F.count("*").alias("size"))
+        for part in (small, accounts.where(is_coarse | is_large))
     )
+    kinds = F.transform("kinds", lambda count, filled: F.struct(filled.alias("filled"), count.alias("accounts")))
+    return groups.where(F.col("size") > 1).withColumn("kinds", F.filter(kinds, lambda kind: kind.accounts > 0))
 
 
 def _constants(values: list[float], element_type: str) -> Column:
@@ -106,17 +168,20 @@ def _constants(values: list[float], element_type: str) -> Column:
 def pairings(accounts: DataFrame) -> DataFrame:
     """For each group of :func:`memberships`, every ordered pair ``one``, ``other`` of the kinds of account in it.
 
-    A kind has its ``filled`` fields, its number of ``accounts`` and their ``first`` id. There are at most 16.
+    A kind has its ``filled`` fields and its number of ``accounts``. There are at most 16. A group's ``commonness`` is
+    the sum of the logarithms of how many others have each of the agreeing values.
     """
-    group, kind = ["pattern", "group", "commonness"], F.struct("filled", "accounts", "first")
-    groups = materialize(
-        accounts.groupBy(*group, "filled")
-        .agg(F.count("*").alias("accounts"), F.min("member_id").alias("first"))
-        .groupBy(*group)
-        .agg(F.collect_list(kind).alias("kinds"), F.sum("accounts").alias("size"))
-        .where(F.col("size") > 1)
+    groups = materialize(_shared_groups(accounts, "pattern", "group", "parts"))
+    simple = groups.where(F.col("parts").isNull()).withColumn("commonness", F.log(F.col("size") - 1))
+    parts = groups.select("pattern", "group", "kinds", F.posexplode("parts").alias("field", "part"))
+    by_field = (F.max(F.when(F.col("field") == n, F.col("commonness")).otherwise(0)) for n in range(len(FIELDS)))
+    combined = materialize(
+        parts.join(simple.select(F.col("group").alias("part"), "commonness").hint("merge"), "part")
+        .groupBy("pattern", "group", "kinds")
+        .agg(sum(by_field).alias("commonness"))
     )
-    paired = groups.withColumn("one", F.explode("kinds")).select(*group, "one", F.explode("kinds").alias("other"))
+    paired = union_all([simple, combined]).withColumn("one", F.explode("kinds"))
+    paired = paired.select("pattern", "group", "commonness", "one", F.explode("kinds").alias("other"))
     return paired.withColumn("comparable", F.col("one.filled").bitwiseAND(F.col("other.filled")))
 
 
@@ -160,8 +225,12 @@ def _links(
     table = [math.log(sum(_odds(weights, filled, *case) for weights in mixture)) for case in cases]
     odds = _constants(table, "double")[F.col("pattern") * _FIELD_SETS + F.col("comparable")] - F.col("commonness")
     likely = paired.where((F.col("pattern") > 0) & (odds >= math.log(min_probability / (1 - min_probability))))
-    targets = materialize(likely.select("group", "one.filled", "other.first"))
-    edges = accounts.join(targets, ["group", "filled"]).where(F.col("member_id") != F.col("first"))
+    likely = materialize(likely.select("pattern", "group", "one.filled", F.col("other.filled").alias("target")))
+    accounts = accounts.where(F.col("pattern").isin(likely.agg(F.collect_set("pattern")).first()[0]))
+    linked = materialize(Sieve(likely, "group").sift(accounts.select("member_id", "group", "filled"), "group"))
+    firsts = linked.groupBy("group", F.col("filled").alias("target")).agg(F.min("member_id").alias("first"))
+    targets = likely.join(firsts, ["group", "target"])
+    edges = linked.join(targets, ["group", "filled"]).where(F.col("member_id") != F.col("first"))
     return edges.select(F.least("member_id", "first"), F.greatest("member_id", "first")).toDF("a", "b").distinct()
 
 
@@ -174,7 +243,7 @@ def resolve_persons(members: DataFrame, *, min_probability: float = 0.9) -> Data
     """
     filled = F.array(*(F.count(names[0]) for names in FIELDS))
     keys, counts = materialize_and_measure(comparison_keys(members), size=F.count("*"), filled=filled)
-    accounts = materialize(memberships(keys))
+    accounts = memberships(keys)
     paired = pairings(accounts)
     mixture = learn_weights(count_patterns(paired, counts["size"]), counts["size"], kinds=2, missing_level=MISSING)
     persons = connected_components(_links(accounts, paired, mixture, counts["filled"], min_probability))
