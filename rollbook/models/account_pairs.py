@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import SECONDS_PER_DAY, is_signup_time
 from rollbook.models.features import flag, linear_predictor
-from rollbook.models.persons import FIELDS, KEYS, comparison_keys, with_other_holders
+from rollbook.models.persons import FIELDS, KEYS, comparison_keys, filled_fields, with_other_holders
 from rollbook.operators.skew import join_summary
 from rollbook.workspace import materialize
 
+_PAIR = ["member_id", "other_id"]
+
 
 def describe_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``features`` to pairs of ``member_id`` and ``other_id``; null if an account is unknown.
@@ -23,21 +25,43 @@ def describe_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
     They are the same in either order of the two. How common a shared value is counts among all members.
     """
     joined = F.when(is_signup_time(F.col("joined")), F.col("joined")).alias("joined")
-    keys = materialize(comparison_keys(members, F.struct("name", joined, "referred_by").alias("profile")))
-    accounts = materialize(keys.select("member_id", "profile.*").join(with_other_holders(keys), "member_id", "left"))
-    for key, side in (("member_id", "_one"), ("other_id", "_other")):
+    keys = comparison_keys(members, F.struct("name", joined, "referred_by").alias("profile"))
+    named = pairs.select(F.explode(F.array(*_PAIR)).alias("member_id"), F.lit(True).alias("named")).distinct()
+    # Only the accounts that a pair names are described. The others merely count as holders of values.
+    keys = materialize(
+        keys.join(named, "member_id", "left").withColumn("profile", F.when(F.col("named"), F.col("profile")))
+    )
+    accounts = keys.where("named").select("member_id", "profile.*", filled_fields(), F.array(*KEYS).alias("values"))
+    compared = pairs.select(*_PAIR).distinct()
+    for key, side in zip(_PAIR, ("one", "other")):
         account = accounts.select(F.col("member_id").alias(key), F.struct("*").alias(side))
-        pairs = join_summary(pairs, account, [key], "left")
-    one, other = F.col("_one"), F.col("_other")
-    features = F.when(one.isNotNull() & other.isNotNull(), F.array(*_agreement(one, other), *_closeness(one, other)))
-    return materialize(pairs.withColumn("features", features).drop("_one", "_other"))
+        compared = join_summary(compared, account, [key])
+    one, other = F.col("one"), F.col("other")
+    compared = materialize(
+        compared.select(
+            *_PAIR,
+            F.zip_with(one["values"], other["values"], lambda a, b: F.when(a == b, a)).alias("equal"),
+            one.filled.bitwiseAND(other.filled).alias("comparable"),
+            F.array(*_closeness(one, other)).alias("closeness"),
+        )
+    )
+    features = F.concat(F.array(*_agreement(F.col("others"), F.col("comparable"))), "closeness").alias("features")
+    described = compared.join(_holders_of_equal_values(keys, compared), _PAIR, "left").select(*_PAIR, features)
+    return materialize(join_summary(pairs.drop("features"), described, ["other_id", "member_id"], "left"))
+
+
+def _holders_of_equal_values(keys: DataFrame, compared: DataFrame) -> DataFrame:
+    """Per pair and key, how many ``others`` have the first account's value; null unless the second is one of them."""
+    values = compared.select(*_PAIR, F.posexplode("equal").alias("key", "value")).dropna()
+    others = (F.max(F.when(F.col("key") == key, F.col("others"))) for key in range(len(KEYS)))
+    shared = with_other_holders(keys, values).where(F.col("others") > 0)
+    return shared.groupBy(*_PAIR).agg(F.array(*others).alias("others"))
 
 
-def _agreement(one: Column, other: Column) -> list[Column]:
+def _agreement(others: Column, comparable: Column) -> list[Column]:
     """Which keys agree, how common their values are, and which fields both have filled with nothing in common."""
-    agrees = [flag(one.shared[key].value == other.shared[key].value) for key in range(len(KEYS))]
-    commonness = [same * F.log(F.coalesce(one.shared[key].others, F.lit(1))) for key, same in enumerate(agrees)]
-    comparable = one.filled.bitwiseAND(other.filled)
+    agrees = [flag(others[key].isNotNull()) for key in range(len(KEYS))]
+    commonness = [F.log(F.coalesce(others[key], F.lit(1))) for key in range(len(KEYS))]
     differs = [
         flag(F.bit_get(comparable, F.lit(field)) == 1) - agrees[KEYS.index(names[0])]
         for field, names in enumerate(FIELDS)

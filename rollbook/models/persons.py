@@ -74,17 +74,16 @@ def filled_fields() -> Column:
     return sum(bits).alias("filled")
 
 
-def with_other_holders(keys: DataFrame) -> DataFrame:
-    """Per account, its ``filled`` fields and its ``shared`` keys, with their values and how many others have these."""
-    values = keys.select("member_id", filled_fields(), F.posexplode(F.array(*KEYS)).alias("key", "value"))
-    holders = values.dropna().groupBy("value", "key").agg((F.count("*") - 1).alias("others"))
+def with_other_holders(keys: DataFrame, values: DataFrame) -> DataFrame:
+    """Add to each ``value`` of a ``key``, given by its place in ``KEYS``, how many ``others`` than one account have it.
 
-    def of_shared(column: str, key: int) -> Column:
-        return F.max(F.when((F.col("key") == key) & (F.col("others") > 0), F.col(column))).alias(column)
-
-    shared = (F.struct(of_shared("value", key), of_shared("others", key)) for key in range(len(KEYS)))
-    counted = join_summary(values.dropna(), holders, ["value", "key"])
-    return counted.groupBy("member_id", "filled").agg(F.array(*shared).alias("shared"))
+    All accounts count, but hardly any values other than those asked for are shuffled.
+    """
+    tag = F.xxhash64("key", "value")
+    held = keys.select(F.posexplode(F.array(*KEYS)).alias("key", "value")).dropna()
+    sieve = Sieve(materialize(values.select(tag.alias("tag")).distinct()), "tag")
+    holders = sieve.sift(held.withColumn("tag", tag), "tag").groupBy("value", "key")
+    return join_summary(values, holders.agg((F.count("*") - 1).alias("others")), ["value", "key"])
 
 
 def memberships(keys: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
 """The model of pairs of accounts. All names and addresses here are made up for the tests."""
 
+import math
 import statistics
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from rollbook.models.account_pairs import describe_pairs, train_and_score
 from rollbook.models.queries import account_pair_classifier
+from rollbook.workspace import shared_folder
 from tests.support import frame, members
 
 PAIRS = "member_id bigint, other_id bigint, same_person int, held_out boolean"
@@ -39,3 +45,20 @@ def test_held_out_reviews_are_predicted(spark, data_root):
     scored = account_pair_classifier(spark, str(data_root / "sf0.1")).where("held_out").dropna().collect()
     assert statistics.fmean(row.same_person for row in scored if row.match_score >= 0.5) >= 0.85
     assert statistics.fmean(row.match_score >= 0.5 for row in scored if row.same_person) >= 0.7
+
+
+def test_accounts_outside_the_pairs_count_as_holders_but_are_not_described(spark):
+    crowd = [
+        {"member_id": key, "name": f"anna{key}", "email": f"box{key}@mail.example", "ip_address": "10.0.0.1"}
+        for key in range(100, 5_100)
+    ]
+    pairs = frame(spark, PAIRS, [(1, 2, 1, False), (1, 2, 0, True), (3, 3, 1, False)])
+    workspace = Path(shared_folder(spark))
+    earlier = set(workspace.rglob("part-*.parquet"))
+    described = describe_pairs(members(spark, ACCOUNTS + crowd), pairs)
+    staged = set(workspace.rglob("part-*.parquet")) - earlier
+    twins = [1, 1, 0, 1, 1, 0, 0, 0, math.log(len(crowd) + 1), *[0] * 11, 1, 1, 1, 1, 0, 1, 0]
+    itself = [*[0] * 16, 1, 1, 0, 0, 1, 0, 0, 0, 1, 0, 0]
+    found = [row.features for row in described.orderBy("member_id").collect()]
+    assert found == [pytest.approx(twins), pytest.approx(twins), itself]
+    assert sum(pq.read_metadata(file).num_rows for file in staged) < 1.1 * len(crowd)
